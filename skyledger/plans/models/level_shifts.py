@@ -1,0 +1,171 @@
+"""Finding and removing sudden shifts in a thermometer's level, by comparison with its neighbours.
+
+Weather moves nearby stations together, so a step in a station's *excess* over its neighbours
+points to a move or a new instrument.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from skyledger.functions.exact import twice_median
+from skyledger.operators.neighbours import (
+    neighbour_pairs,
+    station_neighbours,
+    with_neighbour_values,
+)
+from skyledger.operators.readings import (
+    STATION_DAY,
+    STATION_HOUR,
+    broadcast_per_station,
+    daily_means,
+    hourly_temperatures,
+)
+from skyledger.preset import CODE, TEMPERATURE
+from skyledger.workspace import materialize
+
+_HALF_HUNDREDTHS_PER_DEGREE = 200
+
+
+def break_points(observations: DataFrame, min_days: int = 10, min_side: int = 3) -> DataFrame:
+    """Each station's likeliest single break: the split of its daily excesses that differs most.
+
+    Excesses are whole numbers of half-hundredths, and splits are compared as exact fractions.
+    """
+    compared = with_neighbour_values(
+        daily_means(observations), station_neighbours(observations), "obs_day", "hundredths"
+    )
+    excesses = (
+        compared.withColumn("present", F.array_compact("neighbour_values"))
+        .where(F.size("present") > 0)
+        .select(*STATION_DAY, (2 * F.col("hundredths") - twice_median("present")).alias("excess"))
+    )
+    squared = "CAST(contrast AS DECIMAL(18, 0)) * CAST(contrast AS DECIMAL(18, 0))"
+    strongest_first = Window.partitionBy(CODE).orderBy(
+        F.expr(f"{squared} DIV pairs").desc(),
+        F.expr(f"CAST({squared} % pairs AS DECIMAL(27, 14)) / CAST(pairs AS DECIMAL(13))").desc(),
+        "obs_day",
+    )
+    one_degree = F.col("pairs") * _HALF_HUNDREDTHS_PER_DEGREE
+    return (
+        _splits(excesses, [CODE])
+        .where((F.col("days") >= min_days) & (F.least("earlier", "later") >= min_side))
+        .withColumn("place", F.row_number().over(strongest_first))
+        .where("place = 1")
+        .select(
+            CODE,
+            "days",
+            F.col("obs_day").alias("break_day"),
+            (F.col("contrast") / one_degree).alias("shift"),
+            (F.abs("contrast") >= one_degree).alias("suspect"),
+        )
+    )
+
+
+def homogenised_temperatures(
+    observations: DataFrame,
+    min_shift: float = 0.75,
+    min_t_value: float = 6,
+    min_side: int = 3,
+    min_neighbours: int = 3,
+) -> DataFrame:
+    """Every hourly temperature, adjusted to the level of its station's latest segment.
+
+    Each pass compares the stations with their neighbours as adjusted so far, splits every segment
+    at its strongest break if that is both large and significant, and estimates all levels afresh.
+    Passes repeat until no break is left. Stations with too few neighbours stay as they are.
+    """
+    hours = materialize(hourly_temperatures(observations))
+    neighbours = station_neighbours(observations)
+    differences = materialize(
+        neighbour_pairs(hours, neighbours, "hour_start", TEMPERATURE)
+        .groupBy(CODE, "neighbour_rank", F.to_date("hour_start").alias("obs_day"))
+        .agg(F.avg(F.col(TEMPERATURE) - F.col("neighbour_value")).alias("difference"))
+        .join(broadcast_per_station(neighbours), [CODE, "neighbour_rank"])
+    )
+
+    days = hours.select(*STATION_DAY).distinct()
+    days = days.withColumns({"segment_no": F.lit(1), "adjustment": F.lit(0.0)})
+    while True:
+        excesses = _with_excess(days, differences, min_neighbours)
+        days = materialize(_levelled(_with_new_breaks(excesses, min_shift, min_t_value, min_side)))
+        if days.where("is_new_break").isEmpty():
+            break
+
+    return hours.join(days, list(STATION_DAY)).select(
+        *STATION_HOUR,
+        TEMPERATURE,
+        "segment_no",
+        "adjustment",
+        (F.col(TEMPERATURE) + F.col("adjustment")).alias("homogenised_temperature"),
+    )
+
+
+def _splits(excesses: DataFrame, series: Sequence[str]) -> DataFrame:
+    """Describe the split of a series just before each day.
+
+    `earlier` and `later` count the excesses on each side, and `contrast / pairs` is the later
+    mean less the earlier one.
+    """
+    whole = Window.partitionBy(*series)
+    before = whole.orderBy("obs_day").rowsBetween(Window.unboundedPreceding, -1)
+    days, earlier = F.count("excess").over(whole), F.count("excess").over(before)
+    return excesses.withColumns(
+        {
+            "days": days,
+            "earlier": earlier,
+            "later": days - earlier,
+            "pairs": earlier * (days - earlier),
+            "contrast": earlier * F.sum("excess").over(whole) - days * F.sum("excess").over(before),
+        }
+    )
+
+
+def _with_excess(days: DataFrame, differences: DataFrame, min_neighbours: int) -> DataFrame:
+    """Add the median excess of the raw station over its adjusted neighbours.
+
+    Each pair's standing difference is taken out, so that a neighbour falling silent is no step.
+    """
+    theirs = days.select(*STATION_DAY, "adjustment").toDF("neighbour_code", "obs_day", "theirs")
+    gap = F.col("difference") - F.col("theirs")
+    standing = F.avg(gap + F.col("adjustment")).over(Window.partitionBy(CODE, "neighbour_code"))
+    excesses = (
+        differences.join(theirs, ["neighbour_code", "obs_day"])
+        .join(days, list(STATION_DAY))
+        .withColumn("excess", gap - standing)
+        .groupBy(*STATION_DAY)
+        .agg(F.when(F.count("*") >= min_neighbours, F.median("excess")).alias("excess"))
+    )
+    return days.select(*STATION_DAY, "segment_no").join(excesses, list(STATION_DAY), "left")
+
+
+def _with_new_breaks(
+    excesses: DataFrame, min_shift: float, min_t_value: float, min_side: int
+) -> DataFrame:
+    """Mark each segment's strongest split, if it passes a two-sample t-test and is large enough."""
+    segment = Window.partitionBy(CODE, "segment_no")
+    can_split = F.isnotnull("excess") & (F.least("earlier", "later") >= min_side)
+    explained = F.when(can_split, F.pow("contrast", 2) / (F.col("pairs") * F.col("days")))
+    unexplained = F.var_pop("excess").over(segment) * F.col("days") - explained
+    is_break = (
+        (F.row_number().over(segment.orderBy(explained.desc(), "obs_day")) == 1)
+        & (explained * (F.col("days") - 2) >= min_t_value**2 * unexplained)
+        & (F.abs("contrast") >= min_shift * F.col("pairs"))
+    )
+    return _splits(excesses, [CODE, "segment_no"]).withColumn("is_new_break", is_break)
+
+
+def _levelled(split: DataFrame) -> DataFrame:
+    """Renumber the segments, and give each the adjustment that lifts it to the latest one."""
+    station = Window.partitionBy(CODE)
+    breaks_so_far = F.count_if("is_new_break").over(station.orderBy("obs_day")).cast("int")
+    lift = F.max_by("level", "segment_no").over(station) - F.col("level")
+    return (
+        split.withColumn("segment_no", F.col("segment_no") + breaks_so_far)
+        .withColumn("level", F.avg("excess").over(Window.partitionBy(CODE, "segment_no")))
+        .withColumn("adjustment", F.coalesce(lift, F.lit(0.0)))
+        .select(*STATION_DAY, "segment_no", "adjustment", "is_new_break")
+    )
