@@ -24,11 +24,12 @@ FROM (
         forecast_site_code: if(forecast_site_code BETWEEN 1000 AND 99999, forecast_site_code, NULL),
         observation_time: if(observation_time BETWEEN 0 AND 23, observation_time, NULL),
         observation_date: if(
-            strftime(try_cast(observation_date AS TIMESTAMP), '%Y-%m-%dT%H:%M:%S') = observation_date
-                AND observation_date BETWEEN '0001' AND '9999z',
+            strftime(try_cast(observation_date AS TIMESTAMP), '%Y-%m-%dT%H:%M:%S')
+                = observation_date AND len(observation_date) = 19 AND observation_date > '0001',
             try_cast(observation_date AS TIMESTAMP), NULL),
         wind_direction: if(wind_direction BETWEEN 0 AND 16, wind_direction, NULL),
-        wind_speed: if(wind_speed BETWEEN 0 AND 254 AND wind_speed % 1 = 0, wind_speed, NULL)::BIGINT,
+        wind_speed:
+            if(wind_speed BETWEEN 0 AND 254 AND wind_speed % 1 = 0, wind_speed, NULL)::BIGINT,
         wind_gust: if(wind_gust BETWEEN 0 AND 254 AND wind_gust % 1 = 0, wind_gust, NULL)::BIGINT,
         visibility:
             if(visibility BETWEEN 0 AND 124999 AND visibility % 1 = 0, visibility, NULL)::BIGINT,
@@ -38,11 +39,11 @@ FROM (
         significant_weather_code: if(
             significant_weather_code BETWEEN 0 AND 30 AND significant_weather_code % 1 = 0,
             significant_weather_code, NULL)::BIGINT,
-        site_name: if(site_name ~ '[A-Za-z0-9 &,./()"''-]{1,50}', site_name, NULL),
+        site_name: if(site_name SIMILAR TO '[A-Za-z0-9 &,./()"''-]{1,50}', site_name, NULL),
         latitude: if(latitude >= -90 AND latitude < 90, latitude, NULL),
         longitude: if(longitude >= -180 AND longitude < 80, longitude, NULL),
-        region: if(region ~ '[A-Za-z0-9 &,./()"''-]{1,50}', region, NULL),
-        country: if(country ~ '[A-Za-z0-9 &,./()"''-]{1,50}', country, NULL)
+        region: if(region SIMILAR TO '[A-Za-z0-9 &,./()"''-]{1,50}', region, NULL),
+        country: if(country SIMILAR TO '[A-Za-z0-9 &,./()"''-]{1,50}', country, NULL)
     } AS good
     FROM cleaned_reports
 )

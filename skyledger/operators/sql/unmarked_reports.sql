@@ -4,11 +4,12 @@ SELECT report_id, forecast_site_code, observation_time, observation_date, wind_d
        site_name, latitude, longitude, region, country, received_at
 FROM (
     SELECT report_id, received_at,
-           CASE WHEN COLUMNS('code|time|wind|visibility|temperature|pressure|tude')::DOUBLE
-                     NOT IN (-99, 'NaN'::DOUBLE)
-                THEN COLUMNS('code|time|wind|visibility|temperature|pressure|tude') END,
+           CASE WHEN NOT isnan(COLUMNS('code|time|wind|visibility|temperature|pressure|tude'))
+                THEN nullif(COLUMNS('code|time|wind|visibility|temperature|pressure|tude'), -99)
+           END,
            CASE WHEN COLUMNS('date|name|region|country')
                      NOT IN ('', '-99', '-99.0', 'NA', 'N/A', 'NULL', 'null', 'NaN', 'nan')
-                THEN COLUMNS('date|name|region|country') END
+                THEN COLUMNS('date|name|region|country')
+           END
     FROM observations
 )
