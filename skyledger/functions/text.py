@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import re
 import string
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from skyledger.functions.columns import ColumnOrName, column
+from skyledger.functions.columns import ColumnOrName, column, sql_text
 
 # Every character with Unicode's White_Space property.
 _WHITE_SPACE_POINTS = (
@@ -18,10 +20,24 @@ _WHITE_SPACE_POINTS = (
 )
 WHITE_SPACE = "".join(map(chr, _WHITE_SPACE_POINTS))
 
+# Spelled out, because Java matches a list of characters several times faster than a negated range.
+_DIGITS_AND_SIGNS = re.escape(string.digits + string.punctuation)
+
 
 def strip(text: ColumnOrName) -> Column:
-    """Remove outer white space of every kind; Spark's `trim` removes plain spaces only."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    """Remove outer white space of every kind; Spark's `trim` removes plain spaces only.
+
+    Looking at the first and last byte spares nearly every value the slow general case.
+    """
+    text = column(text)
+    last_byte = F.substring(text.cast("binary"), -1, 1)
+    is_bare = text.between("!", "~") & last_byte.between(b"!", b"~")
+    return F.when(is_bare, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
+
+
+def null_if_among(text: ColumnOrName, markers: Sequence[str]) -> Column:
+    listed = F.expr(f"CAST(array({', '.join(map(sql_text, markers))}) AS ARRAY<STRING>)")
+    return F.when(~F.array_contains(listed, column(text)), column(text))
 
 
 def empty_as_null(text: ColumnOrName) -> Column:
@@ -41,13 +57,12 @@ def same_name(left: ColumnOrName, right: ColumnOrName) -> Column:
 def title_case(text: ColumnOrName) -> Column:
     """Capitalise each run of ASCII letters: `FOO (S. BAR)` becomes `Foo (S. Bar)`.
 
-    `initcap` starts a word only after a space. Where a letter follows some other character, a
-    space is put behind every such character and taken out again afterwards.
+    `initcap` starts a word only after a space. Where a letter follows a digit or a sign, a
+    marked space is put between them and taken out again afterwards.
     """
-    spaced = F.regexp_replace(text, "([^A-Za-z ])", "$1 ")
-    by_letter_run = F.regexp_replace(F.initcap(spaced), "([^A-Za-z ]) ", "$1")
-    needs_spacing = column(text).rlike("[^A-Za-z ][A-Za-z]")
-    return F.when(needs_spacing, by_letter_run).otherwise(F.initcap(text))
+    marked_space = "\0 "
+    spaced = F.regexp_replace(text, f"[{_DIGITS_AND_SIGNS}](?=[A-Za-z])", f"$0{marked_space}")
+    return F.replace(F.initcap(spaced), F.lit(marked_space), F.lit(""))
 
 
 def drop_code_suffix(name: ColumnOrName, code: ColumnOrName) -> Column:

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from skyledger.functions.columns import conform_columns, optional_column
 from skyledger.functions.json_text import nested_object
 from skyledger.functions.sphere import is_located
+from skyledger.operators.computed import where_computed
 from skyledger.operators.proximity import POINT, nearest_targets
 from skyledger.operators.readings import latest
-from skyledger.operators.validation import where_computed
 from skyledger.preset import CODE
 
 STATION_POINT = (CODE, *POINT)

@@ -7,12 +7,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.fields import Field, Kind
-from skyledger.functions.columns import sql_name, sql_text
-from skyledger.functions.text import strip
+from skyledger.functions.columns import sql_name
+from skyledger.functions.text import null_if_among, strip
 from skyledger.preset import MISSING_MARKERS, MISSING_NUMBER, SOURCE_FIELDS
 
 # Whole numbers go through DOUBLE so that the text `8.0` converts. Adding zero turns -0 into 0.
@@ -30,6 +30,11 @@ def clean(rows: DataFrame, fields: Sequence[Field] = SOURCE_FIELDS) -> DataFrame
     return strip_text(null_markers(rows, fields), fields)
 
 
+def clean_texts(texts: Column | str) -> Column:
+    """`clean` for an array of text."""
+    return F.transform(F.transform(texts, lambda text: null_if_among(text, MISSING_MARKERS)), strip)
+
+
 def null_markers(
     rows: DataFrame,
     fields: Sequence[Field] = SOURCE_FIELDS,
@@ -38,15 +43,14 @@ def null_markers(
 ) -> DataFrame:
     """Turn `markers` in text columns, and NaN and `missing_number` in numeric ones, into null."""
     text = text_columns(rows)
-    listed = ", ".join(map(sql_text, markers))
 
-    def without_marker(field: Field) -> str:
-        value = sql_name(field.name)
-        if field.name in text:
-            return f"if({value} IN ({listed}), NULL, {value})"
-        return f"if({value} = {missing_number} OR isnan({value}), NULL, {value})"
+    def without_marker(name: str) -> Column:
+        if name in text:
+            return null_if_among(name, markers)
+        number = sql_name(name)
+        return F.expr(f"if({number} = {missing_number} OR isnan({number}), NULL, {number})")
 
-    return rows.withColumns({field.name: F.expr(without_marker(field)) for field in fields})
+    return rows.withColumns({field.name: without_marker(field.name) for field in fields})
 
 
 def strip_text(rows: DataFrame, fields: Sequence[Field] = SOURCE_FIELDS) -> DataFrame:

@@ -2,6 +2,9 @@
 
 A line's final carriage return does not count, and lines of nothing but spaces are skipped. The
 first other line of a file is its *header*; each further one is a *record*.
+
+`parse_lines` does all the costly work, and the other functions take its result. Jobs store that
+result once, after which a verdict reads four small columns and no line is parsed twice.
 """
 
 from __future__ import annotations
@@ -12,15 +15,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.fields import Field
-from skyledger.functions.columns import sql_name, sql_text
+from skyledger.functions.columns import optional_column, sql_name, sql_text
 from skyledger.functions.csv_text import split_fields
-from skyledger.operators.cleaning import clean
+from skyledger.operators.cleaning import clean_texts
+from skyledger.operators.computed import with_computed
 from skyledger.operators.validation import bad_cell_count
 from skyledger.preset import SOURCE_FIELDS
-from skyledger.sources.csv_files import FILE, LINE
 from skyledger.workspace import materialize
 
+FILE = ("batch_id", "file_name")
+LINE = (*FILE, "line_no")
+
 WELL_FORMED = "ok"
+EMPTY = "empty"
 WRONG_HEADER = ("missing_columns", "extra_columns", "unexpected_columns")
 
 FILE_REJECTED = "file_rejected"
@@ -28,58 +35,85 @@ VALIDATION_FAILED = "validation_failed"
 ACCEPTED = "accepted"
 
 
-def audit_files(lines: DataFrame, fields: Sequence[Field] = SOURCE_FIELDS) -> DataFrame:
-    """One row per file, from one pass that is combined before the shuffle.
+def split_lines(lines: DataFrame, fields: Sequence[Field] = SOURCE_FIELDS) -> DataFrame:
+    """Replace `raw_line` by its `raw_fields`, and by what the file checks need to know.
+
+    That is whether the line is `decodable`, its `width` in fields (null if it is blank), and
+    whether it `is_expected` as a header.
+    """
+    text = F.col("raw_line").cast("string")
+    line = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    raw_fields = F.when(F.expr("decodable AND trim(line) != ''"), split_fields("line"))
+    expected = ", ".join(sql_text(field.header) for field in fields)
+    return (
+        lines.withColumns({"decodable": F.is_valid_utf8(text), "line": line})
+        .withColumn("raw_fields", raw_fields)
+        .selectExpr(
+            "* EXCEPT (raw_line, line)",
+            "array_size(raw_fields) AS width",
+            f"raw_fields = array({expected}) AS is_expected",
+        )
+    )
+
+
+def parse_lines(lines: DataFrame, fields: Sequence[Field] = SOURCE_FIELDS) -> DataFrame:
+    """`split_lines`, with a column of cleaned text per field and the number of `bad_cells`.
+
+    Short lines are filled with nulls.
+    """
+    named = (f"get(cells, {i}) AS {sql_name(field.name)}" for i, field in enumerate(fields))
+    cleaned = (
+        split_lines(lines, fields)
+        .withColumn("cells", clean_texts("raw_fields"))
+        .selectExpr("* EXCEPT (raw_fields, cells)", *named)
+    )
+    return with_computed(cleaned, "bad_cells", bad_cell_count(cleaned, fields))
+
+
+def audit_files(parsed: DataFrame, fields: Sequence[Field] = SOURCE_FIELDS) -> DataFrame:
+    """One row per file, combined before the shuffle so that a huge file is no burden.
 
     `status` is the first that applies of `bad_encoding`, `empty`, `missing_columns`,
     `extra_columns`, `unexpected_columns`, `long_rows` and `ok`. `data_rows`, `short_rows`,
     `long_rows`, `bad_records` and `bad_cells` are counts, null for a file that cannot be decoded.
+    Only the last two need more than `split_lines` gives.
     """
-    columns = len(fields)
-    expected = ", ".join(sql_text(field.header) for field in fields)
-    cells = clean(_by_position(_with_fields(_decoded(lines)), fields), fields)
-    described = cells.select(
-        *FILE,
-        "decodable",
-        F.expr("if(fields IS NULL, NULL, line_no) AS line_no"),
-        F.expr("array_size(fields) AS width"),
-        F.expr(f"fields = array({expected}) AS is_expected"),
-        bad_cell_count(cells, fields).alias("bad_cells"),
-    )
 
     def over_records(amount: str) -> str:
         """Sum over the lines that are not blank, less the header's part."""
         total = f"sum(if(line_no IS NULL, 0, {amount})) - coalesce(min_by({amount}, line_no), 0)"
         return f"if(every(decodable), {total}, NULL)"
 
-    files = described.groupBy(*FILE).agg(
-        F.expr("min(line_no) AS header_line"),
-        F.expr("min_by(width, line_no) AS header_width"),
-        F.expr("min_by(is_expected, line_no) AS header_is_expected"),
-        F.expr(over_records("1")).alias("data_rows"),
-        F.expr(over_records(f"int(width < {columns})")).alias("short_rows"),
-        F.expr(over_records(f"int(width > {columns})")).alias("long_rows"),
-        F.expr(over_records("int(bad_cells > 0)")).alias("bad_records"),
-        F.expr(over_records("bad_cells")).alias("bad_cells"),
-    )
+    columns = len(fields)
     status = (
         F.when(F.isnull("data_rows"), "bad_encoding")
-        .when(F.col("data_rows") == 0, "empty")
+        .when(F.col("data_rows") == 0, EMPTY)
         .when(F.col("header_width") < columns, "missing_columns")
         .when(F.col("header_width") > columns, "extra_columns")
         .when(~F.col("header_is_expected"), "unexpected_columns")
         .when(F.col("long_rows") > 0, "long_rows")
         .otherwise(WELL_FORMED)
     )
-    return files.withColumn("status", status).drop("header_is_expected")
-
-
-def check_files(lines: DataFrame, fields: Sequence[Field] = SOURCE_FIELDS) -> DataFrame:
-    """`audit_files`, computed now, without looking at the values."""
-    return materialize(audit_files(lines, fields).drop("bad_records", "bad_cells"))
+    return (
+        parsed.withColumn("line_no", F.expr("if(width IS NULL, NULL, line_no)"))
+        .withColumn("bad_cells", optional_column(parsed, "bad_cells", "int"))
+        .groupBy(*FILE)
+        .agg(
+            F.expr("min(line_no) AS header_line"),
+            F.expr("min_by(width, line_no) AS header_width"),
+            F.expr("min_by(is_expected, line_no) AS header_is_expected"),
+            F.expr(over_records("1")).alias("data_rows"),
+            F.expr(over_records(f"int(width < {columns})")).alias("short_rows"),
+            F.expr(over_records(f"int(width > {columns})")).alias("long_rows"),
+            F.expr(over_records("int(bad_cells > 0)")).alias("bad_records"),
+            F.expr(over_records("bad_cells")).alias("bad_cells"),
+        )
+        .withColumn("status", status)
+        .drop("header_is_expected")
+    )
 
 
-def check_batches(lines: DataFrame, fields: Sequence[Field] = SOURCE_FIELDS) -> DataFrame:
+def check_files(parsed: DataFrame, fields: Sequence[Field] = SOURCE_FIELDS) -> DataFrame:
     """`audit_files`, computed now, with each file's `batch_status`.
 
     One faulty file makes its whole batch `file_rejected`, and otherwise one bad cell makes it
@@ -91,7 +125,7 @@ def check_batches(lines: DataFrame, fields: Sequence[Field] = SOURCE_FIELDS) ->
         .when(F.sum("bad_cells").over(batch) > 0, VALIDATION_FAILED)
         .otherwise(ACCEPTED)
     )
-    return materialize(audit_files(lines, fields).withColumn("batch_status", batch_status))
+    return materialize(audit_files(parsed, fields).withColumn("batch_status", batch_status))
 
 
 def well_formed(files: DataFrame) -> DataFrame:
@@ -103,37 +137,18 @@ def accepted(files: DataFrame) -> DataFrame:
 
 
 def records_of(
-    lines: DataFrame, files: DataFrame, fields: Sequence[Field] = SOURCE_FIELDS
+    parsed: DataFrame, files: DataFrame, fields: Sequence[Field] = SOURCE_FIELDS
 ) -> DataFrame:
-    """The cleaned records of the audited `files`, as text. Short ones are filled with nulls."""
-    records = clean(_by_position(split_records(lines, files), fields), fields)
-    return records.select(*LINE, *(field.name for field in fields))
-
-
-def split_records(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """The records of the audited `files`, each with its array of raw `fields`."""
-    located = lines.join(files.select(*FILE, "header_line"), list(FILE))
-    records = _decoded(located).where("line_no > header_line AND trim(line) != ''")
-    return _with_fields(records).select(*LINE, "fields")
-
-
-def split_headers(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """The header of each of the audited `files`, as an array of `fields`."""
-    header_lines = files.select(*FILE, F.col("header_line").alias("line_no"))
-    return _with_fields(_decoded(lines.join(header_lines, list(LINE)))).select(*FILE, "fields")
-
-
-def _decoded(lines: DataFrame) -> DataFrame:
-    text = F.col("raw_line").cast("string")
-    line = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    return lines.withColumns({"decodable": F.is_valid_utf8(text), "line": line})
+    """The place and the cleaned text of each record in the audited `files`."""
+    return record_lines(parsed, files).select(*LINE, *(field.name for field in fields))
 
 
-def _with_fields(decoded: DataFrame) -> DataFrame:
-    has_content = F.expr("decodable AND trim(line) != ''")
-    return decoded.withColumn("fields", F.when(has_content, split_fields("line")))
+def record_lines(parsed: DataFrame, files: DataFrame) -> DataFrame:
+    """The parsed lines that are records of the audited `files`."""
+    located = parsed.join(files.select(*FILE, "header_line"), list(FILE))
+    return located.where("line_no > header_line AND width IS NOT NULL").drop("header_line")
 
 
-def _by_position(split: DataFrame, fields: Sequence[Field]) -> DataFrame:
-    named = (f"get(fields, {i}) AS {sql_name(field.name)}" for i, field in enumerate(fields))
-    return split.selectExpr("*", *named)
+def header_lines(parsed: DataFrame, files: DataFrame) -> DataFrame:
+    """The parsed lines that are headers of the audited `files`."""
+    return parsed.join(files.select(*FILE, F.col("header_line").alias("line_no")), list(LINE))

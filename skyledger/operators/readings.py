@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.exact import mean_hundredths
 from skyledger.functions.times import at_hour, month_start
 from skyledger.operators.cleaning import cast_fields, clean
+from skyledger.operators.computed import with_computed
 from skyledger.operators.curation import correct_names
 from skyledger.operators.validation import null_invalid
 from skyledger.preset import CODE, TEMPERATURE
@@ -32,9 +33,8 @@ def delivered_readings(observations: DataFrame) -> DataFrame:
     is_reading = F.expr(
         f"{CODE} IS NOT NULL AND observation_date IS NOT NULL AND observation_time IS NOT NULL"
     )
-    # A generator instead of a filter keeps later filters from parsing the date over again.
-    hour_start = F.array(at_hour("observation_date", F.col("observation_time")))
-    return with_calendar(typed.withColumn("hour_start", F.explode(F.when(is_reading, hour_start))))
+    hour_start = at_hour("observation_date", F.col("observation_time"))
+    return with_calendar(with_computed(typed, "hour_start", hour_start, where=is_reading))
 
 
 def readings(observations: DataFrame, *columns: str) -> DataFrame:

@@ -16,6 +16,7 @@ from skyledger.errors import ValidationError
 from skyledger.fields import Field, Kind
 from skyledger.functions.columns import sql_name, sql_text
 from skyledger.operators.cleaning import text_columns
+from skyledger.operators.computed import where_computed
 from skyledger.preset import SOURCE_FIELDS
 
 # How each kind is spelled in text. Casts alone are too lenient: they accept `8d` and `2024-3-1`.
@@ -86,9 +87,11 @@ class Rule:
     def _within_bounds(self) -> str:
         if not self.field.bounds:
             return "true"
-        number = f"try_cast({self.value} AS DOUBLE)" if self.holds_text else self.value
         low, high = self.field.bounds
-        return f"{number} >= {low} AND {number} < {high}"
+        if self.holds_text:
+            # One bucket is the same test as two comparisons, but parses the number only once.
+            return f"width_bucket(try_cast({self.value} AS DOUBLE), {low}, {high}, 1) = 1"
+        return f"{self.value} >= {low} AND {self.value} < {high}"
 
     def _matches(self, pattern: str) -> str:
         whole_value = rf"\A(?:{pattern})\z"
@@ -139,8 +142,7 @@ def violations(
         for rule in rules_for(rows, fields)
         for name, failed in rule.failures.items()
     )
-    invalid = where_computed(rows, ~is_valid_row(rows, fields))
-    return invalid.select(*locate_by, F.expr(f"inline(array_compact(array({failed_checks})))"))
+    return rows.select(*locate_by, F.expr(f"inline(array_compact(array({failed_checks})))"))
 
 
 def bad_cells_per_column(rows: DataFrame, fields: Sequence[Field] = SOURCE_FIELDS) -> DataFrame:
@@ -157,12 +159,3 @@ def require_valid(rows: DataFrame, fields: Sequence[Field] = SOURCE_FIELDS) -> D
     if bad:
         raise ValidationError(f"Bad cells by column: {bad}")
     return rows
-
-
-def where_computed(rows: DataFrame, condition: Column) -> DataFrame:
-    """`where` for a condition that mentions costly computed columns many times.
-
-    Spark pushes a plain filter below the projection and recomputes a column at every mention. It
-    leaves a generator in place, so each column is computed once.
-    """
-    return rows.withColumn("_kept", F.explode(F.when(condition, F.array(F.lit(0))))).drop("_kept")

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from skyledger.functions.text import ascii_lower
 from skyledger.operators import csv_records
 from skyledger.operators.cleaning import clean
+from skyledger.operators.csv_records import FILE, LINE
 from skyledger.preset import CODE, SOURCE_COLUMNS, SOURCE_FIELDS
-from skyledger.sources.csv_files import FILE, LINE
 from skyledger.workspace import materialize
 
 # A file without these cannot say which station and hour a record is about.
@@ -23,30 +23,31 @@ class Rescue(NamedTuple):
     over_long: DataFrame
 
 
-def rescue_drifted_files(lines: DataFrame, files: DataFrame) -> Rescue:
-    """Map the records of audited files with a wrong header onto the 15 columns, by name.
+def rescue_drifted_files(lines: DataFrame) -> Rescue:
+    """Map the records of files with a wrong header onto the 15 columns, by name.
 
-    Names match ignoring ASCII case and outer spaces, and the first of a repeated name counts.
-    Values are cleaned but not validated. Records longer than their own header cannot be lined up
-    with it, and are returned apart.
+    `lines` come from `split_lines`. Names match ignoring ASCII case and outer spaces, and the
+    first of a repeated name counts. Values are cleaned but not validated. Records longer than
+    their own header cannot be lined up with it, and are returned apart.
     """
-    drifted = files.where(F.col("status").isin(*csv_records.WRONG_HEADER))
-    names = F.transform("fields", lambda name: ascii_lower(F.trim(name)))
+    files = csv_records.audit_files(lines)
+    drifted = materialize(files.where(F.col("status").isin(*csv_records.WRONG_HEADER)))
+    names = F.transform("raw_fields", lambda name: ascii_lower(F.trim(name)))
     positions = (
         f"nullif(int(array_position(names, '{field.header.lower()}')), 0) AS {field.name}"
         for field in SOURCE_FIELDS
     )
     layouts = (
-        csv_records.split_headers(lines, drifted)
+        csv_records.header_lines(lines, drifted)
         .withColumn("names", names)
-        .selectExpr(*FILE, "size(names) AS header_width", *positions)
+        .selectExpr(*FILE, "width AS header_width", *positions)
         .dropna(subset=_INDISPENSABLE)
     )
 
-    records = csv_records.split_records(lines, drifted).join(materialize(layouts), list(FILE))
-    fits = F.size("fields") <= F.col("header_width")
-    values = (f"try_element_at(fields, {name}) AS {name}" for name in SOURCE_COLUMNS)
+    records = csv_records.record_lines(lines, drifted).join(materialize(layouts), list(FILE))
+    fits = F.col("width") <= F.col("header_width")
+    values = (f"try_element_at(raw_fields, {name}) AS {name}" for name in SOURCE_COLUMNS)
     return Rescue(
         records=clean(records.where(fits).selectExpr(*LINE, *values)),
-        over_long=records.where(~fits).select(*LINE, "fields"),
+        over_long=records.where(~fits).select(*LINE, "raw_fields"),
     )

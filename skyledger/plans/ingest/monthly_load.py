@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from skyledger.errors import FileRejectedError, ValidationError
 from skyledger.operators import csv_records, curation
 from skyledger.operators.cleaning import cast_fields
+from skyledger.operators.csv_records import FILE, LINE
 from skyledger.operators.validation import violations
-from skyledger.sources.csv_files import FILE, LINE, read_files
+from skyledger.sources.csv_files import read_files
 from skyledger.sources.stored_table import StoredTable
 
 ROW_GROUP_ROWS = 10_000
@@ -50,7 +51,7 @@ def load_batches(lines: DataFrame, region_countries: DataFrame, output: str) ->
     The batches are independent of one another but are processed together, so the number of Spark
     jobs does not grow with them.
     """
-    files = csv_records.check_batches(lines)
+    files = csv_records.check_files(lines)
     log = faults(lines, files).withColumn("logged_at", F.current_timestamp())
     log.write.mode("append").parquet(error_log_path(output))
 
@@ -82,8 +83,8 @@ def faults(lines: DataFrame, files: DataFrame) -> DataFrame:
 
 def failed_checks(lines: DataFrame, files: DataFrame) -> DataFrame:
     """One row per record, column and failed check of the well-formed files."""
-    faulty = csv_records.well_formed(files).where("bad_cells > 0")
-    return violations(csv_records.records_of(lines, faulty), LINE)
+    faulty = csv_records.records_of(lines.where("bad_cells > 0"), csv_records.well_formed(files))
+    return violations(faulty, LINE)
 
 
 def rejected_files(files: DataFrame) -> DataFrame:

@@ -5,15 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.operators import csv_records
+from skyledger.operators.csv_records import FILE
 from skyledger.plans.ingest import monthly_load, reissues
 from skyledger.plans.ingest.drifted_files import rescue_drifted_files
 from skyledger.plans.ingest.resumable_load import BatchLoader
-from skyledger.sources.archive import read_archived_lines, restore_inbox
-from skyledger.sources.csv_files import FILE, read_inbox
+from skyledger.sources.archive import archived_lines, read_archive, restore_inbox
+from skyledger.sources.csv_files import read_inbox
 from skyledger.sources.exports import write_parquet
 from skyledger.sources.tables import read_region_countries
 from skyledger.sources.waves import batch_waves
-from skyledger.workspace import new_folder
+from skyledger.workspace import materialize, new_folder
 
 
 def monthly_files_to_hottest_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,28 +44,28 @@ def import_monthly_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_monthly_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say of every delivered file whether it can be imported, and why not."""
-    files = csv_records.audit_files(read_inbox(spark, restore_inbox(spark, data_dir)))
+    lines = read_inbox(spark, restore_inbox(spark, data_dir), parse=csv_records.split_lines)
+    files = csv_records.audit_files(lines)
     return files.select(*FILE, "status", "data_rows", "short_rows", "long_rows")
 
 
 def validate_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each batch's bad records and cells; one is enough to fail it."""
-    files = csv_records.audit_files(read_archived_lines(spark, data_dir))
+    files = csv_records.audit_files(csv_records.parse_lines(archived_lines(spark, data_dir)))
     return monthly_load.validation_summary(files)
 
 
 def violation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log every failed check with its file, line, column and value, for the supplier to mend."""
-    lines = read_archived_lines(spark, data_dir)
-    failed = monthly_load.failed_checks(lines, csv_records.check_batches(lines))
+    lines = read_archive(spark, data_dir)
+    failed = monthly_load.failed_checks(lines, csv_records.check_files(lines))
     return write_parquet(failed, new_folder(spark, "violations"))
 
 
 def conform_drifted_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map files with a changed header onto the 15 columns, setting over-long records aside."""
-    lines = read_archived_lines(spark, data_dir)
-    files = csv_records.check_files(lines)
-    rescue = rescue_drifted_files(lines, files)
+    lines = materialize(csv_records.split_lines(archived_lines(spark, data_dir)))
+    rescue = rescue_drifted_files(lines)
     write_parquet(rescue.over_long, new_folder(spark, "over-long-records"))
     return rescue.records
 
@@ -90,11 +91,11 @@ def replace_reissued_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the earlier batches, let the later ones replace what they cover, and summarise."""
     region_countries = read_region_countries(spark, data_dir)
     store = reissues.ReissuedStore(new_folder(spark, "store"), region_countries)
-    for batches in batch_waves(read_archived_lines(spark, data_dir), count=2):
+    for batches in batch_waves(read_archive(spark, data_dir), count=2):
         store.apply(batches)
     return store.summary()
 
 
 def reissue_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that a reissued month adds and withdraws, against its previous delivery."""
-    return reissues.reissue_differences(read_archived_lines(spark, data_dir))
+    return reissues.reissue_differences(read_archive(spark, data_dir))

@@ -30,7 +30,7 @@ class ReissuedStore:
 
         Batches may be applied in any order and any number of times.
         """
-        records = accepted_records(lines, csv_records.check_batches(lines))
+        records = accepted_records(lines, csv_records.check_files(lines))
         curated = curation.curate(records, self._region_countries, ["batch_id"])
         incoming = materialize(_with_month(curated))
         months = self.coverage.add_missing(incoming.select(_COVERAGE).distinct(), _COVERAGE)
@@ -62,7 +62,7 @@ def reissue_differences(lines: DataFrame) -> DataFrame:
     Every row is entered in the comparison with the delivery before its own and in that with the
     one after. A row entered from one side only is a difference, so one shuffle finds them all.
     """
-    records = accepted_records(lines, csv_records.check_batches(lines))
+    records = accepted_records(lines, csv_records.check_files(lines))
     rows = _with_month(curation.correct_names(records))
     deliveries = Window.partitionBy(_STATION_MONTH).orderBy("batch_id")
     sequence = rows.select(_COVERAGE).distinct().withColumns(

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators import csv_records, curation
+from skyledger.operators.csv_records import FILE
 from skyledger.plans.ingest.monthly_load import accepted_records
 from skyledger.preset import CURATED_COLUMNS
-from skyledger.sources.csv_files import FILE, batches_in, read_inbox
+from skyledger.sources.csv_files import batches_in, read_inbox
 from skyledger.sources.stored_table import StoredTable
 
 
@@ -48,7 +49,7 @@ class BatchLoader:
         Returns the outcome of every file, for the ledger.
         """
         lines = read_inbox(self._spark, self._inbox, batch_ids)
-        files = csv_records.check_batches(lines)
+        files = csv_records.check_files(lines)
         credited = (
             curation.correct_names(accepted_records(lines, files))
             .groupBy(*curation.IDENTITY_COLUMNS)

@@ -9,13 +9,8 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.labels import lookup
 from skyledger.operators.cleaning import clean
-from skyledger.operators.validation import (
-    Rule,
-    is_valid_row,
-    null_invalid,
-    rules_for,
-    where_computed,
-)
+from skyledger.operators.computed import where_computed
+from skyledger.operators.validation import Rule, is_valid_row, null_invalid, rules_for
 from skyledger.preset import CODE, SOURCE_COLUMNS, TEMPERATURE
 from skyledger.workspace import materialize
 

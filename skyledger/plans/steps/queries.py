@@ -10,13 +10,14 @@ from skyledger.functions import columns, labels, text
 from skyledger.functions.exact import rounded_mean
 from skyledger.functions.times import with_hour
 from skyledger.operators import addresses, cleaning, csv_records, curation, validation
+from skyledger.operators.csv_records import FILE, LINE
 from skyledger.operators.ordered import sort_evenly
 from skyledger.plans.geocoding import station_addresses as geocoding
 from skyledger.plans.ingest import monthly_load
 from skyledger.plans.store import access
 from skyledger.preset import CODE, CURATED_COLUMNS, SOURCE_FIELDS, TEMPERATURE, WEATHER_CODE
-from skyledger.sources.archive import read_archived_lines, restore_inbox
-from skyledger.sources.csv_files import FILE, LINE, read_files, read_inbox
+from skyledger.sources.archive import archived_lines, read_archive, restore_inbox
+from skyledger.sources.csv_files import read_files, read_inbox
 from skyledger.sources.exports import read_csv, write_csv, write_parquet
 from skyledger.sources.stored_table import read_table
 from skyledger.sources.tables import (
@@ -46,10 +47,10 @@ def header_contract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ragged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record with too few or too many fields."""
-    lines = read_archived_lines(spark, data_dir)
-    records = csv_records.split_records(lines, csv_records.check_files(lines).where("data_rows > 0"))
-    widths = records.select(*LINE, F.size("fields").alias("width"))
-    return widths.where(F.col("width") != len(SOURCE_FIELDS))
+    lines = materialize(csv_records.split_lines(archived_lines(spark, data_dir)).drop("raw_fields"))
+    readable = csv_records.audit_files(lines).where("data_rows > 0")
+    records = csv_records.record_lines(lines, readable).select(*LINE, "width")
+    return records.where(F.col("width") != len(SOURCE_FIELDS))
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -317,7 +318,7 @@ def _curated(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _audited(spark: SparkSession, data_dir: str) -> DataFrame:
-    return csv_records.audit_files(read_archived_lines(spark, data_dir))
+    return csv_records.audit_files(csv_records.split_lines(archived_lines(spark, data_dir)))
 
 
 def _imported(lines: DataFrame) -> DataFrame:
@@ -326,5 +327,5 @@ def _imported(lines: DataFrame) -> DataFrame:
 
 def _failures(spark: SparkSession, data_dir: str, check: str, *kinds: Kind) -> DataFrame:
     fields = [field for field in SOURCE_FIELDS if field.kind in kinds]
-    failed = validation.violations(_imported(read_archived_lines(spark, data_dir)), LINE, fields)
+    failed = validation.violations(_imported(read_archive(spark, data_dir)), LINE, fields)
     return failed.where(F.col("rule_name") == check).drop("rule_name")

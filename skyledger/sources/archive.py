@@ -13,18 +13,25 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.operators.csv_records import parse_lines
 from skyledger.sources.csv_files import BYTE_ORDER_MARK
 from skyledger.sources.storage import Storage
-from skyledger.sources.tables import read_csv_lines
-from skyledger.workspace import new_folder
+from skyledger.sources.tables import read_csv_lines, use_all_cores
+from skyledger.workspace import materialize, new_folder
 
 
-def read_archived_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archive's lines as the file reader would give them, that is without byte order marks."""
+def archived_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw lines as a text scan of the files would give them, without byte order marks."""
     size = len(BYTE_ORDER_MARK)
     has_mark = (F.col("line_no") == 1) & (F.substring("raw_line", 1, size) == BYTE_ORDER_MARK)
     line = F.when(has_mark, F.substr("raw_line", F.lit(size + 1))).otherwise(F.col("raw_line"))
-    return read_csv_lines(spark, data_dir).withColumn("raw_line", line)
+    lines = use_all_cores(read_csv_lines(spark, data_dir), "line_no")
+    return lines.withColumn("raw_line", line)
+
+
+def read_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The parsed lines that `read_inbox` would give, without restoring the files first."""
+    return materialize(parse_lines(archived_lines(spark, data_dir)))
 
 
 def restore_inbox(spark: SparkSession, data_dir: str) -> str:

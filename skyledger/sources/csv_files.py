@@ -1,4 +1,4 @@
-"""Delivered CSV files as a table of lines: `batch_id`, `file_name`, `line_no`, `raw_line`.
+"""Delivered CSV files as parsed lines, each with its `batch_id`, `file_name` and `line_no`.
 
 Files are read as lines of bytes, in splits, so a huge file is spread over many tasks and a broken
 one can still be described. An *inbox* holds one folder per delivery: `<inbox>/<batch_id>/<file>`.
@@ -6,36 +6,41 @@ one can still be described. An *inbox* holds one folder per delivery: `<inbox>/<
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from skyledger.operators.csv_records import parse_lines
 from skyledger.sources.storage import Storage
 from skyledger.workspace import materialize
 
-FILE = ("batch_id", "file_name")
-LINE = (*FILE, "line_no")
-
 BYTE_ORDER_MARK = b"\xef\xbb\xbf"
 TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 
+LineParser = Callable[[DataFrame], DataFrame]
+
 
-def read_files(spark: SparkSession, paths: Sequence[str], batch_id: int = 1) -> DataFrame:
-    """The lines of the given files, as one batch. A missing path is an error."""
+def read_files(
+    spark: SparkSession, paths: Sequence[str], batch_id: int = 1, parse: LineParser = parse_lines
+) -> DataFrame:
+    """The given files as one batch, named by their paths. A missing path is an error."""
     if not paths:
         raise ValueError("A batch needs at least one file.")
-    lines = _read_numbered(spark, paths).withColumnRenamed("file_path", "file_name")
-    return lines.withColumn("batch_id", F.lit(batch_id).cast("long")).select(*LINE, "raw_line")
+    names = [F.lit(batch_id).cast("long").alias("batch_id"), F.col("file_path").alias("file_name")]
+    return _read_paths(spark, paths, names, parse)
 
 
 def read_inbox(
-    spark: SparkSession, inbox: str, batch_ids: Sequence[int] | None = None
+    spark: SparkSession,
+    inbox: str,
+    batch_ids: Sequence[int] | None = None,
+    parse: LineParser = parse_lines,
 ) -> DataFrame:
-    """The lines of all batches in an inbox, or of the given ones."""
+    """All batches in an inbox, or the given ones."""
     folders = [inbox] if batch_ids is None else [f"{inbox}/{batch_id}" for batch_id in batch_ids]
-    return name_by_inbox_path(_read_numbered(spark, folders))
+    return _read_paths(spark, folders, inbox_names(), parse)
 
 
 def batches_in(spark: SparkSession, inbox: str) -> list[int]:
@@ -51,35 +56,42 @@ def with_split(text_scan: DataFrame) -> DataFrame:
     )
 
 
-def number_lines(split_lines: DataFrame) -> DataFrame:
-    """Number each file's lines from 1 without shuffling them.
+def parse_and_number(
+    raw_lines: DataFrame, names: Sequence[Column], parse: LineParser = parse_lines
+) -> DataFrame:
+    """Parse the lines into a scratch table, and number those of each file without a shuffle.
 
-    A task numbers the lines of its own splits. Those numbers are stored once, so that no retry
-    can change them, and are then shifted by the line counts of the file's earlier splits.
+    A task numbers the lines of its own splits. Once stored, no retry can change those numbers, and
+    they only need shifting by the line counts of the file's earlier splits. `names` derive
+    `batch_id` and `file_name` from `file_path`.
     """
+    lines = materialize(parse(raw_lines).withColumn("position", F.monotonically_increasing_id()))
+
     split = ["file_path", "split_start"]
-    lines = materialize(split_lines.withColumn("position", F.monotonically_increasing_id()))
     through_split = Window.partitionBy("file_path").orderBy("split_start")
     shifts = (
         lines.groupBy(split)
         .agg(F.count("*").alias("lines"), F.max("position").alias("last"))
-        .select(*split, (F.sum("lines").over(through_split) - F.col("last")).alias("shift"))
+        .withColumn("shift", F.sum("lines").over(through_split) - F.col("last"))
+        .select(*split, *names, "shift")
+    )
+    return (
+        lines.join(materialize(shifts), split)
+        .withColumn("line_no", F.col("position") + F.col("shift"))
+        .drop(*split, "position", "shift")
     )
-    line_no = (F.col("position") + F.col("shift")).alias("line_no")
-    return lines.join(materialize(shifts), split).select("file_path", line_no, "raw_line")
 
 
-def name_by_inbox_path(lines: DataFrame) -> DataFrame:
-    """Replace `file_path` by the batch and file name that it spells."""
+def inbox_names() -> list[Column]:
+    """The `batch_id` and the percent-decoded `file_name` that an inbox's `file_path` spells."""
+
+    def decoded(text: Column) -> Column:
+        return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
+
     parts = F.split("file_path", "/")
-    name_on_disk = F.url_decode(F.replace(F.element_at(parts, -1), F.lit("+"), F.lit("%2B")))
-    escaped = F.replace(name_on_disk, F.lit("+"), F.lit("%2B"))
-    return lines.select(
-        F.element_at(parts, -2).cast("long").alias("batch_id"),
-        F.coalesce(F.try_url_decode(escaped), name_on_disk).alias("file_name"),
-        "line_no",
-        "raw_line",
-    )
+    name_on_disk = decoded(F.element_at(parts, -1))
+    batch_id = F.element_at(parts, -2).cast("long")
+    return [batch_id.alias("batch_id"), decoded(name_on_disk).alias("file_name")]
 
 
 def files_without_lines(spark: SparkSession, inbox: str) -> DataFrame:
@@ -90,19 +102,20 @@ def files_without_lines(spark: SparkSession, inbox: str) -> DataFrame:
     by_content = files.where(could_be_mark & (F.col("content") != BYTE_ORDER_MARK))
     with_lines = by_length.union(by_content.select("_metadata.file_path"))
     lineless = _blank_line_per_file(files).join(with_lines, "file_path", "left_anti")
-    return name_by_inbox_path(lineless).select(*FILE)
+    return lineless.select(inbox_names())
 
 
-def _read_numbered(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+def _read_paths(
+    spark: SparkSession, paths: Sequence[str], names: Sequence[Column], parse: LineParser
+) -> DataFrame:
     scan = spark.read.options(**TEXT_OPTIONS).text(list(paths))
-    return number_lines(with_split(scan)).union(_blank_line_per_file(scan))
+    lines = parse_and_number(with_split(scan), names, parse)
+    blank_lines = _blank_line_per_file(scan).select(*names, "decodable")
+    return lines.unionByName(blank_lines, allowMissingColumns=True)
 
 
 def _blank_line_per_file(scan: DataFrame) -> DataFrame:
-    """An empty line 0 for each file of a scan, so that a file without lines is still seen."""
+    """A blank line for each file of a scan, so that a file without lines is still seen."""
     uris = pa.table({"uri": pa.array(scan.inputFiles(), pa.string())})
-    return scan.sparkSession.createDataFrame(uris).select(
-        F.regexp_replace("uri", r"^(\w+):///", "$1:/").alias("file_path"),
-        F.lit(0).cast("long").alias("line_no"),
-        F.lit(b"").alias("raw_line"),
-    )
+    file_path = F.regexp_replace("uri", r"^(\w+):///", "$1:/").alias("file_path")
+    return scan.sparkSession.createDataFrame(uris).select(file_path, F.lit(True).alias("decodable"))

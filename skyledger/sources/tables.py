@@ -23,12 +23,12 @@ TABLE_SCHEMAS = {
 
 def read_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed of hourly reports: typed, but unchecked and with redeliveries."""
-    return _use_all_cores(_read(spark, data_dir, "observations"), "report_id")
+    return use_all_cores(_read(spark, data_dir, "observations"), "report_id")
 
 
 def read_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive of monthly CSV files, one row per line."""
-    return _use_all_cores(_read(spark, data_dir, "csv_lines"), "line_no")
+    return _read(spark, data_dir, "csv_lines")
 
 
 def read_geocode_replies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,13 +46,13 @@ def read_region_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "region_countries")
 
 
-def _read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return spark.read.schema(TABLE_SCHEMAS[table]).parquet(f"{data_dir}/{table}.parquet")
-
-
-def _use_all_cores(scan: DataFrame, key: str) -> DataFrame:
+def use_all_cores(scan: DataFrame, key: str) -> DataFrame:
     """Deal out a scan of very few splits, because checking a row costs more than moving it."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
     if scan.rdd.getNumPartitions() * 2 > cores:
         return scan
     return scan.repartition(cores, key)
+
+
+def _read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    return spark.read.schema(TABLE_SCHEMAS[table]).parquet(f"{data_dir}/{table}.parquet")

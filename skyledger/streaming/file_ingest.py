@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from skyledger.operators import csv_records, curation
 from skyledger.operators.cleaning import cast_fields
+from skyledger.operators.csv_records import FILE
 from skyledger.preset import CODE, TEMPERATURE
 from skyledger.sources import csv_files
-from skyledger.sources.csv_files import FILE
 from skyledger.streaming.job import StreamJob
 from skyledger.workspace import materialize
 
@@ -38,7 +38,7 @@ class FileIngest(StreamJob):
         return csv_files.with_split(reader.text(self._inbox))
 
     def apply(self, increment: DataFrame, step: int) -> None:
-        lines = csv_files.name_by_inbox_path(csv_files.number_lines(increment))
+        lines = csv_files.parse_and_number(increment, csv_files.inbox_names())
         fault = F.when(F.col("status") != csv_records.WELL_FORMED, F.col("status")).when(
             F.col("bad_cells") > 0, csv_records.VALIDATION_FAILED
         )
@@ -49,7 +49,8 @@ class FileIngest(StreamJob):
 
         rejected = files.where(F.isnotnull("reason")).select(*FILE, "reason")
         lineless = csv_files.files_without_lines(self.spark, self._inbox)
-        self.rejected.add_missing(rejected.union(lineless.select(*FILE, F.lit("empty"))), FILE)
+        empty = lineless.withColumn("reason", F.lit(csv_records.EMPTY))
+        self.rejected.add_missing(rejected.unionByName(empty), FILE)
 
     def result(self) -> DataFrame:
         """Rows, stations and mean temperature per stored file and observed day."""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.times import clock_hour
 from skyledger.operators.cleaning import clean
+from skyledger.operators.computed import with_computed
 from skyledger.operators.spans import hours, with_span_start
 from skyledger.operators.validation import is_valid_row, null_invalid
 from skyledger.preset import CODE, TEMPERATURE
@@ -62,10 +63,10 @@ class QualityMonitor(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         cleaned = clean(stream)
-        return cleaned.select(
+        return with_computed(cleaned, "invalid", ~is_valid_row(cleaned)).select(
             clock_hour("received_at").alias("arrival_hour"),
             "report_id",
-            (~is_valid_row(cleaned)).alias("invalid"),
+            "invalid",
             F.isnull(TEMPERATURE).alias("no_temperature"),
         )
 
