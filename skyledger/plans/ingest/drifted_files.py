@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.text import ascii_lower
 from skyledger.operators import csv_records
-from skyledger.operators.cleaning import clean
+from skyledger.operators.cleaning import clean_texts
 from skyledger.operators.csv_records import FILE, LINE
 from skyledger.preset import CODE, SOURCE_COLUMNS, SOURCE_FIELDS
 from skyledger.workspace import materialize
@@ -46,8 +46,9 @@ def rescue_drifted_files(lines: DataFrame) -> Rescue:
 
     records = csv_records.record_lines(lines, drifted).join(materialize(layouts), list(FILE))
     fits = F.col("width") <= F.col("header_width")
-    values = (f"try_element_at(raw_fields, {name}) AS {name}" for name in SOURCE_COLUMNS)
+    values = (f"try_element_at(cells, {name}) AS {name}" for name in SOURCE_COLUMNS)
+    cleaned = records.where(fits).withColumn("cells", clean_texts("raw_fields"))
     return Rescue(
-        records=clean(records.where(fits).selectExpr(*LINE, *values)),
+        records=cleaned.selectExpr(*LINE, *values),
         over_long=records.where(~fits).select(*LINE, "raw_fields"),
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.readings import station_hours
@@ -29,12 +29,14 @@ def climate_clusters(observations: DataFrame, clusters: int = 4, starts: int = 3
         .drop("hours")
         .orderBy(CODE)
     )
-    if stations.isEmpty():
+    scaled = _standardised_features(stations)
+    if not scaled:
         return stations.withColumn("cluster_id", F.lit(0))
 
-    points = _standardised(stations)
-    models = (KMeans(k=clusters, seed=seed, tol=0, maxIter=200).fit(points) for seed in range(starts))
-    assigned = min(models, key=lambda model: model.summary.trainingCost).transform(points)
+    points = stations.withColumn("features", array_to_vector(F.array(scaled)))
+    attempts = (KMeans(k=clusters, seed=seed, tol=0, maxIter=200) for seed in range(starts))
+    best = min((k_means.fit(points) for k_means in attempts), key=lambda m: m.summary.trainingCost)
+    assigned = best.transform(points)
 
     lowest_codes = assigned.groupBy("prediction").agg(F.min(CODE).alias("lowest")).collect()
     in_order = [row.prediction for row in sorted(lowest_codes, key=lambda row: row.lowest)]
@@ -42,10 +44,11 @@ def climate_clusters(observations: DataFrame, clusters: int = 4, starts: int = 3
     return assigned.select(CODE, *_FEATURES, cluster_id.alias("cluster_id"))
 
 
-def _standardised(stations: DataFrame) -> DataFrame:
+def _standardised_features(stations: DataFrame) -> list[Column]:
+    """The features that vary at all; none if there is nothing to tell the stations apart by."""
     scales = stations.agg(*(F.array(F.avg(name), F.stddev_pop(name)) for name in _FEATURES)).first()
-    scaled = [
-        F.round((F.col(name) - mean) / spread, 9) if spread > _NO_SPREAD else F.lit(0.0)
+    return [
+        F.round((F.col(name) - mean) / spread, 9)
         for name, (mean, spread) in zip(_FEATURES, scales)
+        if spread and spread > _NO_SPREAD
     ]
-    return stations.withColumn("features", array_to_vector(F.array(scaled)))

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.plans.models import (
     analogues,
+    breaks,
     clusters,
     forecasts,
+    homogenisation,
     kriging,
-    level_shifts,
     offsets,
     patterns,
     station_fits,
@@ -78,12 +79,12 @@ def analogue_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def temperature_break_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The day on which each thermometer most likely shifted against its neighbours."""
-    return level_shifts.break_points(read_observations(spark, data_dir))
+    return breaks.break_points(read_observations(spark, data_dir))
 
 
 def homogenise_temperature_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """All hourly temperatures, with the shifts from moves and instrument changes taken out."""
-    return level_shifts.homogenised_temperatures(read_observations(spark, data_dir))
+    return homogenisation.homogenised_temperatures(read_observations(spark, data_dir))
 
 
 def krige_temperature_surface(spark: SparkSession, data_dir: str) -> DataFrame:

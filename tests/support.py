@@ -2,15 +2,99 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from datetime import datetime, timedelta
+from functools import cache
+from itertools import count
+from pathlib import Path
+
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from skyledger.catalog import with_shared_terms
+from skyledger.preset import FEED_SCHEMA, SOURCE_COLUMNS
 from skyledger.sources.tables import TABLE_SCHEMAS
 
+START = datetime(2024, 3, 25)
+HEADER = (
+    "ForecastSiteCode,ObservationTime,ObservationDate,WindDirection,WindSpeed,WindGust,Visibility,"
+    "ScreenTemperature,Pressure,SignificantWeatherCode,SiteName,Latitude,Longitude,Region,Country"
+)
+
+_report_ids = count(10_000_000)
+
+
+def report(code: int = 2000, hour: int = 0, delay_minutes: float = 5, **values) -> dict:
+    """A valid report for `hour` hours after `START`, with a new id. `values` replace columns."""
+    observed = START + timedelta(hours=hour)
+    return {
+        "report_id": next(_report_ids),
+        "forecast_site_code": code,
+        "observation_time": observed.hour,
+        "observation_date": f"{observed.date()}T00:00:00",
+        "wind_direction": 4,
+        "wind_speed": 10.0,
+        "wind_gust": None,
+        "visibility": 20000.0,
+        "screen_temperature": 8.0,
+        "pressure": 1010.0,
+        "significant_weather_code": 7.0,
+        "site_name": f"TEST SITE ({code})",
+        "latitude": 10.0,
+        "longitude": 10.0,
+        "region": "Westrow",
+        "country": "WESTROW",
+        "received_at": observed + timedelta(minutes=delay_minutes),
+    } | values
+
+
+def feed(spark: SparkSession, reports: Iterable[dict]) -> DataFrame:
+    return frame(spark, FEED_SCHEMA, [tuple(row.values()) for row in reports])
+
+
+def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
+    """A small table that lives in the JVM, so that using it starts no Python workers."""
+    empty = spark.createDataFrame([], schema).limit(0)
+    table = pa.Table.from_pylist(
+        [dict(zip(empty.columns, row)) for row in rows], empty.toArrow().schema
+    )
+    return spark.createDataFrame(table, empty.schema) if table.num_rows else empty
+
+
+def record(code: int = 2000, hour: int = 0, **values) -> str:
+    """A valid line of CSV. `values` replace fields and are written as they are."""
+    row = report(code, hour, **values)
+    return ",".join("" if row[name] is None else str(row[name]) for name in SOURCE_COLUMNS)
+
 
+def write_file(path: Path, *lines: str | bytes) -> str:
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes(b"\n".join(map(as_bytes, lines)))
+    return str(path)
+
+
+def as_bytes(line: str | bytes) -> bytes:
+    return line.encode() if isinstance(line, str) else line
+
+
+def csv_text(folder: Path) -> list[str]:
+    """The header and the sorted other lines of a folder of CSV files."""
+    parts = [path.read_text("utf-8").splitlines() for path in folder.glob("*.csv")]
+    assert len({lines[0] for lines in parts}) == 1
+    return [parts[0][0], *sorted(line for lines in parts for line in lines[1:])]
+
+
+def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
+    """The given columns, or all, as sorted tuples with nulls first."""
+    selected = rows.select(*columns) if columns else rows
+    found = [tuple(row) for row in selected.collect()]
+    return sorted(found, key=lambda row: [(value is not None, value) for value in row])
+
+
+@cache
 def duckdb_on(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for table in TABLE_SCHEMAS:
@@ -18,6 +102,11 @@ def duckdb_on(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def by_duckdb(data_dir: str, statement: str) -> duckdb.DuckDBPyRelation:
+    """Input for a brute-force check, prepared without Spark."""
+    return duckdb_on(data_dir).sql(with_shared_terms(statement))
+
+
 def assert_same_rows(
     actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, tolerance: float = 1e-9
 ) -> None:
