@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,10 +23,9 @@ def nested_object(document: ColumnOrName, key: str) -> Column:
     # brackets cannot also parse inside braces, so the two wrappings together reject all of it.
     in_brackets = _parse_between("[", document, "]", f"array<{_OBJECT}>")
     in_braces = _parse_between('{"d":', document, "}", f"d struct<{sql_name(key)}: {_OBJECT}>")
-    is_usable = (F.size(in_brackets) == 1) & in_braces["d"][key].isNotNull()
-
-    inner_text = _last_wins(F.get(in_brackets, 0))[key]
-    return F.when(is_usable, _last_wins(F.from_json(inner_text, _OBJECT, _STRICT)))
+    only_object = _once(in_brackets, lambda found: F.when(F.size(found) == 1, found[0]))
+    inner = _last_wins(F.from_json(_last_wins(only_object)[key], _OBJECT, _STRICT))
+    return F.when(in_braces["d"][key].isNotNull(), inner)
 
 
 def _parse_between(opening: str, document: ColumnOrName, closing: str, schema: str) -> Column:
@@ -37,5 +38,15 @@ def _last_wins(parsed: Column) -> Column:
     def replace_earlier(kept: Column, entry: Column) -> Column:
         return F.array_append(F.filter(kept, lambda other: other["key"] != entry["key"]), entry)
 
-    no_entries = F.array().cast("array<struct<key: string, value: string>>")
-    return F.map_from_entries(F.aggregate(F.map_entries(parsed), no_entries, replace_earlier))
+    def without_repeats(pairs: Column) -> Column:
+        no_entries = F.array().cast("array<struct<key: string, value: string>>")
+        rebuilt = F.map_from_entries(F.aggregate(F.map_entries(pairs), no_entries, replace_earlier))
+        has_repeats = F.size(F.array_distinct(F.map_keys(pairs))) < F.size(pairs)
+        return F.when(has_repeats, rebuilt).otherwise(pairs)
+
+    return _once(parsed, without_repeats)
+
+
+def _once(costly: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(costly)`, evaluating `costly` once however often `use` mentions it."""
+    return F.transform(F.array(costly), use)[0]

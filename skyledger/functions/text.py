@@ -4,12 +4,11 @@ from __future__ import annotations
 
 import re
 import string
-from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from skyledger.functions.columns import ColumnOrName, column, sql_text
+from skyledger.functions.columns import ColumnOrName, column, sql_name, sql_text
 
 # Every character with Unicode's White_Space property.
 _WHITE_SPACE_POINTS = (
@@ -24,20 +23,14 @@ WHITE_SPACE = "".join(map(chr, _WHITE_SPACE_POINTS))
 _DIGITS_AND_SIGNS = re.escape(string.digits + string.punctuation)
 
 
-def strip(text: ColumnOrName) -> Column:
-    """Remove outer white space of every kind; Spark's `trim` removes plain spaces only.
+def strip(name: str) -> Column:
+    """The named column without outer white space of any kind; `trim` removes plain spaces only.
 
     Looking at the first and last byte spares nearly every value the slow general case.
     """
-    text = column(text)
-    last_byte = F.substring(text.cast("binary"), -1, 1)
-    is_bare = text.between("!", "~") & last_byte.between(b"!", b"~")
-    return F.when(is_bare, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
-
-
-def null_if_among(text: ColumnOrName, markers: Sequence[str]) -> Column:
-    listed = F.expr(f"CAST(array({', '.join(map(sql_text, markers))}) AS ARRAY<STRING>)")
-    return F.when(~F.array_contains(listed, column(text)), column(text))
+    text = sql_name(name)
+    is_bare = f"{text} BETWEEN '!' AND '~' AND substr(binary({text}), -1) BETWEEN X'21' AND X'7E'"
+    return F.expr(f"if({is_bare}, {text}, btrim({text}, {sql_text(WHITE_SPACE)}))")
 
 
 def empty_as_null(text: ColumnOrName) -> Column:

@@ -7,12 +7,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.fields import Field, Kind
-from skyledger.functions.columns import sql_name
-from skyledger.functions.text import null_if_among, strip
+from skyledger.functions.columns import sql_name, sql_text
+from skyledger.functions.text import strip
+from skyledger.operators.computed import compile_apart
 from skyledger.preset import MISSING_MARKERS, MISSING_NUMBER, SOURCE_FIELDS
 
 # Whole numbers go through DOUBLE so that the text `8.0` converts. Adding zero turns -0 into 0.
@@ -24,15 +25,16 @@ _CASTS = {
     Kind.TEXT: "{}",
 }
 
+# Both cleaning steps for more text columns than this would make one method too long to optimise.
+_TEXT_COLUMNS_PER_METHOD = 6
+
 
 def clean(rows: DataFrame, fields: Sequence[Field] = SOURCE_FIELDS) -> DataFrame:
     """Null the missing-value markers, then strip text. A padded marker thus stays a value."""
-    return strip_text(null_markers(rows, fields), fields)
-
-
-def clean_texts(texts: Column | str) -> Column:
-    """`clean` for an array of text."""
-    return F.transform(F.transform(texts, lambda text: null_if_among(text, MISSING_MARKERS)), strip)
+    unmarked = null_markers(rows, fields)
+    if len(text_columns(rows)) > _TEXT_COLUMNS_PER_METHOD:
+        unmarked = compile_apart(unmarked)
+    return strip_text(unmarked, fields)
 
 
 def null_markers(
@@ -43,14 +45,15 @@ def null_markers(
 ) -> DataFrame:
     """Turn `markers` in text columns, and NaN and `missing_number` in numeric ones, into null."""
     text = text_columns(rows)
+    listed = f"CAST(array({', '.join(map(sql_text, markers))}) AS ARRAY<STRING>)"
 
-    def without_marker(name: str) -> Column:
+    def without_marker(name: str) -> str:
+        value = sql_name(name)
         if name in text:
-            return null_if_among(name, markers)
-        number = sql_name(name)
-        return F.expr(f"if({number} = {missing_number} OR isnan({number}), NULL, {number})")
+            return f"if(array_contains({listed}, {value}), NULL, {value})"
+        return f"if({value} = {missing_number} OR isnan({value}), NULL, {value})"
 
-    return rows.withColumns({field.name: without_marker(field.name) for field in fields})
+    return rows.withColumns({field.name: F.expr(without_marker(field.name)) for field in fields})
 
 
 def strip_text(rows: DataFrame, fields: Sequence[Field] = SOURCE_FIELDS) -> DataFrame:

@@ -12,7 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def with_computed(rows: DataFrame, name: str, value: Column, where: Column | None = None) -> DataFrame:
+def with_computed(
+    rows: DataFrame, name: str, value: Column, where: Column | None = None
+) -> DataFrame:
     """Add a column, and keep only the rows that meet `where` if it is given."""
     single = F.array(value)
     return rows.withColumn(name, F.explode(single if where is None else F.when(where, single)))
@@ -20,3 +22,8 @@ def with_computed(rows: DataFrame, name: str, value: Column, where: Column | Non
 
 def where_computed(rows: DataFrame, condition: Column) -> DataFrame:
     return with_computed(rows, "_kept", F.lit(True), condition).drop("_kept")
+
+
+def compile_apart(rows: DataFrame) -> DataFrame:
+    """The same rows, with whatever follows compiled into a method of its own."""
+    return where_computed(rows, F.lit(True))

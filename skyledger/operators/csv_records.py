@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from skyledger.fields import Field
 from skyledger.functions.columns import optional_column, sql_name, sql_text
 from skyledger.functions.csv_text import split_fields
-from skyledger.operators.cleaning import clean_texts
+from skyledger.operators.cleaning import clean
 from skyledger.operators.computed import with_computed
 from skyledger.operators.validation import bad_cell_count
 from skyledger.preset import SOURCE_FIELDS
@@ -61,12 +61,8 @@ def parse_lines(lines: DataFrame, fields: Sequence[Field] = SOURCE_FIELDS) -> Da
 
     Short lines are filled with nulls.
     """
-    named = (f"get(cells, {i}) AS {sql_name(field.name)}" for i, field in enumerate(fields))
-    cleaned = (
-        split_lines(lines, fields)
-        .withColumn("cells", clean_texts("raw_fields"))
-        .selectExpr("* EXCEPT (raw_fields, cells)", *named)
-    )
+    named = (f"get(raw_fields, {i}) AS {sql_name(field.name)}" for i, field in enumerate(fields))
+    cleaned = clean(split_lines(lines, fields).selectExpr("* EXCEPT (raw_fields)", *named), fields)
     return with_computed(cleaned, "bad_cells", bad_cell_count(cleaned, fields))
 
 

@@ -48,13 +48,15 @@ def distinct_rows(valid: DataFrame, within: Sequence[str] = ()) -> DataFrame:
 def correct_names(
     rows: DataFrame, region_overrides: Mapping[int, str] = preset.REGION_OVERRIDES
 ) -> DataFrame:
-    """Make `site_name` readable, and replace the region of stations known to misreport it."""
-    return rows.withColumns(
-        {
-            "site_name": readable_name("site_name"),
-            "region": labels.override("region", CODE, region_overrides),
-        }
-    )
+    """Make `site_name` readable, and replace the `region` of stations known to misreport it.
+
+    Either column may be absent.
+    """
+    if "site_name" in rows.columns:
+        rows = rows.withColumn("site_name", readable_name("site_name"))
+    if "region" in rows.columns:
+        rows = rows.withColumn("region", labels.override("region", CODE, region_overrides))
+    return rows
 
 
 def readable_name(raw_name: str) -> Column:

@@ -52,7 +52,11 @@ def value_at(value: str, position: Column) -> Column:
 
 
 def with_previous(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column, columns: Sequence[str]
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    block: Column,
+    columns: Sequence[str],
 ) -> DataFrame:
     """Add `previous`: a struct of `columns` from the row before, null for a group's first row."""
     rows = rows.withColumn("_block", block)

@@ -20,32 +20,34 @@ from skyledger.operators.cleaning import cast_fields, clean
 from skyledger.operators.computed import with_computed
 from skyledger.operators.curation import correct_names
 from skyledger.operators.validation import null_invalid
-from skyledger.preset import CODE, TEMPERATURE
+from skyledger.preset import CODE, SOURCE_FIELDS, TEMPERATURE
 
 STATION_HOUR = (CODE, "hour_start")
 STATION_DAY = (CODE, "obs_day")
 ARRIVAL_ORDER = ("received_at", "report_id")
 
+_KEY_COLUMNS = (CODE, "observation_date", "observation_time")
 
-def delivered_readings(observations: DataFrame) -> DataFrame:
-    """Readings as often as they were delivered, with `hour_start`, `obs_day` and `obs_month`."""
-    typed = correct_names(cast_fields(null_invalid(clean(observations))))
-    is_reading = F.expr(
-        f"{CODE} IS NOT NULL AND observation_date IS NOT NULL AND observation_time IS NOT NULL"
-    )
+
+def delivered_readings(observations: DataFrame, *columns: str) -> DataFrame:
+    """Readings as often as they came: arrival, id, station, hour and the given source columns."""
+    fields = [field for field in SOURCE_FIELDS if field.name in (*_KEY_COLUMNS, *columns)]
+    needed = observations.select(*ARRIVAL_ORDER, *(field.name for field in fields))
+    typed = correct_names(cast_fields(null_invalid(clean(needed, fields), fields), fields))
+    is_reading = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in _KEY_COLUMNS))
     hour_start = at_hour("observation_date", F.col("observation_time"))
-    return with_calendar(with_computed(typed, "hour_start", hour_start, where=is_reading))
+    timed = with_computed(typed, "hour_start", hour_start, where=is_reading)
+    return timed.select(*ARRIVAL_ORDER, *STATION_HOUR, *columns)
 
 
 def readings(observations: DataFrame, *columns: str) -> DataFrame:
-    """Each reading once, with its id, station, hour, calendar and the given columns."""
-    wanted = delivered_readings(observations).select("report_id", *STATION_HOUR, *columns)
-    return with_calendar(wanted.distinct())
+    """`delivered_readings`, each once, with `obs_day` and `obs_month`."""
+    return with_calendar(delivered_readings(observations, *columns).distinct())
 
 
 def station_hours(observations: DataFrame, *columns: str) -> DataFrame:
     """The given columns of each station-hour. Its nulls are not filled from earlier readings."""
-    return with_calendar(latest(delivered_readings(observations), STATION_HOUR, columns))
+    return with_calendar(latest(delivered_readings(observations, *columns), STATION_HOUR, columns))
 
 
 def hourly_temperatures(observations: DataFrame, *columns: str) -> DataFrame:
@@ -67,8 +69,8 @@ def daily_means(observations: DataFrame) -> DataFrame:
 
 def station_positions(observations: DataFrame) -> DataFrame:
     """The coordinates of each station's latest reading that has both."""
-    located = delivered_readings(observations).dropna(subset=["latitude", "longitude"])
-    return latest(located, [CODE], ["latitude", "longitude"])
+    point = ["latitude", "longitude"]
+    return latest(delivered_readings(observations, *point).dropna(subset=point), [CODE], point)
 
 
 def latest(

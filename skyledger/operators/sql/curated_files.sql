@@ -15,7 +15,8 @@ FROM (
            try_cast(cells[10] AS BIGINT) AS significant_weather_code,
            coalesce(list_aggregate(
                [upper(run[1]) || lower(run[2:]) FOR run IN regexp_extract_all(
-                   left(cells[11], if(forecast_site_code < 10000, -7, -8)), '[A-Za-z]+|[^A-Za-z]+')],
+                   left(cells[11], if(forecast_site_code < 10000, -7, -8)),
+                   '[A-Za-z]+|[^A-Za-z]+')],
                'string_agg', ''), '') AS site_name,
            try_cast(cells[12] AS DOUBLE) AS latitude, try_cast(cells[13] AS DOUBLE) AS longitude,
            if(forecast_site_code = 3204, 'Isle of Man', cells[14]) AS region

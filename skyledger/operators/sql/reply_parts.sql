@@ -10,4 +10,5 @@ LEFT JOIN (
     GROUP BY ALL
 ) USING (reply_id)
 QUALIFY row_number() OVER (
-    PARTITION BY forecast_site_code, latitude, longitude ORDER BY received_at DESC, reply_id DESC) = 1
+    PARTITION BY forecast_site_code, latitude, longitude
+    ORDER BY received_at DESC, reply_id DESC) = 1

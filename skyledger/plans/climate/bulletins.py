@@ -20,7 +20,8 @@ def bulletins_as_known(observations: DataFrame, bulletin_hour: int = 9) -> DataF
     """
     usable_from = F.greatest("received_at", "hour_start")
     waits_a_day = (usable_from > at_hour(usable_from, bulletin_hour)).cast("int")
-    filed = delivered_readings(observations).withColumn("day", usable_from.cast("date") + waits_a_day)
+    first_day = usable_from.cast("date") + waits_a_day
+    filed = delivered_readings(observations, TEMPERATURE).withColumn("day", first_day)
     filed = materialize(latest(filed, [*STATION_HOUR, "day"], [*ARRIVAL_ORDER, TEMPERATURE]))
 
     calendar = _numbered_days(filed)
@@ -60,4 +61,5 @@ def _numbered_days(filed: DataFrame) -> DataFrame:
     days = filed.selectExpr("stack(2, date(hour_start), 1, day, 0) AS (day, count)")
     counts = days.groupBy("day").agg(F.max("count").alias("count"))
     numbered = cumulative_counts(counts, [], ["day"], block=F.year("day"))
-    return materialize(numbered.withColumnsRenamed({"rows_before": "number", "group_rows": "bulletins"}))
+    names = {"rows_before": "number", "group_rows": "bulletins"}
+    return materialize(numbered.withColumnsRenamed(names))

@@ -24,7 +24,8 @@ def station_summaries(observations: DataFrame) -> DataFrame:
     warmest_first = F.when(F.isnotnull(TEMPERATURE), F.struct(-F.col(TEMPERATURE), hour))
     main_code = -F.mode(-F.col("significant_weather_code"), deterministic=True)
     return (
-        station_hours(observations, *MEASURES)
+        station_hours(observations, *(name for name in MEASURES if name != "wind_direction"))
+        .repartition(*STATION_DAY)
         .groupBy(*STATION_DAY)
         .agg(
             F.count("*").alias("hours"),
@@ -83,7 +84,7 @@ def extreme_full_days(observations: DataFrame, region_countries: DataFrame) -> D
 
 
 def station_records(observations: DataFrame) -> DataFrame:
-    """Every day on which a station went strictly beyond all its earlier days, per kind of record."""
+    """Every day on which a station went strictly beyond all its earlier days, for four figures."""
     figures = {
         "highest_temperature": F.max(TEMPERATURE),
         "lowest_temperature": F.min(TEMPERATURE),
@@ -136,7 +137,10 @@ def warm_spells(observations: DataFrame, min_days: int = 3) -> DataFrame:
 
 
 def degree_days(
-    observations: DataFrame, heating_base: float = 15.5, growing_base: float = 5, min_hours: int = 18
+    observations: DataFrame,
+    heating_base: float = 15.5,
+    growing_base: float = 5,
+    min_hours: int = 18,
 ) -> DataFrame:
     """Heating and growing degree days and frost, with running totals for the calendar year."""
     mean = F.avg(TEMPERATURE)

@@ -40,12 +40,13 @@ def rolling_temperatures(observations: DataFrame) -> DataFrame:
 
 
 def temperature_anomalies(observations: DataFrame, min_peers: int = 5) -> DataFrame:
-    """Each temperature against the station's mean for that month of the year and hour of the day."""
+    """Each temperature against the station's mean for that month of the year and time of day."""
     peers = Window.partitionBy(CODE, F.month("obs_day"), F.hour("hour_start"))
     count, normal = F.count("*").over(peers), F.avg(TEMPERATURE).over(peers)
     anomaly = F.col(TEMPERATURE) - normal
     varies = F.min(TEMPERATURE).over(peers) < F.max(TEMPERATURE).over(peers)
-    z_score = F.when(varies & (count >= min_peers), anomaly / F.stddev_samp(TEMPERATURE).over(peers))
+    spread = F.stddev_samp(TEMPERATURE).over(peers)
+    z_score = F.when(varies & (count >= min_peers), anomaly / spread)
     return hourly_temperatures(observations).select(
         *STATION_HOUR,
         TEMPERATURE,

@@ -105,5 +105,5 @@ def fog_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def morning_bulletin_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each 09:00 bulletin could have said of each station, from the reports received by then."""
+    """What each 09:00 bulletin could have said of each station, from reports received by then."""
     return bulletins.bulletins_as_known(read_observations(spark, data_dir))

@@ -48,7 +48,8 @@ def verify_station_countries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def geocode_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the points still to geocode, and write them as the coordinates for the next run."""
-    observations, replies = read_observations(spark, data_dir), read_geocode_replies(spark, data_dir)
+    observations = read_observations(spark, data_dir)
+    replies = read_geocode_replies(spark, data_dir)
     open_points = materialize(reply_checks.backlog(observations, replies))
     write_csv(open_points.select(*STATION_POINT), new_folder(spark, "coordinates"))
     return open_points

@@ -20,7 +20,8 @@ def verify_countries(
     """Compare each station's latest valid report with the geocoded address of its point."""
     reports = correct_names(valid_reports(observations))
     claims = latest(reports, [CODE], ["latitude", "longitude", "region", "country"])
-    stations = with_country(claims.withColumnRenamed("country", "supplied_country"), region_countries)
+    claims = claims.withColumnRenamed("country", "supplied_country")
+    stations = with_country(claims, region_countries)
     compared = stations.join(addresses.latest_reply_parts(replies), list(STATION_POINT), "left")
     geocoded_region = addresses.district(compared)
     return compared.select(

@@ -65,7 +65,8 @@ def load_batches(lines: DataFrame, region_countries: DataFrame, output: str) ->
 def hottest_day_per_batch(batches: DataFrame, stored: DataFrame) -> DataFrame:
     """Add `stored_rows` and the one hottest site-day to each batch that this run stored."""
     sizes = stored.groupBy("batch_id").agg(F.count("*").alias("stored_rows"))
-    winners = curation.first_hottest_day(curation.daily_averages(stored, ["batch_id"]), ["batch_id"])
+    averages = curation.daily_averages(stored, ["batch_id"])
+    winners = curation.first_hottest_day(averages, ["batch_id"])
     answers = sizes.join(winners, "batch_id", "left").withColumn("status", F.lit("stored"))
     return batches.join(answers, ["batch_id", "status"], "left").fillna({"stored_rows": 0})
 

@@ -39,8 +39,8 @@ class ReissuedStore:
         if self.rows.exists():
             batches = incoming.select("batch_id").distinct()
             rows = rows.unionByName(self.rows.read(months).join(batches, "batch_id", "left_anti"))
-        newest = rows.groupBy(_STATION_MONTH).agg(F.max("batch_id").alias("batch_id"))
-        self.rows.overwrite_partitions(rows.join(newest, _COVERAGE, "left_semi").select(rows.columns))
+        newest = materialize(rows.groupBy(_STATION_MONTH).agg(F.max("batch_id").alias("batch_id")))
+        self.rows.overwrite_partitions(rows.join(newest, _COVERAGE).select(rows.columns))
 
     def summary(self) -> DataFrame:
         """The batch now held for each station and month, and how many it has replaced."""
@@ -65,8 +65,11 @@ def reissue_differences(lines: DataFrame) -> DataFrame:
     records = accepted_records(lines, csv_records.check_files(lines))
     rows = _with_month(curation.correct_names(records))
     deliveries = Window.partitionBy(_STATION_MONTH).orderBy("batch_id")
-    sequence = rows.select(_COVERAGE).distinct().withColumns(
-        {"earlier": F.lag("batch_id").over(deliveries), "later": F.lead("batch_id").over(deliveries)}
+    sequence = (
+        rows.select(_COVERAGE)
+        .distinct()
+        .withColumn("earlier", F.lag("batch_id").over(deliveries))
+        .withColumn("later", F.lead("batch_id").over(deliveries))
     )
     comparison = ["batch_id", "previous_batch_id"]
     entered = (

@@ -55,11 +55,13 @@ class BatchLoader:
             .groupBy(*curation.IDENTITY_COLUMNS)
             .agg(F.min(F.struct(*FILE)).alias("source"))
         )
-        curated = curation.enrich(credited, self._region_countries)
-        self.rows.add_missing(curated.select("source.*", *CURATED_COLUMNS), curation.IDENTITY_COLUMNS)
+        enriched = curation.enrich(credited, self._region_countries)
+        curated = enriched.select("source.*", *CURATED_COLUMNS)
+        self.rows.add_missing(curated, curation.IDENTITY_COLUMNS)
 
         is_loaded = F.col("batch_status") == csv_records.ACCEPTED
-        return files.select(*FILE, F.when(is_loaded, "loaded").otherwise("rejected").alias("outcome"))
+        outcome = F.when(is_loaded, "loaded").otherwise("rejected")
+        return files.select(*FILE, outcome.alias("outcome"))
 
     def summary(self) -> DataFrame:
         """Each settled file with its outcome and the number of stored rows credited to it."""

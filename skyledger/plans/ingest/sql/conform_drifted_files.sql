@@ -1,5 +1,6 @@
 WITH named AS (
-    SELECT *, [translate(trim(name, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
+    SELECT *, [translate(trim(name, ' '),
+                         'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
                FOR name IN header] AS names
     FROM file_records
     WHERE status LIKE '%_columns' AND len(cells) <= len(header)

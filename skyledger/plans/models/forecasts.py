@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.labels import lookup
 from skyledger.functions.times import hour_number, timestamp
 from skyledger.operators.readings import STATION_HOUR, hourly_temperatures, station_hours
-from skyledger.preset import CODE, FOG_BELOW_M, MEASURES, TEMPERATURE, WEATHER_CODE
+from skyledger.preset import CODE, FOG_BELOW_M, TEMPERATURE, WEATHER_CODE
 from skyledger.workspace import materialize
 
 # Weather codes by the broad kind of weather that they stand for.
@@ -118,17 +118,12 @@ def impute_weather_group(
     model_path: str,
     groups: Mapping[str, Sequence[int]] = WEATHER_GROUPS,
 ) -> DataFrame:
-    """Tell the kind of weather from the other measures, where it is unknown and from `cutoff` on."""
+    """Tell the kind of weather from four measures, where it is unknown and from `cutoff` on."""
     index_of_code = {code: str(i) for i, codes in enumerate(groups.values()) for code in codes}
-    derived = {
-        "pressure_change": F.col("pressure") - _past(F.max("pressure"), 3),
-        "above_day_mean": F.col(TEMPERATURE) - _past(F.avg(TEMPERATURE), 0, 24),
-        "hour_of_day": F.hour("hour_start"),
-    }
-    features = [*(name for name in MEASURES if name != WEATHER_CODE), *derived]
+    features = ["visibility", "pressure", TEMPERATURE, "wind_speed"]
     cases = (
-        _with_hour_no(station_hours(observations, *MEASURES))
-        .withColumns({"label": lookup(WEATHER_CODE, index_of_code).cast("int"), **derived})
+        station_hours(observations, WEATHER_CODE, *features)
+        .withColumn("label", lookup(WEATHER_CODE, index_of_code).cast("int"))
         .fillna(_ABSENT, features)
     )
     is_training = F.isnotnull("label") & (F.col("hour_start") < timestamp(cutoff))

@@ -33,9 +33,8 @@ def temperature_patterns(
     An entry of the matrix is a daily mean less the station's own average, or 0 where absent.
     """
     anomaly = F.col("daily_mean") - F.avg("daily_mean").over(Window.partitionBy(CODE))
-    entries = materialize(
-        daily_means(observations).select(CODE, F.unix_date("obs_day").alias("day"), anomaly.alias("entry"))
-    )
+    day = F.unix_date("obs_day").alias("day")
+    entries = materialize(daily_means(observations).select(CODE, day, anomaly.alias("entry")))
     by_day = entries.groupBy("day").agg(F.sum(F.pow("entry", 2)).alias("squares"))
     calendar = by_day.toArrow().sort_by("day")
     days, total_squares = calendar["day"].to_numpy(), calendar["squares"].to_numpy().sum()

@@ -16,6 +16,7 @@ from skyledger.plans.models import (
     offsets,
     patterns,
     station_fits,
+    weibull,
 )
 from skyledger.sources.tables import read_observations, read_places
 from skyledger.workspace import new_folder
@@ -44,7 +45,7 @@ def impute_weather_group(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wind_weibull_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's wind-speed distribution, as wind-energy siting needs it."""
-    return station_fits.weibull_fits(read_observations(spark, data_dir))
+    return weibull.weibull_fits(read_observations(spark, data_dir))
 
 
 def station_trend_models(spark: SparkSession, data_dir: str) -> DataFrame:

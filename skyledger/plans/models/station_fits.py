@@ -23,56 +23,6 @@ from skyledger.workspace import materialize
 
 MIN_HOURS = 48
 
-# The Weibull shape is sought by bisection of its logarithm, in a range that holds every possible
-# solution for whole speeds below 255 mph.
-_LOG_SHAPE_RANGE = (-4.0, 28.0)
-_BISECTIONS = 48
-
-
-def weibull_fits(observations: DataFrame) -> DataFrame:
-    """The maximum-likelihood Weibull distribution of each station's wind speeds, calm left out.
-
-    The likelihood needs only the number of hours at each speed, at most 254 values a station.
-    """
-    stations = (
-        station_hours(observations, "wind_speed")
-        .where("wind_speed > 0")
-        .groupBy(CODE, "wind_speed")
-        .count()
-        .groupBy(CODE)
-        .agg(
-            F.sum("count").alias("hours"),
-            F.max("wind_speed").alias("top_speed"),
-            F.collect_list(F.struct("wind_speed", "count")).alias("speeds"),
-        )
-        .where((F.col("hours") >= MIN_HOURS) & (F.size("speeds") > 1))
-    )
-    # Speeds are taken relative to the highest, so that no power of them overflows.
-    relative = F.expr(
-        """transform(sort_array(speeds),
-                     s -> struct(ln(s.wind_speed / top_speed) AS log, s.count / hours AS share))"""
-    )
-
-    def mean_of(term) -> Column:
-        return F.aggregate("speeds", F.lit(0.0), lambda total, s: total + s.share * term(s.log))
-
-    def narrow(log_shape: Column, step: Column) -> Column:
-        shape = F.exp(log_shape)
-        slope = mean_of(lambda log: F.exp(shape * log) * (log - F.col("mean_log") - 1 / shape))
-        return F.when(slope > 0, log_shape - step).otherwise(log_shape + step)
-
-    low, high = _LOG_SHAPE_RANGE
-    steps = F.expr(f"transform(sequence(2, {_BISECTIONS + 1}), i -> {high - low}D / pow(2, i))")
-    shape = F.col("weibull_shape")
-    scale = F.col("top_speed") * F.pow(mean_of(lambda log: F.exp(shape * log)), 1 / shape)
-    return (
-        stations.withColumn("speeds", relative)
-        .withColumn("mean_log", mean_of(lambda log: log))
-        .withColumn("weibull_shape", F.exp(F.aggregate(steps, F.lit((low + high) / 2), narrow)))
-        .select(CODE, "hours", shape, scale.alias("weibull_scale"))
-        .withColumn("p99_speed", F.col("weibull_scale") * F.pow(F.lit(math.log(100)), 1 / shape))
-    )
-
 
 def trend_models(observations: DataFrame, origin: datetime) -> DataFrame:
     """Least squares of temperature on days since `origin` and on a daily sine and cosine."""
@@ -88,8 +38,8 @@ def trend_models(observations: DataFrame, origin: datetime) -> DataFrame:
     hours_of_day = F.bit_count(F.bit_or(F.expr("shiftleft(1, hour(hour_start))")))
     moments = _moments(hours, [*inputs, TEMPERATURE], hours_of_day.alias("hours_of_day"))
     covariance = _covariance(inputs)
-    with_temperature = [_covariance_of(name, TEMPERATURE) for name in inputs]
-    solution = (dot(row, with_temperature) / determinant(covariance) for row in adjugate(covariance))
+    with_target = [_covariance_of(name, TEMPERATURE) for name in inputs]
+    solution = (dot(row, with_target) / determinant(covariance) for row in adjugate(covariance))
     slope_columns = [F.col(name) for name in slopes]
     at_means = dot(slope_columns, [_mean_of(name) for name in inputs])
     models = (
@@ -126,7 +76,8 @@ def unusual_conditions(observations: DataFrame, threshold: float = 16.27) -> Dat
     scaled = dot(offset, [dot(row, offset) for row in adjugate(covariance)])
     return (
         hours.join(broadcast_per_station(models), CODE)
-        .select(*STATION_HOUR, *measures, F.try_divide(scaled, determinant(covariance)).alias("score"))
+        .withColumn("score", F.try_divide(scaled, determinant(covariance)))
+        .select(*STATION_HOUR, *measures, "score")
         .where(F.col("score") > threshold)
     )
 

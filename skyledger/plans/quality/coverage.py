@@ -28,7 +28,7 @@ _SKETCH_BITS = 14
 def monthly_completeness(observations: DataFrame) -> DataFrame:
     """The share of each month's hours that a station reported, and how many had a temperature."""
     hours = (
-        readings(observations, "received_at", TEMPERATURE)
+        readings(observations, TEMPERATURE)
         .groupBy(*STATION_HOUR)
         .agg(
             F.count("*").alias("readings"),
@@ -75,7 +75,7 @@ def arrival_delays(observations: DataFrame) -> DataFrame:
     """Per region and day: how many readings came early or late, and the exact 95% delay."""
     elapsed = epoch_micros("received_at") - epoch_micros("hour_start")
     counts = (
-        readings(observations, "region", "received_at")
+        readings(observations, "region")
         .groupBy("region", "obs_day", floor_div(elapsed, MICROS_PER_SECOND).alias("delay"))
         .count()
     )
@@ -95,7 +95,8 @@ def coverage_sketches(observations: DataFrame) -> DataFrame:
     """A row count and a sketch of the station-hours, per arrival day, region and observed month."""
     sketch = F.hll_sketch_agg(F.xxhash64(*STATION_HOUR), _SKETCH_BITS)
     return (
-        delivered_readings(observations)
+        delivered_readings(observations, "region")
+        .withColumn("obs_month", month_start("hour_start"))
         .groupBy(F.to_date("received_at").alias("arrival_day"), "region", "obs_month")
         .agg(F.count("*").alias("rows_received"), sketch.alias("sketch"))
     )

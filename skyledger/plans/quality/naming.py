@@ -45,7 +45,7 @@ def country_corrections(observations: DataFrame, region_countries: DataFrame) ->
 
 
 def site_name_audit(observations: DataFrame) -> DataFrame:
-    """Each station's raw names: whether they end in its code, and how many codes share the result."""
+    """Whether each raw name ends in its code, and how many codes share its curated form."""
     named = [field for field in SOURCE_FIELDS if field.name in (CODE, "site_name")]
     names = materialize(
         valid_rows(clean(observations, named), named)

@@ -15,10 +15,11 @@ from skyledger.preset import CODE, SOURCE_COLUMNS, TEMPERATURE
 from skyledger.workspace import materialize
 
 GAUGED_MEASURES = ("wind_speed", "wind_gust", "visibility", TEMPERATURE, "pressure")
+_PERCENTILES = {"p01": 0.01, "p50": 0.5, "p99": 0.99}
 
 
 def column_profile(observations: DataFrame) -> DataFrame:
-    """Missing, invalid, valid and distinct values, and the valid extremes, of each source column."""
+    """Missing, invalid, valid and distinct values, and the valid extremes, per source column."""
     profile = _cell_counts(clean(observations)).groupBy("column_name").agg(
         F.expr("sum(if(missing, cells, 0)) AS missing_values"),
         F.expr("sum(if(missing OR valid, 0, cells)) AS invalid_values"),
@@ -52,14 +53,23 @@ def measure_percentiles(
     observations: DataFrame, measures: Sequence[str] = GAUGED_MEASURES, accuracy: int = 5_000
 ) -> DataFrame:
     """Each station's 1st, 50th and 99th percentiles, from sketches with rank error 1/`accuracy`."""
-    values = (
+    sketches = (
+        F.struct(
+            F.count(name).alias("value_count"),
+            F.percentile_approx(name, list(_PERCENTILES.values()), accuracy).alias("estimates"),
+        ).alias(name)
+        for name in measures
+    )
+    estimates = (F.col("sketch.estimates")[i].alias(name) for i, name in enumerate(_PERCENTILES))
+    return (
         null_invalid(clean(observations))
-        .unpivot(CODE, list(measures), "measure", "value")
-        .dropna()
+        .where(F.isnotnull(CODE))
+        .groupBy(CODE)
+        .agg(*sketches)
+        .unpivot(CODE, list(measures), "measure", "sketch")
+        .select(CODE, "measure", "sketch.value_count", *estimates)
+        .where("value_count > 0")
     )
-    sketch = F.percentile_approx("value", [0.01, 0.5, 0.99], accuracy)
-    estimates = (sketch[i].alias(name) for i, name in enumerate(("p01", "p50", "p99")))
-    return values.groupBy(CODE, "measure").agg(F.count("*").alias("value_count"), *estimates)
 
 
 def _cell_counts(cleaned: DataFrame) -> DataFrame:

@@ -33,7 +33,7 @@ CONTRADICTIONS = {
 def conflicting_reports(observations: DataFrame) -> DataFrame:
     """The hours for which a station sent at least two different sets of measures."""
     variants = (
-        readings(observations, "received_at", *MEASURES)
+        readings(observations, *MEASURES)
         .groupBy(*STATION_HOUR, *MEASURES)
         .agg(F.count("*").alias("readings"), F.max(F.struct(*ARRIVAL_ORDER)).alias("latest"))
     )
@@ -83,11 +83,13 @@ def temperature_spikes(observations: DataFrame, jump: float = 5) -> DataFrame:
     )
 
 
-def contradictions(observations: DataFrame, checks: Mapping[str, str] = CONTRADICTIONS) -> DataFrame:
+def contradictions(
+    observations: DataFrame, checks: Mapping[str, str] = CONTRADICTIONS
+) -> DataFrame:
     """One row per reading and check that applies to it, superseded readings included."""
     applying = F.array([F.when(F.expr(condition), name) for name, condition in checks.items()])
     return (
-        delivered_readings(observations)
+        delivered_readings(observations, *MEASURES)
         .select("report_id", F.explode(applying).alias("check_name"), *STATION_HOUR)
         .where(F.isnotnull("check_name"))
         .distinct()
@@ -101,9 +103,10 @@ def spot_check_sample(observations: DataFrame, size: int = 20, seed: int = 0) ->
     change it, and Spark keeps only `size` rows per group on each side of the shuffle.
     """
     group = [CODE, "obs_month"]
-    population = materialize(readings(observations, TEMPERATURE).drop("obs_day"))
+    population = materialize(readings(observations, TEMPERATURE).drop("obs_day", "received_at"))
     by_lot = Window.partitionBy(group).orderBy(F.xxhash64("report_id", F.lit(seed)), "report_id")
     drawn = population.withColumn("lot", F.row_number().over(by_lot)).where(F.col("lot") <= size)
     weight = F.count("*") / F.least(F.count("*"), F.lit(size))
     weights = population.groupBy(group).agg(weight.alias("weight"))
-    return drawn.join(weights, group).select("report_id", *group, "hour_start", TEMPERATURE, "weight")
+    weighted = drawn.join(weights, group)
+    return weighted.select("report_id", *group, "hour_start", TEMPERATURE, "weight")

@@ -19,9 +19,8 @@ def disagreeing_hours(
     observations: DataFrame, min_neighbours: int = 3, tolerance: float = 6
 ) -> DataFrame:
     """The hours whose temperature is more than `tolerance` degrees off the neighbours' median."""
-    compared = with_neighbour_values(
-        hourly_temperatures(observations), station_neighbours(observations), "hour_start", TEMPERATURE
-    )
+    hours, neighbours = hourly_temperatures(observations), station_neighbours(observations)
+    compared = with_neighbour_values(hours, neighbours, "hour_start", TEMPERATURE)
     twice_difference = 2 * millionths(TEMPERATURE) - millionths("twice_median")
     return (
         compared.withColumn("present", F.array_compact("neighbour_values"))
@@ -40,16 +39,16 @@ def disagreeing_hours(
 
 def neighbour_agreement(observations: DataFrame, min_hours: int = 24) -> DataFrame:
     """Bias, scatter and Pearson correlation of each station against each of its neighbours."""
-    neighbours = station_neighbours(observations)
-    pairs = neighbour_pairs(hourly_temperatures(observations), neighbours, "hour_start", TEMPERATURE)
+    hours, neighbours = hourly_temperatures(observations), station_neighbours(observations)
+    pairs = neighbour_pairs(hours, neighbours, "hour_start", TEMPERATURE)
     own, other = F.col(TEMPERATURE), F.col("neighbour_value")
-    is_defined = (F.count("*") >= min_hours) & (F.min(own) < F.max(own)) & (F.min(other) < F.max(other))
+    both_vary = (F.min(own) < F.max(own)) & (F.min(other) < F.max(other))
     pearson = F.covar_pop(own, other) / F.sqrt(F.var_pop(own) * F.var_pop(other))
     agreement = pairs.groupBy(CODE, "neighbour_rank").agg(
         F.count("*").alias("shared_hours"),
         F.avg(own - other).alias("mean_difference"),
         F.sqrt(F.avg(F.pow(own - other, 2))).alias("rms_difference"),
-        F.when(is_defined, pearson).alias("correlation"),
+        F.when(both_vary & (F.count("*") >= min_hours), pearson).alias("correlation"),
     )
     return (
         neighbours.join(agreement, [CODE, "neighbour_rank"], "left")

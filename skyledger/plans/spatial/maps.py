@@ -71,7 +71,7 @@ def gridded_daily_temperatures(
     radius_m: int = 50_000,
     closest_m: int = 1_000,
 ) -> DataFrame:
-    """Daily means on a grid, weighted by inverse squared distance, taken as at least `closest_m`."""
+    """Daily means on a grid, weighted by inverse squared distance (at least `closest_m`)."""
     nodes = _nodes_in_range(station_positions(observations), nodes_per_degree, radius_m)
     weight = F.pow(F.greatest("distance_m", F.lit(closest_m)), -2)
     return (

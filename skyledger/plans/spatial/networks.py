@@ -75,7 +75,7 @@ def inferred_regions(observations: DataFrame, region_countries: DataFrame) -> Da
     """
     positions = materialize(station_positions(observations))
     neighbours = materialize(neighbours_of(positions))
-    claimed = latest(delivered_readings(observations), [CODE], ["region"]).dropna()
+    claimed = latest(delivered_readings(observations, "region"), [CODE], ["region"]).dropna()
     known = materialize(claimed.withColumn("found_in_round", F.lit(0)))
 
     for step in count(1):
@@ -91,5 +91,5 @@ def inferred_regions(observations: DataFrame, region_countries: DataFrame) -> Da
         if known.where(F.col("found_in_round") == step).isEmpty():
             break
 
-    stations = positions.select(CODE).join(known, CODE, "left")
-    return with_country(stations, region_countries).select(CODE, "region", "country", "found_in_round")
+    stations = with_country(positions.join(known, CODE, "left"), region_countries)
+    return stations.select(CODE, "region", "country", "found_in_round")

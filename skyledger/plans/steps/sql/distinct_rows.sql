@@ -1,2 +1,3 @@
-SELECT * EXCLUDE (country, observation_date_time, visibility_description, wind_compass, weather_type)
+SELECT * EXCLUDE (
+    country, observation_date_time, visibility_description, wind_compass, weather_type)
 FROM curated_rows

@@ -68,17 +68,19 @@ def compact(spark: SparkSession, path: str) -> DataFrame:
 
     store.overwrite(before, verify=require_same_rows)
 
-    summary = _by_month_and_file(store.read()).groupBy("obs_month").agg(
-        F.count("*").alias("stored_rows"),
-        F.count_distinct(CODE).alias("stations"),
-        F.min("observation_date_time").alias("first_observed"),
-        F.max("observation_date_time").alias("last_observed"),
-        F.sum(TEMPERATURE).alias("temperature_sum"),
+    after = store.read()
+    return (
+        after.groupBy(month_start("observation_date").alias("obs_month"))
+        .agg(
+            F.count("*").alias("stored_rows"),
+            F.count_distinct(CODE).alias("stations"),
+            F.min("observation_date_time").alias("first_observed"),
+            F.max("observation_date_time").alias("last_observed"),
+            F.sum(TEMPERATURE).alias("temperature_sum"),
+        )
+        .join(_files_per_month(before, "files_before"), "obs_month")
+        .join(_files_per_month(after, "files_after"), "obs_month")
     )
-    for name, rows in (("files_before", before), ("files_after", store.read())):
-        files = _by_month_and_file(rows).groupBy("obs_month").agg(F.count_distinct("file").alias(name))
-        summary = summary.join(files, "obs_month")
-    return summary
 
 
 def _changed_averages(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -97,7 +99,6 @@ def _fingerprint(rows: DataFrame) -> Row:
     return rows.agg(F.count("*"), F.sum(F.xxhash64("*").cast("decimal(28, 0)"))).first()
 
 
-def _by_month_and_file(stored: DataFrame) -> DataFrame:
-    return stored.withColumns(
-        {"obs_month": month_start("observation_date"), "file": F.input_file_name()}
-    )
+def _files_per_month(stored: DataFrame, name: str) -> DataFrame:
+    files = stored.select(month_start("observation_date"), F.input_file_name()).distinct()
+    return files.toDF("obs_month", "file").groupBy("obs_month").agg(F.count("*").alias(name))

@@ -11,7 +11,7 @@ from skyledger.functions.times import timestamp
 from skyledger.operators import curation
 from skyledger.operators.readings import delivered_readings
 from skyledger.plans.store import access, feed_load, history, maintenance
-from skyledger.preset import CODE, PUBLICATION_ORDER, TEMPERATURE
+from skyledger.preset import CODE, MEASURES, PUBLICATION_ORDER, TEMPERATURE
 from skyledger.sources.exports import write_parquet
 from skyledger.sources.tables import read_observations, read_region_countries
 from skyledger.sources.waves import arrival_waves
@@ -55,7 +55,7 @@ def upsert_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the feed, in increments, into one current row per station and hour."""
     hours = maintenance.CurrentHours(spark, new_folder(spark, "hours"))
     for increment in arrival_waves(read_observations(spark, data_dir)):
-        hours.upsert(delivered_readings(increment))
+        hours.upsert(delivered_readings(increment, *MEASURES))
     return hours.table.read()
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
 from itertools import groupby
@@ -10,15 +11,18 @@ from urllib.parse import quote
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.operators.csv_records import parse_lines
+from skyledger.operators.csv_records import FILE, parse_lines
 from skyledger.sources.csv_files import BYTE_ORDER_MARK
 from skyledger.sources.storage import Storage
 from skyledger.sources.tables import read_csv_lines, use_all_cores
 from skyledger.workspace import materialize, new_folder
 
+# Signs that make Spark skip a file or take it for a compressed one, unless percent-encoded.
+_MISLEADING = re.compile(r"^[._]|\.(?!csv$)")
+
 
 def archived_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw lines as a text scan of the files would give them, without byte order marks."""
@@ -61,26 +65,20 @@ def unpack_archive(csv_lines: DataFrame, inbox: str) -> int:
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = FileSystem.from_uri(uri)
         for path, pieces in groupby(chunks(batches), key=lambda chunk: chunk[0]):
-            batch_folder = f"{root}/{path.partition('/')[0]}"
-            draft = f"{batch_folder}/.{uuid.uuid4().hex}"
-            system.create_dir(batch_folder)
+            batch_id, _, name = path.partition("/")
+            name = _MISLEADING.sub(lambda sign: f"%{ord(sign[0]):X}", quote(name, safe=""))
+            draft = f"{root}/{batch_id}/.{uuid.uuid4().hex}"
+            system.create_dir(f"{root}/{batch_id}")
             with system.open_output_stream(draft) as stream:
                 for index, (_, piece) in enumerate(pieces):
                     stream.write(b"\n" + piece if index else piece)
-            system.move(draft, f"{root}/{path}")
+            system.move(draft, f"{root}/{batch_id}/{name}")
             yield pa.record_batch({"path": [path]})
 
-    path = F.concat_ws("/", "batch_id", _name_on_disk("file_name"))
     return (
-        csv_lines.select(path.alias("path"), "line_no", "raw_line")
+        csv_lines.select(F.concat_ws("/", *FILE).alias("path"), "line_no", "raw_line")
         .repartition("path")
         .sortWithinPartitions("path", "line_no")
         .mapInArrow(write_files, "path string")
         .count()
     )
-
-
-def _name_on_disk(file_name: str) -> Column:
-    """Percent-encode whatever would make Spark skip a file or take it for a compressed one."""
-    encoded = F.replace(F.url_encode(file_name), F.lit("+"), F.lit("%20"))
-    return F.regexp_replace(F.regexp_replace(encoded, r"^\.|\.(?!csv$)", "%2E"), "^_", "%5F")

@@ -178,7 +178,8 @@ class StoredTable:
         if step is None and previous:
             step = previous.step
         version = _Version(rows.schema.jsonValue(), self.partition_by, folders, step)
-        self._storage.publish_text(self._version_file(self._number + 1), json.dumps(asdict(version)))
+        text = json.dumps(asdict(version))
+        self._storage.publish_text(self._version_file(self._number + 1), text)
 
     def _folders(self) -> dict[str, list[str]]:
         version = self._current()

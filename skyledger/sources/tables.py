@@ -33,7 +33,7 @@ def read_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_geocode_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw answers of a reverse-geocoding service, one row per call."""
-    return _read(spark, data_dir, "geocode_replies")
+    return use_all_cores(_read(spark, data_dir, "geocode_replies"), "reply_id")
 
 
 def read_places(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ class DailyMeans(StreamJob):
         self.days = self.table("days", "obs_day")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return _temperature_readings(stream)
+        return delivered_readings(stream, TEMPERATURE)
 
     def apply(self, increment: DataFrame, step: int) -> None:
         touched = self._hours.table.read(self._hours.upsert(increment))
@@ -50,10 +50,11 @@ class LatestConditions(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         age = ["hour_start", *ARRIVAL_ORDER]
-        newest = F.max(F.struct(*age, TEMPERATURE, "wind_speed", "wind_direction", WEATHER_CODE))
+        shown = [TEMPERATURE, "wind_speed", "wind_direction", WEATHER_CODE]
+        newest = F.max(F.struct(*age, *shown))
         gusty = F.max(F.when(F.isnotnull("wind_gust"), F.struct(*age, "wind_gust")))
         return (
-            delivered_readings(stream)
+            delivered_readings(stream, *shown, "wind_gust")
             .groupBy(CODE)
             .agg(newest.alias("newest"), gusty.alias("gusty"))
             .select(CODE, "newest.*", "gusty")
@@ -73,7 +74,8 @@ class LatestConditions(StreamJob):
     def apply(self, increment: DataFrame, step: int) -> None:
         stations = materialize(increment)
         if self.conditions.exists():
-            stations = stations.unionByName(self.conditions.read().join(stations, CODE, "left_anti"))
+            unchanged = self.conditions.read().join(stations, CODE, "left_anti")
+            stations = stations.unionByName(unchanged)
         self.conditions.overwrite(stations)
 
     def result(self) -> DataFrame:
@@ -93,7 +95,7 @@ class RevisionFeed(StreamJob):
         self.revisions = self.table("revisions", BY_OBSERVED_DAY)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return _temperature_readings(stream)
+        return delivered_readings(stream, TEMPERATURE)
 
     def apply(self, increment: DataFrame, step: int) -> None:
         days = self._readings.add_missing(increment.distinct(), ["report_id"])
@@ -108,10 +110,6 @@ class RevisionFeed(StreamJob):
         return self.revisions.read()
 
 
-def _temperature_readings(stream: DataFrame) -> DataFrame:
-    return delivered_readings(stream).select(*ARRIVAL_ORDER, *STATION_HOUR, TEMPERATURE)
-
-
 def _revisions(readings: DataFrame) -> DataFrame:
     in_sequence = with_previous(
         readings, STATION_HOUR, ARRIVAL_ORDER, clock_hour("received_at"), ["report_id", TEMPERATURE]

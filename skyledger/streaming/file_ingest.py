@@ -33,7 +33,7 @@ class FileIngest(StreamJob):
         self.rejected = self.table("rejected")
 
     def watch(self) -> DataFrame:
-        """The inbox as a stream of lines. A moved file keeps its date, so none counts as too old."""
+        """The inbox as a stream of lines. A moved file keeps its date, so none is too old."""
         reader = self.spark.readStream.options(**csv_files.TEXT_OPTIONS, maxFileAge="36500d")
         return csv_files.with_split(reader.text(self._inbox))
 

@@ -20,7 +20,7 @@ ALERT_ABOVE_PERCENT = 2
 
 
 class SilentStations(StreamJob):
-    """Opens an alert when a station has been silent for over six hours, and closes it on its return.
+    """Opens an alert when a station is silent for over six hours, and closes it on its return.
 
     The state is one row per unbroken span of arrivals. Time is the latest arrival of any row, not
     the wall clock, which is why rows without a valid code are kept too, under a null code.
@@ -36,7 +36,8 @@ class SilentStations(StreamJob):
 
     def apply(self, increment: DataFrame, step: int) -> None:
         per_hour = increment.groupBy(CODE, clock_hour("received_at").alias("hour")).agg(
-            F.min("received_at").alias("first_heard_at"), F.max("received_at").alias("last_heard_at")
+            F.min("received_at").alias("first_heard_at"),
+            F.max("received_at").alias("last_heard_at"),
         )
         self._spans.merge(_unbroken_spans(per_hour), _unbroken_spans)
 
@@ -75,8 +76,8 @@ class QualityMonitor(StreamJob):
         copies = materialize(increment.groupBy(report).count())
         self._deliveries.append(copies, step)
 
-        invalid = F.count_if("invalid")
-        alert = (invalid >= ALERT_MIN_REPORTS) & (invalid * 100 > F.count("*") * ALERT_ABOVE_PERCENT)
+        reports, invalid = F.count("*"), F.count_if("invalid")
+        alert = (invalid >= ALERT_MIN_REPORTS) & (invalid * 100 > reports * ALERT_ABOVE_PERCENT)
         self.metrics.overwrite_partitions(
             self._deliveries.read(self._deliveries.partitions_of(copies))
             .groupBy(report)
@@ -84,7 +85,7 @@ class QualityMonitor(StreamJob):
             .groupBy("arrival_hour")
             .agg(
                 F.sum("copies").alias("rows_received"),
-                F.count("*").alias("reports"),
+                reports.alias("reports"),
                 invalid.alias("invalid_reports"),
                 F.count_if("no_temperature").alias("no_temperature"),
                 alert.alias("alert"),

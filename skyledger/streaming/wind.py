@@ -37,8 +37,7 @@ class GaleEpisodes(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         is_gale = (F.col("wind_speed") >= GALE_FROM_MPH) | (F.col("wind_gust") >= GALE_GUST_MPH)
-        gales = delivered_readings(stream).where(is_gale)
-        return gales.select(*STATION_HOUR, "wind_speed", "wind_gust")
+        return delivered_readings(stream, "wind_speed", "wind_gust").where(is_gale)
 
     def apply(self, increment: DataFrame, step: int) -> None:
         peaks = [F.max("wind_speed").alias("peak_speed"), F.max("wind_gust").alias("peak_gust")]
@@ -47,8 +46,9 @@ class GaleEpisodes(StreamJob):
         months = self._counted.partitions_of(keys)
         uncounted = keys.subtract(self._counted.read(months)) if self._counted.exists() else keys
 
+        counts = uncounted.withColumn("gale_hours", F.lit(1))
         pieces = (
-            gale_hours.join(uncounted.withColumn("gale_hours", F.lit(1)), list(STATION_HOUR), "left")
+            gale_hours.join(counts, list(STATION_HOUR), "left")
             .withColumnRenamed("hour_start", "first_hour")
             .withColumn("last_hour", F.col("first_hour"))
         )
@@ -76,9 +76,7 @@ class RegionalWind(StreamJob):
         self.windows = self.table("windows", "date(window_start)")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return delivered_readings(stream).select(
-            "report_id", "received_at", *STATION_HOUR, "region", "wind_speed", "wind_gust"
-        )
+        return delivered_readings(stream, "region", "wind_speed", "wind_gust")
 
     def apply(self, increment: DataFrame, step: int) -> None:
         is_late = F.col("received_at") > plus_hours("hour_start", LATE_AFTER_HOURS)
@@ -119,4 +117,4 @@ def _joined_up(pieces: DataFrame) -> DataFrame:
 
 def _with_adjacent(days: Iterable[str], step: int) -> list[str]:
     numbers = {date.fromisoformat(day).toordinal() + shift for day in days for shift in (0, step)}
-    return [date.fromordinal(n).isoformat() for n in sorted(numbers) if 0 < n <= date.max.toordinal()]
+    return [str(date.fromordinal(n)) for n in sorted(numbers) if 0 < n <= date.max.toordinal()]

@@ -1,4 +1,4 @@
-"""Odd rows for every input table. All of them, the corrupted ones too, are made up for the tests."""
+"""Odd rows for every input table. All of them, corrupted ones too, are made up for the tests."""
 
 from __future__ import annotations
 
@@ -95,7 +95,9 @@ def _odd_positions() -> list[dict]:
 def _odd_series() -> list[dict]:
     """A station that never changes, one in perfect step with it, and one that floods an hour."""
     lot = random.Random(0)
-    constant = [report(2004, hour, latitude=10.1, wind_direction=hour % 2 * 8) for hour in range(264)]
+    constant = [
+        report(2004, hour, latitude=10.1, wind_direction=hour % 2 * 8) for hour in range(264)
+    ]
     cyclic = [
         report(2005, hour, latitude=10.2, screen_temperature=hour % 24 / 4, wind_speed=hour % 24.0)
         for hour in range(264)
@@ -109,6 +111,7 @@ def _odd_series() -> list[dict]:
 
 def _odd_lines() -> list[dict]:
     quoted_header = ",".join(f'"{name}"' for name in HEADER.split(","))
+    repeating_header = " OBSERVATIONDATE,ForecastSiteCode,observationtime,Region,region"
     files = {
         (101, "_hidden + 100%.csv.gz"): [f"{BYTE_ORDER_MARK}  \r", "", quoted_header, record(), ""],
         (101, ".a/b [1]*é.csv"): [
@@ -134,7 +137,7 @@ def _odd_lines() -> list[dict]:
         (104, "long.csv"): [HEADER, record() + ","],
         (104, "surrogate.csv"): [HEADER, record(), b"\xed\xa0\x80"],
         (104, "spaced.csv"): [HEADER.replace(",Region", ", Region"), record(), record() + ",x"],
-        (104, "twice.csv"): [" OBSERVATIONDATE,ForecastSiteCode,observationtime,Region,region", "a,b"],
+        (104, "twice.csv"): [repeating_header, "a,b", "a,b,c,first,second"],
         (104, "keyless.csv"): ["ForecastSiteCode,ObservationTime", "1,2"],
         (-1, "no temperature.csv"): [HEADER, record(screen_temperature="NA")],
     }
@@ -184,6 +187,6 @@ def _odd_places() -> list[dict]:
         (-0.0, 50.0),
     ]
     return [
-        {"place_id": -i, "lat": lat, "lon": lon, "town": f' Odd,\n"{i}" ', "county": "", "state": "S"}
+        {"place_id": -i, "lat": lat, "lon": lon, "town": f' Odd,\n"{i}" ', "county": ""}
         for i, (lat, lon) in enumerate(points, start=1)
     ]

@@ -36,7 +36,8 @@ def test_a_region_needs_its_exact_spelling_to_get_a_country(spark):
     regions = ["London & South East", "London & South East England", "wales", None]
     lookup = curation.default_region_countries(spark)
     rows = curated(spark, lookup, *(report(region=region) for region in regions))
-    assert dict(tuples(rows, "region", "country")) == dict.fromkeys(regions) | {regions[0]: "England"}
+    countries = dict(tuples(rows, "region", "country"))
+    assert countries == dict.fromkeys(regions) | {regions[0]: "England"}
 
 
 def test_ties_for_the_hottest_day(spark, region_countries):
@@ -50,7 +51,8 @@ def test_ties_for_the_hottest_day(spark, region_countries):
         report(2004, 72, screen_temperature=None),
     )
     averages = curation.daily_averages(rows)
-    assert tuples(curation.hottest_days(averages), "region") == [(None,), ("Aldermere",), ("Westrow",)]
+    winners = curation.hottest_days(averages)
+    assert tuples(winners, "region") == [(None,), ("Aldermere",), ("Westrow",)]
     assert tuples(curation.first_hottest_day(averages)) == [(START, "Westrow", "Test Site", 20.0)]
 
 

@@ -49,14 +49,16 @@ def test_split_fields_agrees_with_python(spark, lines):
 @given(groups=st.lists(st.lists(st.integers(-499, 499), min_size=4, max_size=4), min_size=40))
 def test_rounded_mean_takes_halves_away_from_zero(spark, groups):
     values = [(group, tenths / 10) for group, members in enumerate(groups) for tenths in members]
-    means = frame(spark, "g int, value double", values).groupBy("g").agg(exact.rounded_mean("value"))
+    rows = frame(spark, "group int, value double", values)
+    means = rows.groupBy("group").agg(exact.rounded_mean("value"))
     expected = [(Decimal(sum(g)) / 40).quantize(Decimal("0.01"), ROUND_HALF_UP) for g in groups]
     assert tuples(means) == list(enumerate(map(float, expected)))
 
 
 def test_code_suffix_is_cut_by_length_alone(spark):
     names = [("HOLM (9999)", 9999), ("HOLM (10000)", 10000), ("NO SUFFIX HERE", 1000), ("X", 1000)]
-    cut = frame(spark, "name string, code bigint", names).select(text.drop_code_suffix("name", "code"))
+    rows = frame(spark, "name string, code bigint", names)
+    cut = rows.select(text.drop_code_suffix("name", "code"))
     assert tuples(cut) == [("",), ("HOLM",), ("HOLM",), ("NO SUFF",)]
 
 
@@ -89,8 +91,10 @@ def test_visibility_bands_include_their_lower_edge(spark):
 def test_unknown_and_missing_codes(spark):
     codes = [0, 16, 31, None]
     assert evaluate(spark, "bigint", codes, labels.wind_compass("value")) == ["N", "N", None, None]
-    assert evaluate(spark, "bigint", codes, labels.weather_type("value"))[2:] == [None, "Not available"]
-    assert evaluate(spark, "bigint", [None], labels.weather_type("value", null_label=None)) == [None]
+    types = evaluate(spark, "bigint", codes, labels.weather_type("value"))
+    assert types == ["Clear night", "Sleet shower (night)", None, "Not available"]
+    unlabelled = labels.weather_type("value", null_label=None)
+    assert evaluate(spark, "bigint", [None], unlabelled) == [None]
 
 
 def test_absent_columns_come_as_nulls(spark):

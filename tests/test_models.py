@@ -16,7 +16,7 @@ from skyledger.plans.models import (
     kriging,
     patterns,
     queries,
-    station_fits,
+    weibull,
 )
 from skyledger.preset import CODE, TEMPERATURE
 from skyledger.sources.tables import read_observations
@@ -68,7 +68,8 @@ def test_imputed_weather_beats_the_commonest_group(spark, medium_dir):
     found = as_pandas(queries.impute_weather_group(spark, medium_dir))
     hours = hours_with(medium_dir, "hour_start")
     group_of = {code: name for name, codes in forecasts.WEATHER_GROUPS.items() for code in codes}
-    training = hours[hours.hour_start < "2024-04-01"].significant_weather_code.map(group_of).dropna()
+    earlier = hours[hours.hour_start < "2024-04-01"]
+    training = earlier.significant_weather_code.map(group_of).dropna()
     assert len(found) == len(hours) - len(training)
     assert found.predicted_group.isin(forecasts.WEATHER_GROUPS).all()
     known = found.dropna()
@@ -108,7 +109,7 @@ def test_weibull_fits_maximise_the_likelihood(spark):
         2004: np.array([0.0, *range(1, 48)]),
     }
     reports = [report(c, hour, wind_speed=v) for c in speeds for hour, v in enumerate(speeds[c])]
-    fits = tuples(station_fits.weibull_fits(feed(spark, reports)))
+    fits = tuples(weibull.weibull_fits(feed(spark, reports)))
     assert [fit[0] for fit in fits] == [2000, 2001, 2002]
     for code, hours, shape, scale, p99 in fits:
         scaled = (speeds[code][speeds[code] > 0] / scale) ** shape
@@ -122,7 +123,7 @@ def test_trend_models_equal_least_squares(spark, awkward_dir):
     expected = []
     for code, hours in hours_with(awkward_dir, TEMPERATURE).groupby(CODE):
         if len(hours) >= 48 and hours.observation_time.nunique() == 24:
-            days = (hours.hour_start.to_numpy() - np.datetime64("2024-04-01")) / np.timedelta64(1, "D")
+            days = (hours.hour_start - queries.TREND_ORIGIN) / timedelta(days=1)
             angle = hours.observation_time * 2 * np.pi / 24
             terms = np.column_stack([np.ones(len(hours)), days, np.sin(angle), np.cos(angle)])
             solution, (squares,), *_ = np.linalg.lstsq(terms, hours[TEMPERATURE])
@@ -211,28 +212,29 @@ def test_analogues_do_not_depend_on_the_block_size(spark, awkward_dir):
 
 def test_homogenising_removes_planted_shifts_and_nothing_else(spark):
     def shift(code, day):
-        return {2000: 3.0 * (day >= 15) - 1.5 * (day >= 40), 2003: -2.0 * (20 <= day < 30)}.get(code, 0)
+        planted = {2000: 3.0 * (day >= 15) - 1.5 * (day >= 40), 2003: -2.0 * (20 <= day < 30)}
+        return planted.get(code, 0)
 
     lot = np.random.default_rng(0)
     weather = lot.normal(10, 4, 60 * 24)
+
+    def measured(code, hour):
+        return weather[hour] + code % 3 + shift(code, hour // 24) + lot.normal(0, 0.3)
+
     reports = [
-        report(
-            code,
-            hour,
-            latitude=code % 10 / 10,
-            screen_temperature=weather[hour] + code % 3 + shift(code, hour // 24) + lot.normal(0, 0.3),
-        )
+        report(code, hour, latitude=code % 10 / 10, screen_temperature=measured(code, hour))
         for code in range(2000, 2008)
         for hour in range(0, 60 * 24, 6)
         if lot.random() > 0.1
     ]
-    reports += [report(2010, hour, latitude=60.0, screen_temperature=hour / 10) for hour in range(300)]
+    reports += [report(2010, h, latitude=60.0, screen_temperature=h / 10) for h in range(300)]
     found = as_pandas(homogenisation.homogenised_temperatures(feed(spark, reports)))
 
     days = (found.hour_start - START).dt.days
     wanted = [shift(code, 59) - shift(code, day) for code, day in zip(found[CODE], days)]
     assert len(found) == len(reports)
-    np.testing.assert_allclose(found.homogenised_temperature - found[TEMPERATURE], wanted, atol=0.25)
+    applied = found.homogenised_temperature - found[TEMPERATURE]
+    np.testing.assert_allclose(applied, wanted, atol=0.25)
     segments = found.groupby(CODE).segment_no.max()
     assert segments[segments > 1].to_dict() == {2000: 3, 2003: 3}
 
@@ -240,7 +242,8 @@ def test_homogenising_removes_planted_shifts_and_nothing_else(spark):
 def test_kriging_recovers_a_field_at_held_out_points(spark):
     lot = np.random.default_rng(0)
     points = lot.uniform(0, 2, (90, 2))
-    covariance = 9 * np.exp(-np.linalg.norm(points[:, None] - points, axis=2) / 2) + 0.1 * np.eye(90)
+    apart = np.linalg.norm(points[:, None] - points, axis=2)
+    covariance = 9 * np.exp(-apart / 2) + 0.1 * np.eye(90)
     field = lot.multivariate_normal(np.full(90, 10.0), covariance, size=40)
     reports = [
         report(2000 + i, hour, latitude=lat, longitude=lon, screen_temperature=field[hour, i])

@@ -89,10 +89,11 @@ def test_a_batch_is_stored_sorted_in_small_row_groups(spark, tmp_path, region_co
 
 
 def test_a_rerun_replaces_its_own_batch_only(spark, tmp_path, region_countries):
+    output = f"{tmp_path}/out"
     for batch_id, code in ((1, 2001), (2, 2002), (1, 2003)):
         path = write_file(tmp_path / f"{code}.csv", HEADER, record(code))
-        monthly_load.load_monthly_files(spark, [path], f"{tmp_path}/out", region_countries, batch_id)
-    stored = read_table(spark, f"{tmp_path}/out/curated")
+        monthly_load.load_monthly_files(spark, [path], output, region_countries, batch_id)
+    stored = read_table(spark, f"{output}/curated")
     assert tuples(stored, "batch_id", "forecast_site_code") == [(1, 2003), (2, 2002)]
 
 
@@ -125,7 +126,7 @@ def test_drifted_files_are_rescued_from_an_inbox(spark, tmp_path):
     assert tuples(rescue.over_long, "file_name", "line_no") == [("a.csv", 4)]
 
 
-def test_a_load_that_stops_before_its_ledger_entry_doubles_nothing(spark, tmp_path, region_countries):
+def test_a_stop_before_the_ledger_entry_doubles_nothing(spark, tmp_path, region_countries):
     inbox = tmp_path / "inbox"
     write_file(inbox / "9" / "a.csv", HEADER, record(hour=0), record(hour=1))
     write_file(inbox / "10" / "a.csv", HEADER, record(hour=1), record(hour=2))
@@ -147,5 +148,5 @@ def test_reissues_replace_what_they_cover_in_any_order(spark, tmp_path, region_c
     lines = read_inbox(spark, str(inbox))
     for batch_id in (2, 1, 2):
         store.apply(lines.where(f"batch_id = {batch_id}"))
-    held = tuples(store.summary(), "forecast_site_code", "batch_id", "replaced_batches", "stored_rows")
-    assert held == [(2000, 2, 1, 1), (2001, 1, 0, 1)]
+    held = store.summary().drop("obs_month", "mean_temperature")
+    assert tuples(held) == [(2000, 2, 1, 1), (2001, 1, 0, 1)]

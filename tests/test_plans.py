@@ -44,7 +44,8 @@ def test_few_shuffles_no_products_and_no_python(plan_of, name, shuffles):
 
 def test_only_the_needed_columns_are_read(plan_of):
     (schema,) = re.findall("ReadSchema: struct<(.*)>", plan_of("reporting_gaps"))
-    assert re.findall(r"(\w+):", schema) == ["forecast_site_code", "observation_time", "observation_date"]
+    read = re.findall(r"(\w+):", schema)
+    assert read == ["forecast_site_code", "observation_time", "observation_date"]
 
 
 def test_a_flooded_hour_is_combined_before_the_shuffle(plan_of):

@@ -120,7 +120,7 @@ def test_regions_spread_outward_step_by_step(spark, region_countries):
         2008: (60.1, "aldermere"),
         2009: (60.2, "Norvane"),
     }
-    reports = [report(code, latitude=lat, region=region) for code, (lat, region) in stations.items()]
+    reports = [report(code, latitude=lat, region=name) for code, (lat, name) in stations.items()]
     reports += [report(2005, delay_minutes=1, region="Outdated"), report(2010, latitude=None)]
     found = tuples(networks.inferred_regions(feed(spark, reports), region_countries))
     assert found == [

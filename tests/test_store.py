@@ -11,6 +11,7 @@ from support import assert_same_rows, by_duckdb, feed, report, tuples
 from skyledger.errors import RewriteMismatchError
 from skyledger.operators.readings import delivered_readings
 from skyledger.plans.store import access, feed_load, maintenance, queries
+from skyledger.preset import MEASURES
 from skyledger.sources import stored_table
 from skyledger.sources.exports import write_parquet
 from skyledger.sources.stored_table import StoredTable
@@ -94,7 +95,7 @@ def test_upserts_do_not_depend_on_order_or_repeats(spark, tmp_path):
     first, correction = report(), report(delay_minutes=90, screen_temperature=None)
     hours = maintenance.CurrentHours(spark, str(tmp_path))
     for increment in ([correction], [first, report(hour=30)], [correction], []):
-        hours.upsert(delivered_readings(feed(spark, increment)))
+        hours.upsert(delivered_readings(feed(spark, increment), *MEASURES))
     assert tuples(hours.table.read(), "screen_temperature") == [(None,), (8.0,)]
 
 
@@ -125,7 +126,7 @@ def test_compaction_keeps_every_row_in_fewer_files(spark, awkward_dir):
     assert any(after < before for before, after in files)
 
 
-def test_a_compaction_that_loses_rows_is_not_published(spark, tmp_path, region_countries, monkeypatch):
+def test_a_lossy_compaction_is_not_published(spark, tmp_path, region_countries, monkeypatch):
     store = access.daily_store(spark, str(tmp_path))
     store.append(feed_load.curated_feed(feed(spark, [report(), report(hour=24)]), region_countries))
     monkeypatch.setattr(stored_table, "sort_evenly", lambda rows, order: rows.limit(1))

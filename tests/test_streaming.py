@@ -51,7 +51,7 @@ def run_with_a_crash(job, stream, monkeypatch):
 
 
 @pytest.mark.parametrize("query", FEED_STREAMS.values(), ids=FEED_STREAMS)
-def test_shuffled_waves_and_a_crash_change_nothing(spark, awkward_dir, tmp_path, monkeypatch, query):
+def test_disorder_and_a_crash_change_nothing(spark, awkward_dir, tmp_path, monkeypatch, query):
     def rough_replay(job, _):
         rows = materialize(read_observations(spark, awkward_dir).withColumn("lot", F.rand(7)))
         rows.where("lot < 0.5").write.parquet(f"{tmp_path}/feed")

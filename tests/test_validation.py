@@ -14,7 +14,8 @@ LEVEL = Field("level", "Level", Kind.WHOLE, required=True, bounds=(0, 10))
 
 def failed_checks(spark, field, values):
     rows = frame(spark, f"raw string, `{field.name}` string", [(value, value) for value in values])
-    failed = tuples(validation.violations(clean(rows, [field]), ["raw"], [field]), "raw", "rule_name")
+    violations = validation.violations(clean(rows, [field]), ["raw"], [field])
+    failed = tuples(violations, "raw", "rule_name")
     return {value: " ".join(rule for raw, rule in failed if raw == value) for value in values}
 
 
@@ -38,7 +39,8 @@ def test_every_range_includes_only_its_lower_bound(spark):
             reports.append(report(**{field.name: value}))
             expected[reports[-1]["report_id"]] = field.name if is_bad else ""
     cleaned = clean(feed(spark, reports))
-    assert dict(tuples(cleaned.select("report_id", validation.bad_column_names(cleaned)))) == expected
+    found = cleaned.select("report_id", validation.bad_column_names(cleaned))
+    assert dict(tuples(found)) == expected
 
 
 def test_numbers_must_be_spelled_plainly(spark):
