@@ -13,7 +13,7 @@ from skyledger.catalog import all_queries
 from skyledger.errors import DataError
 from skyledger.operators import csv_records
 from skyledger.plans.geocoding import station_addresses
-from skyledger.plans.ingest.monthly_load import load_monthly_files
+from skyledger.plans.ingest.monthly_load import import_valid_files, load_monthly_files
 from skyledger.plans.store.access import run_sql
 from skyledger.session import build_session
 from skyledger.sources.csv_files import read_files
@@ -55,8 +55,8 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _coordinates(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Export the station coordinates in a stored table as CSV."""
-    return station_addresses.export_coordinates(read_table(spark, args.table), args.output)
+    """Check monthly CSV files and export their stations' coordinates."""
+    return station_addresses.export_coordinates(import_valid_files(spark, args.files), args.output)
 
 
 def _geocode(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -100,7 +100,7 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("--header-names", action="store_true", help="name columns as the CSVs do")
 
     coordinates = command("coordinates", _coordinates)
-    coordinates.add_argument("table", help="a stored table, or any Parquet path")
+    coordinates.add_argument("files", nargs="+")
     coordinates.add_argument("--output", required=True, help="new folder for the CSV")
 
     geocode = command("geocode", _geocode)

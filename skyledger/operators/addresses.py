@@ -14,6 +14,7 @@ from skyledger.operators.computed import where_computed
 from skyledger.operators.proximity import POINT, nearest_targets
 from skyledger.operators.readings import latest
 from skyledger.preset import CODE
+from skyledger.workspace import materialize
 
 STATION_POINT = (CODE, *POINT)
 REPLY_ORDER = ("received_at", "reply_id")
@@ -51,12 +52,9 @@ def with_nearest_place(
 ) -> DataFrame:
     """Add the nearest place in range and its `distance_m`; all null where there is none."""
     targets = place_points(places).withColumnRenamed("place_id", "target_id")
-    matches = (
-        nearest_targets(points, targets, radius_m)
-        .select(*POINT, F.col("target_id").alias("place_id"), "distance_m")
-        .join(places.drop("lat", "lon"), "place_id")
-    )
-    return points.join(matches, list(POINT), "left")
+    nearest = nearest_targets(points, targets, radius_m)
+    matches = materialize(nearest.withColumnRenamed("target_id", "place_id").drop("rank"))
+    return points.join(matches.join(places.drop("lat", "lon"), "place_id"), list(POINT), "left")
 
 
 def locality(parts: DataFrame, separator: str = "") -> Column:

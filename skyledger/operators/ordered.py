@@ -12,13 +12,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyledger.functions.columns import sql_name
 from skyledger.operators.joins import join_null_safe
 from skyledger.workspace import materialize
 
 
 def sort_evenly(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
     """Sort globally. A hash of the row breaks ties, so that a flood of ties spans several tasks."""
-    return rows.orderBy(*order, F.expr("xxhash64(`" + "`, `".join(rows.columns) + "`)"))
+    return rows.orderBy(*order, row_hash(rows))
+
+
+def row_hash(rows: DataFrame) -> Column:
+    return F.expr(f"xxhash64({', '.join(map(sql_name, rows.columns))})")
 
 
 def cumulative_counts(

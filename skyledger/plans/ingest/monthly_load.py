@@ -7,14 +7,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.errors import FileRejectedError, ValidationError
 from skyledger.operators import csv_records, curation
 from skyledger.operators.cleaning import cast_fields
 from skyledger.operators.csv_records import FILE, LINE
-from skyledger.operators.validation import violations
+from skyledger.operators.ordered import sort_evenly
+from skyledger.operators.validation import require_valid, violations
 from skyledger.sources.csv_files import read_files
 from skyledger.sources.stored_table import StoredTable
 
@@ -45,6 +46,20 @@ def load_monthly_files(
     return hottest_day_per_batch(batches, curated_batches(spark, output).read([str(batch_id)]))
 
 
+def import_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The cleaned text of the files' records. Raises `FileRejectedError` if any is malformed."""
+    lines = read_files(spark, paths)
+    files = csv_records.check_files(lines)
+    if rejected := rejected_files(files).orderBy("file_name").first():
+        raise FileRejectedError(f"{rejected.file_name} cannot be imported: {rejected.reason}.")
+    return csv_records.records_of(lines, files)
+
+
+def import_valid_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """`import_files`, typed. Raises `ValidationError` if even one cell is bad."""
+    return cast_fields(require_valid(import_files(spark, paths)))
+
+
 def load_batches(lines: DataFrame, region_countries: DataFrame, output: str) -> DataFrame:
     """Log every fault, overwrite each accepted batch's rows, and return each batch's `status`.
 
@@ -110,8 +125,10 @@ def validation_summary(files: DataFrame) -> DataFrame:
 
 
 def curated_batches(spark: SparkSession, output: str) -> StoredTable:
-    order = curation.publication_order()
-    return StoredTable(spark, f"{output}/curated", "batch_id", order, ROW_GROUP_ROWS)
+    def in_order(rows: DataFrame, batch: Column) -> DataFrame:
+        return sort_evenly(rows, [batch, *curation.publication_order()])
+
+    return StoredTable(spark, f"{output}/curated", "batch_id", in_order, ROW_GROUP_ROWS)
 
 
 def error_log_path(output: str) -> str:

@@ -50,7 +50,7 @@ def audit_monthly_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each batch's bad records and cells; one is enough to fail it."""
+    """Count each batch's bad cells; one is enough for the gate, `require_valid`, to stop it."""
     files = csv_records.audit_files(csv_records.parse_lines(archived_lines(spark, data_dir)))
     return monthly_load.validation_summary(files)
 

@@ -34,9 +34,9 @@ def climate_clusters(observations: DataFrame, clusters: int = 4, starts: int = 3
         return stations.withColumn("cluster_id", F.lit(0))
 
     points = stations.withColumn("features", array_to_vector(F.array(scaled)))
-    attempts = (KMeans(k=clusters, seed=seed, tol=0, maxIter=200) for seed in range(starts))
-    best = min((k_means.fit(points) for k_means in attempts), key=lambda m: m.summary.trainingCost)
-    assigned = best.transform(points)
+    k_means = KMeans(k=clusters, initSteps=clusters, tol=0, maxIter=200)
+    models = (k_means.setSeed(seed).fit(points) for seed in range(starts))
+    assigned = min(models, key=lambda model: model.summary.trainingCost).transform(points)
 
     lowest_codes = assigned.groupBy("prediction").agg(F.min(CODE).alias("lowest")).collect()
     in_order = [row.prediction for row in sorted(lowest_codes, key=lambda row: row.lowest)]

@@ -1,19 +1,17 @@
-"""Keeping stored tables current and compact. Every job here is safe to stop and to repeat."""
+"""Keeping stored tables current as late reports arrive. Both jobs are safe to stop and repeat."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.errors import RewriteMismatchError
-from skyledger.functions.times import month_start
 from skyledger.operators import curation
 from skyledger.operators.curation import DAILY_AVERAGE, SITE_DAY
 from skyledger.operators.joins import join_null_safe
 from skyledger.operators.readings import STATION_HOUR, latest
-from skyledger.preset import CODE, MEASURES, TEMPERATURE
+from skyledger.preset import MEASURES
 from skyledger.sources.stored_table import StoredTable
 
 BY_OBSERVED_DAY = "date(hour_start)"
@@ -54,35 +52,6 @@ class DailyAverages:
         return _changed_averages(before, self.table.read(days))
 
 
-def compact(spark: SparkSession, path: str) -> DataFrame:
-    """Rewrite a curated store as sorted monthly folders, and summarise each month.
-
-    Readers switch to the new files only once these are shown to hold the same rows.
-    """
-    store = StoredTable(spark, path, curation.BY_MONTH, curation.publication_order())
-    before = store.read()
-
-    def require_same_rows(rewritten: DataFrame) -> None:
-        if _fingerprint(rewritten) != _fingerprint(before):
-            raise RewriteMismatchError(f"Compacting {path} would have changed its rows.")
-
-    store.overwrite(before, verify=require_same_rows)
-
-    after = store.read()
-    return (
-        after.groupBy(month_start("observation_date").alias("obs_month"))
-        .agg(
-            F.count("*").alias("stored_rows"),
-            F.count_distinct(CODE).alias("stations"),
-            F.min("observation_date_time").alias("first_observed"),
-            F.max("observation_date_time").alias("last_observed"),
-            F.sum(TEMPERATURE).alias("temperature_sum"),
-        )
-        .join(_files_per_month(before, "files_before"), "obs_month")
-        .join(_files_per_month(after, "files_after"), "obs_month")
-    )
-
-
 def _changed_averages(before: DataFrame, after: DataFrame) -> DataFrame:
     old = before.withColumnRenamed(DAILY_AVERAGE, "old_average").withColumn("existed", F.lit(True))
     new = after.withColumnRenamed(DAILY_AVERAGE, "new_average")
@@ -92,13 +61,3 @@ def _changed_averages(before: DataFrame, after: DataFrame) -> DataFrame:
         .where("existed IS NULL OR old_average IS DISTINCT FROM new_average")
         .select(*SITE_DAY, change_kind.alias("change_kind"), "old_average", "new_average")
     )
-
-
-def _fingerprint(rows: DataFrame) -> Row:
-    """The number of rows and the sum of their hashes, which no reordering changes."""
-    return rows.agg(F.count("*"), F.sum(F.xxhash64("*").cast("decimal(28, 0)"))).first()
-
-
-def _files_per_month(stored: DataFrame, name: str) -> DataFrame:
-    files = stored.select(month_start("observation_date"), F.input_file_name()).distinct()
-    return files.toDF("obs_month", "file").groupBy("obs_month").agg(F.count("*").alias(name))

@@ -5,16 +5,15 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from skyledger.functions.times import timestamp
 from skyledger.operators import curation
 from skyledger.operators.readings import delivered_readings
-from skyledger.plans.store import access, feed_load, history, maintenance
+from skyledger.plans.store import access, compaction, feed_load, history, maintenance
 from skyledger.preset import CODE, MEASURES, PUBLICATION_ORDER, TEMPERATURE
 from skyledger.sources.exports import write_parquet
 from skyledger.sources.tables import read_observations, read_region_countries
-from skyledger.sources.waves import arrival_waves
+from skyledger.sources.waves import feed_cut_at, feed_waves
 from skyledger.workspace import new_folder
 
 LAST_REFRESH = datetime(2024, 4, 1)
@@ -54,25 +53,24 @@ def quarantine_bad_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the feed, in increments, into one current row per station and hour."""
     hours = maintenance.CurrentHours(spark, new_folder(spark, "hours"))
-    for increment in arrival_waves(read_observations(spark, data_dir)):
+    for increment in feed_waves(spark, data_dir):
         hours.upsert(delivered_readings(increment, *MEASURES))
     return hours.table.read()
 
 
 def refresh_daily_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring stored daily averages up to date with later reports, and return what changed."""
-    observations = read_observations(spark, data_dir)
-    is_old = F.col("received_at") < timestamp(LAST_REFRESH)
+    earlier, later = feed_cut_at(spark, data_dir, [timestamp(LAST_REFRESH)])
     averages = maintenance.DailyAverages(spark, new_folder(spark, "averages"))
-    averages.refresh(observations.where(is_old))
-    return averages.refresh(observations.where(~is_old))
+    averages.refresh(earlier)
+    return averages.refresh(later)
 
 
 def compact_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the curated feed as daily files, then rewrite it as sorted monthly folders."""
     store = access.daily_store(spark, new_folder(spark, "store"))
     store.append(_curated(spark, data_dir))
-    return maintenance.compact(spark, store.path)
+    return compaction.compact(spark, store.path)
 
 
 def station_history(spark: SparkSession, data_dir: str) -> DataFrame:

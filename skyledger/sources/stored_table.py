@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyledger.operators.joins import join_null_safe
-from skyledger.operators.ordered import sort_evenly
 from skyledger.sources.exports import parquet_options
 from skyledger.sources.storage import Storage
 from skyledger.workspace import materialize
@@ -44,7 +43,8 @@ class StoredTable:
     """A table at `path`, partitioned by an SQL expression that gives a date or a whole number.
 
     The partitions are listed in the version file, so choose something coarse such as the day.
-    Updates read and write only the partitions that they touch.
+    Updates read and write only the partitions that they touch. Rows are gathered into files of a
+    good size, unless `arrange(rows, partition)` lays them out; it must sort by the partition first.
 
     A write may carry a `step`, such as a micro-batch id. It is skipped if the table has already
     taken that step, which makes any update safe to repeat.
@@ -55,13 +55,13 @@ class StoredTable:
         spark: SparkSession,
         path: str,
         partition_by: str = UNPARTITIONED,
-        sort_by: Sequence[Column] = (),
+        arrange: Callable[[DataFrame, Column], DataFrame] | None = None,
         row_group_rows: int | None = None,
     ):
         self.spark = spark
         self.path = path
         self.partition_by = partition_by
-        self._sort_by = sort_by
+        self._arrange = arrange
         self._write_options = parquet_options(row_group_rows)
         self._storage = Storage(spark)
         self._number = 0
@@ -155,8 +155,8 @@ class StoredTable:
 
     def _write(self, rows: DataFrame) -> dict[str, list[str]]:
         rows = rows.withColumn(_PART, self._partition())
-        if self._sort_by:
-            rows = sort_evenly(rows, [F.col(_PART), *self._sort_by])
+        if self._arrange:
+            rows = self._arrange(rows, F.col(_PART))
         elif self.partition_by != UNPARTITIONED:
             rows = rows.hint("rebalance", _PART)
         write = uuid.uuid4().hex

@@ -2,20 +2,29 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.times import epoch_micros, from_epoch_micros
+from skyledger.sources.tables import scan_table, use_all_cores
 
 WAVES = 3
 
 
-def arrival_waves(observations: DataFrame, count: int = WAVES) -> list[DataFrame]:
-    """The feed in equal spans of `received_at`. Together they hold every row once."""
-    cuts = _even_cuts(observations, epoch_micros("received_at"), count)
-    return _split(observations, "received_at", [from_epoch_micros(F.lit(cut)) for cut in cuts])
+def feed_waves(spark: SparkSession, data_dir: str, count: int = WAVES) -> list[DataFrame]:
+    """The feed in equal spans of arrival time."""
+    feed = scan_table(spark, data_dir, "observations")
+    cuts = _even_cuts(feed, epoch_micros("received_at"), count)
+    return feed_cut_at(spark, data_dir, [from_epoch_micros(F.lit(cut)) for cut in cuts])
+
+
+def feed_cut_at(spark: SparkSession, data_dir: str, cuts: Sequence[Column]) -> list[DataFrame]:
+    """The feed, cut before each of the given arrival times. The waves hold every row once."""
+    waves = _split(scan_table(spark, data_dir, "observations"), "received_at", cuts)
+    return [use_all_cores(wave, "report_id", busy_share=1 / len(waves)) for wave in waves]
 
 
 def batch_waves(lines: DataFrame, count: int = WAVES) -> list[DataFrame]:
@@ -26,9 +35,9 @@ def batch_waves(lines: DataFrame, count: int = WAVES) -> list[DataFrame]:
 
 def _even_cuts(rows: DataFrame, position: Column, count: int) -> list[int]:
     low, high = (end or 0 for end in rows.agg(F.min(position), F.max(position)).first())
-    return [low + (high - low) * wave // count for wave in range(1, count)]
+    return [low + (high + 1 - low) * wave // count for wave in range(1, count)]
 
 
-def _split(rows: DataFrame, name: str, cuts: list[Column]) -> list[DataFrame]:
-    beyond = [F.lit(True), *(F.col(name) > cut for cut in cuts), F.lit(False)]
-    return [rows.where(start & ~end) for start, end in pairwise(beyond)]
+def _split(rows: DataFrame, name: str, cuts: Sequence[Column]) -> list[DataFrame]:
+    reached = [F.lit(True), *(F.col(name) >= cut for cut in cuts), F.lit(False)]
+    return [rows.where(start & ~end) for start, end in pairwise(reached)]

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.sources.archive import unpack_archive
-from skyledger.sources.tables import read_csv_lines, read_observations, read_region_countries
-from skyledger.sources.waves import arrival_waves, batch_waves
+from skyledger.sources.tables import read_csv_lines, read_region_countries
+from skyledger.sources.waves import batch_waves, feed_waves
 from skyledger.streaming.conditions import DailyMeans, LatestConditions, RevisionFeed
 from skyledger.streaming.curation import CurateFeed, HottestDays
 from skyledger.streaming.file_ingest import FileIngest
@@ -77,4 +77,4 @@ def _output(spark: SparkSession) -> str:
 
 
 def _replay_feed(job: StreamJob, data_dir: str) -> DataFrame:
-    return replay(job, arrival_waves(read_observations(job.spark, data_dir)))
+    return replay(job, feed_waves(job.spark, data_dir))

@@ -18,7 +18,7 @@ def test_from_csv_files_to_answers_and_addresses(spark, tmp_path, capsys):
     places, points = f"{tmp_path}/places", f"{tmp_path}/points"
     schema = "place_id bigint, lat double, lon double, town string"
     frame(spark, schema, [(1, 10.01, 10.0, "Holm")]).write.parquet(places)
-    assert main(["coordinates", table, "--output", points]) == 0
+    assert main(["coordinates", march, april, "--output", points]) == 0
     assert main(["geocode", points, "--places", places, "--output", f"{tmp_path}/addresses"]) == 0
     assert csv_text(tmp_path / "addresses")[1:] == ["2000,Holm,,,"]
 

@@ -40,6 +40,16 @@ def test_each_kind_of_file_gets_its_status(spark, tmp_path):
     assert dict(tuples(audit, "file_name", "status")) == expected
 
 
+def test_importing_names_the_file_and_its_fault(spark, tmp_path):
+    short = write_file(tmp_path / "short.csv", HEADER, " 2000 ,-99")
+    imported = monthly_load.import_files(spark, [short])
+    assert tuples(imported, "forecast_site_code", "observation_time") == [("2000", None)]
+    with pytest.raises(ValidationError, match="observation_time"):
+        monthly_load.import_valid_files(spark, [short])
+    with pytest.raises(FileRejectedError, match="blank.csv cannot be imported: empty"):
+        monthly_load.import_files(spark, [short, write_file(tmp_path / "blank.csv")])
+
+
 def test_a_missing_path_is_an_error(spark, tmp_path):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         read_files(spark, [str(tmp_path / "absent.csv")])

@@ -10,9 +10,8 @@ from support import assert_same_rows, by_duckdb, feed, report, tuples
 
 from skyledger.errors import RewriteMismatchError
 from skyledger.operators.readings import delivered_readings
-from skyledger.plans.store import access, feed_load, maintenance, queries
+from skyledger.plans.store import access, compaction, feed_load, maintenance, queries
 from skyledger.preset import MEASURES
-from skyledger.sources import stored_table
 from skyledger.sources.exports import write_parquet
 from skyledger.sources.stored_table import StoredTable
 from skyledger.workspace import materialize, new_folder
@@ -29,6 +28,11 @@ def ids(rows):
     return [number for (number,) in tuples(rows)]
 
 
+def in_file_order(stored, column):
+    parts = (pq.ParquetFile(urlparse(uri).path).read() for uri in sorted(stored.inputFiles()))
+    return [value for part in parts for value in part[column].to_pylist()]
+
+
 def test_only_touched_partitions_are_rewritten(spark, numbers):
     untouched, earlier = numbers.read(["0"]).inputFiles(), numbers.read()
     numbers.overwrite_partitions(spark.range(11, 13), partitions=["2"])
@@ -126,17 +130,30 @@ def test_compaction_keeps_every_row_in_fewer_files(spark, awkward_dir):
     assert any(after < before for before, after in files)
 
 
+def test_a_large_month_is_cut_into_sorted_files(spark, tmp_path, region_countries):
+    march = [report(2000 + hour % 7, hour) for hour in range(168)]
+    one_april_day = [report(code, 170) for code in range(2000, 2200)]
+    store = access.daily_store(spark, str(tmp_path))
+    store.append(feed_load.curated_feed(feed(spark, march + one_april_day), region_countries))
+
+    summary = compaction.compact(spark, store.path, rows_per_file=60)
+    sizes = tuples(summary, "stored_rows", "files_before", "files_after")
+    assert sizes == [(168, 7, 3), (200, 1, 1)]
+    observed = in_file_order(store.read(), "observation_date_time")
+    assert observed == sorted(observed)
+
+
 def test_a_lossy_compaction_is_not_published(spark, tmp_path, region_countries, monkeypatch):
     store = access.daily_store(spark, str(tmp_path))
     store.append(feed_load.curated_feed(feed(spark, [report(), report(hour=24)]), region_countries))
-    monkeypatch.setattr(stored_table, "sort_evenly", lambda rows, order: rows.limit(1))
+    monkeypatch.setattr(compaction, "_sort_each_file", lambda rows, month: rows.limit(1))
     with pytest.raises(RewriteMismatchError):
-        maintenance.compact(spark, store.path)
+        compaction.compact(spark, store.path)
     assert store.partitions() == ["2024-03-25", "2024-03-26"]
     assert store.read().count() == 2
 
 
-def test_sorted_files_keep_the_order_by_name(spark, medium_dir):
-    uris = sorted(queries.sorted_observations(spark, medium_dir).inputFiles())
-    ranks = [r for uri in uris for r in pq.read_table(urlparse(uri).path)["sort_rank"].to_pylist()]
+def test_sorted_files_keep_the_order_by_name(spark, medium_dir, setting):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    ranks = in_file_order(queries.sorted_observations(spark, medium_dir), "sort_rank")
     assert ranks == sorted(ranks)
