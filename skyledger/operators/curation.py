@@ -21,10 +21,6 @@ IDENTITY_COLUMNS = tuple(name for name in SOURCE_COLUMNS if name != "country")
 SITE_DAY = ("observation_date", "region", "site_name")
 DAILY_AVERAGE = "daily_average_temperature"
 
-# Ways to partition a stored table of curated rows.
-BY_DAY = "date(observation_date)"
-BY_MONTH = "trunc(date(observation_date), 'month')"
-
 
 def valid_reports(observations: DataFrame) -> DataFrame:
     """The feed's rows whose 15 source columns all pass, cleaned and typed; redeliveries stay."""

@@ -79,9 +79,14 @@ def latest(
     columns: Sequence[str],
     order: Sequence[str] = ARRIVAL_ORDER,
 ) -> DataFrame:
-    """Per key, the given columns of the row that comes last in `order`."""
-    newest = F.max_by(F.struct(*columns), F.struct(*order))
-    return rows.groupBy(*keys).agg(newest.alias("newest")).select(*keys, "newest.*")
+    """Per key, the given columns of the row that comes last in `order`.
+
+    Spark sorts by the keys to aggregate. They are reversed so that a trailing time comes first,
+    by which the feed is nearly sorted already.
+    """
+    newest = F.max(F.struct(*order, *(name for name in columns if name not in order)))
+    grouped = rows.groupBy(*reversed(keys)).agg(newest.alias("newest"))
+    return grouped.select(*keys, *(f"newest.{name}" for name in columns))
 
 
 def with_calendar(rows: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from skyledger.operators.csv_records import FILE
 from skyledger.plans.ingest.monthly_load import accepted_records
 from skyledger.preset import CURATED_COLUMNS
 from skyledger.sources.csv_files import batches_in, read_inbox
-from skyledger.sources.stored_table import StoredTable
+from skyledger.sources.stored_table import StoredTable, by_month
 
 
 class BatchLoader:
@@ -26,7 +26,7 @@ class BatchLoader:
         self._spark = region_countries.sparkSession
         self._inbox = inbox
         self._region_countries = region_countries
-        self.rows = StoredTable(self._spark, f"{output}/curated", curation.BY_MONTH)
+        self.rows = StoredTable(self._spark, f"{output}/curated", by_month("observation_date"))
         self.ledger = StoredTable(self._spark, f"{output}/ledger")
 
     def run(self, max_batches: int | None = None) -> list[int]:

@@ -18,13 +18,9 @@ def temperature_offsets(observations: DataFrame, sweeps: int = 10) -> DataFrame:
     The hours are partitioned and sorted by time once. A sweep then finds every level where its
     rows lie, and shuffles nothing but a partial mean per station.
     """
-    hours = (
-        hourly_temperatures(observations)
-        .select(*STATION_HOUR, TEMPERATURE)
-        .repartition("hour_start")
-        .sortWithinPartitions("hour_start")
-        .persist()
-    )
+    stored = materialize(hourly_temperatures(observations).select(*STATION_HOUR, TEMPERATURE))
+    by_time = stored.repartition(max(stored.rdd.getNumPartitions(), 1), "hour_start")
+    hours = by_time.sortWithinPartitions("hour_start").persist()
     level = F.avg(F.col(TEMPERATURE) - F.col(_OFFSET)).over(Window.partitionBy("hour_start"))
 
     def sweep(with_offsets: DataFrame) -> DataFrame:

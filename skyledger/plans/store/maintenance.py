@@ -12,16 +12,14 @@ from skyledger.operators.curation import DAILY_AVERAGE, SITE_DAY
 from skyledger.operators.joins import join_null_safe
 from skyledger.operators.readings import STATION_HOUR, latest
 from skyledger.preset import MEASURES
-from skyledger.sources.stored_table import StoredTable
-
-BY_OBSERVED_DAY = "date(hour_start)"
+from skyledger.sources.stored_table import StoredTable, by_day
 
 
 class CurrentHours:
     """A `table` with one row per station and hour: the reading that arrived last."""
 
     def __init__(self, spark: SparkSession, path: str, measures: Sequence[str] = MEASURES):
-        self.table = StoredTable(spark, path, BY_OBSERVED_DAY)
+        self.table = StoredTable(spark, path, by_day("hour_start"))
         self._columns = ("report_id", "received_at", *measures)
 
     def upsert(self, readings: DataFrame) -> list[str]:
@@ -39,8 +37,8 @@ class DailyAverages:
     """
 
     def __init__(self, spark: SparkSession, output: str):
-        self._rows = StoredTable(spark, f"{output}/distinct_rows", curation.BY_DAY)
-        self.table = StoredTable(spark, f"{output}/daily_averages", curation.BY_DAY)
+        self._rows = StoredTable(spark, f"{output}/distinct_rows", by_day("observation_date"))
+        self.table = StoredTable(spark, f"{output}/daily_averages", by_day("observation_date"))
 
     def refresh(self, observations: DataFrame) -> DataFrame:
         """Recompute the days that the reports are about, and return the averages that changed."""

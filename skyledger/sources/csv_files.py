@@ -6,18 +6,21 @@ one can still be described. An *inbox* holds one folder per delivery: `<inbox>/<
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from skyledger.errors import FileRejectedError
 from skyledger.operators.csv_records import parse_lines
 from skyledger.sources.storage import Storage
 from skyledger.workspace import materialize
 
 BYTE_ORDER_MARK = b"\xef\xbb\xbf"
 TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
+_HIDDEN_NAME = re.compile(r"(^|/)[._][^/.][^/]*$")
 
 LineParser = Callable[[DataFrame], DataFrame]
 
@@ -28,6 +31,8 @@ def read_files(
     """The given files as one batch, named by their paths. A missing path is an error."""
     if not paths:
         raise ValueError("A batch needs at least one file.")
+    if hidden := [path for path in paths if _HIDDEN_NAME.search(path)]:
+        raise FileRejectedError(f"Spark would silently skip {hidden}; rename them.")
     names = [F.lit(batch_id).cast("long").alias("batch_id"), F.col("file_path").alias("file_name")]
     return _read_paths(spark, paths, names, parse)
 
@@ -59,7 +64,7 @@ def with_split(text_scan: DataFrame) -> DataFrame:
 def parse_and_number(
     raw_lines: DataFrame, names: Sequence[Column], parse: LineParser = parse_lines
 ) -> DataFrame:
-    """Parse the lines into a scratch table, and number those of each file without a shuffle.
+    """Parse the lines into a scratch table, and number those of each file without a sort.
 
     A task numbers the lines of its own splits. Once stored, no retry can change those numbers, and
     they only need shifting by the line counts of the file's earlier splits. `names` derive

@@ -8,7 +8,8 @@ folder:
     <path>/versions/<number>.json
 
 Readers see a change whole or not at all. Nothing is ever deleted; `unused_folders` says what may
-be expired. A table takes one writer at a time.
+be expired. A table that many appends have fragmented is tidied by `table.overwrite(table.read())`.
+A table takes one writer at a time.
 """
 
 from __future__ import annotations
@@ -27,8 +28,19 @@ from skyledger.sources.exports import parquet_options
 from skyledger.sources.storage import Storage
 from skyledger.workspace import materialize
 
-UNPARTITIONED = "'all'"
 _PART = "part"
+_WHOLE = "all"
+UNPARTITIONED = f"'{_WHOLE}'"
+
+
+def by_day(moment: str) -> str:
+    """Partitions for a table that grows with the feed."""
+    return f"date({moment})"
+
+
+def by_month(moment: str) -> str:
+    """Partitions for a table of summaries or rare rows, whose days would be tiny files."""
+    return f"trunc(date({moment}), 'month')"
 
 
 @dataclass(frozen=True)
@@ -75,6 +87,8 @@ class StoredTable:
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that `rows` belong in."""
+        if self.partition_by == UNPARTITIONED:
+            return [_WHOLE]
         return sorted(row[0] for row in rows.select(self._partition()).distinct().collect())
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
@@ -111,16 +125,26 @@ class StoredTable:
     def add_missing(self, rows: DataFrame, key: Sequence[str]) -> list[str]:
         """Append the rows whose key is not in their partition yet; return the partitions touched.
 
-        `rows` must hold each key once.
+        `rows` must hold each key once. Their keys pick out the stored ones first, so that few new
+        rows can be broadcast and the stored partitions are only scanned, not shuffled.
         """
         if not self.partitions():
             self.append(rows)
             return self.partitions()
         rows = materialize(rows)
         touched = self.partitions_of(rows)
-        self.append(join_null_safe(rows, self.read(touched).select(*key), key, "left_anti"))
+        known = join_null_safe(self.read(touched).select(*key), rows.select(*key), key, "left_semi")
+        self.append(join_null_safe(rows, known, key, "left_anti"))
         return touched
 
+    def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
+        """Store `rows` in place of those with the same key, and keep all others."""
+        if self.partitions():
+            rows = materialize(rows)
+            stored = self.read(self.partitions_of(rows))
+            rows = rows.unionByName(join_null_safe(stored, rows.select(*key), key, "left_anti"))
+        self.overwrite_partitions(rows)
+
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> list[str]:
         """Replace the partitions touched by `combine` of stored and new rows; return them.
 

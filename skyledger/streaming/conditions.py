@@ -4,16 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.functions import labels
 from skyledger.functions.times import clock_hour
 from skyledger.operators.ordered import with_previous
 from skyledger.operators.readings import ARRIVAL_ORDER, STATION_HOUR, delivered_readings
-from skyledger.plans.store.maintenance import BY_OBSERVED_DAY, CurrentHours
+from skyledger.plans.store.maintenance import CurrentHours
 from skyledger.preset import CODE, TEMPERATURE, WEATHER_CODE
+from skyledger.sources.stored_table import by_day, by_month
 from skyledger.streaming.job import StreamJob
 from skyledger.workspace import materialize
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_STATE_PARTITIONS = 4
+
 
 class DailyMeans(StreamJob):
     """Daily temperature figures. A correction withdraws the value before it, so maxima can fall."""
@@ -48,6 +53,15 @@ class LatestConditions(StreamJob):
         super().__init__(spark, output)
         self.conditions = self.table("conditions")
 
+    def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Start with few state partitions, whatever the session uses for its large shuffles."""
+        usual = self.spark.conf.get(_SHUFFLE_PARTITIONS)
+        self.spark.conf.set(_SHUFFLE_PARTITIONS, _STATE_PARTITIONS)
+        try:
+            return super().start(stream, interval)
+        finally:
+            self.spark.conf.set(_SHUFFLE_PARTITIONS, usual)
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         age = ["hour_start", *ARRIVAL_ORDER]
         shown = [TEMPERATURE, "wind_speed", "wind_direction", WEATHER_CODE]
@@ -72,11 +86,7 @@ class LatestConditions(StreamJob):
         )
 
     def apply(self, increment: DataFrame, step: int) -> None:
-        stations = materialize(increment)
-        if self.conditions.exists():
-            unchanged = self.conditions.read().join(stations, CODE, "left_anti")
-            stations = stations.unionByName(unchanged)
-        self.conditions.overwrite(stations)
+        self.conditions.upsert(increment, [CODE])
 
     def result(self) -> DataFrame:
         return self.conditions.read()
@@ -85,26 +95,34 @@ class LatestConditions(StreamJob):
 class RevisionFeed(StreamJob):
     """Appends a row whenever a reading changes the temperature of an hour already reported.
 
-    Should a reading turn up out of arrival order and falsify a row already appended, the days
+    Should a reading turn up out of arrival order and falsify a row already appended, the months
     concerned are rewritten instead.
     """
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        self._readings = self.table("readings", BY_OBSERVED_DAY)
-        self.revisions = self.table("revisions", BY_OBSERVED_DAY)
+        self._readings = self.table("readings", by_day("hour_start"))
+        self.revisions = self.table("revisions", by_month("hour_start"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return delivered_readings(stream, TEMPERATURE)
 
     def apply(self, increment: DataFrame, step: int) -> None:
-        days = self._readings.add_missing(increment.distinct(), ["report_id"])
-        revisions = materialize(_revisions(self._readings.read(days)))
-        published = self.revisions.read(days) if self.revisions.exists() else revisions.limit(0)
-        if published.subtract(revisions).isEmpty():
-            self.revisions.append(revisions.subtract(published))
+        arrived = materialize(increment.distinct())
+        days = self._readings.add_missing(arrived, ["report_id"])
+        hour, reported = list(STATION_HOUR), materialize(arrived.select(*STATION_HOUR).distinct())
+        due = materialize(_revisions(self._readings.read(days).join(reported, hour, "left_semi")))
+        if not self.revisions.exists():
+            self.revisions.append(due)
+            return
+
+        months = self.revisions.partitions_of(arrived)
+        stored = self.revisions.read(months)
+        published = stored.join(reported, hour, "left_semi").select(due.columns)
+        if published.subtract(due).isEmpty():
+            self.revisions.append(due.subtract(published))
         else:
-            self.revisions.overwrite_partitions(revisions, days)
+            self.revisions.overwrite_partitions(stored.subtract(published).union(due), months)
 
     def result(self) -> DataFrame:
         return self.revisions.read()

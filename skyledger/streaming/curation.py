@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.operators import curation
-from skyledger.operators.curation import BY_DAY, DAILY_AVERAGE, IDENTITY_COLUMNS, SITE_DAY
-from skyledger.plans.store.feed_load import BY_ARRIVAL_MONTH, bad_reports, curated_feed
+from skyledger.operators.curation import IDENTITY_COLUMNS
+from skyledger.plans.store.feed_load import bad_reports, curated_feed
+from skyledger.sources.stored_table import by_day, by_month
 from skyledger.streaming.job import StreamJob
 
 
@@ -17,8 +18,8 @@ class CurateFeed(StreamJob):
     def __init__(self, spark: SparkSession, output: str, region_countries: DataFrame):
         super().__init__(spark, output)
         self._region_countries = region_countries
-        self.curated = self.table("curated", BY_DAY)
-        self.quarantine = self.table("quarantine", BY_ARRIVAL_MONTH)
+        self.curated = self.table("curated", by_day("observation_date"))
+        self.quarantine = self.table("quarantine", by_month("received_at"))
 
     def apply(self, increment: DataFrame, step: int) -> None:
         self.quarantine.add_missing(bad_reports(increment), ["report_id"])
@@ -37,8 +38,8 @@ class HottestDays(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        self._rows = self.table("distinct_rows", BY_DAY)
-        self._day_winners = self.table("day_winners", BY_DAY)
+        self._rows = self.table("distinct_rows", by_day("observation_date"))
+        self._day_winners = self.table("day_winners", by_month("day"))
         self.leaders = self.table("leaders")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -46,13 +47,14 @@ class HottestDays(StreamJob):
 
     def apply(self, increment: DataFrame, step: int) -> None:
         days = self._rows.add_missing(curation.distinct_rows(increment), IDENTITY_COLUMNS)
-        averages = curation.daily_averages(self._rows.read(days)).withColumn("day", F.expr(BY_DAY))
-        self._day_winners.overwrite_partitions(_winners(averages, "region", "day"))
-        self.leaders.overwrite(_winners(self._day_winners.read(), "region"))
+        averages = curation.daily_averages(self._rows.read(days))
+        dated = averages.withColumn("day", F.col("observation_date").cast("date"))
+        self._day_winners.upsert(_winners(dated, "region", "day"), ["day"])
+        self.leaders.overwrite(_winners(self._day_winners.read(), "region").drop("day"))
 
     def result(self) -> DataFrame:
         return self.leaders.read()
 
 
 def _winners(averages: DataFrame, *within: str) -> DataFrame:
-    return curation.ranked_days(averages, within, places=1).select(*SITE_DAY, DAILY_AVERAGE)
+    return curation.ranked_days(averages, within, places=1).drop("heat_rank")

@@ -10,6 +10,7 @@ from skyledger.operators.cleaning import cast_fields
 from skyledger.operators.csv_records import FILE
 from skyledger.preset import CODE, TEMPERATURE
 from skyledger.sources import csv_files
+from skyledger.sources.stored_table import by_month
 from skyledger.streaming.job import StreamJob
 from skyledger.workspace import materialize
 
@@ -29,7 +30,7 @@ class FileIngest(StreamJob):
         super().__init__(spark, output)
         self._inbox = inbox
         self._region_countries = region_countries
-        self.curated = self.table("curated", curation.BY_MONTH)
+        self.curated = self.table("curated", by_month("observation_date"))
         self.rejected = self.table("rejected")
 
     def watch(self) -> DataFrame:

@@ -11,6 +11,7 @@ from skyledger.operators.computed import with_computed
 from skyledger.operators.spans import hours, with_span_start
 from skyledger.operators.validation import is_valid_row, null_invalid
 from skyledger.preset import CODE, TEMPERATURE
+from skyledger.sources.stored_table import by_day, by_month
 from skyledger.streaming.job import StreamJob
 from skyledger.workspace import materialize
 
@@ -59,8 +60,8 @@ class QualityMonitor(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        self._deliveries = self.table("deliveries", "date(arrival_hour)")
-        self.metrics = self.table("metrics", "date(arrival_hour)")
+        self._deliveries = self.table("deliveries", by_day("arrival_hour"))
+        self.metrics = self.table("metrics", by_month("arrival_hour"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         cleaned = clean(stream)
@@ -76,10 +77,12 @@ class QualityMonitor(StreamJob):
         copies = materialize(increment.groupBy(report).count())
         self._deliveries.append(copies, step)
 
+        touched = materialize(copies.select("arrival_hour").distinct())
         reports, invalid = F.count("*"), F.count_if("invalid")
         alert = (invalid >= ALERT_MIN_REPORTS) & (invalid * 100 > reports * ALERT_ABOVE_PERCENT)
-        self.metrics.overwrite_partitions(
-            self._deliveries.read(self._deliveries.partitions_of(copies))
+        metrics = (
+            self._deliveries.read(self._deliveries.partitions_of(touched))
+            .join(touched, "arrival_hour")
             .groupBy(report)
             .agg(F.sum("count").alias("copies"))
             .groupBy("arrival_hour")
@@ -91,6 +94,7 @@ class QualityMonitor(StreamJob):
                 alert.alias("alert"),
             )
         )
+        self.metrics.upsert(metrics, ["arrival_hour"])
 
     def result(self) -> DataFrame:
         return self.metrics.read()

@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 from skyledger.functions.times import plus_hours
 from skyledger.operators.readings import STATION_HOUR, delivered_readings
 from skyledger.operators.spans import hours, with_span_start
-from skyledger.plans.store.feed_load import BY_ARRIVAL_MONTH
-from skyledger.plans.store.maintenance import BY_OBSERVED_DAY
 from skyledger.preset import CODE, GALE_FROM_MPH
+from skyledger.sources.stored_table import by_day, by_month
 from skyledger.streaming.job import StreamJob
 from skyledger.workspace import materialize
 
@@ -30,10 +29,10 @@ class GaleEpisodes(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        self._counted = self.table("counted_hours", "trunc(date(hour_start), 'month')")
+        self._counted = self.table("counted_hours", by_month("hour_start"))
         # An episode is filed under the last hour that could still extend it.
         reach = f"last_hour + INTERVAL {GALE_LULL_HOURS} HOURS"
-        self.episodes = self.table("episodes", f"trunc(date({reach}), 'month')")
+        self.episodes = self.table("episodes", by_month(reach))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         is_gale = (F.col("wind_speed") >= GALE_FROM_MPH) | (F.col("wind_gust") >= GALE_GUST_MPH)
@@ -71,9 +70,9 @@ class RegionalWind(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        self._timely = self.table("timely_readings", BY_OBSERVED_DAY)
-        self.late = self.table("late_readings", BY_ARRIVAL_MONTH)
-        self.windows = self.table("windows", "date(window_start)")
+        self._timely = self.table("timely_readings", by_day("hour_start"))
+        self.late = self.table("late_readings", by_month("received_at"))
+        self.windows = self.table("windows", by_month("window_start"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return delivered_readings(stream, "region", "wind_speed", "wind_gust")
@@ -96,7 +95,7 @@ class RegionalWind(StreamJob):
             )
         )
         complete = F.expr("string(date(window_start))").isin(window_days)
-        self.windows.overwrite_partitions(figures.where(complete))
+        self.windows.upsert(figures.where(complete), ["region", "window_start"])
 
     def result(self) -> DataFrame:
         return self.windows.read()

@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from functools import lru_cache
+from weakref import WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +13,8 @@ from skyledger.sources.storage import Storage
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_materialized: WeakSet[DataFrame] = WeakSet()
+
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path that every executor can reach. It lasts until the application exits."""
@@ -27,12 +30,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a scratch Parquet table and return a scan of that table.
 
     This cuts the lineage and survives the loss of any executor. It also shows Spark the table's
-    true size, so that a later join broadcasts it only if it really is small.
+    true size, so that a later join broadcasts it only if it really is small. A scan that came from
+    here is returned as it is.
     """
+    if rows in _materialized:
+        return rows
     spark = rows.sparkSession
     path = new_folder(spark, "rows")
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    scan = spark.read.schema(rows.schema).parquet(path)
+    _materialized.add(scan)
+    return scan
 
 
 @lru_cache(maxsize=16)

@@ -55,6 +55,13 @@ def test_a_missing_path_is_an_error(spark, tmp_path):
         read_files(spark, [str(tmp_path / "absent.csv")])
 
 
+def test_no_named_file_is_skipped_or_read_twice(spark, tmp_path):
+    path = write_file(tmp_path / "march.csv", HEADER, record())
+    assert monthly_load.import_files(spark, [path, path, f"{tmp_path}/*.csv"]).count() == 1
+    with pytest.raises(FileRejectedError, match="_april.csv"):
+        read_files(spark, [path, write_file(tmp_path / "_april.csv", HEADER, record())])
+
+
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path, setting):
     setting("spark.sql.files.maxPartitionBytes", "2000")
     path = write_file(tmp_path / "big.csv", "", HEADER, *(record(1000 + n) for n in range(3, 200)))

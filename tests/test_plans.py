@@ -12,8 +12,8 @@ def plan_of(spark, small_dir, setting, capsys):
     """A query's physical plan, for a feed with enough splits to keep all cores busy."""
     setting("spark.sql.files.maxPartitionBytes", "500")
 
-    def explain(name):
-        all_queries()[name](spark, small_dir).explain("formatted")
+    def explain(name, mode="formatted"):
+        all_queries()[name](spark, small_dir).explain(mode)
         return capsys.readouterr().out
 
     return explain
@@ -50,7 +50,7 @@ def test_only_the_needed_columns_are_read(plan_of):
 
 def test_a_flooded_hour_is_combined_before_the_shuffle(plan_of):
     plan = plan_of("temperature_spikes")
-    assert plan.index("partial_max_by") < plan.index("hashpartitioning")
+    assert plan.index("partial_max(struct(received_at") < plan.index("hashpartitioning")
 
 
 def test_a_top_list_is_cut_before_its_shuffle(plan_of):
@@ -59,3 +59,10 @@ def test_a_top_list_is_cut_before_its_shuffle(plan_of):
 
 def test_each_text_column_is_stripped_once(plan_of):
     assert plan_of("cast_columns").count("trim(") == 4
+
+
+@pytest.mark.parametrize("name", ["derive_columns", "distinct_rows", "validate_batches"])
+def test_row_checks_compile_to_methods_that_the_jvm_optimises(plan_of, setting, name):
+    setting("spark.sql.adaptive.enabled", "false")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(name, "codegen"))
+    assert max(map(int, sizes)) < 8000

@@ -24,7 +24,7 @@ from skyledger.streaming import queries
 from skyledger.streaming.curation import CurateFeed, HottestDays
 from skyledger.streaming.file_ingest import FileIngest
 from skyledger.streaming.job import replay, watch_feed
-from skyledger.streaming.monitoring import SilentStations
+from skyledger.streaming.monitoring import QualityMonitor, SilentStations
 from skyledger.streaming.wind import GaleEpisodes, RegionalWind
 from skyledger.workspace import materialize
 
@@ -93,6 +93,13 @@ def test_an_alert_opens_and_closes_as_the_stream_advances(spark, tmp_path):
     assert tuples(replay(job, waves())) == [(2000, START, START + timedelta(hours=8))]
 
 
+def test_metrics_of_untouched_hours_stay(spark, tmp_path):
+    first, second = report(hour=0), report(hour=1)
+    waves = [feed(spark, [first, second]), feed(spark, [second])]
+    metrics = replay(QualityMonitor(spark, str(tmp_path)), waves)
+    assert tuples(metrics, "rows_received", "reports") == [(1, 1), (2, 1)]
+
+
 def test_bad_and_late_reports_are_set_aside_once(spark, tmp_path, region_countries):
     reports = [report(), report(report_id=1, pressure=1.0), report(report_id=2, delay_minutes=181)]
     waves = [feed(spark, reports)] * 2
