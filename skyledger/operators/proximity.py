@@ -46,10 +46,13 @@ def nearest_targets(
         "target_id",
         F.col("latitude").alias("target_latitude"),
         F.col("longitude").alias("target_longitude"),
+        F.struct(*_AXES).alias("target"),
     )
+    in_sight = " + ".join(f"pow({a} - target.{a}, 2)" for a in _AXES) + " <= pow(horizon, 2)"
     nearest_first = Window.partitionBy(*POINT).orderBy("distance_m", "target_id")
     return (
         candidates.join(members, "cube")
+        .where(in_sight)
         .select(*POINT, "target_id", _distance_to_target().alias("distance_m"))
         .where(F.col("distance_m") <= radius_m)
         .withColumn("rank", F.row_number().over(nearest_first))
@@ -103,7 +106,10 @@ def _cube(reach: float, level: int | str) -> Column:
 
 
 def _with_cubes_in_reach(origins: DataFrame, reach: float) -> DataFrame:
-    """Repeat each origin for the eight cubes of level 0 that a ball of that radius can touch."""
+    """Repeat each origin for the eight cubes of level 0 that a ball of that radius can touch.
+
+    `horizon` is the straight-line distance beyond which no answer lies. It shrinks on the way down.
+    """
     cells = (
         f"'{a}', floor({a} / {2 * reach}D - 0.5D) + getbit(corner, {bit})"
         for bit, a in enumerate(_AXES)
@@ -111,6 +117,7 @@ def _with_cubes_in_reach(origins: DataFrame, reach: float) -> DataFrame:
     return (
         origins.withColumn("corner", F.expr("explode(sequence(0, 7))"))
         .withColumn("cube", F.expr(f"named_struct({', '.join(cells)})"))
+        .withColumn("horizon", F.lit(reach))
         .drop("corner")
     )
 
@@ -129,7 +136,7 @@ def _depth_without_crowding(targets: DataFrame, reach: float) -> int:
 
 
 def _descend(candidates: DataFrame, targets: DataFrame, reach: float, level: int) -> DataFrame:
-    """Swap each candidate cube for its occupied parts in reach, with bounds on their distance."""
+    """Swap each candidate cube for its occupied parts in sight, with bounds on their distance."""
     box = [F.expr(f"{end}({a}) AS {end}_{a}") for a in _AXES for end in ("min", "max")]
     parts = targets.groupBy(
         _cube(reach, level - 1).alias("cube"), _cube(reach, level).alias("part")
@@ -142,7 +149,7 @@ def _descend(candidates: DataFrame, targets: DataFrame, reach: float, level: int
         .selectExpr(
             *carried, "part AS cube", "members", f"sqrt({near}) AS near", f"sqrt({far}) AS far"
         )
-        .where(F.col("near") <= reach)
+        .where("near <= horizon")
     )
 
 
@@ -150,12 +157,13 @@ def _most_promising(candidates: DataFrame, count: int) -> DataFrame:
     """Drop the cubes that lie wholly beyond a distance within which `count` targets are certain."""
     origin = Window.partitionBy(*POINT).orderBy("far")
     enough = F.sum("members").over(origin) >= count
-    certain = F.min(F.when(F.col("enough"), F.col("far"))).over(origin)
+    all_cubes = origin.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    certain = F.min(F.when(F.col("enough"), F.col("far"))).over(all_cubes)
     return (
         candidates.withColumn("enough", enough)
-        .withColumn("certain", certain)
-        .where(f"certain IS NULL OR near <= certain + {_TIE_MARGIN_M}D")
-        .drop("members", "near", "far", "enough", "certain")
+        .withColumn("horizon", F.least("horizon", certain + _TIE_MARGIN_M))
+        .where("near <= horizon")
+        .drop("members", "near", "far", "enough")
     )
 
 

@@ -37,7 +37,7 @@ def analogue_days(observations: DataFrame, block_days: int = 1024) -> DataFrame:
         squares[date[later, None] <= date[earlier]] = np.iinfo(np.int64).max
         best = days.take(earlier[squares.argmin(axis=1)])
         return (
-            days.select([0, 1])
+            days.select(STATION_DAY)
             .take(later)
             .append_column("analogue_day", best["obs_day"])
             .append_column("following_mean", best["following_mean"])
@@ -59,6 +59,7 @@ def analogue_days(observations: DataFrame, block_days: int = 1024) -> DataFrame:
         .withColumns(blocks)
         .withColumn("other_block", F.explode(F.sequence(F.lit(0), "last_block")))
         .withColumns(block_pair)
+        .repartition(CODE, *block_pair)
         .groupBy(CODE, *block_pair)
         .applyInArrow(best_matches, _MATCH_SCHEMA)
         .groupBy(*STATION_DAY)

@@ -13,7 +13,7 @@ from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from skyledger.functions.labels import lookup
@@ -34,6 +34,9 @@ WEATHER_GROUPS = {
 # Stands in for a missing input of a tree, below every real value so that it gets its own branch.
 _ABSENT = -1000.0
 
+_CASES_PER_TASK = 1_000_000
+_LEAST_TASKS = 8
+
 
 def forecast_temperature(
     observations: DataFrame, cutoff: datetime, model_path: str, lead_hours: int = 6
@@ -145,9 +148,14 @@ def _fit_and_score(
 ) -> DataFrame:
     """Add a `prediction` of `label` to every case; it is 0 if there is nothing to learn from."""
     cases = materialize(cases)
-    training = cases.where(is_training)
-    if training.isEmpty():
+    size = cases.where(is_training).count()
+    if not size:
         return cases.withColumn("prediction", F.lit(0.0))
+    # Trees sample by partition. A layout that depends on the training cases alone makes the same
+    # history give the same model on any cluster, whatever later hours the feed holds.
+    partitions = max(size // _CASES_PER_TASK, _LEAST_TASKS)
+    training = cases.where(is_training).repartition(partitions, *STATION_HOUR)
+    training = training.sortWithinPartitions(*STATION_HOUR)
     assembler = VectorAssembler(inputCols=features, outputCol="features")
     Pipeline(stages=[assembler, estimator]).fit(training).save(path)
     return PipelineModel.load(path).transform(cases)
@@ -162,7 +170,7 @@ def _with_hour_no(hours: DataFrame) -> DataFrame:
     return hours.withColumn("hour_no", hour_number("hour_start")).drop("obs_day", "obs_month")
 
 
-def _clock():
+def _clock() -> WindowSpec:
     return Window.partitionBy(CODE).orderBy("hour_no")
 
 

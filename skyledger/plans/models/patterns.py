@@ -18,7 +18,9 @@ from skyledger.operators.readings import daily_means
 from skyledger.preset import CODE
 from skyledger.workspace import materialize
 
-_BASIS_WIDTH = 256
+# The basis is as wide as 8 MB allow, since a wider one converges in fewer sweeps.
+_BASIS_CELLS = 2**20
+_LEAST_WIDTH = 16
 _MAX_SWEEPS = 200
 _RESIDUAL_TOLERANCE = 1e-12
 _NEGLIGIBLE_SHARE = 1e-6
@@ -26,7 +28,7 @@ _NUMERICAL_ZERO = 1e-9
 
 
 def temperature_patterns(
-    observations: DataFrame, patterns: int = 3, basis_width: int = _BASIS_WIDTH
+    observations: DataFrame, patterns: int = 3, basis_width: int | None = None
 ) -> DataFrame:
     """Each station's `loading` in each pattern, signed so that the largest loading is positive.
 
@@ -59,7 +61,7 @@ def temperature_patterns(
 
 
 def _right_singular_vectors(
-    entries: DataFrame, days: np.ndarray, count: int, width: int
+    entries: DataFrame, days: np.ndarray, count: int, width: int | None
 ) -> tuple[np.ndarray, np.ndarray]:
     """Up to `count` singular values worth keeping, and their vectors as columns.
 
@@ -67,6 +69,7 @@ def _right_singular_vectors(
     """
     if not len(days):
         return np.zeros(0), np.zeros((0, 0))
+    width = width or max(_BASIS_CELLS // len(days), _LEAST_WIDTH, 2 * count)
     series = entries.groupBy(CODE).agg(F.collect_list(F.struct("day", "entry")).alias("series"))
     image = np.random.default_rng(0).standard_normal((len(days), min(width, len(days))))
     for _ in range(_MAX_SWEEPS):

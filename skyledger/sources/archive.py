@@ -14,8 +14,9 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.operators.csv_records import FILE, parse_lines
-from skyledger.sources.csv_files import BYTE_ORDER_MARK
+from skyledger.functions.exact import floor_div
+from skyledger.operators.csv_records import parse_lines
+from skyledger.sources.csv_files import BYTE_ORDER_MARK, PIECE_MARK
 from skyledger.sources.storage import Storage
 from skyledger.sources.tables import read_csv_lines, use_all_cores
 from skyledger.workspace import materialize, new_folder
@@ -45,12 +46,13 @@ def restore_inbox(spark: SparkSession, data_dir: str) -> str:
     return inbox
 
 
-def unpack_archive(csv_lines: DataFrame, inbox: str) -> int:
-    """Write each archived file to `<inbox>/<batch_id>/`, byte for byte; return their number.
+def unpack_archive(csv_lines: DataFrame, inbox: str, lines_per_piece: int = 1_000_000) -> None:
+    """Write each archived file to `<inbox>/<batch_id>/`, byte for byte.
 
     Spark's text writer would end every file with a line feed and choose its name, so the tasks
     write the files themselves. They hold one Arrow batch at a time and give a file its name only
-    when it is complete, which makes a retried task harmless.
+    when it is complete, which makes a retried task harmless. A file longer than `lines_per_piece`
+    is written in pieces by several tasks.
     """
     folder = Storage(csv_lines.sparkSession).make_folder(inbox)
     uri = quote(folder, safe=":/@").replace("s3a://", "s3://", 1)
@@ -64,21 +66,25 @@ def unpack_archive(csv_lines: DataFrame, inbox: str) -> int:
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = FileSystem.from_uri(uri)
-        for path, pieces in groupby(chunks(batches), key=lambda chunk: chunk[0]):
-            batch_id, _, name = path.partition("/")
+        for path, its_chunks in groupby(chunks(batches), key=lambda chunk: chunk[0]):
+            batch_id, first_line, name = path.split("/", 2)
+            continues = first_line != "1"
             name = _MISLEADING.sub(lambda sign: f"%{ord(sign[0]):X}", quote(name, safe=""))
+            name += PIECE_MARK + first_line if continues else ""
             draft = f"{root}/{batch_id}/.{uuid.uuid4().hex}"
             system.create_dir(f"{root}/{batch_id}")
             with system.open_output_stream(draft) as stream:
-                for index, (_, piece) in enumerate(pieces):
-                    stream.write(b"\n" + piece if index else piece)
+                for index, (_, text) in enumerate(its_chunks):
+                    stream.write(b"\n" + text if index or continues else text)
             system.move(draft, f"{root}/{batch_id}/{name}")
             yield pa.record_batch({"path": [path]})
 
-    return (
-        csv_lines.select(F.concat_ws("/", *FILE).alias("path"), "line_no", "raw_line")
+    piece = floor_div(F.greatest(F.col("line_no") - 1, F.lit(0)), lines_per_piece)
+    path = F.concat_ws("/", "batch_id", piece * lines_per_piece + 1, "file_name")
+    written = (
+        csv_lines.select(path.alias("path"), "line_no", "raw_line")
         .repartition("path")
         .sortWithinPartitions("path", "line_no")
         .mapInArrow(write_files, "path string")
-        .count()
     )
+    written.write.format("noop").save(mode="append")

@@ -2,6 +2,9 @@
 
 Files are read as lines of bytes, in splits, so a huge file is spread over many tasks and a broken
 one can still be described. An *inbox* holds one folder per delivery: `<inbox>/<batch_id>/<file>`.
+
+A long file may come in *pieces* that are cut just before a line feed and named by their first line:
+`<file>`, `<file>+line1001` and so on. They are read as the one file that they add up to.
 """
 
 from __future__ import annotations
@@ -20,6 +23,9 @@ from skyledger.workspace import materialize
 
 BYTE_ORDER_MARK = b"\xef\xbb\xbf"
 TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
+PIECE_MARK = "+line"
+
+_PIECE_SUFFIX = re.escape(PIECE_MARK) + r"(\d+)$"
 _HIDDEN_NAME = re.compile(r"(^|/)[._][^/.][^/]*$")
 
 LineParser = Callable[[DataFrame], DataFrame]
@@ -33,7 +39,7 @@ def read_files(
         raise ValueError("A batch needs at least one file.")
     if hidden := [path for path in paths if _HIDDEN_NAME.search(path)]:
         raise FileRejectedError(f"Spark would silently skip {hidden}; rename them.")
-    names = [F.lit(batch_id).cast("long").alias("batch_id"), F.col("file_path").alias("file_name")]
+    names = [F.lit(batch_id).cast("long").alias("batch_id"), _whole_file().alias("file_name")]
     return _read_paths(spark, paths, names, parse)
 
 
@@ -74,10 +80,13 @@ def parse_and_number(
 
     split = ["file_path", "split_start"]
     through_split = Window.partitionBy("file_path").orderBy("split_start")
+    # The line feed that opens a further piece reads as one empty line before its first.
+    piece_start = F.regexp_extract("file_path", _PIECE_SUFFIX, 1).try_cast("long") - 2
+    lines_so_far = F.coalesce(piece_start, F.lit(0)) + F.sum("lines").over(through_split)
     shifts = (
         lines.groupBy(split)
         .agg(F.count("*").alias("lines"), F.max("position").alias("last"))
-        .withColumn("shift", F.sum("lines").over(through_split) - F.col("last"))
+        .withColumn("shift", lines_so_far - F.col("last"))
         .select(*split, *names, "shift")
     )
     return (
@@ -93,7 +102,7 @@ def inbox_names() -> list[Column]:
     def decoded(text: Column) -> Column:
         return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
 
-    parts = F.split("file_path", "/")
+    parts = F.split(_whole_file(), "/")
     name_on_disk = decoded(F.element_at(parts, -1))
     batch_id = F.element_at(parts, -2).cast("long")
     return [batch_id.alias("batch_id"), decoded(name_on_disk).alias("file_name")]
@@ -110,6 +119,11 @@ def files_without_lines(spark: SparkSession, inbox: str) -> DataFrame:
     return lineless.select(inbox_names())
 
 
+def _whole_file() -> Column:
+    """`file_path` without the number of a piece."""
+    return F.regexp_replace("file_path", _PIECE_SUFFIX, "")
+
+
 def _read_paths(
     spark: SparkSession, paths: Sequence[str], names: Sequence[Column], parse: LineParser
 ) -> DataFrame:

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass
 
@@ -85,6 +86,11 @@ class StoredTable:
     def partitions(self) -> list[str]:
         return sorted(self._folders())
 
+    def partitions_since(self, day: str) -> list[str]:
+        """The days or months from an ISO date on, and the one before, which may reach into it."""
+        stored = self.partitions()
+        return stored[max(bisect_left(stored, day) - 1, 0) :]
+
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that `rows` belong in."""
         if self.partition_by == UNPARTITIONED:

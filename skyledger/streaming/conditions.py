@@ -110,7 +110,8 @@ class RevisionFeed(StreamJob):
     def apply(self, increment: DataFrame, step: int) -> None:
         arrived = materialize(increment.distinct())
         days = self._readings.add_missing(arrived, ["report_id"])
-        hour, reported = list(STATION_HOUR), materialize(arrived.select(*STATION_HOUR).distinct())
+        hour = list(STATION_HOUR)
+        reported = materialize(arrived.select(hour).distinct())
         due = materialize(_revisions(self._readings.read(days).join(reported, hour, "left_semi")))
         if not self.revisions.exists():
             self.revisions.append(due)

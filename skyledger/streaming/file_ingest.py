@@ -11,7 +11,7 @@ from skyledger.operators.csv_records import FILE
 from skyledger.preset import CODE, TEMPERATURE
 from skyledger.sources import csv_files
 from skyledger.sources.stored_table import by_month
-from skyledger.streaming.job import StreamJob
+from skyledger.streaming.job import ANY_FILE_AGE, StreamJob
 from skyledger.workspace import materialize
 
 _SUMMARY_SCHEMA = """
@@ -23,7 +23,7 @@ _SUMMARY_SCHEMA = """
 class FileIngest(StreamJob):
     """Judges each file alone: all of it goes to `curated`, or its name and fault to `rejected`.
 
-    Suppliers must move a file into the inbox only once it is complete.
+    A file must be moved into the inbox complete; one in pieces, together with its batch folder.
     """
 
     def __init__(self, spark: SparkSession, output: str, inbox: str, region_countries: DataFrame):
@@ -34,8 +34,8 @@ class FileIngest(StreamJob):
         self.rejected = self.table("rejected")
 
     def watch(self) -> DataFrame:
-        """The inbox as a stream of lines. A moved file keeps its date, so none is too old."""
-        reader = self.spark.readStream.options(**csv_files.TEXT_OPTIONS, maxFileAge="36500d")
+        """The inbox as a stream of lines."""
+        reader = self.spark.readStream.options(**csv_files.TEXT_OPTIONS, maxFileAge=ANY_FILE_AGE)
         return csv_files.with_split(reader.text(self._inbox))
 
     def apply(self, increment: DataFrame, step: int) -> None:

@@ -12,6 +12,9 @@ from skyledger.preset import FEED_SCHEMA
 from skyledger.sources.stored_table import UNPARTITIONED, StoredTable
 from skyledger.workspace import new_folder
 
+# A moved file keeps its date, and by default Spark ignores one that is over a week old.
+ANY_FILE_AGE = "36500d"
+
 
 class StreamJob(ABC):
     """A stream whose tables and checkpoint live under `output`.
@@ -55,7 +58,7 @@ class StreamJob(ABC):
 def watch_feed(spark: SparkSession, folder: str, max_bytes: int = 256 * 2**30) -> DataFrame:
     """The feed as a stream of Parquet files. A backlog is taken `max_bytes` at a time."""
     reader = spark.readStream.schema(FEED_SCHEMA)
-    return reader.option("maxBytesPerTrigger", max_bytes).parquet(folder)
+    return reader.options(maxBytesPerTrigger=max_bytes, maxFileAge=ANY_FILE_AGE).parquet(folder)
 
 
 def replay(job: StreamJob, waves: Iterable[DataFrame]) -> DataFrame:

@@ -30,9 +30,7 @@ class GaleEpisodes(StreamJob):
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
         self._counted = self.table("counted_hours", by_month("hour_start"))
-        # An episode is filed under the last hour that could still extend it.
-        reach = f"last_hour + INTERVAL {GALE_LULL_HOURS} HOURS"
-        self.episodes = self.table("episodes", by_month(reach))
+        self.episodes = self.table("episodes", by_month("last_hour"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         is_gale = (F.col("wind_speed") >= GALE_FROM_MPH) | (F.col("wind_gust") >= GALE_GUST_MPH)
@@ -51,7 +49,7 @@ class GaleEpisodes(StreamJob):
             .withColumnRenamed("hour_start", "first_hour")
             .withColumn("last_hour", F.col("first_hour"))
         )
-        in_reach = [month for month in self.episodes.partitions() if months and month >= months[0]]
+        in_reach = self.episodes.partitions_since(months[0]) if months else []
         if in_reach:
             pieces = pieces.unionByName(self.episodes.read(in_reach))
         self.episodes.overwrite_partitions(_joined_up(pieces), in_reach, step)

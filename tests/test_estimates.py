@@ -28,16 +28,18 @@ def test_estimated_percentiles_hold_nearly_the_right_rank(spark, awkward_dir):
             assert np.abs(ranks - share * len(values)).min() <= slack
 
 
-def test_coverage_is_within_five_percent_at_every_level(spark, medium_dir):
+@pytest.mark.parametrize("tables", ["awkward_dir", "medium_dir"])
+def test_coverage_is_within_five_percent_at_every_level(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
     exact = by_duckdb(
-        medium_dir,
+        data_dir,
         """SELECT CASE grouping(r.region, obs_month)
                       WHEN 0 THEN 'region_month' WHEN 1 THEN 'region' ELSE 'all' END,
                   r.region, obs_month, count(*), count(DISTINCT (r.forecast_site_code, hour_start))
            FROM readings r JOIN observations USING (report_id)
            GROUP BY ROLLUP (r.region, obs_month) ORDER BY ALL NULLS FIRST""",
     ).fetchall()
-    found = tuples(queries.approx_network_coverage(spark, medium_dir))
+    found = tuples(queries.approx_network_coverage(spark, data_dir))
     assert [row[:4] for row in found] == [row[:4] for row in exact]
     assert [row[4] for row in found] == pytest.approx([row[4] for row in exact], rel=0.05, abs=2)
 

@@ -99,6 +99,21 @@ def test_with_nothing_to_learn_from_the_temperature_persists(spark, tmp_path):
     assert tuples(found, "actual_temperature", "predicted_temperature") == [(8.0, 3.0)]
 
 
+@pytest.mark.parametrize(
+    "model, expected",
+    [
+        (forecasts.forecast_temperature, 8.0),
+        (forecasts.forecast_fog, 0.0),
+        (forecasts.impute_weather_group, "clear"),
+    ],
+)
+def test_a_short_unchanging_history_is_predicted_to_go_on(spark, tmp_path, model, expected):
+    reports = [report(hour=hour, significant_weather_code=1.0) for hour in range(0, 15, 3)]
+    found = model(feed(spark, reports), START + timedelta(hours=12), f"{tmp_path}/model")
+    assert [row[-1] for row in tuples(found)] == [expected]
+    assert (tmp_path / "model").exists()
+
+
 def test_weibull_fits_maximise_the_likelihood(spark):
     lot = np.random.default_rng(0)
     speeds = {
@@ -179,7 +194,7 @@ def test_few_distinct_stations_get_a_cluster_each(spark, levels, expected):
     assert [row[-1] for row in tuples(clusters.climate_clusters(feed(spark, reports)))] == expected
 
 
-@pytest.mark.parametrize("basis_width", [256, 24])
+@pytest.mark.parametrize("basis_width", [None, 24])
 def test_patterns_equal_a_singular_value_decomposition(spark, medium_dir, basis_width):
     means = by_duckdb(medium_dir, "SELECT * FROM daily_means").df()
     grid = means.pivot(index=CODE, columns="obs_day", values="daily_mean")
@@ -261,3 +276,19 @@ def test_kriging_recovers_a_field_at_held_out_points(spark):
     errors_of_mean = field[hour, :60].mean(axis=1) - field[hour, found.place_id]
     assert errors.std() < 0.6 * errors_of_mean.std()
     assert 0.8 < (errors / found.standard_error).std() < 1.25
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        queries.wind_weibull_fit,
+        queries.homogenise_temperature_series,
+        queries.krige_temperature_surface,
+        queries.forecast_temperature,
+    ],
+)
+def test_odd_rows_lead_to_finite_figures(spark, awkward_dir, query):
+    result = query(spark, awkward_dir)
+    figures = as_pandas(result.select([name for name, kind in result.dtypes if kind == "double"]))
+    assert len(figures) > 0
+    assert np.isfinite(figures).all(axis=None)

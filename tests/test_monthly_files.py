@@ -6,7 +6,7 @@ from urllib.parse import unquote, urlparse
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
-from support import HEADER, START, duckdb_on, record, tuples, write_file
+from support import HEADER, START, assert_same_rows, duckdb_on, record, tuples, write_file
 
 from skyledger.errors import FileRejectedError, ValidationError
 from skyledger.operators import csv_records
@@ -78,11 +78,26 @@ def test_archived_files_are_restored_byte_for_byte(spark, awkward_dir, tmp_path,
     )
     expected = {(batch, name): b"\n".join(lines) for batch, name, lines in archive.fetchall()}
     inbox = tmp_path / "in box"
-    assert unpack_archive(read_csv_lines(spark, awkward_dir), str(inbox)) == len(expected)
+    unpack_archive(read_csv_lines(spark, awkward_dir), str(inbox))
     restored = {(int(p.parent.name), unquote(p.name)): p.read_bytes() for p in inbox.glob("*/*")}
     assert restored == expected
 
 
+def test_files_in_pieces_read_as_if_whole(spark, awkward_dir, tmp_path):
+    archive = read_csv_lines(spark, awkward_dir).where("batch_id > 100")
+    unpack_archive(archive, f"{tmp_path}/whole")
+    unpack_archive(archive, f"{tmp_path}/cut", lines_per_piece=1)
+
+    pieces = sorted((tmp_path / "cut" / "103").iterdir())
+    (whole,) = (tmp_path / "whole" / "103").iterdir()
+    assert len(pieces) == 8
+    assert b"".join(piece.read_bytes() for piece in pieces) == whole.read_bytes()
+
+    cut, uncut = (read_inbox(spark, f"{tmp_path}/{name}") for name in ("cut", "whole"))
+    assert_same_rows(cut.where("width > 0"), uncut.where("width > 0"))
+    assert_same_rows(csv_records.audit_files(cut), csv_records.audit_files(uncut))
+
+
 def test_a_batch_is_stored_sorted_in_small_row_groups(spark, tmp_path, region_countries):
     def month(name, hours):
         regions = {code: (None, "Westrow", "Drummack")[code % 3] for code in range(2000, 2030)}

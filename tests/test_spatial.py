@@ -107,6 +107,16 @@ def test_storm_systems_equal_a_flood_fill(spark, medium_dir):
     assert tuples(queries.storm_systems(spark, medium_dir)) == sorted(expected)
 
 
+def test_a_storm_travels_between_neighbours_but_not_over_a_lull(spark):
+    latitudes = {2000: 0.0, 2001: 1.5, 2002: 3.0, 2003: None}
+    windy = [(2002, 0, 32), (2001, 1, 50), (2000, 2, 40), (2000, 4, 33), (2003, 1, 60)]
+    reports = [report(c, hour, latitude=latitudes[c], wind_speed=speed) for c, hour, speed in windy]
+    calmed = [report(2000, 3, late, latitude=0.0, wind_speed=v) for late, v in ((5, 45), (9, 31))]
+    found = networks.storm_systems(feed(spark, reports + reports + calmed))
+    systems = tuples(found, "first_code", "station_hours", "stations", "peak_speed")
+    assert systems == [(2000, 1, 1, 33), (2002, 3, 3, 50), (2003, 1, 1, 60)]
+
+
 def test_regions_spread_outward_step_by_step(spark, region_countries):
     stations = {
         2000: (0.0, "Westrow"),
