@@ -16,18 +16,21 @@ SLICE_BYTES = 1 << 19
 
 def slices(*columns: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     """Cut rows into runs of about `size` bytes of text. A longer text is never cut."""
-    weights = sum(pc.binary_length(texts).fill_null(0).to_numpy() + 16 for texts in columns)
+    texts = (column for column in columns if not pa.types.is_primitive(column.type))
+    weights = sum(pc.binary_length(column).fill_null(0).to_numpy() + 16 for column in texts)
     run = (np.cumsum(weights) - weights) // size
     for start, stop in pairwise([*run_starts(run).tolist(), len(run)]):
         yield slice(start, stop)
 
 
-def map_texts(function: Callable[..., pa.Array], returns: str, *texts: Column | str) -> Column:
-    """The column that `function` computes from one slice of each text column at a time."""
+def map_texts(
+    function: Callable[..., pa.Array], returns: str, *texts: Column | str, size: int = SLICE_BYTES
+) -> Column:
+    """The column that `function` computes from slices of some texts, and of numbers beside them."""
 
     def apply(*columns: pa.Array) -> pa.Array:
-        parts = [function(*(column[rows] for column in columns)) for rows in slices(*columns)]
-        return pa.concat_arrays(parts)
+        parts = ([column[rows] for column in columns] for rows in slices(*columns, size=size))
+        return pa.concat_arrays([function(*part) for part in parts])
 
     # Otherwise Spark runs the function again for every filter on its result.
     return F.arrow_udf(apply, returns).asNondeterministic()(*texts)

@@ -101,7 +101,8 @@ def _scan(
         raise ValueError("A window needs at least one word.")
     items = benchmark.select(F.col("item_id").cast("string"), "text").dropna(subset="text")
     items = items.distinct()
-    shards = math.ceil((items.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 1) / shard_bytes)
+    size = items.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 1
+    shards = math.ceil(size / shard_bytes)
     docs = docs.withColumn(name, F.lit(None).cast(_FINDINGS_TYPE))
     for shard in range(shards):
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), shards) == shard).toArrow()

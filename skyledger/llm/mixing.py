@@ -46,7 +46,8 @@ class Recipe:
 
     def budget(self, corpus_tokens: float) -> float:
         """The tokens to draw, which are never more than `max_epochs` of the whole corpus."""
-        wanted = corpus_tokens * self.budget_share if self.budget_tokens is None else self.budget_tokens
+        by_share = corpus_tokens * self.budget_share
+        wanted = by_share if self.budget_tokens is None else self.budget_tokens
         return min(wanted, corpus_tokens * self.max_epochs)
 
 
@@ -125,7 +126,8 @@ def _plan_sources(sizes: DataFrame, recipe: Recipe) -> DataFrame:
         blocks.withColumns({"size": F.sum("tokens").over(whole), "rows": F.sum("rows").over(whole)})
         .withColumn("weight", F.pow("size", exponent) / float(size**exponent @ count or 1))
         .withColumn("budget", F.floor(F.col("weight") * budget))
-        .withColumn("step", _step(F.col("source"), F.expr("budget div size"), F.col("block"), recipe))
+        .withColumn("epoch", F.expr("budget div size"))
+        .withColumn("step", _step(F.col("source"), F.col("epoch"), F.col("block"), recipe))
         .withColumn("left", F.col("budget") % F.col("size") - spent)
         .where("left >= 0 AND left < tokens")
         .select("source", "block", "rows", "weight", "step", "left")
@@ -144,10 +146,8 @@ def _plan_sources(sizes: DataFrame, recipe: Recipe) -> DataFrame:
 
 def _step(source: Column, epoch: Column, draw: Column, recipe: Recipe) -> Column:
     """How many blocks a source reads before that of `draw`. An odd multiplier permutes them."""
-    multiplier, shift = (
-        F.pmod(F.xxhash64(source, epoch.cast("bigint"), F.lit(f"{recipe.seed} {use}")), recipe.blocks)
-        for use in ("multiplier", "shift")
-    )
+    key = F.xxhash64(source, epoch.cast("bigint"), F.lit(recipe.seed))
+    multiplier, shift = F.pmod(key, recipe.blocks), F.pmod(F.xxhash64(key), recipe.blocks)
     slot = ((2 * multiplier + 1) * F.pmod(draw, recipe.blocks) + shift) % recipe.blocks
     return epoch * recipe.blocks + slot
 

@@ -7,12 +7,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.llm.capture_index import index_captures
 from skyledger.llm.decontamination import find_overlaps
 from skyledger.llm.language_id import identify_language, train_language_id
+from skyledger.llm.language_model import score_texts, train_language_model
 from skyledger.llm.mixing import mix_sources
+from skyledger.llm.near_duplicates import group_near_duplicates
 from skyledger.llm.quality import score_quality, train_quality_rules
-from skyledger.llm.tables import LANGUAGE_ID_FOLD, QUALITY_FOLD, read_text_table
+from skyledger.llm.tables import (
+    LANGUAGE_ID_FOLD,
+    LANGUAGE_MODEL_FOLD,
+    QUALITY_FOLD,
+    read_text_table,
+)
 from skyledger.llm.token_counts import Vocabulary, count_tokens
+from skyledger.llm.warc import read_warc, write_warc
 from skyledger.workspace import new_folder
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
@@ -43,6 +52,26 @@ def token_counts(
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability, by a model that never saw the held-out seventh."""
+    docs = read_text_table(spark, data_dir, "documents")
+    model = train_language_model(LANGUAGE_MODEL_FOLD.training_rows(docs))
+    return score_texts(docs, model).select(
+        "doc_id",
+        LANGUAGE_MODEL_FOLD.held_out(),
+        "n_tokens",
+        "n_known",
+        F.lit(model.train_tokens).cast("bigint").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, by five-word shingles at a similarity of 0.75."""
+    return group_near_duplicates(read_text_table(spark, data_dir, "documents"))
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, by a network that never saw the held-out third."""
     docs = read_text_table(spark, data_dir, "documents")
@@ -69,3 +98,12 @@ def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def archived_captures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pages, written as web archives and read back as an index by URL and time."""
+    folder = new_folder(spark, "warc")
+    write_warc(read_text_table(spark, data_dir, "pages"), folder)
+    index = index_captures(read_warc(spark, folder, payloads=False))
+    record = ("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    return index.select(*record, "url_key", "timestamp")

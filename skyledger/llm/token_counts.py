@@ -49,7 +49,7 @@ class Vocabulary:
             from sentencepiece import SentencePieceProcessor
 
             pieces = SentencePieceProcessor(model_proto=self.content)
-            return lambda texts: list(map(len, pieces.encode(texts, num_threads=1)))
+            return lambda texts: [*map(len, pieces.encode(texts, num_threads=1))]
 
         from tokenizers import Tokenizer
 
@@ -57,7 +57,7 @@ class Vocabulary:
         model = Tokenizer.from_buffer(self.content)
         model.no_truncation()
         model.no_padding()
-        return lambda texts: list(map(len, model.encode_batch_fast(texts, add_special_tokens=False)))
+        return lambda texts: [*map(len, model.encode_batch_fast(texts, add_special_tokens=False))]
 
 
 def count_tokens(
@@ -86,9 +86,8 @@ def count_tokens(
     texts = texts.withColumn("digest", F.unhex(F.sha2("text", 256)))
     n_bytes = F.octet_length("text").cast("bigint")
     digests = materialize(texts.select("doc_id", "digest", n_bytes.alias("n_bytes")))
-    distinct = materialize(
-        digests.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("key_rows"))
-    )
+    first_id, copies = F.min("doc_id").alias("doc_id"), F.count("*").alias("key_rows")
+    distinct = materialize(digests.groupBy("digest").agg(first_id, copies))
 
     misses = build_side(distinct.drop("key_rows").join(cached(), "digest", "left_anti"))
     if not misses.isEmpty():

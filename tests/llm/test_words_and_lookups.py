@@ -1,0 +1,54 @@
+import pyarrow as pa
+import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
+from made_up_texts import in_any_order, lower_words
+from pyspark.sql import functions as F
+
+from skyledger.llm import lookup
+from skyledger.llm.batches import slices
+from skyledger.llm.words import Words
+
+
+@settings(deadline=None)
+@given(st.lists(st.none() | st.text("aAbé😀\x00 \n\x1c", max_size=40), max_size=6))
+def test_words_are_those_of_the_pattern_and_hash_alike_only_if_equal(texts):
+    words = Words(pa.array(texts, pa.string()))
+    expected = [word.encode() for text in texts for word in lower_words(text)]
+    assert words.spellings().to_pylist() == expected
+    assert words.counts.tolist() == [len(lower_words(text)) for text in texts]
+    hashes = words.hashes().tolist()
+    assert len(set(hashes)) == len(set(expected)) == len(set(zip(hashes, expected)))
+
+
+def test_slices_cover_every_row_once():
+    texts = pa.array(["x" * 500, None, "y", "z" * 90, ""])
+    assert [(rows.start, rows.stop) for rows in slices(texts, size=100)] == [(0, 1), (1, 4), (4, 5)]
+
+
+@pytest.mark.parametrize("broadcast_rows", [50, 5000])
+def test_a_lookup_gives_the_same_rows_when_it_is_salted(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(lookup, "BROADCAST_ROWS", broadcast_rows)
+    rows = spark.range(3000).selectExpr("id", "if(id % 3 = 0, 0, id) AS key", "7 AS salt")
+    table = rows.where("key != 1").groupBy("key").agg(F.count("*").alias("key_rows"))
+    joined = lookup.join_lookup(rows, table.withColumn("twice", 2 * table.key), "key", "id", "left")
+    expected = rows.selectExpr("key", "id", "salt", "nullif(2 * key, 2)")
+    assert in_any_order(joined.collect()) == in_any_order(expected.collect())
+
+
+def test_a_hot_key_is_spread_when_the_table_is_too_large_to_broadcast(spark, monkeypatch, setting):
+    monkeypatch.setattr(lookup, "BROADCAST_ROWS", 1000)
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    setting("spark.sql.adaptive.enabled", "false")
+    rows = spark.range(30_000).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
+    table = rows.groupBy("key").agg(F.count("*").alias("key_rows"))
+    joined = lookup.join_lookup(rows, table, "key", "id")
+    loads = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(loads) == 30_000
+    assert max(loads) < 6000
+
+
+def test_a_sample_is_bounded_and_ignores_partitioning(spark):
+    samples = [lookup.bounded_sample(spark.range(0, 5000, 1, n), 40).collect() for n in (1, 7)]
+    assert len(samples[0]) == 40
+    assert samples[0] == samples[1]
