@@ -9,6 +9,7 @@ point by point, so the work per origin stays small at any density, and no candid
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,22 +27,30 @@ _TIE_MARGIN_M = 1.01
 
 
 def nearest_targets(
-    origins: DataFrame, targets: DataFrame, radius_m: int, count: int = 1
+    origins: DataFrame,
+    targets: DataFrame,
+    radius_m: int,
+    count: int = 1,
+    within: Sequence[str] = (),
 ) -> DataFrame:
     """For each distinct point of `origins`, up to `count` targets at most `radius_m` away.
 
     Both sides have `latitude` and `longitude`, and targets a `target_id`. The result has the
-    origin's point, `target_id`, `distance_m`, and a `rank` by distance and then id.
+    origin's point, `target_id`, `distance_m`, and a `rank` by distance and then id. An origin only
+    meets the targets that agree with it in the `within` columns, which the result keeps.
     """
     reach = radius_m + 0.5
-    targets = materialize(_in_space(_lowest_ids_per_point(targets, count)))
-    depth = _depth_without_crowding(targets, reach)
+    point = [*within, *POINT]
+    targets = materialize(_in_space(_lowest_ids_per_point(targets, count, point)))
+    depth = _depth_without_crowding(targets, reach, within)
 
-    candidates = _with_cubes_in_reach(_in_space(origins.select(*POINT).dropna().distinct()), reach)
+    candidates = _with_cubes_in_reach(_in_space(origins.select(*point).dropna().distinct()), reach)
     for level in range(1, depth + 1):
-        candidates = _most_promising(_descend(candidates, targets, reach, level), count)
+        candidates = _descend(candidates, targets, reach, level, within)
+        candidates = _most_promising(candidates, count, point)
 
     members = targets.select(
+        *within,
         _cube(reach, depth).alias("cube"),
         "target_id",
         F.col("latitude").alias("target_latitude"),
@@ -49,11 +58,11 @@ def nearest_targets(
         F.struct(*_AXES).alias("target"),
     )
     in_sight = " + ".join(f"pow({a} - target.{a}, 2)" for a in _AXES) + " <= pow(horizon, 2)"
-    nearest_first = Window.partitionBy(*POINT).orderBy("distance_m", "target_id")
+    nearest_first = Window.partitionBy(*point).orderBy("distance_m", "target_id")
     return (
-        candidates.join(members, "cube")
+        candidates.join(members, [*within, "cube"])
         .where(in_sight)
-        .select(*POINT, "target_id", _distance_to_target().alias("distance_m"))
+        .select(*point, "target_id", _distance_to_target().alias("distance_m"))
         .where(F.col("distance_m") <= radius_m)
         .withColumn("rank", F.row_number().over(nearest_first))
         .where(F.col("rank") <= count)
@@ -88,10 +97,10 @@ def spanning_links(points: DataFrame, radius_m: int) -> DataFrame:
     return headed.select("node", "head").union(between.select("node", "head")).toDF("node", "other")
 
 
-def _lowest_ids_per_point(targets: DataFrame, count: int) -> DataFrame:
+def _lowest_ids_per_point(targets: DataFrame, count: int, point: Sequence[str]) -> DataFrame:
     """Targets at one point always tie, so only the lowest ids there can be an answer."""
-    position = F.row_number().over(Window.partitionBy(*POINT).orderBy("target_id"))
-    ranked = targets.select("target_id", *POINT, position.alias("position"))
+    position = F.row_number().over(Window.partitionBy(*point).orderBy("target_id"))
+    ranked = targets.select("target_id", *point, position.alias("position"))
     return ranked.where(F.col("position") <= count).drop("position")
 
 
@@ -122,12 +131,12 @@ def _with_cubes_in_reach(origins: DataFrame, reach: float) -> DataFrame:
     )
 
 
-def _depth_without_crowding(targets: DataFrame, reach: float) -> int:
+def _depth_without_crowding(targets: DataFrame, reach: float, within: Sequence[str]) -> int:
     """The first level at which no cube is crowded, or at which cubes are under a metre wide."""
     deepest = math.ceil(math.log(2 * reach, _SPLIT))
     last_crowded = (
         targets.withColumn("level", F.expr(f"explode(sequence(0, {deepest}))"))
-        .groupBy("level", _cube(reach, "level"))
+        .groupBy(*within, "level", _cube(reach, "level"))
         .count()
         .agg(F.max(F.when(F.col("count") > _CROWDED, F.col("level"))))
         .first()[0]
@@ -135,17 +144,19 @@ def _depth_without_crowding(targets: DataFrame, reach: float) -> int:
     return 0 if last_crowded is None else min(last_crowded + 1, deepest)
 
 
-def _descend(candidates: DataFrame, targets: DataFrame, reach: float, level: int) -> DataFrame:
+def _descend(
+    candidates: DataFrame, targets: DataFrame, reach: float, level: int, within: Sequence[str] = ()
+) -> DataFrame:
     """Swap each candidate cube for its occupied parts in sight, with bounds on their distance."""
     box = [F.expr(f"{end}({a}) AS {end}_{a}") for a in _AXES for end in ("min", "max")]
     parts = targets.groupBy(
-        _cube(reach, level - 1).alias("cube"), _cube(reach, level).alias("part")
+        *within, _cube(reach, level - 1).alias("cube"), _cube(reach, level).alias("part")
     ).agg(F.count("*").alias("members"), *box)
     near = " + ".join(f"pow(greatest(min_{a} - {a}, {a} - max_{a}, 0), 2)" for a in _AXES)
     far = " + ".join(f"pow(greatest({a} - min_{a}, max_{a} - {a}), 2)" for a in _AXES)
     carried = [name for name in candidates.columns if name != "cube"]
     return (
-        candidates.join(parts, "cube")
+        candidates.join(parts, [*within, "cube"])
         .selectExpr(
             *carried, "part AS cube", "members", f"sqrt({near}) AS near", f"sqrt({far}) AS far"
         )
@@ -153,9 +164,9 @@ def _descend(candidates: DataFrame, targets: DataFrame, reach: float, level: int
     )
 
 
-def _most_promising(candidates: DataFrame, count: int) -> DataFrame:
+def _most_promising(candidates: DataFrame, count: int, point: Sequence[str]) -> DataFrame:
     """Drop the cubes that lie wholly beyond a distance within which `count` targets are certain."""
-    origin = Window.partitionBy(*POINT).orderBy("far")
+    origin = Window.partitionBy(*point).orderBy("far")
     enough = F.sum("members").over(origin) >= count
     all_cubes = origin.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     certain = F.min(F.when(F.col("enough"), F.col("far"))).over(all_cubes)

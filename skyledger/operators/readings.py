@@ -21,6 +21,7 @@ from skyledger.operators.computed import with_computed
 from skyledger.operators.curation import correct_names
 from skyledger.operators.validation import null_invalid
 from skyledger.preset import CODE, SOURCE_FIELDS, TEMPERATURE
+from skyledger.workspace import materialize
 
 STATION_HOUR = (CODE, "hour_start")
 STATION_DAY = (CODE, "obs_day")
@@ -57,13 +58,13 @@ def hourly_temperatures(observations: DataFrame, *columns: str) -> DataFrame:
 
 def daily_means(observations: DataFrame) -> DataFrame:
     """Each station-day's mean temperature, as it is (`daily_mean`) and in whole `hundredths`."""
-    return (
-        hourly_temperatures(observations)
-        .groupBy(*STATION_DAY)
-        .agg(
-            F.avg(TEMPERATURE).alias("daily_mean"),
-            mean_hundredths(TEMPERATURE).alias("hundredths"),
-        )
+    return means_by_day(hourly_temperatures(observations))
+
+
+def means_by_day(hours: DataFrame) -> DataFrame:
+    """`daily_means` from the `hourly_temperatures`."""
+    return hours.groupBy(*STATION_DAY).agg(
+        F.avg(TEMPERATURE).alias("daily_mean"), mean_hundredths(TEMPERATURE).alias("hundredths")
     )
 
 
@@ -73,6 +74,23 @@ def station_positions(observations: DataFrame) -> DataFrame:
     return latest(delivered_readings(observations, *point).dropna(subset=point), [CODE], point)
 
 
+def temperatures_and_positions(observations: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """`hourly_temperatures` and `station_positions`, computed now from one scan of the feed."""
+    point = ["latitude", "longitude"]
+    has_point = F.isnotnull("latitude") & F.isnotnull("longitude")
+    reduced = materialize(
+        delivered_readings(observations, TEMPERATURE, *point)
+        .groupBy(*reversed(STATION_HOUR))
+        .agg(
+            F.max(F.struct(*ARRIVAL_ORDER, TEMPERATURE))[TEMPERATURE].alias(TEMPERATURE),
+            F.max(F.when(has_point, F.struct(*ARRIVAL_ORDER, *point))).alias("placed"),
+        )
+    )
+    hours = reduced.where(F.isnotnull(TEMPERATURE)).select(*STATION_HOUR, TEMPERATURE)
+    placed = reduced.where(F.isnotnull("placed")).select(CODE, "placed.*")
+    return with_calendar(hours), materialize(latest(placed, [CODE], point))
+
+
 def latest(
     rows: DataFrame,
     keys: Sequence[str],

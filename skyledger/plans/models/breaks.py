@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.exact import twice_median
-from skyledger.operators.neighbours import station_neighbours, with_neighbour_values
-from skyledger.operators.readings import STATION_DAY, daily_means
+from skyledger.operators.neighbours import temperatures_and_neighbours, with_neighbour_values
+from skyledger.operators.readings import STATION_DAY, means_by_day
 from skyledger.preset import CODE
 
 _HALF_HUNDREDTHS_PER_DEGREE = 200
@@ -19,9 +19,8 @@ def break_points(observations: DataFrame, min_days: int = 10, min_side: int = 3)
     A split's strength is its squared `shift` times the sizes of its two sides. Excesses are whole
     numbers of half-hundredths, so strengths can be compared as exact fractions.
     """
-    compared = with_neighbour_values(
-        daily_means(observations), station_neighbours(observations), "obs_day", "hundredths"
-    )
+    hours, neighbours = temperatures_and_neighbours(observations)
+    compared = with_neighbour_values(means_by_day(hours), neighbours, "obs_day", "hundredths")
     excesses = (
         compared.withColumn("present", F.array_compact("neighbour_values"))
         .where(F.size("present") > 0)

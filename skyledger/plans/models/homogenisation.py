@@ -9,34 +9,38 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.exact import twice_median
-from skyledger.operators.neighbours import neighbour_pairs, station_neighbours
+from skyledger.operators.neighbours import neighbour_pairs, temperatures_and_neighbours
 from skyledger.operators.readings import (
     STATION_DAY,
     STATION_HOUR,
     broadcast_per_station,
-    hourly_temperatures,
+    means_by_day,
 )
 from skyledger.preset import CODE, TEMPERATURE
 from skyledger.workspace import materialize
 
+# The median size of the difference of two standard normal values.
+_MEDIAN_DIFFERENCE = 0.954
+# The standard deviation that reading in tenths causes by itself.
+_LEAST_NOISE = 0.1 / 12**0.5
+
 
 @dataclass(frozen=True)
 class BreakTest:
-    """A break lies where the `window_days` after a date differ most from those before it.
+    """A break lies where the excesses after a date differ most from those before it.
 
-    Each side needs `min_days` days with `min_neighbours` neighbours. The step must reach
-    `min_shift` degrees, and also `min_contrast` times the station's usual change from day to day.
+    The `window_days` on each side are compared, and where that shows nothing, all of a segment.
+    Each side needs `min_days`, and the step must reach `min_errors` times its standard error. So
+    the quieter a station and the longer its segments, the smaller the steps that are found.
     """
 
     window_days: int = 7
     min_days: int = 4
-    min_neighbours: int = 3
-    min_shift: float = 1.0
-    min_contrast: float = 3.0
+    min_errors: float = 6.0
 
 
 def homogenised_temperatures(observations: DataFrame, test: BreakTest = BreakTest()) -> DataFrame:
@@ -44,10 +48,10 @@ def homogenised_temperatures(observations: DataFrame, test: BreakTest = BreakTes
 
     Each pass compares the stations with their neighbours as adjusted so far, cuts their segments
     at all the breaks it finds, and estimates every level afresh. Passes repeat until one finds no
-    break. Stations with too few neighbours stay as they are.
+    break. One neighbour is enough. `checked` is false for a station that shares too few days with
+    any to be tested, and which therefore stays as it is.
     """
-    hours = materialize(hourly_temperatures(observations))
-    neighbours = station_neighbours(observations)
+    hours, neighbours = temperatures_and_neighbours(observations)
     differences = materialize(
         neighbour_pairs(hours, neighbours, "hour_start", TEMPERATURE)
         .groupBy(CODE, "neighbour_rank", F.to_date("hour_start").alias("obs_day"))
@@ -55,11 +59,10 @@ def homogenised_temperatures(observations: DataFrame, test: BreakTest = BreakTes
         .join(broadcast_per_station(neighbours), [CODE, "neighbour_rank"])
     )
 
-    days = hours.select(*STATION_DAY).distinct()
-    days = days.withColumns({"segment_no": F.lit(1), "adjustment": F.lit(0.0)})
+    days = means_by_day(hours).withColumns({"segment_no": F.lit(1), "adjustment": F.lit(0.0)})
     while True:
-        compared = _with_new_breaks(_excesses(days, differences, test.min_neighbours), test)
-        days = materialize(_levelled(days, compared))
+        compared = materialize(_with_steps(_excesses(days, differences), test))
+        days = materialize(_levelled(days, compared, _own_steps(compared, neighbours, test), test))
         if days.where("is_new_break").isEmpty():
             break
 
@@ -69,10 +72,11 @@ def homogenised_temperatures(observations: DataFrame, test: BreakTest = BreakTes
         "segment_no",
         "adjustment",
         (F.col(TEMPERATURE) + F.col("adjustment")).alias("homogenised_temperature"),
+        "checked",
     )
 
 
-def _excesses(days: DataFrame, differences: DataFrame, min_neighbours: int) -> DataFrame:
+def _excesses(days: DataFrame, differences: DataFrame) -> DataFrame:
     """The median excess of the raw station over its adjusted neighbours.
 
     Each pair's standing difference is taken out, so that a neighbour falling silent is no step.
@@ -85,44 +89,85 @@ def _excesses(days: DataFrame, differences: DataFrame, min_neighbours: int) -> D
         .join(days, list(STATION_DAY))
         .repartition(CODE)
         .withColumn("excess", gap - standing)
-        .groupBy(*STATION_DAY, "segment_no")
+        .groupBy(*STATION_DAY, "segment_no", "daily_mean")
         .agg(F.median("excess").alias("excess"), F.count("*").alias("neighbours"))
-        .where(F.col("neighbours") >= min_neighbours)
     )
 
 
-def _with_new_breaks(excesses: DataFrame, test: BreakTest) -> DataFrame:
-    segment = Window.partitionBy(CODE, "segment_no").orderBy("obs_day")
+def _with_steps(excesses: DataFrame, test: BreakTest) -> DataFrame:
+    """Add `evidence` to each day on which a step passes the test.
+
+    It orders the stations that see one step by how likely each is its cause: that is the one with
+    the largest step against the most neighbours or, of just two, the one that itself moved more.
+    """
+    whole = Window.partitionBy(CODE, "segment_no")
+    segment = whole.orderBy("obs_day")
     before = segment.rowsBetween(-test.window_days, -1)
     after = segment.rowsBetween(0, test.window_days - 1)
     around = segment.rowsBetween(-test.window_days, test.window_days)
+    all_before = segment.rowsBetween(Window.unboundedPreceding, -1)
+    total, count = F.sum("smooth"), F.count("*")
+
+    def change(days: int) -> Column:
+        return F.abs(F.col("excess") - F.lag("excess", days).over(segment))
+
+    def tested(earlier: Column, n_earlier: Column, later: Column, n_later: Column) -> Column:
+        step = later / n_later - earlier / n_earlier
+        errors = F.abs(step) / F.col("noise") / F.sqrt(1 / n_earlier + 1 / n_later)
+        found = F.struct(errors.alias("errors"), "daily_change", "obs_day", step.alias("step"))
+        has_both_sides = F.least(n_earlier, n_later) >= test.min_days
+        return F.when(has_both_sides, F.when(errors >= test.min_errors, found))
 
     # A running median drops odd days but leaves a step as sharp as it was.
     smooth = twice_median(F.collect_list("excess").over(segment.rowsBetween(-2, 2))) / 2
-    daily_change = F.abs(F.col("excess") - F.lag("excess").over(segment))
-    has_both_sides = F.least(F.count("*").over(before), F.count("*").over(after)) >= test.min_days
-    step = F.abs(F.avg("smooth").over(after) - F.avg("smooth").over(before))
-    usual_change = F.median("daily_change").over(Window.partitionBy(CODE))
-    is_large = step >= F.greatest(F.lit(test.min_shift), test.min_contrast * usual_change)
-    candidate = F.when(has_both_sides & is_large, F.struct(step, "daily_change", "obs_day"))
+    # Weather lingers, so changes over three days may show more noise than those over one.
+    changes = {"daily_change": change(1), "slow_change": change(3)}
+    usual = F.greatest(*(F.median(name).over(Window.partitionBy(CODE)) for name in changes))
+    nearby = tested(total.over(before), count.over(before), total.over(after), count.over(after))
+    so_far = total.over(all_before), count.over(all_before)
+    overall = tested(*so_far, total.over(whole) - so_far[0], count.over(whole) - so_far[1])
+    best = F.when(F.col("nearby") == F.max("nearby").over(around), F.col("nearby")).when(
+        F.isnull(F.max("nearby").over(whole)) & (F.col("overall") == F.max("overall").over(whole)),
+        F.col("overall"),
+    )
+    weight = F.round(F.abs("step") * F.sqrt(F.avg("neighbours").over(around)), 6)
+    own_move = F.avg("daily_mean").over(after) - F.avg("daily_mean").over(before)
+    evidence = F.struct(weight, own_move * F.signum("step"), CODE)
     return (
-        excesses.withColumns({"smooth": smooth, "daily_change": daily_change})
-        .withColumn("candidate", candidate)
-        .withColumn("is_new_break", F.col("candidate") == F.max("candidate").over(around))
-        .select(*STATION_DAY, "excess", "is_new_break")
+        excesses.withColumns({"smooth": smooth, **changes})
+        .withColumn("noise", F.greatest(usual / _MEDIAN_DIFFERENCE, F.lit(_LEAST_NOISE)))
+        .withColumns({"nearby": nearby, "overall": overall})
+        .withColumn("step", best["step"])
+        .select(*STATION_DAY, "excess", F.when(F.isnotnull("step"), evidence).alias("evidence"))
+    )
+
+
+def _own_steps(compared: DataFrame, neighbours: DataFrame, test: BreakTest) -> DataFrame:
+    """The steps that no neighbour explains better. The others are tested again in the next pass."""
+    steps = compared.where(F.isnotnull("evidence")).select(*STATION_DAY, "evidence")
+    explained = (
+        steps.join(neighbours, CODE)
+        .join(steps.toDF("neighbour_code", "their_day", "theirs"), "neighbour_code")
+        .where(F.abs(F.datediff("obs_day", "their_day")) <= test.window_days)
+        .where("theirs > evidence")
     )
+    return steps.select(*STATION_DAY).subtract(explained.select(*STATION_DAY))
 
 
-def _levelled(days: DataFrame, compared: DataFrame) -> DataFrame:
+def _levelled(
+    days: DataFrame, compared: DataFrame, new_breaks: DataFrame, test: BreakTest
+) -> DataFrame:
     """Renumber the segments, and give each the adjustment that lifts it to the latest one."""
     station = Window.partitionBy(CODE)
     breaks_so_far = F.count_if("is_new_break").over(station.orderBy("obs_day")).cast("int")
     lift = F.max_by("level", "segment_no").over(station) - F.col("level")
     return (
-        days.select(*STATION_DAY, "segment_no")
+        days.select(*STATION_DAY, "daily_mean", "segment_no")
         .join(compared, list(STATION_DAY), "left")
+        .join(new_breaks.withColumn("is_new_break", F.lit(True)), list(STATION_DAY), "left")
         .withColumn("segment_no", F.col("segment_no") + breaks_so_far)
         .withColumn("level", F.median("excess").over(Window.partitionBy(CODE, "segment_no")))
         .withColumn("adjustment", F.coalesce(lift, F.lit(0.0)))
-        .select(*STATION_DAY, "segment_no", "adjustment", "is_new_break")
+        .withColumn("checked", F.count("excess").over(station) >= 2 * test.min_days)
+        .select(*STATION_DAY, "daily_mean", "segment_no", "adjustment", "checked", "is_new_break")
     )

@@ -2,7 +2,7 @@
 
 These are the leading left singular vectors of the matrix of stations by days. The matrix stays
 distributed by station; only a thin basis with one row per calendar day travels to and from the
-tasks, in a block power iteration.
+tasks, in a restarted block Lanczos iteration.
 """
 
 from __future__ import annotations
@@ -18,18 +18,15 @@ from skyledger.operators.readings import daily_means
 from skyledger.preset import CODE
 from skyledger.workspace import materialize
 
-# The basis is as wide as 8 MB allow, since a wider one converges in fewer sweeps.
-_BASIS_CELLS = 2**20
-_LEAST_WIDTH = 16
-_MAX_SWEEPS = 200
+_BLOCK_WIDTH = 16
+_KEPT_BLOCKS = 6
+_CELLS_AT_ONCE = 2**22
 _RESIDUAL_TOLERANCE = 1e-12
 _NEGLIGIBLE_SHARE = 1e-6
 _NUMERICAL_ZERO = 1e-9
 
 
-def temperature_patterns(
-    observations: DataFrame, patterns: int = 3, basis_width: int | None = None
-) -> DataFrame:
+def temperature_patterns(observations: DataFrame, patterns: int = 3) -> DataFrame:
     """Each station's `loading` in each pattern, signed so that the largest loading is positive.
 
     An entry of the matrix is a daily mean less the station's own average, or 0 where absent.
@@ -41,7 +38,7 @@ def temperature_patterns(
     calendar = by_day.toArrow().sort_by("day")
     days, total_squares = calendar["day"].to_numpy(), calendar["squares"].to_numpy().sum()
 
-    values, vectors = _right_singular_vectors(entries, days, patterns, basis_width)
+    values, vectors = _right_singular_vectors(entries, days, patterns)
     day_weights = pa.table(
         {
             "pattern_no": np.repeat(np.arange(1, len(values) + 1, dtype=np.int32), len(days)),
@@ -61,41 +58,49 @@ def temperature_patterns(
 
 
 def _right_singular_vectors(
-    entries: DataFrame, days: np.ndarray, count: int, width: int | None
+    entries: DataFrame, days: np.ndarray, count: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """Up to `count` singular values worth keeping, and their vectors as columns.
 
-    With no more days than `width` the first sweep is already exact.
+    Each sweep widens the basis by what its best vectors still miss, and then keeps its best blocks.
     """
     if not len(days):
         return np.zeros(0), np.zeros((0, 0))
-    width = width or max(_BASIS_CELLS // len(days), _LEAST_WIDTH, 2 * count)
-    series = entries.groupBy(CODE).agg(F.collect_list(F.struct("day", "entry")).alias("series"))
-    image = np.random.default_rng(0).standard_normal((len(days), min(width, len(days))))
-    for _ in range(_MAX_SWEEPS):
-        basis = np.linalg.qr(image).Q
-        image = _gram_times(series, days, basis)
+    width = max(_BLOCK_WIDTH, 2 * count)
+    pairs = F.collect_list(F.struct("day", "entry")).alias("series")
+    series = materialize(entries.groupBy(CODE).agg(pairs))
+    basis = image = np.zeros((len(days), 0))
+    residuals = np.random.default_rng(0).standard_normal((len(days), width))
+    while True:
+        block = np.linalg.qr(np.hstack([basis, residuals])).Q[:, basis.shape[1] :]
+        basis = np.hstack([basis, block])
+        image = np.hstack([image, _gram_times(series, days, block)])
         squares, rotation = np.linalg.eigh(basis.T @ image)
-        squares, rotation = squares[::-1][:count], rotation[:, ::-1][:, :count]
-        residual = np.abs(image @ rotation - basis @ rotation * squares).max()
-        if residual <= _RESIDUAL_TOLERANCE * squares[0]:
-            values = np.sqrt(squares.clip(0))
+        is_whole_space = len(squares) == len(days)
+        squares, rotation = squares[::-1][:width], rotation[:, ::-1][:, : _KEPT_BLOCKS * width]
+        basis, image = basis @ rotation, image @ rotation
+        residuals = image[:, :width] - basis[:, :width] * squares
+        if is_whole_space or np.abs(residuals[:, :count]).max() <= _RESIDUAL_TOLERANCE * squares[0]:
+            values = np.sqrt(squares[:count].clip(0))
             kept = values >= max(_NEGLIGIBLE_SHARE * values[0], _NUMERICAL_ZERO)
-            return values[kept], (basis @ rotation)[:, kept]
-    raise ArithmeticError("The patterns did not converge; try a wider basis.")
+            return values[kept], basis[:, :count][:, kept]
 
 
-def _gram_times(series: DataFrame, days: np.ndarray, basis: np.ndarray) -> np.ndarray:
-    """The product of the transposed matrix, the matrix and `basis`, summed over the stations."""
+def _gram_times(series: DataFrame, days: np.ndarray, block: np.ndarray) -> np.ndarray:
+    """The product of the transposed matrix, the matrix and `block`, summed over the stations."""
+    at_once = max(_CELLS_AT_ONCE // len(days), 1)
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        product = np.zeros_like(basis)
+        product = np.zeros(block.shape)
         for batch in batches:
-            for station in batch["series"]:
-                rows = np.searchsorted(days, station.values.field("day"))
-                entry = station.values.field("entry").to_numpy()
-                product[rows] += np.outer(entry, entry @ basis[rows])
+            for start in range(0, len(batch), at_once):
+                stations = batch["series"][start : start + at_once]
+                day, entry = stations.flatten().flatten()
+                rows = np.repeat(np.arange(len(stations)), stations.value_lengths())
+                matrix = np.zeros((len(stations), len(days)))
+                matrix[rows, np.searchsorted(days, day)] = entry
+                product += matrix.T @ (matrix @ block)
         yield pa.record_batch({"cell": np.arange(product.size), "value": product.ravel()})
 
     sums = series.mapInArrow(multiply, "cell bigint, value double").groupBy("cell").sum("value")
-    return sums.toArrow().sort_by("cell").column(1).to_numpy().reshape(basis.shape)
+    return sums.toArrow().sort_by("cell").column(1).to_numpy().reshape(block.shape)

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from skyledger.functions.exact import MILLION, millionths, twice_median
 from skyledger.operators.neighbours import (
     neighbour_pairs,
-    station_neighbours,
+    temperatures_and_neighbours,
     with_neighbour_values,
 )
-from skyledger.operators.readings import STATION_HOUR, hourly_temperatures
+from skyledger.operators.readings import STATION_HOUR
 from skyledger.preset import CODE, TEMPERATURE
 
 
@@ -19,7 +19,7 @@ def disagreeing_hours(
     observations: DataFrame, min_neighbours: int = 3, tolerance: float = 6
 ) -> DataFrame:
     """The hours whose temperature is more than `tolerance` degrees off the neighbours' median."""
-    hours, neighbours = hourly_temperatures(observations), station_neighbours(observations)
+    hours, neighbours = temperatures_and_neighbours(observations)
     compared = with_neighbour_values(hours, neighbours, "hour_start", TEMPERATURE)
     twice_difference = 2 * millionths(TEMPERATURE) - millionths("twice_median")
     return (
@@ -39,7 +39,7 @@ def disagreeing_hours(
 
 def neighbour_agreement(observations: DataFrame, min_hours: int = 24) -> DataFrame:
     """Bias, scatter and Pearson correlation of each station against each of its neighbours."""
-    hours, neighbours = hourly_temperatures(observations), station_neighbours(observations)
+    hours, neighbours = temperatures_and_neighbours(observations)
     pairs = neighbour_pairs(hours, neighbours, "hour_start", TEMPERATURE)
     own, other = F.col(TEMPERATURE), F.col("neighbour_value")
     both_vary = (F.min(own) < F.max(own)) & (F.min(other) < F.max(other))

@@ -36,8 +36,9 @@ def place_hottest_days(
         .withColumnRenamed("target_id", CODE)
         .join(broadcast_per_station(stations.drop(*POINT)), CODE)
     )
-    all_places = places.select("place_id", "lat", "lon").toDF("place_id", *POINT)
-    return all_places.join(matches, list(POINT), "left").select(
+    # Places without coordinates would all share one key, so they rejoin by their ids.
+    matched = place_points(places).join(matches, list(POINT))
+    return places.join(matched, "place_id", "left").select(
         "place_id", CODE, "distance_m", "hottest_day", "mean_temperature"
     )
 

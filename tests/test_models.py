@@ -4,6 +4,7 @@ import math
 from datetime import timedelta
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 from support import START, assert_same_rows, by_duckdb, feed, frame, report, tuples
@@ -67,11 +68,15 @@ def test_fog_forecast_beats_the_base_rate(spark, medium_dir):
 def test_imputed_weather_beats_the_commonest_group(spark, medium_dir):
     found = as_pandas(queries.impute_weather_group(spark, medium_dir))
     hours = hours_with(medium_dir, "hour_start")
-    group_of = {code: name for name, codes in forecasts.WEATHER_GROUPS.items() for code in codes}
+    names = ["clear"] * 4 + [None] + ["murk"] * 2 + ["cloud"] * 2 + ["rain"] * 7
+    group_of = dict(enumerate(names + ["wintry"] * 12 + ["rain"] * 3))
     earlier = hours[hours.hour_start < "2024-04-01"]
     training = earlier.significant_weather_code.map(group_of).dropna()
     assert len(found) == len(hours) - len(training)
-    assert found.predicted_group.isin(forecasts.WEATHER_GROUPS).all()
+    assert found.predicted_group.isin(["clear", "murk", "cloud", "rain", "wintry"]).all()
+    both = found.merge(hours, on=[CODE, "hour_start"])
+    groups = both.significant_weather_code.map(group_of)
+    assert both.actual_group.fillna("").tolist() == groups.fillna("").tolist()
     known = found.dropna()
     accuracy = (known.predicted_group == known.actual_group).mean()
     assert accuracy >= (known.actual_group == training.mode()[0]).mean() + 0.10
@@ -194,20 +199,30 @@ def test_few_distinct_stations_get_a_cluster_each(spark, levels, expected):
     assert [row[-1] for row in tuples(clusters.climate_clusters(feed(spark, reports)))] == expected
 
 
-@pytest.mark.parametrize("basis_width", [None, 24])
-def test_patterns_equal_a_singular_value_decomposition(spark, medium_dir, basis_width):
-    means = by_duckdb(medium_dir, "SELECT * FROM daily_means").df()
-    grid = means.pivot(index=CODE, columns="obs_day", values="daily_mean")
+def assert_patterns_of(grid, observations):
     vectors, values, _ = np.linalg.svd(grid.sub(grid.mean(axis=1), axis=0).fillna(0))
     expected = [
         (n + 1, code, loading * np.sign(max(vector, key=abs)), values[n] ** 2 / (values**2).sum())
         for n, vector in enumerate(vectors.T[:3])
         for code, loading in zip(grid.index, vector)
     ]
-    found = patterns.temperature_patterns(read_observations(spark, medium_dir), 3, basis_width)
+    found = patterns.temperature_patterns(observations)
     np.testing.assert_allclose(tuples(found), expected, atol=1e-8)
 
 
+def test_patterns_equal_a_singular_value_decomposition(spark, medium_dir):
+    means = by_duckdb(medium_dir, "SELECT * FROM daily_means").df()
+    grid = means.pivot(index=CODE, columns="obs_day", values="daily_mean")
+    assert_patterns_of(grid, read_observations(spark, medium_dir))
+
+
+def test_patterns_converge_on_years_of_pure_noise(spark):
+    grid = pd.DataFrame(np.random.default_rng(0).normal(10, 3, (130, 1100)), range(2000, 2130))
+    cells = grid.stack().items()
+    reports = [report(code, 24 * day, screen_temperature=mean) for (code, day), mean in cells]
+    assert_patterns_of(grid, feed(spark, reports))
+
+
 @pytest.mark.parametrize("swing, expected", [(0, []), (1, [(1, 2000, 0.7071), (1, 2001, -0.7071)])])
 def test_patterns_without_weight_are_left_out(spark, swing, expected):
     reports = [
@@ -254,6 +269,43 @@ def test_homogenising_removes_planted_shifts_and_nothing_else(spark):
     assert segments[segments > 1].to_dict() == {2000: 3, 2003: 3}
 
 
+def test_small_shifts_and_those_with_few_neighbours_are_removed(spark):
+    # Networks of six, three, two and one, far from one another.
+    latitudes = {2000 + n: n / 10 for n in range(6)} | {2010: 20.0, 2011: 20.1, 2012: 20.2}
+    latitudes |= {2020: 40.0, 2021: 40.1, 2030: 60.0}
+    steps = {2002: 0.8, 2004: -0.2, 2011: 5.0, 2020: 4.0}
+    lot = np.random.default_rng(0)
+    weather = lot.normal(10, 2, 40 * 24)
+
+    def measured(code, hour):
+        return weather[hour] + steps.get(code, 0) * (hour >= 20 * 24) + lot.normal(0, 0.05)
+
+    reports = [
+        report(code, hour, latitude=latitude, screen_temperature=measured(code, hour))
+        for code, latitude in latitudes.items()
+        for hour in range(0, 40 * 24, 6)
+    ]
+    found = as_pandas(homogenisation.homogenised_temperatures(feed(spark, reports)))
+    wanted = found[CODE].map(steps).fillna(0) * ((found.hour_start - START).dt.days < 20)
+    np.testing.assert_allclose(found.adjustment, wanted, atol=0.05)
+    assert set(found[found.adjustment != 0][CODE]) == set(steps)
+    assert set(found[~found.checked][CODE]) == {2030}
+
+
+def test_the_nearest_reporting_stations_stand_in_for_a_silent_panel(spark):
+    def at(number, hour):
+        return report(2000 + number, hour, latitude=number / 10, screen_temperature=number / 10)
+
+    reporting = {0: [119], 1: range(120), 2: range(8, 120), 7: range(120), 9: [30, 31]}
+    reports = [at(number, hour) for hour, numbers in reporting.items() for number in numbers]
+    places = frame(spark, "place_id bigint, lat double, lon double", [(1, 0.0, 10.0)])
+    found = as_pandas(kriging.kriged_temperatures(feed(spark, reports), places))
+    found = found.sort_values("hour_start", ignore_index=True)
+    assert found.stations.tolist() == [1, 5, 5, 5, 2]
+    np.testing.assert_allclose(found.temperature, [11.9, 0, 0.8, 0, 3], atol=0.1)
+    assert found.standard_error[[1, 2, 4, 0]].is_monotonic_increasing
+
+
 def test_kriging_recovers_a_field_at_held_out_points(spark):
     lot = np.random.default_rng(0)
     points = lot.uniform(0, 2, (90, 2))
@@ -270,7 +322,9 @@ def test_kriging_recovers_a_field_at_held_out_points(spark):
     places = frame(spark, "place_id bigint, lat double, lon double", held_out)
     found = as_pandas(kriging.kriged_temperatures(feed(spark, reports), places))
 
-    assert len(found) == 30 * 40
+    assert len(found) == 31 * 40
+    distant, found = found[found.place_id == 99], found[found.place_id != 99]
+    assert distant.standard_error.min() > found.standard_error.max()
     hour = (found.hour_start - START) // timedelta(hours=1)
     errors = found.temperature - field[hour, found.place_id]
     errors_of_mean = field[hour, :60].mean(axis=1) - field[hour, found.place_id]
