@@ -31,7 +31,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         spark = SparkSession.getActiveSession() or build_session()
         args.job(spark, args).show(args.rows, truncate=False)
-    except (DataError, AnalysisException, FileNotFoundError) as error:
+    except (DataError, AnalysisException, FileNotFoundError, FileExistsError) as error:
         print(f"error: {str(error).splitlines()[0]}", file=sys.stderr)
         return 1
     return 0
@@ -56,7 +56,12 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _coordinates(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Check monthly CSV files and export their stations' coordinates."""
-    return station_addresses.export_coordinates(import_valid_files(spark, args.files), args.output)
+    error_log = args.error_log or f"{args.output.rstrip('/')}_error_log"
+    try:
+        valid = import_valid_files(spark, args.files, error_log)
+    except DataError as error:
+        raise DataError(f"{error} See {error_log}.") from error
+    return station_addresses.export_coordinates(valid, args.output)
 
 
 def _geocode(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -72,7 +77,7 @@ def _geocode(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a named query on a folder of input tables."""
     result = all_queries()[args.query](spark, args.data_dir)
-    return write_parquet(result, args.output) if args.output else result
+    return write_parquet(result, args.output, mode="overwrite") if args.output else result
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -101,11 +106,12 @@ def _parser() -> argparse.ArgumentParser:
 
     coordinates = command("coordinates", _coordinates)
     coordinates.add_argument("files", nargs="+")
-    coordinates.add_argument("--output", required=True, help="new folder for the CSV")
+    coordinates.add_argument("--output", required=True, help="folder for the CSV")
+    coordinates.add_argument("--error-log", help="folder for faults; default: <output>_error_log")
 
     geocode = command("geocode", _geocode)
     geocode.add_argument("coordinates", help="what the `coordinates` command wrote")
-    geocode.add_argument("--output", required=True, help="new folder for the CSV")
+    geocode.add_argument("--output", required=True, help="folder for the CSV")
     source = geocode.add_mutually_exclusive_group(required=True)
     source.add_argument("--places", help="Parquet gazetteer")
     source.add_argument("--replies", help="Parquet table of a geocoder's raw replies")
@@ -113,5 +119,5 @@ def _parser() -> argparse.ArgumentParser:
     run = command("run", _run)
     run.add_argument("query", choices=all_queries(), metavar="query", help="see `list`")
     run.add_argument("data_dir")
-    run.add_argument("--output", help="new folder for the whole result, as Parquet")
+    run.add_argument("--output", help="folder for the whole result, as Parquet")
     return parser

@@ -26,8 +26,12 @@ def floor_div(dividend: ColumnOrName, divisor: int) -> Column:
 
 def mean_hundredths(value: ColumnOrName) -> Column:
     """Aggregate: the mean in whole hundredths, halves away from zero; null without values."""
-    total = F.sum(millionths(value))
-    half = F.count(value) * (MILLION // 200)
+    return hundredths_of_mean(F.sum(millionths(value)), F.count(value))
+
+
+def hundredths_of_mean(total: Column, count: Column) -> Column:
+    """The same from a `total` of millionths, which is null if the `count` is 0."""
+    half = count * (MILLION // 200)
     return F.call_function("div", total + F.when(total < 0, -half).otherwise(half), half * 2)
 
 

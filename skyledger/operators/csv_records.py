@@ -69,7 +69,7 @@ def parse_lines(lines: DataFrame, fields: Sequence[Field] = SOURCE_FIELDS) -> Da
 def audit_files(parsed: DataFrame, fields: Sequence[Field] = SOURCE_FIELDS) -> DataFrame:
     """One row per file, combined before the shuffle so that a huge file is no burden.
 
-    `status` is the first that applies of `bad_encoding`, `empty`, `missing_columns`,
+    `status` is the first that applies of `hidden_name`, `bad_encoding`, `empty`, `missing_columns`,
     `extra_columns`, `unexpected_columns`, `long_rows` and `ok`. `data_rows`, `short_rows`,
     `long_rows`, `bad_records` and `bad_cells` are counts, null for a file that cannot be decoded.
     Only the last two need more than `split_lines` gives.
@@ -82,7 +82,8 @@ def audit_files(parsed: DataFrame, fields: Sequence[Field] = SOURCE_FIELDS) -> D
 
     columns = len(fields)
     status = (
-        F.when(F.isnull("data_rows"), "bad_encoding")
+        F.when(F.isnull("decodable"), "hidden_name")
+        .when(~F.col("decodable"), "bad_encoding")
         .when(F.col("data_rows") == 0, EMPTY)
         .when(F.col("header_width") < columns, "missing_columns")
         .when(F.col("header_width") > columns, "extra_columns")
@@ -95,6 +96,7 @@ def audit_files(parsed: DataFrame, fields: Sequence[Field] = SOURCE_FIELDS) -> D
         .withColumn("bad_cells", optional_column(parsed, "bad_cells", "int"))
         .groupBy(*FILE)
         .agg(
+            F.expr("every(decodable) AS decodable"),
             F.expr("min(line_no) AS header_line"),
             F.expr("min_by(width, line_no) AS header_width"),
             F.expr("min_by(is_expected, line_no) AS header_is_expected"),
@@ -105,7 +107,7 @@ def audit_files(parsed: DataFrame, fields: Sequence[Field] = SOURCE_FIELDS) -> D
             F.expr(over_records("bad_cells")).alias("bad_cells"),
         )
         .withColumn("status", status)
-        .drop("header_is_expected")
+        .drop("decodable", "header_is_expected")
     )
 
 

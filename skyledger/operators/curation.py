@@ -112,15 +112,16 @@ def ranked_days(averages: DataFrame, within: Sequence[str], places: int) -> Data
     )
 
 
-def first_hottest_day(averages: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """One winner per group; ties go to the earliest date, then the lowest region and name."""
+def first_hottest() -> Column:
+    """Aggregate: the hottest site-day; ties go to the earliest date, the lowest region and name."""
     preference = F.struct(
         -F.col(DAILY_AVERAGE), "observation_date", F.isnull("region"), "region", "site_name"
     )
-    return (
-        averages.where(F.isnotnull(DAILY_AVERAGE))
-        .groupBy(*within)
-        .agg(F.min_by(F.struct(*SITE_DAY, DAILY_AVERAGE), preference).alias("winner"))
-        .where(F.isnotnull("winner"))
-        .select(*within, "winner.*")
-    )
+    site_day = F.struct(*SITE_DAY, DAILY_AVERAGE)
+    return F.min_by(site_day, F.when(F.isnotnull(DAILY_AVERAGE), preference))
+
+
+def first_hottest_day(averages: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """The one winner of each group that has a temperature."""
+    winners = averages.groupBy(*within).agg(first_hottest().alias("winner"))
+    return winners.where(F.isnotnull("winner")).select(*within, "winner.*")

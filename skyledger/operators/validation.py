@@ -134,15 +134,25 @@ def violations(
     rows: DataFrame, locate_by: Sequence[str], fields: Sequence[Field] = SOURCE_FIELDS
 ) -> DataFrame:
     """One row per failed check: `locate_by`, the column's header name, the check and the value."""
-    failed_checks = ", ".join(
-        f"""if({failed}, named_struct(
-            'column_name', {sql_text(rule.field.header)},
-            'rule_name', '{name}',
-            'cell_value', string({rule.value})), NULL)"""
+    checks = [
+        (rule, failed, f"'{name}'")
         for rule in rules_for(rows, fields)
         for name, failed in rule.failures.items()
-    )
-    return rows.select(*locate_by, F.expr(f"inline(array_compact(array({failed_checks})))"))
+    ]
+    return rows.select(*locate_by, _findings(checks))
+
+
+def bad_cells(
+    rows: DataFrame, locate_by: Sequence[str], fields: Sequence[Field] = SOURCE_FIELDS
+) -> DataFrame:
+    """Like `violations`, but one row per cell, with the checks that it fails joined by commas."""
+
+    def failed_checks(rule: Rule) -> str:
+        names = (f"if({failed}, '{name}', NULL)" for name, failed in rule.failures.items())
+        return f"concat_ws(',', {', '.join(names)})"
+
+    cells = [(rule, rule.bad, failed_checks(rule)) for rule in rules_for(rows, fields)]
+    return rows.select(*locate_by, _findings(cells))
 
 
 def bad_cells_per_column(rows: DataFrame, fields: Sequence[Field] = SOURCE_FIELDS) -> DataFrame:
@@ -159,3 +169,15 @@ def require_valid(rows: DataFrame, fields: Sequence[Field] = SOURCE_FIELDS) -> D
     if bad:
         raise ValidationError(f"Bad cells by column: {bad}")
     return rows
+
+
+def _findings(checks: Sequence[tuple[Rule, str, str]]) -> Column:
+    """A row for each rule, condition and name, both in SQL, whose condition holds."""
+    found = ", ".join(
+        f"""if({condition}, named_struct(
+            'column_name', {sql_text(rule.field.header)},
+            'rule_name', {name},
+            'cell_value', string({rule.value})), NULL)"""
+        for rule, condition, name in checks
+    )
+    return F.expr(f"inline(array_compact(array({found})))")

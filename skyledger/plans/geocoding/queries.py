@@ -6,7 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.operators.addresses import STATION_POINT
 from skyledger.operators.curation import valid_reports
-from skyledger.plans.geocoding import reply_checks, station_addresses
+from skyledger.plans.geocoding import backfill, batch_addresses, reply_checks, station_addresses
+from skyledger.plans.store.access import daily_store
+from skyledger.plans.store.feed_load import curated_feed
+from skyledger.sources.archive import restore_inbox
+from skyledger.sources.csv_files import read_inbox
 from skyledger.sources.exports import write_csv
 from skyledger.sources.tables import (
     read_geocode_replies,
@@ -58,3 +62,17 @@ def geocode_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 def reply_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discover which address fields the geocoder's replies hold, and how often."""
     return reply_checks.field_profile(read_geocode_replies(spark, data_dir))
+
+
+def monthly_files_to_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check every batch of files, log its faults, and write its coordinates and its addresses."""
+    lines, output = read_inbox(spark, restore_inbox(spark, data_dir)), new_folder(spark, "geocoded")
+    return batch_addresses.geocode_batches(lines, read_geocode_replies(spark, data_dir), output)
+
+
+def backfill_stored_countries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the curated feed, and fill in by geocoding the countries that the lookup lacks."""
+    lookup, replies = read_region_countries(spark, data_dir), read_geocode_replies(spark, data_dir)
+    store = daily_store(spark, new_folder(spark, "store"))
+    store.append(curated_feed(read_observations(spark, data_dir), lookup))
+    return backfill.backfill_countries(store, replies, lookup, new_folder(spark, "lookup"))

@@ -1,4 +1,7 @@
-"""The geocoding jobs: station coordinates go out as CSV, and addresses come back as CSV."""
+"""The geocoding jobs: station coordinates go out as CSV, and addresses come back as CSV.
+
+Either export replaces an earlier one at the same path.
+"""
 
 from __future__ import annotations
 
@@ -20,7 +23,7 @@ def station_points(valid: DataFrame) -> DataFrame:
 
 def export_coordinates(valid: DataFrame, path: str) -> DataFrame:
     """Write the station points as CSV, and return them as read back."""
-    write_csv(station_points(valid), path)
+    write_csv(station_points(valid), path, mode="overwrite")
     return read_coordinates(valid.sparkSession, path)
 
 
@@ -45,5 +48,5 @@ def from_gazetteer(
 def export_addresses(found: DataFrame, path: str) -> DataFrame:
     """Write the five-column address file, and return `found` without computing it again."""
     found = materialize(found)
-    write_csv(found.select(CODE, *ADDRESS_COLUMNS), path)
+    write_csv(found.select(CODE, *ADDRESS_COLUMNS), path, mode="overwrite")
     return found

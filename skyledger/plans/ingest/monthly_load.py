@@ -1,27 +1,39 @@
 """The main job: check batches of monthly files, store the good ones, and name the hottest day.
 
-An output folder holds `curated`, a stored table with one partition per batch, and `error_log`.
+An output folder holds `curated` and `error_log`. Both are plain Parquet with a folder per batch,
+which a rerun of that batch replaces.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.errors import FileRejectedError, ValidationError
+from skyledger.fields import Field
+from skyledger.functions.exact import rounded_mean
 from skyledger.operators import csv_records, curation
 from skyledger.operators.cleaning import cast_fields
 from skyledger.operators.csv_records import FILE, LINE
 from skyledger.operators.ordered import sort_evenly
-from skyledger.operators.validation import require_valid, violations
+from skyledger.operators.validation import bad_cells, require_valid, violations
+from skyledger.preset import SOURCE_FIELDS, TEMPERATURE
 from skyledger.sources.csv_files import read_files
-from skyledger.sources.stored_table import StoredTable
+from skyledger.sources.exports import write_parquet
 
 ROW_GROUP_ROWS = 10_000
 
 
+class Load(NamedTuple):
+    """The `status` of each batch in a run, and all that the store holds after it."""
+
+    batches: DataFrame
+    stored: DataFrame
+
+
 def load_monthly_files(
     spark: SparkSession,
     paths: Sequence[str],
@@ -35,7 +47,7 @@ def load_monthly_files(
     """
     if region_countries is None:
         region_countries = curation.default_region_countries(spark)
-    batches = load_batches(read_files(spark, paths, batch_id), region_countries, output)
+    batches, stored = load_batches(read_files(spark, paths, batch_id), region_countries, output)
     batch = batches.first()
     if batch is None:
         raise FileNotFoundError(f"There are no files in {list(paths)}.")
@@ -43,46 +55,58 @@ def load_monthly_files(
         raise FileRejectedError(f"A file is not well formed; see {error_log_path(output)}.")
     if batch.status == csv_records.VALIDATION_FAILED:
         raise ValidationError(f"Some values break their rules; see {error_log_path(output)}.")
-    return hottest_day_per_batch(batches, curated_batches(spark, output).read([str(batch_id)]))
+    return hottest_day_per_batch(batches, stored.where(F.col("batch_id") == batch_id))
 
 
-def import_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The cleaned text of the files' records. Raises `FileRejectedError` if any is malformed."""
+def import_files(
+    spark: SparkSession, paths: Sequence[str], error_log: str | None = None
+) -> DataFrame:
+    """The cleaned text of the files' records. Raises `FileRejectedError` if any is malformed.
+
+    Every faulty file and every bad cell is first written to `error_log`, if one is given.
+    """
     lines = read_files(spark, paths)
     files = csv_records.check_files(lines)
+    if error_log:
+        log_faults(lines, files, error_log)
     if rejected := rejected_files(files).orderBy("file_name").first():
         raise FileRejectedError(f"{rejected.file_name} cannot be imported: {rejected.reason}.")
     return csv_records.records_of(lines, files)
 
 
-def import_valid_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+def import_valid_files(
+    spark: SparkSession, paths: Sequence[str], error_log: str | None = None
+) -> DataFrame:
     """`import_files`, typed. Raises `ValidationError` if even one cell is bad."""
-    return cast_fields(require_valid(import_files(spark, paths)))
+    return cast_fields(require_valid(import_files(spark, paths, error_log)))
 
 
-def load_batches(lines: DataFrame, region_countries: DataFrame, output: str) -> DataFrame:
-    """Log every fault, overwrite each accepted batch's rows, and return each batch's `status`.
+def load_batches(lines: DataFrame, region_countries: DataFrame, output: str) -> Load:
+    """Log every fault, and overwrite each accepted batch's rows.
 
     The batches are independent of one another but are processed together, so the number of Spark
     jobs does not grow with them.
     """
     files = csv_records.check_files(lines)
-    log = faults(lines, files).withColumn("logged_at", F.current_timestamp())
-    log.write.mode("append").parquet(error_log_path(output))
+    log_faults(lines, files, error_log_path(output))
 
     curated = curation.curate(accepted_records(lines, files), region_countries, ["batch_id"])
-    curated_batches(lines.sparkSession, output).overwrite_partitions(curated)
+    in_order = sort_evenly(curated, [F.col("batch_id"), *curation.publication_order()])
+    stored = write_parquet(in_order, f"{output}/curated", ROW_GROUP_ROWS, "overwrite", batch_ids=())
 
     batches = files.select("batch_id", F.col("batch_status").alias("status")).distinct()
-    return batches.replace(csv_records.ACCEPTED, "stored", "status")
+    return Load(batches.replace(csv_records.ACCEPTED, "stored", "status"), stored)
 
 
 def hottest_day_per_batch(batches: DataFrame, stored: DataFrame) -> DataFrame:
     """Add `stored_rows` and the one hottest site-day to each batch that this run stored."""
-    sizes = stored.groupBy("batch_id").agg(F.count("*").alias("stored_rows"))
-    averages = curation.daily_averages(stored, ["batch_id"])
-    winners = curation.first_hottest_day(averages, ["batch_id"])
-    answers = sizes.join(winners, "batch_id", "left").withColumn("status", F.lit("stored"))
+    answers = (
+        stored.groupBy("batch_id", *curation.SITE_DAY)
+        .agg(rounded_mean(TEMPERATURE).alias(curation.DAILY_AVERAGE), F.count("*").alias("rows"))
+        .groupBy("batch_id")
+        .agg(F.sum("rows").alias("stored_rows"), curation.first_hottest().alias("winner"))
+        .select("batch_id", F.lit("stored").alias("status"), "stored_rows", "winner.*")
+    )
     return batches.join(answers, ["batch_id", "status"], "left").fillna({"stored_rows": 0})
 
 
@@ -91,16 +115,27 @@ def accepted_records(lines: DataFrame, files: DataFrame) -> DataFrame:
     return cast_fields(csv_records.records_of(lines, csv_records.accepted(files)))
 
 
-def faults(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """Every failed check, and every rejected file with its status as `rule_name`."""
+def batch_ids_of(files: DataFrame) -> list[int]:
+    return [row.batch_id for row in files.select("batch_id").distinct().collect()]
+
+
+def log_faults(lines: DataFrame, files: DataFrame, path: str) -> DataFrame:
+    """Replace these batches' entries in the error log at `path`, and return the whole log.
+
+    Each rejected file has an entry with its status as `rule_name`, and so has each bad cell of the
+    other files, with its line, column and value.
+    """
     rejected = rejected_files(files).withColumnRenamed("reason", "rule_name")
-    return failed_checks(lines, files).unionByName(rejected, allowMissingColumns=True)
+    faults = bad_cells(_faulty_records(lines, files), LINE).unionByName(rejected, True)
+    log = faults.withColumn("logged_at", F.current_timestamp())
+    return write_parquet(log, path, mode="overwrite", batch_ids=batch_ids_of(files))
 
 
-def failed_checks(lines: DataFrame, files: DataFrame) -> DataFrame:
+def failed_checks(
+    lines: DataFrame, files: DataFrame, fields: Sequence[Field] = SOURCE_FIELDS
+) -> DataFrame:
     """One row per record, column and failed check of the well-formed files."""
-    faulty = csv_records.records_of(lines.where("bad_cells > 0"), csv_records.well_formed(files))
-    return violations(faulty, LINE)
+    return violations(_faulty_records(lines, files), LINE, fields)
 
 
 def rejected_files(files: DataFrame) -> DataFrame:
@@ -124,12 +159,9 @@ def validation_summary(files: DataFrame) -> DataFrame:
     )
 
 
-def curated_batches(spark: SparkSession, output: str) -> StoredTable:
-    def in_order(rows: DataFrame, batch: Column) -> DataFrame:
-        return sort_evenly(rows, [batch, *curation.publication_order()])
-
-    return StoredTable(spark, f"{output}/curated", "batch_id", in_order, ROW_GROUP_ROWS)
-
-
 def error_log_path(output: str) -> str:
     return f"{output}/error_log"
+
+
+def _faulty_records(lines: DataFrame, files: DataFrame) -> DataFrame:
+    return csv_records.records_of(lines.where("bad_cells > 0"), csv_records.well_formed(files))

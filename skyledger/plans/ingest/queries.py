@@ -19,19 +19,12 @@ from skyledger.workspace import materialize, new_folder
 
 def monthly_files_to_hottest_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every batch of files, and report its status and its hottest day."""
-    lines = read_inbox(spark, restore_inbox(spark, data_dir))
-    output = new_folder(spark, "monthly")
-    batches = monthly_load.load_batches(lines, read_region_countries(spark, data_dir), output)
-    stored = monthly_load.curated_batches(spark, output).read()
-    return monthly_load.hottest_day_per_batch(batches, stored)
+    return monthly_load.hottest_day_per_batch(*_load(spark, data_dir))
 
 
 def monthly_files_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each fault-free batch as sorted Parquet, and return the rows as read back."""
-    lines = read_inbox(spark, restore_inbox(spark, data_dir))
-    output = new_folder(spark, "monthly")
-    monthly_load.load_batches(lines, read_region_countries(spark, data_dir), output)
-    return monthly_load.curated_batches(spark, output).read()
+    return _load(spark, data_dir).stored
 
 
 def import_monthly_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,3 +92,8 @@ def replace_reissued_months(spark: SparkSession, data_dir: str) -> DataFrame:
 def reissue_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that a reissued month adds and withdraws, against its previous delivery."""
     return reissues.reissue_differences(read_archive(spark, data_dir))
+
+
+def _load(spark: SparkSession, data_dir: str) -> monthly_load.Load:
+    lines, output = read_inbox(spark, restore_inbox(spark, data_dir)), new_folder(spark, "monthly")
+    return monthly_load.load_batches(lines, read_region_countries(spark, data_dir), output)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,8 +41,9 @@ class BatchLoader:
         delivered = batches_in(self._spark, self._inbox)
         if not self.ledger.exists():
             return delivered
-        settled = {row[0] for row in self.ledger.read().select("batch_id").distinct().collect()}
-        return [batch_id for batch_id in delivered if batch_id not in settled]
+        folders = pa.table({"batch_id": pa.array(delivered, pa.int64())})
+        waiting = self._spark.createDataFrame(folders).join(self.ledger.read(), "batch_id", "anti")
+        return sorted(row.batch_id for row in waiting.collect())
 
     def store(self, batch_ids: Sequence[int]) -> DataFrame:
         """Add the rows that the store lacks, each credited to the first file that has it.

@@ -191,8 +191,8 @@ def sort_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parquet_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sorted curated rows, written in small row groups and read back."""
-    path = new_folder(spark, "curated")
-    return write_parquet(sort_observations(spark, data_dir), path, monthly_load.ROW_GROUP_ROWS)
+    rows, path = sort_observations(spark, data_dir), new_folder(spark, "curated")
+    return write_parquet(rows, path, monthly_load.ROW_GROUP_ROWS, mode="overwrite")
 
 
 def parquet_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -242,8 +242,7 @@ def first_result(spark: SparkSession, data_dir: str) -> DataFrame:
 def end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """From an inbox of CSV files, through the store, to the hottest day of all accepted batches."""
     lines, output = read_inbox(spark, restore_inbox(spark, data_dir)), new_folder(spark, "monthly")
-    monthly_load.load_batches(lines, read_region_countries(spark, data_dir), output)
-    stored = monthly_load.curated_batches(spark, output).read()
+    stored = monthly_load.load_batches(lines, read_region_countries(spark, data_dir), output).stored
     return curation.hottest_days(curation.daily_averages(stored.drop("batch_id").distinct()))
 
 
@@ -327,5 +326,6 @@ def _imported(lines: DataFrame) -> DataFrame:
 
 def _failures(spark: SparkSession, data_dir: str, check: str, *kinds: Kind) -> DataFrame:
     fields = [field for field in SOURCE_FIELDS if field.kind in kinds]
-    failed = validation.violations(_imported(read_archive(spark, data_dir)), LINE, fields)
+    lines = read_archive(spark, data_dir)
+    failed = monthly_load.failed_checks(lines, csv_records.check_files(lines), fields)
     return failed.where(F.col("rule_name") == check).drop("rule_name")

@@ -10,21 +10,33 @@ from pyspark.sql import functions as F
 from skyledger.operators import curation
 from skyledger.operators.curation import DAILY_AVERAGE, SITE_DAY
 from skyledger.operators.joins import join_null_safe
-from skyledger.operators.readings import STATION_HOUR, latest
+from skyledger.operators.readings import STATION_DAY, STATION_HOUR, latest, with_calendar
 from skyledger.preset import MEASURES
 from skyledger.sources.stored_table import StoredTable, by_day
 
 
 class CurrentHours:
-    """A `table` with one row per station and hour: the reading that arrived last."""
+    """One row per station and hour: the reading that arrived last.
+
+    An increment is stored beside the rows that it supersedes, so it costs only what it brings.
+    Reading picks the winners, and the losers go for good when a day's folders are merged.
+    """
 
     def __init__(self, spark: SparkSession, path: str, measures: Sequence[str] = MEASURES):
-        self.table = StoredTable(spark, path, by_day("hour_start"))
+        self.table = StoredTable(spark, path, by_day("hour_start"), reduce=self._newest)
         self._columns = ("report_id", "received_at", *measures)
 
     def upsert(self, readings: DataFrame) -> list[str]:
         """Merge readings in, whole rows at a time, and return the days that they were about."""
-        return self.table.merge(self._newest(readings), self._newest)
+        return self.table.append(self._newest(readings))
+
+    def read(self) -> DataFrame:
+        return self._newest(self.table.read())
+
+    def read_station_days(self, station_days: DataFrame, days: Sequence[str]) -> DataFrame:
+        """The rows of some station-days, which lie in `days`. No other row is shuffled."""
+        stored = with_calendar(self.table.read(days))
+        return with_calendar(self._newest(stored.join(station_days, list(STATION_DAY), "semi")))
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         return latest(rows, STATION_HOUR, self._columns)

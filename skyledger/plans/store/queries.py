@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from skyledger.functions.times import timestamp
 from skyledger.operators import curation
 from skyledger.operators.readings import delivered_readings
-from skyledger.plans.store import access, compaction, feed_load, history, maintenance
+from skyledger.plans.store import access, compaction, feed_load, history, maintenance, publication
 from skyledger.preset import CODE, MEASURES, PUBLICATION_ORDER, TEMPERATURE
+from skyledger.sources.archive import read_archive
 from skyledger.sources.exports import write_parquet
 from skyledger.sources.tables import read_observations, read_region_countries
 from skyledger.sources.waves import feed_cut_at, feed_waves
@@ -55,7 +56,7 @@ def upsert_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     hours = maintenance.CurrentHours(spark, new_folder(spark, "hours"))
     for increment in feed_waves(spark, data_dir):
         hours.upsert(delivered_readings(increment, *MEASURES))
-    return hours.table.read()
+    return hours.read()
 
 
 def refresh_daily_averages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,6 +94,16 @@ def extract_stored_period(spark: SparkSession, data_dir: str) -> DataFrame:
     return access.extract_period(store, *EXTRACT_PERIOD, new_folder(spark, "extract"))
 
 
+def publish_all_weather_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the archive and the feed as one plain Parquet table, and read it back by path."""
+    return publication.publish(
+        read_archive(spark, data_dir),
+        read_observations(spark, data_dir),
+        read_region_countries(spark, data_dir),
+        new_folder(spark, "publication"),
+    )
+
+
 def _curated(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_load.curated_feed(
         read_observations(spark, data_dir), read_region_countries(spark, data_dir)

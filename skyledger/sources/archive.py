@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import re
 import uuid
-from collections.abc import Iterator
-from itertools import groupby
+from collections.abc import Iterable, Iterator
+from itertools import groupby, pairwise
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -16,22 +15,18 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.exact import floor_div
 from skyledger.operators.csv_records import parse_lines
-from skyledger.sources.csv_files import BYTE_ORDER_MARK, PIECE_MARK
+from skyledger.sources.csv_files import BYTE_ORDER_MARK, NAME_FILE, PIECES
 from skyledger.sources.storage import Storage
-from skyledger.sources.tables import read_csv_lines, use_all_cores
+from skyledger.sources.tables import read_csv_lines
 from skyledger.workspace import materialize, new_folder
 
-# Signs that make Spark skip a file or take it for a compressed one, unless percent-encoded.
-_MISLEADING = re.compile(r"^[._]|\.(?!csv$)")
-
 
 def archived_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw lines as a text scan of the files would give them, without byte order marks."""
     size = len(BYTE_ORDER_MARK)
     has_mark = (F.col("line_no") == 1) & (F.substring("raw_line", 1, size) == BYTE_ORDER_MARK)
     line = F.when(has_mark, F.substr("raw_line", F.lit(size + 1))).otherwise(F.col("raw_line"))
-    lines = use_all_cores(read_csv_lines(spark, data_dir), "line_no")
-    return lines.withColumn("raw_line", line)
+    return read_csv_lines(spark, data_dir).withColumn("raw_line", line)
 
 
 def read_archive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,44 +42,54 @@ def restore_inbox(spark: SparkSession, data_dir: str) -> str:
 
 
 def unpack_archive(csv_lines: DataFrame, inbox: str, lines_per_piece: int = 1_000_000) -> None:
-    """Write each archived file to `<inbox>/<batch_id>/`, byte for byte.
+    """Write each archived file to `<inbox>/<batch_id>/` as a folder of pieces, byte for byte.
 
-    Spark's text writer would end every file with a line feed and choose its name, so the tasks
-    write the files themselves. They hold one Arrow batch at a time and give a file its name only
-    when it is complete, which makes a retried task harmless. A file longer than `lines_per_piece`
-    is written in pieces by several tasks.
+    Spark's text writer would end every file with a line feed, so the tasks write the pieces
+    themselves, through PyArrow: it takes credentials from the executors' environment and not from
+    Hadoop's settings. A piece gets its name only when it is complete, which makes a retried task
+    harmless. A later stage writes each file's name, and so delivers all its pieces in one step.
     """
     folder = Storage(csv_lines.sparkSession).make_folder(inbox)
     uri = quote(folder, safe=":/@").replace("s3a://", "s3://", 1)
 
-    def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
-        for batch in batches:
-            runs, start = pc.run_end_encode(batch["path"]), 0
-            for path, end in zip(runs.values.to_pylist(), runs.run_ends.to_pylist()):
-                yield path, b"\n".join(batch["raw_line"][start:end].to_pylist())
-                start = end
-
-    def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def write(path: str, content: Iterable[bytes]) -> None:
         system, root = FileSystem.from_uri(uri)
-        for path, its_chunks in groupby(chunks(batches), key=lambda chunk: chunk[0]):
-            batch_id, first_line, name = path.split("/", 2)
-            continues = first_line != "1"
-            name = _MISLEADING.sub(lambda sign: f"%{ord(sign[0]):X}", quote(name, safe=""))
-            name += PIECE_MARK + first_line if continues else ""
-            draft = f"{root}/{batch_id}/.{uuid.uuid4().hex}"
-            system.create_dir(f"{root}/{batch_id}")
-            with system.open_output_stream(draft) as stream:
-                for index, (_, text) in enumerate(its_chunks):
-                    stream.write(b"\n" + text if index or continues else text)
-            system.move(draft, f"{root}/{batch_id}/{name}")
-            yield pa.record_batch({"path": [path]})
+        parent = f"{root}/{path.rpartition('/')[0]}"
+        draft = f"{parent}/.{uuid.uuid4().hex}"
+        system.create_dir(parent)
+        with system.open_output_stream(draft) as stream:
+            stream.writelines(content)
+        system.move(draft, f"{root}/{path}")
+
+    def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, bytes]]:
+        for batch in batches:
+            ends = pc.run_end_encode(batch["path"]).run_ends.to_pylist()
+            for start, end in pairwise([0, *ends]):
+                (piece,) = batch.select(["path", "file_name"]).slice(start, 1).to_pylist()
+                yield piece, b"\n".join(batch["raw_line"][start:end].to_pylist())
+
+    def write_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece, its_chunks in groupby(chunks(batches), key=lambda chunk: chunk[0]):
+            numbered = enumerate(its_chunks, start=not piece["path"].endswith("/line1"))
+            write(piece["path"], (b"\n" + text if later else text for later, (_, text) in numbered))
+            yield pa.RecordBatch.from_pylist([piece])
+
+    def write_names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for file in batch.to_pylist():
+                write(file["path"], [quote(file["file_name"], safe="").encode(), b"\n"])
+            yield batch
 
     piece = floor_div(F.greatest(F.col("line_no") - 1, F.lit(0)), lines_per_piece)
-    path = F.concat_ws("/", "batch_id", piece * lines_per_piece + 1, "file_name")
+    first_line = piece * lines_per_piece + 1
+    path = F.format_string(f"%d/%s{PIECES}/line%d", "batch_id", F.sha1("file_name"), first_line)
     written = (
-        csv_lines.select(path.alias("path"), "line_no", "raw_line")
+        csv_lines.select(path.alias("path"), "file_name", "line_no", "raw_line")
         .repartition("path")
         .sortWithinPartitions("path", "line_no")
-        .mapInArrow(write_files, "path string")
+        .mapInArrow(write_pieces, "path string, file_name string")
+        .withColumn("path", F.regexp_replace("path", "[^/]+$", NAME_FILE))
+        .distinct()
+        .mapInArrow(write_names, "path string, file_name string")
     )
     written.write.format("noop").save(mode="append")

@@ -3,30 +3,40 @@
 Files are read as lines of bytes, in splits, so a huge file is spread over many tasks and a broken
 one can still be described. An *inbox* holds one folder per delivery: `<inbox>/<batch_id>/<file>`.
 
-A long file may come in *pieces* that are cut just before a line feed and named by their first line:
-`<file>`, `<file>+line1001` and so on. They are read as the one file that they add up to.
+A file that many tasks wrote is a folder of *pieces*, which are cut just before a line feed and
+named by their first line. It counts as delivered once its percent-encoded name lies beside them:
+
+    <anything>.pieces/line1
+    <anything>.pieces/line1001
+    <anything>.pieces/name
+
+Spark does not read a file whose name starts with `_` or `.`. Such a file is not passed over here:
+it shows as one blank line whose `decodable` is null.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from urllib.parse import quote, unquote
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyledger.errors import FileRejectedError
-from skyledger.operators.csv_records import parse_lines
+from skyledger.operators.csv_records import FILE, parse_lines
 from skyledger.sources.storage import Storage
 from skyledger.workspace import materialize
 
 BYTE_ORDER_MARK = b"\xef\xbb\xbf"
 TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
-PIECE_MARK = "+line"
+PIECES = ".pieces"
+NAME_FILE = "name"
 
-_PIECE_SUFFIX = re.escape(PIECE_MARK) + r"(\d+)$"
-_HIDDEN_NAME = re.compile(r"(^|/)[._][^/.][^/]*$")
+_IN_PIECES = rf"(?<={re.escape(PIECES)})/[^/]+$"
+_HIDDEN_NAME = re.compile(r"(^|/)(_[^/]*|\.(?!\.?$)[^/]+)$")
+_HADOOP_MARKER = re.compile(r"/(_SUCCESS|\.[^/]*\.crc)$")
 
 LineParser = Callable[[DataFrame], DataFrame]
 
@@ -39,7 +49,7 @@ def read_files(
         raise ValueError("A batch needs at least one file.")
     if hidden := [path for path in paths if _HIDDEN_NAME.search(path)]:
         raise FileRejectedError(f"Spark would silently skip {hidden}; rename them.")
-    names = [F.lit(batch_id).cast("long").alias("batch_id"), _whole_file().alias("file_name")]
+    names = [F.lit(batch_id).cast("long").alias("batch_id"), F.col("uri").alias("file_name")]
     return _read_paths(spark, paths, names, parse)
 
 
@@ -51,7 +61,22 @@ def read_inbox(
 ) -> DataFrame:
     """All batches in an inbox, or the given ones."""
     folders = [inbox] if batch_ids is None else [f"{inbox}/{batch_id}" for batch_id in batch_ids]
-    return _read_paths(spark, folders, inbox_names(), parse)
+    return _read_paths(spark, folders, _inbox_names(), parse)
+
+
+def read_arrivals(streamed_lines: DataFrame, uris: Sequence[str]) -> DataFrame:
+    """The files that have just been delivered to a watched inbox, given all that is new in it.
+
+    Whole files are taken from the stream. Pieces may have come over any number of increments, so
+    they are read together when their name arrives.
+    """
+    spark, marker = streamed_lines.sparkSession, f"/{NAME_FILE}"
+    delivered = [uri.removesuffix(marker) for uri in uris if uri.endswith(PIECES + marker)]
+    pieces = _scan(spark, map(unquote, delivered))
+    folders = {unquote(re.sub(_IN_PIECES, "", uri).rpartition("/")[0]) for uri in uris}
+    whole = streamed_lines.where(~F.col("file_path").rlike(_IN_PIECES))
+    files = _files(pieces, uris, folders, _inbox_names())
+    return _parse_and_number(whole.union(with_split(pieces)), files, parse_lines)
 
 
 def batches_in(spark: SparkSession, inbox: str) -> list[int]:
@@ -67,74 +92,84 @@ def with_split(text_scan: DataFrame) -> DataFrame:
     )
 
 
-def parse_and_number(
-    raw_lines: DataFrame, names: Sequence[Column], parse: LineParser = parse_lines
+def _scan(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
+    return spark.read.options(**TEXT_OPTIONS).text(list(paths))
+
+
+def _read_paths(
+    spark: SparkSession, paths: Sequence[str], names: Sequence[Column], parse: LineParser
+) -> DataFrame:
+    scan = _scan(spark, paths)
+    return _parse_and_number(with_split(scan), _files(scan, scan.inputFiles(), paths, names), parse)
+
+
+def _inbox_names() -> list[Column]:
+    """The `batch_id` and the `file_name` that a `uri` in an inbox spells."""
+    folder, name = (F.element_at(F.split("uri", "/"), place) for place in (-2, -1))
+    # A hidden entry beside the batch folders, such as one being uploaded, belongs to no batch.
+    batch_id = F.when(F.col("decodable"), folder.cast("long")).otherwise(folder.try_cast("long"))
+    decoded = F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+    return [batch_id.alias("batch_id"), F.coalesce(decoded, name).alias("file_name")]
+
+
+def _files(
+    scan: DataFrame, uris: Iterable[str], paths: Iterable[str], names: Sequence[Column]
 ) -> DataFrame:
+    """One row per delivered file, with its `source`: the file itself or its folder of pieces."""
+    spark = scan.sparkSession
+    whole = [re.sub(r"^(\w+):///", r"\1:/", uri) for uri in uris if not re.search(_IN_PIECES, uri)]
+    hidden = [quote(path, ":/") for path in _hidden_in(spark, paths, set(map(unquote, whole)))]
+    readable = pa.array([True] * len(whole) + [None] * len(hidden), pa.bool_())
+    listed = pa.table({"source": pa.array(whole + hidden, pa.string()), "decodable": readable})
+
+    path, name_file = F.col("_metadata.file_path"), f"[^/]*{re.escape(PIECES)}/{NAME_FILE}$"
+    pieced = scan.where(path.rlike(name_file)).select(
+        F.regexp_replace(path, _IN_PIECES, ""),
+        F.lit(True),
+        F.concat(F.regexp_replace(path, name_file, ""), "value"),
+    )
+    files = spark.createDataFrame(listed).withColumn("uri", F.col("source")).union(pieced)
+    return files.select("source", "decodable", *names).dropna(subset="batch_id")
+
+
+def _hidden_in(spark: SparkSession, paths: Iterable[str], known_files: set[str]) -> Iterator[str]:
+    storage = Storage(spark)
+    entries = [entry for path in paths for entry in storage.matches(path)]
+    while entries:
+        entry = entries.pop()
+        if entry in known_files or entry.endswith(PIECES) or _HADOOP_MARKER.search(entry):
+            continue
+        if _HIDDEN_NAME.search(entry):
+            yield entry
+        else:
+            entries += storage.entries_in(entry)
+
+
+def _parse_and_number(raw_lines: DataFrame, files: DataFrame, parse: LineParser) -> DataFrame:
     """Parse the lines into a scratch table, and number those of each file without a sort.
 
     A task numbers the lines of its own splits. Once stored, no retry can change those numbers, and
-    they only need shifting by the line counts of the file's earlier splits. `names` derive
-    `batch_id` and `file_name` from `file_path`.
+    they only need shifting by the line counts of the file's earlier splits. Every file also gets a
+    blank line, so that one without lines is still seen.
     """
     lines = materialize(parse(raw_lines).withColumn("position", F.monotonically_increasing_id()))
 
     split = ["file_path", "split_start"]
     through_split = Window.partitionBy("file_path").orderBy("split_start")
     # The line feed that opens a further piece reads as one empty line before its first.
-    piece_start = F.regexp_extract("file_path", _PIECE_SUFFIX, 1).try_cast("long") - 2
-    lines_so_far = F.coalesce(piece_start, F.lit(0)) + F.sum("lines").over(through_split)
+    first_line = F.regexp_extract("file_path", rf"{re.escape(PIECES)}/line(\d+)$", 1)
+    lines_before = F.greatest(first_line.try_cast("long") - 2, F.lit(0))
     shifts = (
         lines.groupBy(split)
         .agg(F.count("*").alias("lines"), F.max("position").alias("last"))
-        .withColumn("shift", lines_so_far - F.col("last"))
-        .select(*split, *names, "shift")
+        .withColumn("shift", lines_before + F.sum("lines").over(through_split) - F.col("last"))
+        .where(~F.col("file_path").endswith(f"{PIECES}/{NAME_FILE}"))
+        .select(*split, "shift", F.regexp_replace("file_path", _IN_PIECES, "").alias("source"))
     )
+    splits = materialize(files.join(shifts, "source", "left"))
     return (
-        lines.join(materialize(shifts), split)
+        lines.join(splits.select(*split, *FILE, "shift"), split)
         .withColumn("line_no", F.col("position") + F.col("shift"))
         .drop(*split, "position", "shift")
+        .unionByName(splits.select(*FILE, "decodable"), allowMissingColumns=True)
     )
-
-
-def inbox_names() -> list[Column]:
-    """The `batch_id` and the percent-decoded `file_name` that an inbox's `file_path` spells."""
-
-    def decoded(text: Column) -> Column:
-        return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
-
-    parts = F.split(_whole_file(), "/")
-    name_on_disk = decoded(F.element_at(parts, -1))
-    batch_id = F.element_at(parts, -2).cast("long")
-    return [batch_id.alias("batch_id"), decoded(name_on_disk).alias("file_name")]
-
-
-def files_without_lines(spark: SparkSession, inbox: str) -> DataFrame:
-    """The inbox's files that no text scan ever shows: those with at most a byte order mark."""
-    files = spark.read.format("binaryFile").load(inbox, recursiveFileLookup=True)
-    could_be_mark = F.col("length") == len(BYTE_ORDER_MARK)
-    by_length = files.where(~could_be_mark).select("_metadata.file_path")
-    by_content = files.where(could_be_mark & (F.col("content") != BYTE_ORDER_MARK))
-    with_lines = by_length.union(by_content.select("_metadata.file_path"))
-    lineless = _blank_line_per_file(files).join(with_lines, "file_path", "left_anti")
-    return lineless.select(inbox_names())
-
-
-def _whole_file() -> Column:
-    """`file_path` without the number of a piece."""
-    return F.regexp_replace("file_path", _PIECE_SUFFIX, "")
-
-
-def _read_paths(
-    spark: SparkSession, paths: Sequence[str], names: Sequence[Column], parse: LineParser
-) -> DataFrame:
-    scan = spark.read.options(**TEXT_OPTIONS).text(list(paths))
-    lines = parse_and_number(with_split(scan), names, parse)
-    blank_lines = _blank_line_per_file(scan).select(*names, "decodable")
-    return lines.unionByName(blank_lines, allowMissingColumns=True)
-
-
-def _blank_line_per_file(scan: DataFrame) -> DataFrame:
-    """A blank line for each file of a scan, so that a file without lines is still seen."""
-    uris = pa.table({"uri": pa.array(scan.inputFiles(), pa.string())})
-    file_path = F.regexp_replace("uri", r"^(\w+):///", "$1:/").alias("file_path")
-    return scan.sparkSession.createDataFrame(uris).select(file_path, F.lit(True).alias("decodable"))

@@ -1,10 +1,25 @@
-"""Plain Parquet and CSV folders. Nothing here replaces a folder that already exists."""
+"""Plain Parquet and CSV folders, which any engine can read by path.
+
+An export is written in full beside its path, and its files then move in as `part-000000` and so on.
+With `mode="overwrite"` they take the place of the parts of an earlier export, and any parts beyond
+them are left without rows. Nothing at the path is ever removed, and a folder that holds anything
+but such parts is refused, so a mistyped path cannot cost other data. A rerun completes an export
+that was stopped while its files were moving.
+"""
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterable, Mapping
+from typing import Literal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from skyledger.sources.storage import Storage
+
+Mode = Literal["error", "overwrite"]
+
 _CSV_OPTIONS = {
     "header": True,
     "encoding": "UTF-8",
@@ -13,21 +28,37 @@ _CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss",
 }
+_BATCH = "batch_id"
 
 
 def parquet_options(row_group_rows: int | None) -> dict[str, int]:
     return {"parquet.block.row.count.limit": row_group_rows} if row_group_rows else {}
 
 
-def write_parquet(rows: DataFrame, path: str, row_group_rows: int | None = None) -> DataFrame:
-    """Write `rows` in their present order and return them as read back."""
-    rows.write.options(**parquet_options(row_group_rows)).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+def write_parquet(
+    rows: DataFrame,
+    path: str,
+    row_group_rows: int | None = None,
+    mode: Mode = "error",
+    batch_ids: Iterable[int] | None = None,
+) -> DataFrame:
+    """Write `rows` in their present order, and return all that is then at `path`.
+
+    With `batch_ids` each batch has a folder `batch_id=<n>`, and only the listed batches and those
+    in `rows` are replaced.
+    """
+    _export(rows, path, "parquet", parquet_options(row_group_rows), mode, batch_ids)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
+def write_csv(
+    rows: DataFrame, path: str, mode: Mode = "error", batch_ids: Iterable[int] | None = None
+) -> None:
     """Write UTF-8 CSV with a CamelCase header. Null and empty text are both a bare empty field."""
-    with_header_names(rows).write.options(**_CSV_OPTIONS, emptyValue="").csv(path)
+    rows = with_header_names(rows)
+    if batch_ids is not None:
+        rows = rows.withColumnRenamed(_header_name(_BATCH), _BATCH)
+    _export(rows, path, "csv", _CSV_OPTIONS | {"emptyValue": ""}, mode, batch_ids)
 
 
 def read_csv(
@@ -35,13 +66,62 @@ def read_csv(
 ) -> DataFrame:
     """Read what `write_csv` wrote, by position. A value that does not fit its type is an error.
 
-    Text with line breaks needs `multiline`, at the price that a file is no longer split.
+    If batches have folders of their own, `batch_id` comes last in `schema`. Text with line breaks
+    needs `multiline`, at the price that a file is no longer split.
     """
     named = spark.createDataFrame([], schema)
-    reader = spark.read.schema(with_header_names(named).schema).options(**_CSV_OPTIONS)
+    in_files = with_header_names(named).withColumnRenamed(_header_name(_BATCH), _BATCH)
+    reader = spark.read.schema(in_files.schema).options(**_CSV_OPTIONS)
     return reader.csv(path, mode="FAILFAST", multiLine=multiline).toDF(*named.columns)
 
 
 def with_header_names(rows: DataFrame) -> DataFrame:
     """Rename `site_name` to `SiteName` and so on, as the CSV files spell their columns."""
-    return rows.toDF(*(name.title().replace("_", "") for name in rows.columns))
+    return rows.toDF(*map(_header_name, rows.columns))
+
+
+def _header_name(name: str) -> str:
+    return name.title().replace("_", "") if name.islower() else name
+
+
+def _export(
+    rows: DataFrame,
+    path: str,
+    kind: str,
+    options: Mapping[str, object],
+    mode: Mode,
+    batch_ids: Iterable[int] | None,
+) -> None:
+    if mode not in ("error", "overwrite"):
+        raise ValueError(f"The mode must be 'error' or 'overwrite', not {mode!r}.")
+    storage, by = Storage(rows.sparkSession), [] if batch_ids is None else [_BATCH]
+    if mode == "error" and storage.exists(path):
+        raise FileExistsError(f"{path} already exists.")
+
+    def own_names(folder: str, pattern: str) -> list[str]:
+        names = storage.names_in(folder)
+        if others := [name for name in names if not re.fullmatch(pattern, name)]:
+            raise FileExistsError(f"{folder} is not an earlier export: it holds {others[0]}.")
+        return names
+
+    part = rf"part-\d{{6}}\.{kind}"
+    earlier = own_names(path, rf"{_BATCH}=-?\d+" if by else part)
+    with storage.temporary_folder(storage.parent_of(path), prefix=".export-") as draft:
+        rows.write.save(f"{draft}/rows", kind, partitionBy=by, **options)
+        listed = {f"{_BATCH}={batch_id}" for batch_id in batch_ids or ()}.intersection(earlier)
+        folders = listed.union(storage.names_in(f"{draft}/rows")) if by else {"."}
+        old_parts, no_rows = {name: own_names(f"{path}/{name}", part) for name in folders}, None
+
+        storage.make_folder(path)
+        for name in folders:
+            source, target = f"{draft}/rows/{name}", storage.make_folder(f"{path}/{name}")
+            files = sorted(storage.names_in(source), key=lambda file: (len(file), file))
+            parts = {f"part-{number:06d}.{kind}": file for number, file in enumerate(files)}
+            for part_name, file in parts.items():
+                storage.rename(f"{source}/{file}", f"{target}/{part_name}", overwrite=True)
+            for surplus in set(old_parts[name]).difference(parts):
+                if no_rows is None:
+                    rows.drop(*by).limit(0).write.save(f"{draft}/empty", kind, **options)
+                    (file,) = storage.names_in(f"{draft}/empty")
+                    no_rows = storage.read_bytes(f"{draft}/empty/{file}")
+                storage.publish_bytes(f"{target}/{surplus}", no_rows, overwrite=True)

@@ -3,27 +3,50 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 
 class Storage:
-    """Folder listings, renames and small text files through the session's Hadoop settings."""
+    """Folder listings, renames and small files through the session's Hadoop settings.
+
+    It can remove nothing but the folders that it has named and made itself, and what is in them.
+    """
 
     def __init__(self, spark: SparkSession):
-        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._gateway = spark.sparkContext._gateway
+        self._path_class = self._java("org.apache.hadoop.fs.Path")
         self._settings = spark._jsc.hadoopConfiguration()
+        self._own_folders: set[str] = set()
 
     def exists(self, path: str) -> bool:
         system, location = self._resolve(path)
         return system.exists(location)
 
-    def names_in(self, folder: str) -> list[str]:
-        """The sorted names in a folder, without hidden ones; none if it does not exist."""
+    def size_of(self, folder: str) -> int:
         system, location = self._resolve(folder)
-        if not system.exists(location):
-            return []
-        names = (status.getPath().getName() for status in system.listStatus(location))
+        return system.getContentSummary(location).getLength()
+
+    def parent_of(self, path: str) -> str:
+        system, location = self._resolve(path)
+        return system.makeQualified(location).getParent().toString()
+
+    def matches(self, pattern: str) -> list[str]:
+        """The full paths that a glob pattern stands for."""
+        system, location = self._resolve(pattern)
+        return [status.getPath().toString() for status in system.globStatus(location) or ()]
+
+    def entries_in(self, folder: str) -> list[str]:
+        """The full paths of all that is in a folder; none if it is a file or does not exist."""
+        system, location = self._resolve(folder)
+        statuses = system.listStatus(location) if system.isDirectory(location) else ()
+        return [status.getPath().toString() for status in statuses]
+
+    def names_in(self, folder: str) -> list[str]:
+        """The sorted names in a folder, without hidden ones."""
+        names = (entry.rpartition("/")[2] for entry in self.entries_in(folder))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
     def make_folder(self, path: str) -> str:
@@ -32,40 +55,80 @@ class Storage:
         system.mkdirs(location)
         return system.makeQualified(location).toString()
 
-    def make_temporary_folder(self, parent: str, prefix: str) -> str:
-        """Create a folder with a new name, which is removed when the application exits."""
+    def make_own_folder(self, parent: str, prefix: str = "") -> str:
+        """Create a folder with a new name, which `remove_own` may remove again."""
         folder = self.make_folder(f"{parent}/{prefix}{uuid.uuid4().hex}")
+        self._own_folders.add(folder)
+        return folder
+
+    def remove_own(self, path: str) -> None:
+        """Remove a folder that `make_own_folder` made, or one entry of such a folder."""
+        if self._own_folders.isdisjoint([path, path.rpartition("/")[0]]):
+            raise PermissionError(f"{path} was not made here, so it stays.")
+        self._own_folders.discard(path)
+        system, location = self._resolve(path)
+        system.delete(location, True)
+
+    def make_session_folder(self, parent: str, prefix: str) -> str:
+        """Create a folder with a new name, which is removed when the application exits."""
+        folder = self.make_own_folder(parent, prefix)
         system, location = self._resolve(folder)
         system.deleteOnExit(location)
         return folder
 
-    def rename(self, source: str, target: str) -> None:
-        """Rename a file or folder; an existing target is never replaced."""
-        system, location = self._resolve(target)
-        if system.exists(location):
+    @contextmanager
+    def temporary_folder(self, parent: str, prefix: str) -> Iterator[str]:
+        """A folder with a new name, which is removed when the block ends."""
+        folder = self.make_own_folder(parent, prefix)
+        try:
+            yield folder
+        finally:
+            self.remove_own(folder)
+
+    def rename(self, source: str, target: str, overwrite: bool = False) -> None:
+        """Rename a file. With `overwrite`, an existing one gets the new content in one step."""
+        (system, location), origin = self._resolve(target), self._path_class(source)
+        if not system.exists(location):
+            if not system.rename(origin, location):
+                raise OSError(f"Could not rename {source} to {target}.")
+        elif overwrite and system.isFile(location):
+            option = self._java("org.apache.hadoop.fs.Options$Rename")
+            options = self._gateway.new_array(option, 1)
+            options[0] = option.OVERWRITE
+            contexts = self._java("org.apache.hadoop.fs.FileContext")
+            context = contexts.getFileContext(system.getUri(), self._settings)
+            context.rename(origin, location, options)
+        else:
             raise FileExistsError(target)
-        if not system.rename(self._path_class(source), location):
-            raise OSError(f"Could not rename {source} to {target}.")
 
-    def read_text(self, path: str) -> str:
+    def read_bytes(self, path: str) -> bytes:
         system, location = self._resolve(path)
         stream = system.open(location)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
-    def publish_text(self, path: str, text: str) -> None:
-        """Create a small file that readers see whole or not at all."""
+    def read_text(self, path: str) -> str:
+        return self.read_bytes(path).decode()
+
+    def publish_bytes(self, path: str, content: bytes, overwrite: bool = False) -> None:
+        """Write a small file that readers see whole or not at all."""
         draft = f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}"
         system, location = self._resolve(draft)
         stream = system.create(location, False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
-        self.rename(draft, path)
+        self.rename(draft, path, overwrite)
+
+    def publish_text(self, path: str, text: str) -> None:
+        self.publish_bytes(path, text.encode())
 
     def _resolve(self, path: str):
         location = self._path_class(path)
         return location.getFileSystem(self._settings), location
+
+    def _java(self, name: str):
+        return getattr(self._gateway.jvm, name)

@@ -7,15 +7,15 @@ folder:
     <path>/data/<random>/part=<value>/*.parquet
     <path>/versions/<number>.json
 
-Readers see a change whole or not at all. Nothing is ever deleted; `unused_folders` says what may
-be expired. A table that many appends have fragmented is tidied by `table.overwrite(table.read())`.
-A table takes one writer at a time.
+Readers see a change whole or not at all. A table takes one writer at a time. That writer merges a
+partition's small folders once it has too many, and removes the folders that it wrote itself some
+versions after they were replaced. It never removes what an earlier run wrote; `unused_folders`
+lists those for a retention job.
 """
 
 from __future__ import annotations
 
 import json
-import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass
@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyledger.operators.joins import join_null_safe
-from skyledger.sources.exports import parquet_options
 from skyledger.sources.storage import Storage
 from skyledger.workspace import materialize
 
@@ -33,6 +32,9 @@ _PART = "part"
 _WHOLE = "all"
 UNPARTITIONED = f"'{_WHOLE}'"
 
+MAX_FOLDERS = 8
+KEPT_VERSIONS = 8
+
 
 def by_day(moment: str) -> str:
     """Partitions for a table that grows with the feed."""
@@ -61,6 +63,9 @@ class StoredTable:
 
     A write may carry a `step`, such as a micro-batch id. It is skipped if the table has already
     taken that step, which makes any update safe to repeat.
+
+    When a partition has over `max_folders` folders, its small ones are merged, through `reduce` if
+    rows can supersede one another. A reader has `kept_versions` further writes in which to finish.
     """
 
     def __init__(
@@ -69,16 +74,22 @@ class StoredTable:
         path: str,
         partition_by: str = UNPARTITIONED,
         arrange: Callable[[DataFrame, Column], DataFrame] | None = None,
-        row_group_rows: int | None = None,
+        reduce: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        max_folders: int = MAX_FOLDERS,
+        kept_versions: int = KEPT_VERSIONS,
     ):
         self.spark = spark
         self.path = path
         self.partition_by = partition_by
         self._arrange = arrange
-        self._write_options = parquet_options(row_group_rows)
+        self._reduce = reduce
+        self._max_folders = max_folders
+        self._kept_versions = kept_versions
         self._storage = Storage(spark)
         self._number = 0
         self._version: _Version | None = None
+        # The folders written here, each with its full path and the last version that listed it.
+        self._own: dict[str, tuple[str, int]] = {}
 
     def exists(self) -> bool:
         return self._current() is not None
@@ -98,7 +109,7 @@ class StoredTable:
         return sorted(row[0] for row in rows.select(self._partition()).distinct().collect())
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
-        """The table, or some partitions of it, as of now. Later changes do not alter the result."""
+        """The table, or some partitions of it, as of now. Later changes do not show in it."""
         version = self._current()
         if version is None:
             raise FileNotFoundError(f"There is no table at {self.path}.")
@@ -122,46 +133,61 @@ class StoredTable:
             kept = {part: old for part, old in self._folders().items() if part not in cleared}
             self._publish(rows, kept | self._write(rows), step)
 
-    def append(self, rows: DataFrame, step: int | None = None) -> None:
-        if self._accepts(step):
-            old = self._folders()
-            grown = {part: old.get(part, []) + new for part, new in self._write(rows).items()}
-            self._publish(rows, old | grown, step)
+    def append(self, rows: DataFrame, step: int | None = None) -> list[str]:
+        """Add rows without touching a stored file, and return the partitions that they went to."""
+        return self._add(rows, {}, step)
 
-    def add_missing(self, rows: DataFrame, key: Sequence[str]) -> list[str]:
-        """Append the rows whose key is not in their partition yet; return the partitions touched.
+    def replace(
+        self, old: DataFrame, new: DataFrame, key: Sequence[str], step: int | None = None
+    ) -> None:
+        """Take out the rows with the keys of `old`, and add `new`, in one change.
+
+        Only the partitions of `old` are rewritten.
+        """
+        stored = self._folders()
+        touched = {part: stored.get(part, []) for part in self.partitions_of(old)} if stored else {}
+        if touched:
+            kept = join_null_safe(self.read(touched), old.select(*key), key, "left_anti")
+            new = new.unionByName(kept)
+        self._add(new, touched, step)
+
+    def missing(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """The rows whose key is not in their partition yet, computed now.
 
         `rows` must hold each key once. Their keys pick out the stored ones first, so that few new
         rows can be broadcast and the stored partitions are only scanned, not shuffled.
         """
+        rows = materialize(rows)
+        if not self.partitions():
+            return rows
+        return materialize(self._missing(rows, key, self.partitions_of(rows)))
+
+    def add_missing(self, rows: DataFrame, key: Sequence[str]) -> list[str]:
+        """Append the `missing` rows, and return the partitions of all `rows`."""
         if not self.partitions():
-            self.append(rows)
-            return self.partitions()
+            return self.append(rows)
         rows = materialize(rows)
         touched = self.partitions_of(rows)
-        known = join_null_safe(self.read(touched).select(*key), rows.select(*key), key, "left_semi")
-        self.append(join_null_safe(rows, known, key, "left_anti"))
+        self.append(self._missing(rows, key, touched))
         return touched
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Store `rows` in place of those with the same key, and keep all others."""
-        if self.partitions():
-            rows = materialize(rows)
-            stored = self.read(self.partitions_of(rows))
-            rows = rows.unionByName(join_null_safe(stored, rows.select(*key), key, "left_anti"))
-        self.overwrite_partitions(rows)
+        rows = materialize(rows) if self.partitions() else rows
+        self.replace(rows, rows, key)
 
-    def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> list[str]:
+    def merge(
+        self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], step: int | None = None
+    ) -> list[str]:
         """Replace the partitions touched by `combine` of stored and new rows; return them.
 
         `rows` must be combined already, so that they can be stored as they are in an empty table.
         """
         if not self.partitions():
-            self.append(rows)
-            return self.partitions()
+            return self.append(rows, step)
         rows = materialize(rows)
         touched = self.partitions_of(rows)
-        self.overwrite_partitions(combine(self.read(touched).unionByName(rows)), touched)
+        self.overwrite_partitions(combine(self.read(touched).unionByName(rows)), touched, step)
         return touched
 
     def unused_folders(self) -> list[str]:
@@ -183,16 +209,55 @@ class StoredTable:
     def _partition(self) -> Column:
         return F.expr(f"string({self.partition_by})")
 
+    def _missing(self, rows: DataFrame, key: Sequence[str], partitions: list[str]) -> DataFrame:
+        known = join_null_safe(self.read(partitions).select(*key), rows.select(*key), key, "semi")
+        return join_null_safe(rows, known, key, "anti")
+
+    def _add(self, rows: DataFrame, replaced: dict[str, list[str]], step: int | None) -> list[str]:
+        if not self._accepts(step):
+            return []
+        written = self._swap(rows, replaced, step)
+        crowded = {
+            part: self._small_ones(folders)
+            for part, folders in self._folders().items()
+            if len(folders) > self._max_folders
+        }
+        if crowded:
+            self._swap(self._reduce(self._scan(crowded, rows.schema)), crowded)
+        return written
+
+    def _swap(
+        self, rows: DataFrame, replaced: dict[str, list[str]], step: int | None = None
+    ) -> list[str]:
+        """Publish `rows` in place of some folders, and return their partitions."""
+        stored, written, folders = self._folders(), self._write(rows), {}
+        for part in stored | written:
+            kept = [old for old in stored.get(part, []) if old not in replaced.get(part, [])]
+            if listed := kept + written.get(part, []):
+                folders[part] = listed
+        self._publish(rows, folders, step)
+        return sorted(written)
+
+    def _small_ones(self, folders: list[str]) -> list[str]:
+        """All but those that outweigh the rest, so that a row is rewritten only a few times."""
+        sizes = {folder: self._storage.size_of(f"{self.path}/data/{folder}") for folder in folders}
+        small = sorted(folders, key=sizes.get)
+        while len(small) > 2 and sizes[small[-1]] > sum(sizes[folder] for folder in small[:-1]):
+            small.pop()
+        return small
+
     def _write(self, rows: DataFrame) -> dict[str, list[str]]:
         rows = rows.withColumn(_PART, self._partition())
         if self._arrange:
             rows = self._arrange(rows, F.col(_PART))
         elif self.partition_by != UNPARTITIONED:
             rows = rows.hint("rebalance", _PART)
-        write = uuid.uuid4().hex
-        folder = f"{self.path}/data/{write}"
-        rows.write.options(**self._write_options).partitionBy(_PART).parquet(folder)
-        names = self._storage.names_in(folder)
+        folder = self._storage.make_own_folder(f"{self.path}/data")
+        rows.write.mode("append").partitionBy(_PART).parquet(folder)
+        write, names = folder.rpartition("/")[2], self._storage.names_in(folder)
+        if not names:
+            self._storage.remove_own(folder)
+        self._own |= {f"{write}/{name}": (f"{folder}/{name}", self._number) for name in names}
         return {name.removeprefix(f"{_PART}="): [f"{write}/{name}"] for name in names}
 
     def _scan(self, folders: dict[str, list[str]], schema: StructType) -> DataFrame:
@@ -210,15 +275,29 @@ class StoredTable:
         version = _Version(rows.schema.jsonValue(), self.partition_by, folders, step)
         text = json.dumps(asdict(version))
         self._storage.publish_text(self._version_file(self._number + 1), text)
+        self._number, self._version = self._number + 1, version
+        self._expire({folder for listed in folders.values() for folder in listed})
+
+    def _expire(self, used: set[str]) -> None:
+        for folder, (path, last_listed) in list(self._own.items()):
+            if folder in used:
+                self._own[folder] = (path, self._number)
+            elif self._number - last_listed > self._kept_versions:
+                del self._own[folder]
+                self._storage.remove_own(path)
+                if not self._storage.names_in(write := path.rpartition("/")[0]):
+                    self._storage.remove_own(write)
 
     def _folders(self) -> dict[str, list[str]]:
         version = self._current()
         return version.folders if version else {}
 
     def _current(self) -> _Version | None:
-        newest = self._number
-        while self._storage.exists(self._version_file(newest + 1)):
-            newest += 1
+        """The newest version, found in strides that double and then halve."""
+        newest, stride = self._number, 1
+        while stride:
+            found = self._storage.exists(self._version_file(newest + stride))
+            newest, stride = (newest + stride, stride * 2) if found else (newest, stride // 2)
         if newest != self._number:
             text = self._storage.read_text(self._version_file(newest))
             self._number, self._version = newest, _Version(**json.loads(text))

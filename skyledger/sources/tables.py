@@ -23,39 +23,28 @@ TABLE_SCHEMAS = {
 
 def read_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed of hourly reports: typed, but unchecked and with redeliveries."""
-    return use_all_cores(scan_table(spark, data_dir, "observations"), "report_id")
+    return _scan(spark, data_dir, "observations")
 
 
 def read_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive of monthly CSV files, one row per line."""
-    return scan_table(spark, data_dir, "csv_lines")
+    return _scan(spark, data_dir, "csv_lines")
 
 
 def read_geocode_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw answers of a reverse-geocoding service, one row per call."""
-    return use_all_cores(scan_table(spark, data_dir, "geocode_replies"), "reply_id")
+    return _scan(spark, data_dir, "geocode_replies")
 
 
 def read_places(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gazetteer."""
-    return scan_table(spark, data_dir, "places")
+    return _scan(spark, data_dir, "places")
 
 
 def read_region_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The country of each region, one row per region."""
-    return scan_table(spark, data_dir, "region_countries")
+    return _scan(spark, data_dir, "region_countries")
 
 
-def scan_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+def _scan(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[table]).parquet(f"{data_dir}/{table}.parquet")
-
-
-def use_all_cores(scan: DataFrame, key: str, busy_share: float = 1) -> DataFrame:
-    """Deal out a scan that leaves half the cores idle: checking a row costs more than moving it.
-
-    `busy_share` is the share of its splits that hold any wanted rows. A large table is left alone.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.rdd.getNumPartitions() * busy_share > cores / 2:
-        return scan
-    return scan.repartition(cores, key)

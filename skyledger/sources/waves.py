@@ -9,22 +9,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.times import epoch_micros, from_epoch_micros
-from skyledger.sources.tables import scan_table, use_all_cores
+from skyledger.sources.tables import read_observations
 
 WAVES = 3
 
 
 def feed_waves(spark: SparkSession, data_dir: str, count: int = WAVES) -> list[DataFrame]:
     """The feed in equal spans of arrival time."""
-    feed = scan_table(spark, data_dir, "observations")
+    feed = read_observations(spark, data_dir)
     cuts = _even_cuts(feed, epoch_micros("received_at"), count)
     return feed_cut_at(spark, data_dir, [from_epoch_micros(F.lit(cut)) for cut in cuts])
 
 
 def feed_cut_at(spark: SparkSession, data_dir: str, cuts: Sequence[Column]) -> list[DataFrame]:
     """The feed, cut before each of the given arrival times. The waves hold every row once."""
-    waves = _split(scan_table(spark, data_dir, "observations"), "received_at", cuts)
-    return [use_all_cores(wave, "report_id", busy_share=1 / len(waves)) for wave in waves]
+    return _split(read_observations(spark, data_dir), "received_at", cuts)
 
 
 def batch_waves(lines: DataFrame, count: int = WAVES) -> list[DataFrame]:

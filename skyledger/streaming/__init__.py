@@ -1,7 +1,8 @@
 """Structured Streaming jobs over the live feed and over an inbox of CSV files.
 
 Reports come up to weeks late and are redelivered at any distance, so no watermark is safe. State
-that would grow for ever is therefore kept in stored tables partitioned by day, of which an
-increment reads and rewrites only the days it touches. Spark's state store is used where the state
-is bounded. Either way, a job's tables end up the same however the stream is split or restarted.
+that would grow for ever is therefore kept in stored tables partitioned by time. An increment
+appends its rows, and rewrites only the summaries that they change. Spark's state store is used
+where the state is bounded. Either way, a job's tables end up the same however the stream is split
+or restarted.
 """

@@ -2,23 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.functions import labels
-from skyledger.functions.times import clock_hour
+from skyledger.functions.exact import floor_div
+from skyledger.functions.times import MICROS_PER_SECOND, epoch_micros
 from skyledger.operators.ordered import with_previous
-from skyledger.operators.readings import ARRIVAL_ORDER, STATION_HOUR, delivered_readings
+from skyledger.operators.readings import (
+    ARRIVAL_ORDER,
+    STATION_DAY,
+    STATION_HOUR,
+    delivered_readings,
+    with_calendar,
+)
 from skyledger.plans.store.maintenance import CurrentHours
 from skyledger.preset import CODE, TEMPERATURE, WEATHER_CODE
 from skyledger.sources.stored_table import by_day, by_month
 from skyledger.streaming.job import StreamJob
 from skyledger.workspace import materialize
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-_STATE_PARTITIONS = 4
-
 
 class DailyMeans(StreamJob):
     """Daily temperature figures. A correction withdraws the value before it, so maxima can fall."""
@@ -32,36 +35,32 @@ class DailyMeans(StreamJob):
         return delivered_readings(stream, TEMPERATURE)
 
     def apply(self, increment: DataFrame, step: int) -> None:
-        touched = self._hours.table.read(self._hours.upsert(increment))
-        self.days.overwrite_partitions(
-            touched.groupBy(CODE, F.to_date("hour_start").alias("obs_day")).agg(
-                F.count("*").alias("hours"),
-                F.count(TEMPERATURE).alias("temperature_hours"),
-                F.avg(TEMPERATURE).alias("mean_temperature"),
-                F.max(TEMPERATURE).alias("max_temperature"),
-            )
+        arrived = materialize(increment)
+        touched = materialize(with_calendar(arrived).select(*STATION_DAY).distinct())
+        hours = self._hours.read_station_days(touched, self._hours.upsert(arrived))
+        figures = hours.groupBy(*STATION_DAY).agg(
+            F.count("*").alias("hours"),
+            F.count(TEMPERATURE).alias("temperature_hours"),
+            F.avg(TEMPERATURE).alias("mean_temperature"),
+            F.max(TEMPERATURE).alias("max_temperature"),
         )
+        self.days.replace(touched, figures, STATION_DAY)
 
     def result(self) -> DataFrame:
         return self.days.read()
 
 
 class LatestConditions(StreamJob):
-    """Each station's newest reading and last gust. Spark's state is one row per station."""
+    """Each station's newest reading and last gust.
+
+    Spark's state is one row per station, in as many partitions as `spark.sql.shuffle.partitions`
+    says when the stream first starts. A handful is enough.
+    """
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
         self.conditions = self.table("conditions")
 
-    def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Start with few state partitions, whatever the session uses for its large shuffles."""
-        usual = self.spark.conf.get(_SHUFFLE_PARTITIONS)
-        self.spark.conf.set(_SHUFFLE_PARTITIONS, _STATE_PARTITIONS)
-        try:
-            return super().start(stream, interval)
-        finally:
-            self.spark.conf.set(_SHUFFLE_PARTITIONS, usual)
-
     def prepare(self, stream: DataFrame) -> DataFrame:
         age = ["hour_start", *ARRIVAL_ORDER]
         shown = [TEMPERATURE, "wind_speed", "wind_direction", WEATHER_CODE]
@@ -95,8 +94,8 @@ class LatestConditions(StreamJob):
 class RevisionFeed(StreamJob):
     """Appends a row whenever a reading changes the temperature of an hour already reported.
 
-    Should a reading turn up out of arrival order and falsify a row already appended, the months
-    concerned are rewritten instead.
+    Should a reading turn up out of arrival order and falsify a row already appended, that row's
+    month is rewritten without it.
     """
 
     def __init__(self, spark: SparkSession, output: str):
@@ -117,21 +116,22 @@ class RevisionFeed(StreamJob):
             self.revisions.append(due)
             return
 
-        months = self.revisions.partitions_of(arrived)
-        stored = self.revisions.read(months)
-        published = stored.join(reported, hour, "left_semi").select(due.columns)
-        if published.subtract(due).isEmpty():
-            self.revisions.append(due.subtract(published))
-        else:
-            self.revisions.overwrite_partitions(stored.subtract(published).union(due), months)
+        stored = self.revisions.read(self.revisions.partitions_of(reported))
+        published = materialize(stored.join(reported, hour, "left_semi").select(due.columns))
+        self.revisions.replace(published.subtract(due), due.subtract(published), ["report_id"])
 
     def result(self) -> DataFrame:
         return self.revisions.read()
 
 
+def arrival_block() -> Column:
+    """The second of arrival, which spreads a flood of reports about one hour over many tasks."""
+    return floor_div(epoch_micros("received_at"), MICROS_PER_SECOND)
+
+
 def _revisions(readings: DataFrame) -> DataFrame:
     in_sequence = with_previous(
-        readings, STATION_HOUR, ARRIVAL_ORDER, clock_hour("received_at"), ["report_id", TEMPERATURE]
+        readings, STATION_HOUR, ARRIVAL_ORDER, arrival_block(), ["report_id", TEMPERATURE]
     )
     old = F.col("previous")[TEMPERATURE]
     return in_sequence.where(F.isnotnull("previous") & ~old.eqNullSafe(F.col(TEMPERATURE))).select(

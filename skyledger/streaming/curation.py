@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.functions.exact import hundredths_of_mean, millionths
 from skyledger.operators import curation
-from skyledger.operators.curation import IDENTITY_COLUMNS
-from skyledger.plans.store.feed_load import bad_reports, curated_feed
+from skyledger.operators.curation import DAILY_AVERAGE, IDENTITY_COLUMNS, SITE_DAY
+from skyledger.plans.store.feed_load import check_reports
+from skyledger.preset import TEMPERATURE
 from skyledger.sources.stored_table import by_day, by_month
 from skyledger.streaming.job import StreamJob
 
@@ -22,8 +24,9 @@ class CurateFeed(StreamJob):
         self.quarantine = self.table("quarantine", by_month("received_at"))
 
     def apply(self, increment: DataFrame, step: int) -> None:
-        self.quarantine.add_missing(bad_reports(increment), ["report_id"])
-        self.curated.add_missing(curated_feed(increment, self._region_countries), IDENTITY_COLUMNS)
+        valid, bad = check_reports(increment)
+        self.quarantine.add_missing(bad, ["report_id"])
+        self.curated.add_missing(curation.curate(valid, self._region_countries), IDENTITY_COLUMNS)
 
     def result(self) -> DataFrame:
         return self.curated.read()
@@ -32,13 +35,14 @@ class CurateFeed(StreamJob):
 class HottestDays(StreamJob):
     """Publishes each region's hottest site-days.
 
-    A leader can cool as more of its hours arrive. Keeping the winners of every day means that its
-    successor is found without going back to the rows.
+    Only rows not seen before are added to a site-day's sum and count. A leader can cool as more of
+    its hours arrive; keeping the winners of every day means that its successor is at hand.
     """
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
         self._rows = self.table("distinct_rows", by_day("observation_date"))
+        self._sums = self.table("site_day_sums", by_day("observation_date"))
         self._day_winners = self.table("day_winners", by_month("day"))
         self.leaders = self.table("leaders")
 
@@ -46,15 +50,24 @@ class HottestDays(StreamJob):
         return curation.valid_reports(stream)
 
     def apply(self, increment: DataFrame, step: int) -> None:
-        days = self._rows.add_missing(curation.distinct_rows(increment), IDENTITY_COLUMNS)
-        averages = curation.daily_averages(self._rows.read(days))
+        unseen = self._rows.missing(curation.distinct_rows(increment), IDENTITY_COLUMNS)
+        terms = {"total": millionths(TEMPERATURE), "count": F.isnotnull(TEMPERATURE).cast("long")}
+        days = self._sums.merge(_summed(unseen.withColumns(terms)), _summed, step)
+        average = hundredths_of_mean(F.col("total"), F.col("count")) / 100
+        averages = self._sums.read(days).select(*SITE_DAY, average.alias(DAILY_AVERAGE))
         dated = averages.withColumn("day", F.col("observation_date").cast("date"))
         self._day_winners.upsert(_winners(dated, "region", "day"), ["day"])
         self.leaders.overwrite(_winners(self._day_winners.read(), "region").drop("day"))
+        # Last, so that a repeat of a stopped step finds the same rows unseen.
+        self._rows.append(unseen, step)
 
     def result(self) -> DataFrame:
         return self.leaders.read()
 
 
+def _summed(terms: DataFrame) -> DataFrame:
+    return terms.groupBy(*SITE_DAY).agg(*(F.sum(name).alias(name) for name in ("total", "count")))
+
+
 def _winners(averages: DataFrame, *within: str) -> DataFrame:
     return curation.ranked_days(averages, within, places=1).drop("heat_rank")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from skyledger.operators.cleaning import cast_fields
 from skyledger.operators.csv_records import FILE
 from skyledger.preset import CODE, TEMPERATURE
 from skyledger.sources import csv_files
+from skyledger.sources.storage import Storage
 from skyledger.sources.stored_table import by_month
 from skyledger.streaming.job import ANY_FILE_AGE, StreamJob
 from skyledger.workspace import materialize
@@ -23,7 +26,7 @@ _SUMMARY_SCHEMA = """
 class FileIngest(StreamJob):
     """Judges each file alone: all of it goes to `curated`, or its name and fault to `rejected`.
 
-    A file must be moved into the inbox complete; one in pieces, together with its batch folder.
+    A whole file must be moved into the inbox complete. One in pieces is judged when its name comes.
     """
 
     def __init__(self, spark: SparkSession, output: str, inbox: str, region_countries: DataFrame):
@@ -33,13 +36,14 @@ class FileIngest(StreamJob):
         self.curated = self.table("curated", by_month("observation_date"))
         self.rejected = self.table("rejected")
 
-    def watch(self) -> DataFrame:
-        """The inbox as a stream of lines."""
+    def watch(self, max_files: int = 10_000) -> DataFrame:
+        """The inbox as a stream of lines. A backlog is taken `max_files` at a time."""
         reader = self.spark.readStream.options(**csv_files.TEXT_OPTIONS, maxFileAge=ANY_FILE_AGE)
-        return csv_files.with_split(reader.text(self._inbox))
+        lines = reader.option("maxFilesPerTrigger", max_files).text(self._inbox)
+        return csv_files.with_split(lines)
 
     def apply(self, increment: DataFrame, step: int) -> None:
-        lines = csv_files.parse_and_number(increment, csv_files.inbox_names())
+        lines = csv_files.read_arrivals(increment, self._arrivals(step))
         fault = F.when(F.col("status") != csv_records.WELL_FORMED, F.col("status")).when(
             F.col("bad_cells") > 0, csv_records.VALIDATION_FAILED
         )
@@ -49,9 +53,7 @@ class FileIngest(StreamJob):
         self.curated.append(curation.curate(records, self._region_countries, FILE), step)
 
         rejected = files.where(F.isnotnull("reason")).select(*FILE, "reason")
-        lineless = csv_files.files_without_lines(self.spark, self._inbox)
-        empty = lineless.withColumn("reason", F.lit(csv_records.EMPTY))
-        self.rejected.add_missing(rejected.unionByName(empty), FILE)
+        self.rejected.add_missing(rejected, FILE)
 
     def result(self) -> DataFrame:
         """Rows, stations and mean temperature per stored file and observed day."""
@@ -66,3 +68,21 @@ class FileIngest(StreamJob):
                 F.avg(TEMPERATURE).alias("mean_temperature"),
             )
         )
+
+    def _arrivals(self, step: int) -> list[str]:
+        """The URIs of a step's files, from the checkpoint: an empty one has no line to show it."""
+        storage = Storage(self.spark)
+
+        def entries(log_file: str) -> list[dict]:
+            (path,) = storage.matches(f"{self.checkpoint}/{log_file}{{,.compact}}")
+            return [json.loads(line) for line in storage.read_text(path).split("\n")[1:]]
+
+        def last_listing(step: int) -> int:
+            return entries(f"offsets/{step}")[-1]["logOffset"] if step >= 0 else -1
+
+        return [
+            file["path"]
+            for listing in range(last_listing(step - 1) + 1, last_listing(step) + 1)
+            for file in entries(f"sources/0/{listing}")
+            if file["batchId"] == listing
+        ]

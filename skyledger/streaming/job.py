@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.preset import FEED_SCHEMA
 from skyledger.sources.stored_table import UNPARTITIONED, StoredTable
-from skyledger.workspace import new_folder
+from skyledger.workspace import new_folder, scratch_scope
 
 # A moved file keeps its date, and by default Spark ignores one that is over a week old.
 ANY_FILE_AGE = "36500d"
@@ -20,12 +20,13 @@ class StreamJob(ABC):
     """A stream whose tables and checkpoint live under `output`.
 
     After a failure Spark delivers the last increment again under the same `step`, so `apply` must
-    be safe to repeat from any point.
+    be safe to repeat from any point. The scratch tables that it makes last for that one call.
     """
 
     def __init__(self, spark: SparkSession, output: str):
         self.spark = spark
         self.output = output
+        self.checkpoint = f"{output}/checkpoint"
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The part of the work that is declared on the stream itself."""
@@ -45,8 +46,8 @@ class StreamJob(ABC):
         return (
             self.prepare(stream)
             .writeStream.outputMode("update")
-            .option("checkpointLocation", f"{self.output}/checkpoint")
-            .foreachBatch(self.apply)
+            .option("checkpointLocation", self.checkpoint)
+            .foreachBatch(self._apply_and_tidy)
             .trigger(**trigger)
             .start()
         )
@@ -54,6 +55,10 @@ class StreamJob(ABC):
     def table(self, name: str, partition_by: str = UNPARTITIONED) -> StoredTable:
         return StoredTable(self.spark, f"{self.output}/{name}", partition_by)
 
+    def _apply_and_tidy(self, increment: DataFrame, step: int) -> None:
+        with scratch_scope(self.spark):
+            self.apply(increment, step)
+
 
 def watch_feed(spark: SparkSession, folder: str, max_bytes: int = 256 * 2**30) -> DataFrame:
     """The feed as a stream of Parquet files. A backlog is taken `max_bytes` at a time."""

@@ -19,18 +19,24 @@ SILENT_AFTER_HOURS = 6
 ALERT_MIN_REPORTS = 2
 ALERT_ABOVE_PERCENT = 2
 
+_ALERT = (CODE, "last_heard_at", "resumed_at")
+# The partition of open alerts, which sorts after every month.
+_OPEN = "open"
+
 
 class SilentStations(StreamJob):
     """Opens an alert when a station is silent for over six hours, and closes it on its return.
 
-    The state is one row per unbroken span of arrivals. Time is the latest arrival of any row, not
-    the wall clock, which is why rows without a valid code are kept too, under a null code.
+    The state is each station's first and last arrival. An increment rewrites that, the open alerts,
+    and the month of any closed alert that a late arrival falls into. Time is the latest arrival of
+    any row, not the wall clock, which is why rows without a valid code count too, as a null code.
     """
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        self._spans = self.table("heard_spans")
-        self.alerts = self.table("alerts")
+        self._stations = self.table("stations")
+        by_closing = f"coalesce(string({by_month('resumed_at')}), '{_OPEN}')"
+        self.alerts = self.table("alerts", by_closing)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return null_invalid(clean(stream)).select(CODE, "received_at")
@@ -40,16 +46,26 @@ class SilentStations(StreamJob):
             F.min("received_at").alias("first_heard_at"),
             F.max("received_at").alias("last_heard_at"),
         )
-        self._spans.merge(_unbroken_spans(per_hour), _unbroken_spans)
-
-        spans = self._spans.read()
-        now = spans.agg(F.max("last_heard_at")).scalar()
-        resumed = F.lead("first_heard_at").over(Window.partitionBy(CODE).orderBy("first_heard_at"))
-        self.alerts.overwrite(
-            spans.where(F.isnotnull(CODE))
-            .select(CODE, "last_heard_at", resumed.alias("resumed_at"))
-            .where(F.col("last_heard_at") + hours(SILENT_AFTER_HOURS) < now)
+        spans = materialize(_unbroken_spans(per_hour))
+        known, alerts = spans.limit(0), spans.toDF(*_ALERT).limit(0)
+        if self._stations.exists():
+            since = spans.agg(F.min("first_heard_at").cast("date").cast("string")).first()[0]
+            known = self._stations.read()
+            alerts = self.alerts.read(self.alerts.partitions_since(since or _OPEN))
+
+        broken = materialize(_broken_silences(spans, known, alerts.dropna(subset="resumed_at")))
+        stations = materialize(
+            known.union(spans)
+            .groupBy(CODE)
+            .agg(F.min("first_heard_at"), F.max("last_heard_at"))
+            .toDF(*spans.columns)
         )
+        withdrawn = broken.select(CODE, "after", "before").dropna()
+        outdated = alerts.where(F.isnull("resumed_at")).union(withdrawn)
+        current = _remaining_silences(broken).union(_open_alerts(stations))
+        self.alerts.replace(outdated, current, _ALERT, step)
+        # Last, so that a repeat of a stopped step starts from the same state.
+        self._stations.overwrite(stations)
 
     def result(self) -> DataFrame:
         return self.alerts.read()
@@ -107,3 +123,38 @@ def _unbroken_spans(pieces: DataFrame) -> DataFrame:
         .groupBy(CODE, F.col("span_start").alias("first_heard_at"))
         .agg(F.max("last_heard_at").alias("last_heard_at"))
     )
+
+
+def _broken_silences(spans: DataFrame, stations: DataFrame, closed: DataFrame) -> DataFrame:
+    """Each new span beside every silence, from `after` to `before`, that it reaches into.
+
+    The times before a station's first arrival and after its last are silences with a null end.
+    """
+    outside = (
+        spans.select(CODE)
+        .join(stations, CODE, "left")
+        .selectExpr(CODE, "stack(2, NULL, first_heard_at, last_heard_at, NULL) AS (after, before)")
+        .distinct()
+    )
+    return spans.join(outside.union(closed), CODE).where(
+        "(after IS NULL OR last_heard_at > after) AND (before IS NULL OR first_heard_at < before)"
+    )
+
+
+def _remaining_silences(broken: DataFrame) -> DataFrame:
+    """The closed alerts that lie between the ends of each silence and the spans within it."""
+    signs = "stack(3, after, after, first_heard_at, last_heard_at, before, before) AS (first, last)"
+    in_order = Window.partitionBy(CODE, "after", "before").orderBy("first")
+    reached = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        broken.selectExpr(CODE, "after", "before", signs)
+        .select(CODE, reached, "first")
+        .toDF(*_ALERT)
+        .where(F.col("resumed_at") > F.col("last_heard_at") + hours(SILENT_AFTER_HOURS))
+    )
+
+
+def _open_alerts(stations: DataFrame) -> DataFrame:
+    now = stations.agg(F.max("last_heard_at")).scalar()
+    is_silent = F.isnotnull(CODE) & (F.col("last_heard_at") + hours(SILENT_AFTER_HOURS) < now)
+    return stations.where(is_silent).select(CODE, "last_heard_at", F.lit(None))

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +21,7 @@ LATE_AFTER_HOURS = 3
 class GaleEpisodes(StreamJob):
     """Chains each station's gale hours into episodes; a late hour may join two into one.
 
-    Only the episodes that end late enough to meet the increment are read and rewritten.
+    Only the months that hold an episode within reach of a new hour are rewritten.
     """
 
     def __init__(self, spark: SparkSession, output: str):
@@ -49,10 +46,12 @@ class GaleEpisodes(StreamJob):
             .withColumnRenamed("hour_start", "first_hour")
             .withColumn("last_hour", F.col("first_hour"))
         )
-        in_reach = self.episodes.partitions_since(months[0]) if months else []
-        if in_reach:
-            pieces = pieces.unionByName(self.episodes.read(in_reach))
-        self.episodes.overwrite_partitions(_joined_up(pieces), in_reach, step)
+        met = pieces.limit(0)
+        if self.episodes.exists() and months:
+            since = self.episodes.read(self.episodes.partitions_since(months[0]))
+            met = materialize(_within_reach(since, keys))
+        joined = _joined_up(pieces.unionByName(met))
+        self.episodes.replace(met, joined, [CODE, "first_hour"], step)
         self._counted.append(uncounted)
 
     def result(self) -> DataFrame:
@@ -63,7 +62,8 @@ class RegionalWind(StreamJob):
     """Wind per region in six-hour windows that start every three hours.
 
     A reading's own arrival time decides whether it is late and goes to the side table instead, so
-    the figures do not depend on when the stream happens to see it.
+    the figures do not depend on when the stream happens to see it. Windows keep their sums and
+    counts, to which only readings not seen before are added.
     """
 
     def __init__(self, spark: SparkSession, output: str):
@@ -78,25 +78,28 @@ class RegionalWind(StreamJob):
     def apply(self, increment: DataFrame, step: int) -> None:
         is_late = F.col("received_at") > plus_hours("hour_start", LATE_AFTER_HOURS)
         self.late.add_missing(increment.where(is_late).distinct(), ["report_id"])
-        days = self._timely.add_missing(increment.where(~is_late).distinct(), ["report_id"])
-
-        # A day's last window runs on into the next day.
-        window_days = _with_adjacent(days, -1)
-        window = F.window("hour_start", "6 hours", "3 hours")
-        figures = (
-            self._timely.read(_with_adjacent(window_days, 1))
-            .groupBy("region", window["start"].alias("window_start"))
-            .agg(
-                F.count("*").alias("readings"),
-                F.avg("wind_speed").alias("mean_wind_speed"),
-                F.max("wind_gust").alias("max_gust"),
-            )
+        unseen = self._timely.missing(increment.where(~is_late).distinct(), ["report_id"])
+        terms = unseen.select(
+            "region",
+            F.window("hour_start", "6 hours", "3 hours")["start"].alias("window_start"),
+            F.lit(1).alias("readings"),
+            F.col("wind_gust").alias("max_gust"),
+            F.col("wind_speed").alias("speed_total"),
+            F.isnotnull("wind_speed").cast("long").alias("speed_count"),
         )
-        complete = F.expr("string(date(window_start))").isin(window_days)
-        self.windows.upsert(figures.where(complete), ["region", "window_start"])
+        self.windows.merge(_window_figures(terms), _window_figures, step)
+        # Last, so that a repeat of a stopped step finds the same readings unseen.
+        self._timely.append(unseen.select("report_id", "hour_start"), step)
 
     def result(self) -> DataFrame:
-        return self.windows.read()
+        return self.windows.read().drop("speed_total", "speed_count")
+
+
+def _within_reach(episodes: DataFrame, gale_hours: DataFrame) -> DataFrame:
+    lull = hours(GALE_LULL_HOURS)
+    near = F.col("hour").between(F.col("first_hour") - lull, F.col("last_hour") + lull)
+    same_station = F.col("station") == F.col(CODE)
+    return episodes.join(gale_hours.toDF("station", "hour"), same_station & near, "left_semi")
 
 
 def _joined_up(pieces: DataFrame) -> DataFrame:
@@ -112,6 +115,11 @@ def _joined_up(pieces: DataFrame) -> DataFrame:
     )
 
 
-def _with_adjacent(days: Iterable[str], step: int) -> list[str]:
-    numbers = {date.fromisoformat(day).toordinal() + shift for day in days for shift in (0, step)}
-    return [str(date.fromordinal(n)) for n in sorted(numbers) if 0 < n <= date.max.toordinal()]
+def _window_figures(terms: DataFrame) -> DataFrame:
+    return terms.groupBy("region", "window_start").agg(
+        F.sum("readings").alias("readings"),
+        F.try_divide(F.sum("speed_total"), F.sum("speed_count")).alias("mean_wind_speed"),
+        F.max("max_gust").alias("max_gust"),
+        F.sum("speed_total").alias("speed_total"),
+        F.sum("speed_count").alias("speed_count"),
+    )

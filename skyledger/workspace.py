@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import lru_cache
 from weakref import WeakSet
 
@@ -14,16 +17,26 @@ from skyledger.sources.storage import Storage
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _materialized: WeakSet[DataFrame] = WeakSet()
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path that every executor can reach. It lasts until the application exits."""
-    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if not shared:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
-        shared = f"file:{tempfile.gettempdir()}"
-    return f"{_session_folder(spark, shared)}/{purpose}-{uuid.uuid4().hex[:12]}"
+    """An unused path that every executor can reach.
+
+    It lasts until the enclosing `scratch_scope` ends, or without one until the application exits.
+    """
+    return f"{_scratch_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch that this thread makes within the block, as a long-lived job must."""
+    with Storage(spark).temporary_folder(_scratch_folder(spark), prefix="scope-") as folder:
+        outer = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(outer)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -43,6 +56,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return scan
 
 
+def _scratch_folder(spark: SparkSession) -> str:
+    if scope := _scope.get():
+        return scope
+    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if not shared:
+        if spark.sparkContext.master.partition("[")[0] != "local":
+            raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
+        shared = f"file:{tempfile.gettempdir()}"
+    return _session_folder(spark, shared)
+
+
 @lru_cache(maxsize=16)
 def _session_folder(spark: SparkSession, shared: str) -> str:
-    return Storage(spark).make_temporary_folder(shared, prefix="skyledger-")
+    return Storage(spark).make_session_folder(shared, prefix="skyledger-")

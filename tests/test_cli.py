@@ -1,4 +1,4 @@
-from support import HEADER, csv_text, frame, record, write_file
+from support import HEADER, csv_text, frame, record, tuples, write_file
 
 from skyledger.catalog import all_queries
 from skyledger.cli import main
@@ -18,8 +18,10 @@ def test_from_csv_files_to_answers_and_addresses(spark, tmp_path, capsys):
     places, points = f"{tmp_path}/places", f"{tmp_path}/points"
     schema = "place_id bigint, lat double, lon double, town string"
     frame(spark, schema, [(1, 10.01, 10.0, "Holm")]).write.parquet(places)
-    assert main(["coordinates", march, april, "--output", points]) == 0
-    assert main(["geocode", points, "--places", places, "--output", f"{tmp_path}/addresses"]) == 0
+    other = write_file(tmp_path / "other.csv", HEADER, record(2001))
+    for files in ([other], [march, april]):
+        assert main(["coordinates", *files, "--output", points]) == 0
+        assert main(["geocode", points, "--places", places, f"--output={tmp_path}/addresses"]) == 0
     assert csv_text(tmp_path / "addresses")[1:] == ["2000,Holm,,,"]
 
 
@@ -31,6 +33,23 @@ def test_a_bad_delivery_gives_a_message_and_a_status(spark, tmp_path, capsys):
     assert "error_log" in capsys.readouterr().err
 
 
+def test_exporting_coordinates_logs_every_faulty_file_and_cell(spark, tmp_path, capsys):
+    write_file(tmp_path / "in" / "a.csv", HEADER.lower(), record())
+    write_file(tmp_path / "in" / "b.csv")
+    write_file(tmp_path / "in" / "c.csv", HEADER, record(), record(wind_speed="x", latitude=None))
+    assert main(["coordinates", f"{tmp_path}/in", "--output", f"{tmp_path}/points"]) == 1
+    assert "points_error_log" in capsys.readouterr().err
+    assert not (tmp_path / "points").exists()
+    log = spark.read.parquet(f"{tmp_path}/points_error_log")
+    place = log.selectExpr("right(file_name, 5)", "* EXCEPT (file_name, logged_at, batch_id)")
+    assert tuples(place) == [
+        ("a.csv", None, None, "unexpected_columns", None),
+        ("b.csv", None, None, "empty", None),
+        ("c.csv", 3, "Latitude", "required", None),
+        ("c.csv", 3, "WindSpeed", "type,range", "x"),
+    ]
+
+
 def test_named_queries_are_listed_and_run(spark, small_dir, tmp_path, capsys):
     assert main(["list"]) == 0
     assert len(capsys.readouterr().out.splitlines()) == len(all_queries())

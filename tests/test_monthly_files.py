@@ -3,10 +3,11 @@
 from pathlib import Path
 from urllib.parse import unquote, urlparse
 
+import duckdb
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
-from support import HEADER, START, assert_same_rows, duckdb_on, record, tuples, write_file
+from support import HEADER, START, assert_same_rows, duckdb_on, frame, record, tuples, write_file
 
 from skyledger.errors import FileRejectedError, ValidationError
 from skyledger.operators import csv_records
@@ -17,7 +18,17 @@ from skyledger.plans.ingest.resumable_load import BatchLoader
 from skyledger.sources.archive import unpack_archive
 from skyledger.sources.csv_files import read_files, read_inbox
 from skyledger.sources.stored_table import read_table
-from skyledger.sources.tables import read_csv_lines
+from skyledger.sources.tables import TABLE_SCHEMAS, read_csv_lines
+
+
+def restored_files(inbox):
+    """Each file's bytes by its batch and name, put together from its pieces."""
+    files = {}
+    for name in inbox.glob("*/*.pieces/name"):
+        pieces = sorted(name.parent.glob("line*"), key=lambda piece: int(piece.name[4:]))
+        key = int(name.parents[1].name), unquote(name.read_text().strip())
+        files[key] = b"".join(piece.read_bytes() for piece in pieces)
+    return files
 
 
 def test_each_kind_of_file_gets_its_status(spark, tmp_path):
@@ -79,8 +90,7 @@ def test_archived_files_are_restored_byte_for_byte(spark, awkward_dir, tmp_path,
     expected = {(batch, name): b"\n".join(lines) for batch, name, lines in archive.fetchall()}
     inbox = tmp_path / "in box"
     unpack_archive(read_csv_lines(spark, awkward_dir), str(inbox))
-    restored = {(int(p.parent.name), unquote(p.name)): p.read_bytes() for p in inbox.glob("*/*")}
-    assert restored == expected
+    assert restored_files(inbox) == expected
 
 
 def test_files_in_pieces_read_as_if_whole(spark, awkward_dir, tmp_path):
@@ -88,16 +98,38 @@ def test_files_in_pieces_read_as_if_whole(spark, awkward_dir, tmp_path):
     unpack_archive(archive, f"{tmp_path}/whole")
     unpack_archive(archive, f"{tmp_path}/cut", lines_per_piece=1)
 
-    pieces = sorted((tmp_path / "cut" / "103").iterdir())
-    (whole,) = (tmp_path / "whole" / "103").iterdir()
-    assert len(pieces) == 8
-    assert b"".join(piece.read_bytes() for piece in pieces) == whole.read_bytes()
+    assert len(list(tmp_path.glob("cut/103/*/line*"))) == 8
+    assert restored_files(tmp_path / "cut") == restored_files(tmp_path / "whole")
 
     cut, uncut = (read_inbox(spark, f"{tmp_path}/{name}") for name in ("cut", "whole"))
     assert_same_rows(cut.where("width > 0"), uncut.where("width > 0"))
     assert_same_rows(csv_records.audit_files(cut), csv_records.audit_files(uncut))
 
 
+def test_any_name_survives_landing(spark, tmp_path):
+    names = ["ж" * 300 + ".csv", "", "name", "_a/..b%41+.pieces"]
+    lines = [(1, name, n, line.encode()) for name in names for n, line in [(1, HEADER), (2, "x")]]
+    unpack_archive(frame(spark, TABLE_SCHEMAS["csv_lines"], lines), str(tmp_path))
+    audit = csv_records.audit_files(read_inbox(spark, str(tmp_path)))
+    assert tuples(audit, "file_name", "data_rows") == [(name, 1) for name in sorted(names)]
+
+
+def test_a_hidden_file_rejects_its_batch(spark, tmp_path):
+    inbox = tmp_path / "inbox"
+    for name in ("1/a.csv", "1/_b.csv", "2/.c.csv", "3/d.csv", "3/_SUCCESS", "_uploading/e.csv"):
+        write_file(inbox / name, HEADER, record())
+    files = csv_records.check_files(read_inbox(spark, str(inbox)))
+    assert tuples(files, "batch_id", "file_name", "status", "batch_status") == [
+        (1, "_b.csv", "hidden_name", "file_rejected"),
+        (1, "a.csv", "ok", "file_rejected"),
+        (2, ".c.csv", "hidden_name", "file_rejected"),
+        (3, "d.csv", "ok", "accepted"),
+    ]
+    for path in (f"{inbox}/1", f"{inbox}/1/*.csv"):
+        with pytest.raises(FileRejectedError, match="_b.csv cannot be imported: hidden_name"):
+            monthly_load.import_files(spark, [path])
+
+
 def test_a_batch_is_stored_sorted_in_small_row_groups(spark, tmp_path, region_countries):
     def month(name, hours):
         regions = {code: (None, "Westrow", "Drummack")[code % 3] for code in range(2000, 2030)}
@@ -125,8 +157,10 @@ def test_a_rerun_replaces_its_own_batch_only(spark, tmp_path, region_countries):
     for batch_id, code in ((1, 2001), (2, 2002), (1, 2003)):
         path = write_file(tmp_path / f"{code}.csv", HEADER, record(code))
         monthly_load.load_monthly_files(spark, [path], output, region_countries, batch_id)
-    stored = read_table(spark, f"{output}/curated")
+    stored = spark.read.parquet(f"{output}/curated")
     assert tuples(stored, "batch_id", "forecast_site_code") == [(1, 2003), (2, 2002)]
+    by_path = f"SELECT batch_id, forecast_site_code FROM '{output}/curated/**/*.parquet'"
+    assert sorted(duckdb.sql(by_path).fetchall()) == [(1, 2003), (2, 2002)]
 
 
 @pytest.mark.parametrize(
@@ -143,7 +177,7 @@ def test_one_fault_stores_nothing_and_is_logged(spark, tmp_path, fault, error, l
     with pytest.raises(error):
         monthly_load.load_monthly_files(spark, [good, bad], f"{tmp_path}/out")
 
-    assert read_table(spark, f"{tmp_path}/out/curated").isEmpty()
+    assert not list(tmp_path.glob("out/curated/*"))
     (entry,) = read_table(spark, f"{tmp_path}/out/error_log").collect()
     assert Path(entry.file_name).name == "bad.csv"
     assert (entry.line_no, entry.column_name, entry.rule_name, entry.cell_value) == logged

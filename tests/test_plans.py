@@ -8,9 +8,8 @@ from skyledger.catalog import all_queries
 
 
 @pytest.fixture
-def plan_of(spark, small_dir, setting, capsys):
-    """A query's physical plan, for a feed with enough splits to keep all cores busy."""
-    setting("spark.sql.files.maxPartitionBytes", "500")
+def plan_of(spark, small_dir, capsys):
+    """A query's physical plan."""
 
     def explain(name, mode="formatted"):
         all_queries()[name](spark, small_dir).explain(mode)
@@ -33,7 +32,7 @@ def nodes(plan: str) -> list[str]:
         ("rolling_temperature", 2),
         ("fog_episodes", 2),
         ("pressure_fall_warnings", 2),
-        ("neighbour_temperature_check", 2),
+        ("neighbour_temperature_check", 1),
     ],
 )
 def test_few_shuffles_no_products_and_no_python(plan_of, name, shuffles):
@@ -42,6 +41,34 @@ def test_few_shuffles_no_products_and_no_python(plan_of, name, shuffles):
     assert not [node for node in found if re.search("Cartesian|NestedLoop|Python|Arrow", node)]
 
 
+@pytest.mark.parametrize(
+    "name, table",
+    [
+        ("curate_observations", "observations.parquet"),
+        ("quarantine_bad_reports", "observations.parquet"),
+        ("neighbour_temperature_check", "observations.parquet"),
+        ("monthly_files_to_hottest_day", "curated"),
+    ],
+)
+def test_a_job_scans_its_large_table_once(spark, small_dir, setting, name, table):
+    setting("spark.sql.maxMetadataStringLength", "1000")
+    history = spark._jsparkSession.sharedState().statusStore()
+
+    def last_execution():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return history.executionsList().last().executionId()
+
+    spark.range(1).collect()
+    first = last_execution() + 1
+    all_queries()[name](spark, small_dir).collect()
+    scans = 0
+    for execution in range(first, last_execution() + 1):
+        steps = history.planGraph(execution).allNodes()
+        described = (steps.apply(index).desc() for index in range(steps.size()))
+        scans += sum(text.startswith("FileScan") and f"/{table}]" in text for text in described)
+    assert scans == 1
+
+
 def test_only_the_needed_columns_are_read(plan_of):
     (schema,) = re.findall("ReadSchema: struct<(.*)>", plan_of("reporting_gaps"))
     read = re.findall(r"(\w+):", schema)

@@ -6,13 +6,15 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
-from support import assert_same_rows, by_duckdb, feed, report, tuples
+from support import HEADER, assert_same_rows, by_duckdb, feed, record, report, tuples, write_file
 
 from skyledger.errors import RewriteMismatchError
 from skyledger.operators.readings import delivered_readings
-from skyledger.plans.store import access, compaction, feed_load, maintenance, queries
+from skyledger.plans.store import access, compaction, feed_load, maintenance, publication, queries
 from skyledger.preset import MEASURES
+from skyledger.sources.csv_files import read_files
 from skyledger.sources.exports import write_parquet
+from skyledger.sources.storage import Storage
 from skyledger.sources.stored_table import StoredTable
 from skyledger.workspace import materialize, new_folder
 
@@ -60,9 +62,60 @@ def test_a_table_refuses_updates_in_another_layout(spark, numbers):
         StoredTable(spark, numbers.path, "id % 2").append(spark.range(1))
 
 
-def test_exports_never_replace_a_folder(spark, tmp_path):
-    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
-        write_parquet(spark.range(1), str(tmp_path))
+def test_replacing_a_row_rewrites_its_partition_only(spark, numbers):
+    untouched = numbers.read(["0", "2"]).inputFiles()
+    numbers.replace(spark.range(10, 11), spark.range(21, 22), ["id"])
+    assert ids(numbers.read()) == [0, 5, 15, 20, 21, 25]
+    assert set(untouched) < set(numbers.read().inputFiles())
+
+
+def test_a_writer_merges_and_expires_only_its_own_folders(spark, numbers):
+    earlier = numbers.read()
+    table = StoredTable(spark, numbers.path, "id DIV 10", max_folders=2, kept_versions=1)
+    for number in range(1, 5):
+        table.append(spark.range(number, number + 1))
+    assert ids(numbers.read(["0"])) == [0, 1, 2, 3, 4, 5]
+    assert len(numbers.read(["0"]).inputFiles()) <= 2
+    assert len(table.unused_folders()) <= 4
+    assert ids(earlier) == [0, 5, 10, 15, 20, 25]
+
+
+def test_an_export_replaces_an_earlier_one_only_when_told_to(spark, tmp_path):
+    path = f"{tmp_path}/export"
+    write_parquet(spark.range(0, 9, 1, 3), path)
+    with pytest.raises(FileExistsError):
+        write_parquet(spark.range(1), path)
+    for rows in (spark.range(20, 22, 1, 1), spark.range(30, 35, 1, 5), spark.range(0)):
+        assert ids(write_parquet(rows, path, mode="overwrite")) == ids(rows)
+        assert pq.read_table(path)["id"].to_pylist() == ids(rows)
+    assert [entry.name for entry in tmp_path.iterdir()] == ["export"]
+
+
+def test_an_export_spares_other_files_and_survives_a_failed_rerun(spark, tmp_path):
+    path = f"{tmp_path}/export"
+    write_parquet(spark.range(2), path)
+    with pytest.raises(FileExistsError, match="not an earlier export"):
+        write_parquet(spark.range(1), str(tmp_path), mode="overwrite")
+    failing = spark.range(3).where(F.assert_true(F.col("id") < 2, "stopped").isNull())
+    with pytest.raises(Exception, match="stopped"):
+        write_parquet(failing, path, mode="overwrite")
+    assert ids(spark.read.parquet(path)) == [0, 1]
+
+
+def test_storage_removes_nothing_that_it_did_not_make(spark, tmp_path):
+    with pytest.raises(PermissionError):
+        Storage(spark).remove_own(str(tmp_path))
+
+
+def test_a_publication_replaces_the_last_and_is_read_by_path(spark, tmp_path, region_countries):
+    path, march = f"{tmp_path}/all", write_file(tmp_path / "a.csv", HEADER, record(), record(2001))
+    for codes in ([2000, 2002, 2003], [2000, 2004, 1]):
+        live = feed(spark, [report(code) for code in codes])
+        publication.publish(read_files(spark, [march]), live, region_countries, path)
+    published = pq.read_table(path)
+    added = ["ObservationDateTime", "VisibilityDescription", "WindCompass", "WeatherType"]
+    assert published.column_names == [*HEADER.split(","), *added]
+    assert sorted(published["ForecastSiteCode"].to_pylist()) == [2000, 2001, 2004]
 
 
 def test_scratch_tables_lie_in_the_shared_folder(spark):
@@ -100,7 +153,18 @@ def test_upserts_do_not_depend_on_order_or_repeats(spark, tmp_path):
     hours = maintenance.CurrentHours(spark, str(tmp_path))
     for increment in ([correction], [first, report(hour=30)], [correction], []):
         hours.upsert(delivered_readings(feed(spark, increment), *MEASURES))
-    assert tuples(hours.table.read(), "screen_temperature") == [(None,), (8.0,)]
+    assert tuples(hours.read(), "screen_temperature") == [(None,), (8.0,)]
+
+
+def test_a_late_correction_leaves_every_stored_file_alone(spark, tmp_path):
+    hours = maintenance.CurrentHours(spark, str(tmp_path))
+    hours.upsert(delivered_readings(feed(spark, [report(2000), report(2001)]), *MEASURES))
+    stored = set(hours.table.read().inputFiles())
+    correction = report(delay_minutes=9000, screen_temperature=1.0)
+    hours.upsert(delivered_readings(feed(spark, [correction]), *MEASURES))
+    assert stored < set(hours.table.read().inputFiles())
+    assert hours.table.read().count() == 3
+    assert tuples(hours.read(), "screen_temperature") == [(1.0,), (8.0,)]
 
 
 def test_refreshing_again_changes_nothing(spark, tmp_path):

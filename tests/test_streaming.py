@@ -1,6 +1,10 @@
 """Streams end up right when reports come in any order and the job is killed between two writes."""
 
+import random
 from datetime import timedelta
+from itertools import pairwise
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -19,14 +23,16 @@ from support import (
 
 from skyledger.catalog import all_queries, duckdb_sql
 from skyledger.sources.storage import Storage
+from skyledger.sources.stored_table import KEPT_VERSIONS, MAX_FOLDERS
 from skyledger.sources.tables import read_observations
 from skyledger.streaming import queries
+from skyledger.streaming.conditions import arrival_block
 from skyledger.streaming.curation import CurateFeed, HottestDays
 from skyledger.streaming.file_ingest import FileIngest
 from skyledger.streaming.job import replay, watch_feed
 from skyledger.streaming.monitoring import QualityMonitor, SilentStations
 from skyledger.streaming.wind import GaleEpisodes, RegionalWind
-from skyledger.workspace import materialize
+from skyledger.workspace import materialize, new_folder
 
 FEED_STREAMS = {
     name: query
@@ -132,3 +138,66 @@ def test_each_file_is_stored_or_rejected_once(spark, tmp_path, region_countries,
         (2, "mark.csv", "empty"),
         (2, "undecodable.csv", "bad_encoding"),
     ]
+
+
+def test_a_file_in_pieces_is_judged_whole_when_its_name_comes(spark, tmp_path, region_countries):
+    inbox = tmp_path / "inbox"
+    job = FileIngest(spark, f"{tmp_path}/out", str(inbox), region_countries)
+    endings = {"good": record(hour=1), "bad": record(wind_speed="x")}
+    for name in endings:
+        write_file(inbox / "1" / f"{name}.pieces" / "line1", HEADER, record())
+    job.start(job.watch()).awaitTermination()
+    assert job.result().isEmpty() and job.rejected.read().isEmpty()
+
+    for name, ending in endings.items():
+        write_file(inbox / "1" / f"{name}.pieces" / "line3", "", ending)
+        write_file(inbox / "1" / f"{name}.pieces" / "name", f"{name}.csv")
+    write_file(inbox / "1" / "_hidden.csv", HEADER, record())
+    job.start(job.watch()).awaitTermination()
+    assert tuples(job.result(), "file_name", "stored_rows") == [("good.csv", 2)]
+    rejected = [(1, "_hidden.csv", "hidden_name"), (1, "bad.csv", "validation_failed")]
+    assert tuples(job.rejected.read()) == rejected
+
+
+def test_twenty_triggers_leave_no_scratch_and_few_folders(spark, tmp_path, region_countries):
+    inbox, scratch = tmp_path / "inbox", Path(urlparse(new_folder(spark, "probe")).path).parent
+    for number in range(20):
+        write_file(inbox / str(number) / "a.csv", HEADER, record(hour=number))
+    job = FileIngest(spark, f"{tmp_path}/out", str(inbox), region_countries)
+    before = set(scratch.iterdir())
+    query = job.start(job.watch(max_files=1))
+    query.awaitTermination()
+
+    assert query.lastProgress.batchId == 19
+    assert job.curated.read().count() == 20
+    assert set(scratch.iterdir()) == before
+    assert len({Path(uri).parent for uri in job.curated.read().inputFiles()}) <= MAX_FOLDERS
+    assert len(list(tmp_path.glob("out/*/data/*"))) <= MAX_FOLDERS + KEPT_VERSIONS + 1
+
+
+def test_a_gale_from_a_reset_clock_leaves_other_months_alone(spark, tmp_path):
+    job = GaleEpisodes(spark, str(tmp_path))
+    job.apply(job.prepare(feed(spark, [report(hour=h, wind_speed=40.0) for h in (0, 500)])), 0)
+    stored = set(job.result().inputFiles())
+    reset = report(observation_date="2000-01-01T00:00:00", wind_speed=40.0)
+    job.apply(job.prepare(feed(spark, [reset])), 1)
+    assert stored < set(job.result().inputFiles())
+    assert job.result().count() == 3
+
+
+def test_silences_are_right_in_any_order_and_closed_ones_are_not_rewritten(spark, tmp_path):
+    job, heard = SilentStations(spark, str(tmp_path)), random.Random(0).sample(range(1200), 150)
+    for step in range(3):
+        job.apply(job.prepare(feed(spark, [report(2000, h, 0) for h in heard[step::3]])), step)
+    closed = set(job.result().inputFiles())
+    job.apply(job.prepare(feed(spark, [report(2000, 1210, 0)])), 3)
+
+    times = [START + timedelta(hours=hour) for hour in sorted([*heard, 1210])]
+    gaps = [(2000, a, b) for a, b in pairwise(times) if b - a > timedelta(hours=6)]
+    assert tuples(job.result()) == gaps
+    assert closed < set(job.result().inputFiles())
+
+
+def test_a_flooded_station_hour_spans_many_blocks(spark):
+    flood = feed(spark, [report(delay_minutes=number / 100) for number in range(1000)])
+    assert max(row["count"] for row in flood.groupBy(arrival_block()).count().collect()) <= 2
