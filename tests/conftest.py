@@ -1,9 +1,12 @@
 import os
 
+import pyarrow.parquet as pq
 import pytest
 from awkward_rows import write_awkward_tables
+from support import arrow_table, tuples
 
 from skyledger.session import build_session
+from skyledger.sources.tables import TABLE_SCHEMAS
 
 
 @pytest.fixture(scope="session")
@@ -49,6 +52,21 @@ def region_countries(spark):
     )
 
 
+@pytest.fixture
+def answer(spark, tmp_path):
+    """A query's sorted rows on the given reports and other tables, with doubles to six places."""
+
+    def run(query, reports=(), **tables):
+        tables["observations"] = [tuple(row.values()) for row in reports]
+        tables["region_countries"] = [("Westrow", "Westland"), ("Kelder", "Westland")]
+        for name, schema in TABLE_SCHEMAS.items():
+            pq.write_table(arrow_table(schema, tables.get(name, ())), tmp_path / f"{name}.parquet")
+        rows = tuples(query(spark, str(tmp_path)))
+        return [tuple(round(v, 6) if isinstance(v, float) else v for v in row) for row in rows]
+
+    return run
+
+
 @pytest.fixture
 def setting(spark):
     """Change a session setting for one test."""

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from functools import cache
 from itertools import count
 from pathlib import Path
@@ -13,12 +13,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from skyledger.catalog import with_shared_terms
 from skyledger.preset import FEED_SCHEMA, SOURCE_COLUMNS
 from skyledger.sources.tables import TABLE_SCHEMAS
 
 START = datetime(2024, 3, 25)
+MARCH, APRIL = date(2024, 3, 1), date(2024, 4, 1)
 HEADER = (
     "ForecastSiteCode,ObservationTime,ObservationDate,WindDirection,WindSpeed,WindGust,Visibility,"
     "ScreenTemperature,Pressure,SignificantWeatherCode,SiteName,Latitude,Longitude,Region,Country"
@@ -57,11 +60,33 @@ def feed(spark: SparkSession, reports: Iterable[dict]) -> DataFrame:
 
 def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
     """A small table that lives in the JVM, so that using it starts no Python workers."""
-    empty = spark.createDataFrame([], schema).limit(0)
-    table = pa.Table.from_pylist(
-        [dict(zip(empty.columns, row)) for row in rows], empty.toArrow().schema
-    )
-    return spark.createDataFrame(table, empty.schema) if table.num_rows else empty
+    table, types = arrow_table(schema, rows), StructType.fromDDL(schema)
+    if not table.num_rows:
+        return spark.createDataFrame([], types).limit(0)
+    return spark.createDataFrame(table, types)
+
+
+def arrow_table(schema: str, rows: Iterable[tuple]) -> pa.Table:
+    columns = to_arrow_schema(StructType.fromDDL(schema))
+    return pa.Table.from_pylist([dict(zip(columns.names, row)) for row in rows], columns)
+
+
+def series(column: str, values: Iterable | dict, code: int = 2000, **others) -> list[dict]:
+    """A report for each value of one column: by hour, or for the hours from 0 on."""
+    by_hour = values.items() if isinstance(values, dict) else enumerate(values)
+    return [report(code, hour, **{column: value}, **others) for hour, value in by_hour]
+
+
+def temperatures(values: Iterable | dict, code: int = 2000, **others) -> list[dict]:
+    return series("screen_temperature", values, code, **others)
+
+
+def at(hour: float) -> datetime:
+    return START + timedelta(hours=hour)
+
+
+def day(number: int) -> date:
+    return at(24 * number).date()
 
 
 def record(code: int = 2000, hour: int = 0, **values) -> str:
