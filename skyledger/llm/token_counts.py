@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.batches import slices
-from skyledger.llm.lookup import build_side, join_lookup
+from skyledger.llm.lookup import join_lookup
 from skyledger.operators.joins import join_null_safe
 from skyledger.sources.storage import Storage
 from skyledger.workspace import materialize
@@ -71,7 +71,7 @@ def count_tokens(
     The cache maps the SHA-256 of a normalised text to its count, in one folder per tokenizer
     version. Only distinct texts that it lacks are encoded, and they are appended to it. Normalising
     turns null into the empty text and then applies `normalise`; both counts describe its result.
-    With few misses no text is shuffled, and with many each is shuffled once, by id and digest.
+    Unless the misses are few enough for Spark to broadcast, the texts are shuffled once, by id.
 
     Null and repeated ids keep their rows, other columns are ignored, and no rows give no rows.
     """
@@ -89,7 +89,7 @@ def count_tokens(
     first_id, copies = F.min("doc_id").alias("doc_id"), F.count("*").alias("key_rows")
     distinct = materialize(digests.groupBy("digest").agg(first_id, copies))
 
-    misses = build_side(distinct.drop("key_rows").join(cached(), "digest", "left_anti"))
+    misses = materialize(distinct.drop("key_rows").join(cached(), "digest", "left_anti"))
     if not misses.isEmpty():
         missed = join_null_safe(texts, misses, ["doc_id", "digest"]).select("digest", "text")
         # Jobs that share the cache append folders of their own, and may count the same text.
