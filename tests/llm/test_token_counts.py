@@ -1,4 +1,5 @@
 import os
+import random
 
 import pytest
 from made_up_texts import DOCUMENTS, ODD_DOCUMENTS, in_any_order
@@ -31,6 +32,15 @@ def test_counts_are_the_library_s(spark, tmp_path, name):
     assert in_any_order(counts.collect()) == in_any_order(expected)
 
 
+def test_counting_word_by_word_changes_no_count():
+    draw, encode = random.Random(0), encoder("byte_bpe_50k.json")
+    signs = [*"   ab1é'.\n\t\x1c\x85\xa0\u2003😀", "'s", "<|endoftext|>"]
+    texts = ["".join(draw.choices(signs, k=draw.randrange(14))) for _ in range(20_000)]
+    count = Vocabulary.from_file(path_of("byte_bpe_50k.json")).counter()
+    assert count(texts) == [len(encode(text)) for text in texts]
+    assert count([""]) == [0]
+
+
 def test_only_distinct_misses_are_encoded_and_each_version_has_its_own(spark, tmp_path):
     def entries_after(texts, name="byte_bpe_50k.json", **options):
         docs = spark.createDataFrame(list(enumerate(texts)), DOCUMENTS)
