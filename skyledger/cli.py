@@ -46,7 +46,7 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _audit(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Say of each CSV file whether it could be loaded, without storing anything."""
     files = csv_records.audit_files(read_files(spark, args.files))
-    return files.drop("batch_id", "header_line", "header_width").orderBy("file_name")
+    return files.drop("batch_id", "header_line", "last_block", "header_width").orderBy("file_name")
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

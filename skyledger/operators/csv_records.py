@@ -34,6 +34,9 @@ FILE_REJECTED = "file_rejected"
 VALIDATION_FAILED = "validation_failed"
 ACCEPTED = "accepted"
 
+# Lines join their file by block, so that a huge file is spread even if files aren't broadcast.
+_LINE_BLOCK = "pmod(line_no DIV 100000, 4096)"
+
 
 def split_lines(lines: DataFrame, fields: Sequence[Field] = SOURCE_FIELDS) -> DataFrame:
     """Replace `raw_line` by its `raw_fields`, and by what the file checks need to know.
@@ -98,6 +101,7 @@ def audit_files(parsed: DataFrame, fields: Sequence[Field] = SOURCE_FIELDS) -> D
         .agg(
             F.expr("every(decodable) AS decodable"),
             F.expr("min(line_no) AS header_line"),
+            F.expr(f"max({_LINE_BLOCK}) AS last_block"),
             F.expr("min_by(width, line_no) AS header_width"),
             F.expr("min_by(is_expected, line_no) AS header_is_expected"),
             F.expr(over_records("1")).alias("data_rows"),
@@ -143,8 +147,9 @@ def records_of(
 
 def record_lines(parsed: DataFrame, files: DataFrame) -> DataFrame:
     """The parsed lines that are records of the audited `files`."""
-    located = parsed.join(files.select(*FILE, "header_line"), list(FILE))
-    return located.where("line_no > header_line AND width IS NOT NULL").drop("header_line")
+    blocks = files.select(*FILE, "header_line", F.expr("explode(sequence(0, last_block)) AS block"))
+    located = parsed.withColumn("block", F.expr(_LINE_BLOCK)).join(blocks, [*FILE, "block"])
+    return located.where("line_no > header_line AND width IS NOT NULL").drop("header_line", "block")
 
 
 def header_lines(parsed: DataFrame, files: DataFrame) -> DataFrame:

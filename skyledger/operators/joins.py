@@ -1,19 +1,72 @@
-"""Joins in which a null key is a value like any other."""
+"""Joins for keys that may be null, or that a large share of the rows may have."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.columns import sql_name
+from skyledger.workspace import materialize
+
+# Only tables of a few narrow columns are broadcast, so this many rows are some tens of MB.
+BROADCAST_ROWS = 200_000
+_LEAST_ROWS_PER_SALT = 128
 
 
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """An inner or left equi-join where null matches null. The result has the left side's keys."""
-    renamed = {key: f"_right_{key}" for key in keys}
+    renamed = {key: unused_name(left, f"_right_{key}") for key in keys}
     equal = " AND ".join(f"{sql_name(key)} <=> {sql_name(other)}" for key, other in renamed.items())
     return left.join(right.withColumnsRenamed(renamed), F.expr(equal), how).drop(*renamed.values())
+
+
+def join_lookup(
+    rows: DataFrame, table: DataFrame, key: str, spread_by: Column | str, how: str = "inner"
+) -> DataFrame:
+    """Join `rows` with a table of bounded-width columns and one row per `key`, inner or left.
+
+    The table's `key_rows` says how many rows have each key. Up to `BROADCAST_ROWS` keys are
+    broadcast. Beyond that a key gets salts in proportion to its rows, and the hash of `spread_by`
+    picks a row's salt, so a retried task sends every row to the same place.
+    """
+    table = materialize(table)
+    keys, total = table.agg(F.count("*"), F.sum("key_rows")).first()
+    if keys <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(table.drop("key_rows")), key, how)
+
+    # At most BROADCAST_ROWS keys can each have more than this many rows.
+    rows_per_salt = max(total / BROADCAST_ROWS, _LEAST_ROWS_PER_SALT)
+    salt = unused_name(rows, "salt")
+    table = table.withColumn(salt, F.ceil(F.col("key_rows") / rows_per_salt)).drop("key_rows")
+    hot = table.where(F.col(salt) > 1).select(key, salt)
+    salted = rows.join(F.broadcast(hot), key, "left").withColumn(
+        salt, F.pmod(F.xxhash64(spread_by), F.coalesce(salt, F.lit(1)))
+    )
+    copies = table.withColumn(salt, each_below(F.col(salt)))
+    return salted.join(copies, [key, salt], how).drop(salt)
+
+
+def build_side(table: DataFrame) -> DataFrame:
+    """Mark a table of bounded-width columns as a join's hashed side, so the other isn't sorted.
+
+    It is counted, and broadcast if it has no more than `BROADCAST_ROWS` rows.
+    """
+    table = materialize(table)
+    return table.hint("broadcast" if table.count() <= BROADCAST_ROWS else "shuffle_hash")
+
+
+def each_below(count: Column) -> Column:
+    """One row for each of 0, 1, ... below a positive `count`."""
+    return F.explode(F.sequence(F.lit(0).cast("bigint"), count - 1))
+
+
+def unused_name(rows: DataFrame, stem: str) -> str:
+    """A name for a working column that none of the caller's columns has."""
+    taken = {name.lower() for name in rows.columns}
+    while stem.lower() in taken:
+        stem += "_"
+    return stem

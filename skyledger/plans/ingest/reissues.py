@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.times import month_start, with_hour
 from skyledger.operators import csv_records, curation
+from skyledger.operators.joins import join_lookup
 from skyledger.plans.ingest.monthly_load import accepted_records
 from skyledger.preset import CODE, MEASURES, TEMPERATURE
 from skyledger.sources.stored_table import StoredTable
@@ -65,15 +66,17 @@ def reissue_differences(lines: DataFrame) -> DataFrame:
     records = accepted_records(lines, csv_records.check_files(lines))
     rows = _with_month(curation.correct_names(records))
     deliveries = Window.partitionBy(_STATION_MONTH).orderBy("batch_id")
+    covered = F.struct(*_COVERAGE).alias("covered")
     sequence = (
-        rows.select(_COVERAGE)
-        .distinct()
+        rows.groupBy(_COVERAGE)
+        .agg(F.count("*").alias("key_rows"))
         .withColumn("earlier", F.lag("batch_id").over(deliveries))
         .withColumn("later", F.lead("batch_id").over(deliveries))
+        .select(covered, "key_rows", "earlier", "later")
     )
     comparison = ["batch_id", "previous_batch_id"]
     entered = (
-        rows.join(materialize(sequence), _COVERAGE)
+        join_lookup(rows.select("*", covered), sequence, "covered", spread_by="line_no")
         .selectExpr(
             """stack(2, batch_id, earlier, true, later, batch_id, false)
                AS (batch_id, previous_batch_id, in_later)""",
