@@ -2,7 +2,7 @@
 
 Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z in lower case. A *window*
 is `window` consecutive words of an item, or a whole item that is shorter. The items become a
-suffix automaton, which every task streams its words through, so the corpus is never shuffled.
+suffix automaton, which every task streams its own documents' words through.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Iterable
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
@@ -19,9 +20,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.batches import slices, struct_array
-from skyledger.llm.lookup import unused_name
 from skyledger.llm.suffix_automaton import SuffixAutomaton
 from skyledger.llm.words import ASCII_NON_ALPHANUMERIC, Words
+from skyledger.operators.joins import unused_name
 from skyledger.workspace import materialize
 
 WINDOW = 10
@@ -50,13 +51,14 @@ def find_overlaps(
     - `longest_match`: the longest run of one item's words that ends in a hit window.
 
     A task holds the automaton for about `shard_bytes` of items, which takes some 100 times that in
-    memory. A larger benchmark is dealt into shards, each costing one more pass over the documents.
+    memory. A larger benchmark is dealt into shards. Each costs one more scan of the texts, and
+    their findings are joined back once.
 
     Null texts have no words. Items without words match nothing; those with a null id hit words
     but are not listed. Every row stays, and columns with the names above are replaced.
     """
     found = unused_name(docs, "found")
-    scanned = _scan(docs, F.col("text"), found, benchmark, window, shard_bytes)
+    scanned = _scan(docs, "text", found, _shards(benchmark, shard_bytes), window)
     return scanned.withColumns({name: F.col(found)[name] for name in _FINDINGS}).drop(found)
 
 
@@ -73,17 +75,21 @@ def remove_overlaps(
     together the two ends of another window. `n_chars`, if present, follows the cuts. Rows without
     a hit, null and empty texts among them, stay exactly as they are.
     """
-    found, again = unused_name(docs, "found"), unused_name(docs, "again")
+    shards = _shards(benchmark, shard_bytes)
+    found, rest = unused_name(docs, "found"), unused_name(docs, "rest")
     n_hit = F.col(found)["n_hit"]
-    scanned = _scan(docs, F.col("text"), found, benchmark, window, shard_bytes)
-    cut = scanned.where(n_hit <= max_coverage * F.col(found)["n_words"]).withColumn(
-        "text", F.when(n_hit > 0, _without(F.col(found)["spans"])).otherwise(F.col("text"))
+    cut = (
+        _scan(docs, "text", found, shards, window)
+        .where(n_hit <= max_coverage * F.col(found)["n_words"])
+        .withColumn(rest, F.when(n_hit > 0, _without(F.col(found)["spans"])))
+        .drop(found)
     )
-    cut_text = F.when(n_hit > 0, F.col("text"))
+    # Every shard looks at what is left of the cut texts, which must not mean cutting them anew.
+    cut = materialize(cut) if len(shards) > 1 else cut
+    clean = _scan(cut, rest, found, shards, window).where(n_hit == 0)
     if "n_chars" in docs.columns:
-        cut = cut.withColumn("n_chars", F.coalesce(F.length(cut_text), "n_chars"))
-    checked = _scan(cut, cut_text, again, benchmark, window, shard_bytes)
-    return checked.where(F.col(again)["n_hit"] == 0).drop(found, again)
+        clean = clean.withColumn("n_chars", F.coalesce(F.length(rest), "n_chars"))
+    return clean.withColumn("text", F.coalesce(rest, "text")).drop(found, rest)
 
 
 def _without(spans: Column) -> Column:
@@ -93,22 +99,40 @@ def _without(spans: Column) -> Column:
     return F.array_join(F.array_remove(kept, ""), "\n")
 
 
-def _scan(
-    docs: DataFrame, text: Column, name: str, benchmark: DataFrame, window: int, shard_bytes: int
-) -> DataFrame:
-    """Add the findings as a struct. Each shard of the benchmark adds to those of the last."""
-    if window < 1:
-        raise ValueError("A window needs at least one word.")
+def _shards(benchmark: DataFrame, shard_bytes: int) -> list[DataFrame]:
     items = benchmark.select(F.col("item_id").cast("string"), "text").dropna(subset="text")
     items = items.distinct()
     size = items.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 1
-    shards = math.ceil(size / shard_bytes)
-    docs = docs.withColumn(name, F.lit(None).cast(_FINDINGS_TYPE))
-    for shard in range(shards):
-        own = items.where(F.pmod(F.xxhash64("item_id", "text"), shards) == shard).toArrow()
-        scan = F.arrow_udf(_Matcher(own, window).scan, _FINDINGS_TYPE).asNondeterministic()
-        docs = (materialize(docs) if shard else docs).withColumn(name, scan(text, name))
-    return docs
+    count = math.ceil(size / shard_bytes)
+    return [items.where(F.pmod(F.xxhash64("item_id", "text"), count) == n) for n in range(count)]
+
+
+def _scan(docs: DataFrame, text: str, name: str, shards: list[DataFrame], window: int) -> DataFrame:
+    """Add the findings as a struct. The last shard merges its own with those of all the others."""
+    if window < 1:
+        raise ValueError("A window needs at least one word.")
+    nothing, digest = F.lit(None).cast(_FINDINGS_TYPE), unused_name(docs, "digest")
+
+    def findings(shard: DataFrame, earlier: Column) -> Column:
+        scan = F.arrow_udf(_Matcher(shard.toArrow(), window).scan, _FINDINGS_TYPE)
+        return scan.asNondeterministic()(text, earlier)
+
+    def hits(shard: DataFrame) -> DataFrame:
+        scanned = docs.select(text, findings(shard, nothing).alias(name))
+        hit = scanned.where(F.col(name)["n_hit"] > 0)
+        return materialize(hit.select(F.sha2(text, 256).alias(digest), f"{name}.*").distinct())
+
+    *others, last = shards
+    if not others:
+        return docs.withColumn(name, findings(last, nothing))
+    merged = [
+        (F.max(field) if kind == "bigint" else F.flatten(F.collect_list(field))).alias(field)
+        for field, kind in _FINDINGS.items()
+    ]
+    earlier = reduce(DataFrame.union, map(hits, others)).groupBy(digest)
+    earlier = materialize(earlier.agg(F.struct(*merged).alias(name)))
+    joined = docs.withColumn(digest, F.sha2(text, 256)).join(earlier, digest, "left")
+    return joined.withColumn(name, findings(last, F.col(name))).drop(digest)
 
 
 class _Matcher:

@@ -17,8 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.batches import map_texts, offsets, places, struct_array, utf8
-from skyledger.llm.lookup import bounded_sample, unused_name
-from skyledger.llm.training import Adam, log_softmax
+from skyledger.llm.training import Adam, bounded_sample, log_softmax
+from skyledger.operators.joins import unused_name
 
 UNDETERMINED = "und"
 WINDOW = 64

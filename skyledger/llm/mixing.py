@@ -15,8 +15,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.llm.lookup import each_below, join_lookup, unused_name
 from skyledger.llm.words import word_count
+from skyledger.operators.joins import each_below, join_lookup, unused_name
 from skyledger.workspace import materialize
 
 

@@ -23,10 +23,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.llm.batches import map_texts, offsets, slices
-from skyledger.llm.lookup import build_side, each_below, join_lookup, unused_name
 from skyledger.llm.min_max_hashing import SKETCH_TYPE, MinMaxHasher
 from skyledger.operators.components import with_component
-from skyledger.operators.joins import join_null_safe
+from skyledger.operators.joins import (
+    build_side,
+    each_below,
+    join_lookup,
+    join_null_safe,
+    unused_name,
+)
 from skyledger.workspace import materialize
 
 FOLLOWERS_PER_TILE = 64

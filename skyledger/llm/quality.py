@@ -10,9 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.batches import map_texts, run_starts, segment_sums, struct_array, utf8
-from skyledger.llm.lookup import bounded_sample, unused_name
 from skyledger.llm.rule_ensemble import RuleEnsemble, fit_rule_ensemble
+from skyledger.llm.training import bounded_sample
 from skyledger.llm.words import Words, mix
+from skyledger.operators.joins import unused_name
 
 _PROSE_MARKS = ".,;:'\"()-?"
 # Statistics that are the share of a text's bytes in some set.

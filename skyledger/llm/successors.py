@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.llm.batches import map_texts, struct_array
-from skyledger.llm.lookup import unused_name
+from skyledger.operators.joins import unused_name
 from skyledger.workspace import materialize
 
 _BLOCKS_PER_PARTITION = 32

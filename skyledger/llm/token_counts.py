@@ -18,8 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.batches import offsets, segment_sums, slices
-from skyledger.llm.lookup import join_lookup
-from skyledger.operators.joins import join_null_safe
+from skyledger.operators.joins import join_lookup, join_null_safe
 from skyledger.sources.storage import Storage
 from skyledger.workspace import materialize
 

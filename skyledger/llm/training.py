@@ -1,10 +1,23 @@
-"""What the small neural models share: an optimiser and two activation functions."""
+"""What the models share: bounded samples, an optimiser and two activation functions."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 import numpy as np
+from pyspark.sql import DataFrame
+
+from skyledger.operators.ordered import row_hash
+from skyledger.workspace import materialize
+
+
+def bounded_sample(rows: DataFrame, limit: int) -> DataFrame:
+    """The `limit` rows with the lowest hashes, which don't depend on how rows are partitioned."""
+    rows = materialize(rows)
+    share = min(1.0, 2 * (limit + 100) / max(rows.count(), 1))
+    draw = row_hash(rows) / 2.0**64 + 0.5
+    # The filter keeps every task from sending `limit` rows of its own to the final one.
+    return rows.where(draw <= share).orderBy(draw).limit(limit)
 
 
 class Adam:

@@ -75,7 +75,7 @@ def test_spans_are_cut_and_documents_that_are_mostly_spans_go(spark):
         (3, f"{clean} one two two three four three"),
         *ODD_DOCUMENTS,
     ]
-    docs = spark.createDataFrame(rows, DOCUMENTS).selectExpr("*", "-1L AS n_chars", "7 AS again")
+    docs = spark.createDataFrame(rows, DOCUMENTS).selectExpr("*", "-1L AS n_chars", "7 AS rest")
     benchmark = spark.createDataFrame([(1, "one two three four")], ITEMS)
     cut = f"É😀 {clean}: \n. {clean} "
     expected = [(1, cut, len(cut), 7), *((*row, -1, 7) for row in ODD_DOCUMENTS)]
@@ -83,6 +83,8 @@ def test_spans_are_cut_and_documents_that_are_mostly_spans_go(spark):
     assert in_any_order(cleaned.collect()) == in_any_order(expected)
     assert "Exchange" not in plan_of(cleaned)
     assert find_overlaps(docs, benchmark, window=3).first().longest_match == 4
+    sharded = remove_overlaps(docs, benchmark, window=3, shard_bytes=12)
+    assert in_any_order(sharded.collect()) == in_any_order(expected)
 
 
 def test_empty_tables(spark):
