@@ -2,11 +2,12 @@
 
 The method alternates the large-star and small-star steps of Kiveris et al., "Connected Components
 in MapReduce and Beyond" (2014), which need few passes and never add links. Between passes, each
-task joins up the components that it can see within one Arrow batch.
+task joins up the components that it can see within one batch of links.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,10 +17,13 @@ from pyspark.sql import functions as F
 
 from skyledger.workspace import materialize
 
+LINKS_PER_BATCH = 500_000
+
 
 def with_component(rows: DataFrame, node: str, links: DataFrame) -> DataFrame:
     """Add `component`: the lowest node that `links` (`node`, `other`) connect with the row's."""
-    stars = _contract_batches(links)
+    links = materialize(links)
+    stars = _contract_batches(links.coalesce(math.ceil((links.count() or 1) / LINKS_PER_BATCH)))
     while not _are_stars(stars):
         stars = _contract_batches(_small_star(_large_star(stars)))
     labelled = rows.join(stars.toDF(node, "component"), node, "left")
@@ -28,9 +32,20 @@ def with_component(rows: DataFrame, node: str, links: DataFrame) -> DataFrame:
 
 def _contract_batches(links: DataFrame) -> DataFrame:
     """Replace each batch of links by links from its nodes down to the lowest they reach in it."""
+    size = LINKS_PER_BATCH
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+        held = []
         for batch in batches:
+            held.append(batch)
+            if sum(map(len, held)) >= size:
+                yield pa.Table.from_batches(held)
+                held = []
+        if held:
+            yield pa.Table.from_batches(held)
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in gathered(batches):
             both_ends = np.concatenate([batch["node"], batch["other"]])
             nodes, ends = np.unique(both_ends, return_inverse=True)
             left, right = np.split(ends, 2)

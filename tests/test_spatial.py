@@ -74,7 +74,9 @@ def test_spanning_links_connect_what_all_close_pairs_do(spark):
     assert len(links) < len(close) / 20
 
 
-def test_components_of_a_long_chain_and_a_hub(spark, setting):
+@pytest.mark.parametrize("batch", [10, 500_000])
+def test_components_of_a_long_chain_and_a_hub(spark, setting, monkeypatch, batch):
+    monkeypatch.setattr("skyledger.operators.components.LINKS_PER_BATCH", batch)
     setting("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
     nodes = np.random.default_rng(4).permutation(1000).tolist()
     chain, hub = list(zip(nodes[:500], nodes[1:500])), [(nodes[500], n) for n in nodes[500:900]]
