@@ -114,7 +114,9 @@ def _link(docs: DataFrame, hasher: MinMaxHasher) -> tuple[DataFrame, DataFrame]:
     followers = followers.select("bucket", "node", F.lit(1).alias("weight"))
     unsettled = _unsettled(with_component(followers, "node", links))
     if not unsettled.isEmpty():
-        tiles = _block_tiles(_unsettled(_could_link(unsettled, texts, hasher)))
+        # A large group dominates a bucket in every band. As one bucket, they need fewer tiles.
+        pooled = unsettled.selectExpr("major AS bucket", "node", "component").distinct()
+        tiles = _block_tiles(_unsettled(_could_link(pooled, texts, hasher)))
         links = links.union(_confirm(tiles, texts, hasher))
     return rows, materialize(with_component(nodes.drop("buckets"), "node", links))
 
@@ -191,7 +193,7 @@ def _could_link(members: DataFrame, texts: DataFrame, hasher: MinMaxHasher) -> D
         .where(100 * F.col("count") >= hasher.percent * F.col("size"))
         .select("node", (F.col("size") + _MEMBER_SHINGLES).alias("weight"))
     )
-    return members.select("bucket", "node", "component").join(suspects, "node")
+    return members.join(suspects, "node")
 
 
 def _block_tiles(members: DataFrame) -> DataFrame:

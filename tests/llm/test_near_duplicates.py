@@ -11,7 +11,7 @@ from skyledger.llm import near_duplicates
 from skyledger.llm.min_max_hashing import MinMaxHasher
 from skyledger.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
 from skyledger.llm.queries import near_duplicate_groups
-from skyledger.operators import joins
+from skyledger.operators import components, joins
 
 
 def brute_force(rows):
@@ -55,6 +55,7 @@ def test_groups_are_those_of_comparing_all_pairs(spark, monkeypatch, cramped):
         monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 9000)
         monkeypatch.setattr(near_duplicates, "FOLLOWERS_PER_TILE", 4)
         monkeypatch.setattr(joins, "BROADCAST_ROWS", 3)
+        monkeypatch.setattr(components, "LINKS_PER_BATCH", 10)
     rows = hard_documents()
     docs = spark.createDataFrame(rows, DOCUMENTS).withColumn("digest", F.lit("unrelated"))
     assert in_any_order(group_near_duplicates(docs).collect()) == in_any_order(brute_force(rows))
