@@ -17,54 +17,44 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.exact import floor_div
 from skyledger.operators.joins import join_null_safe
+from skyledger.workspace import materialize
 
 TURN_START = "<|im_start|>"
 TURN_END = "<|im_end|>\n"
 # Events that set a message's whole text, and the one that adds to it.
 REPLACING = ("message", "edit", "regenerate")
 DELTA = "delta"
+TURNS_PER_SEGMENT = 256
+# A message with more events than this loses its superseded ones before the log is shuffled.
+BUSY_MESSAGE_EVENTS = 10_000
 
 _MESSAGE = ("conv_id", "turn", "message_id")
 _LAST = 2**63 - 1
 
 
+def format_log(
+    events: DataFrame, trained_role: str = "assistant", turns_per_segment: int = TURNS_PER_SEGMENT
+) -> DataFrame:
+    """`fold_events` and then `render_conversations`, with one shuffle of the log for both."""
+    return _render(_fold(events, turns_per_segment), trained_role)
+
+
 def fold_events(events: DataFrame) -> DataFrame:
     """The final `role` and `text` of each message (`conv_id`, `turn`, `message_id`) in a log.
 
     Events also have `seq`, `kind`, `role` and `text`. In the order of `seq`, a `delta` appends its
     text, while `message`, `edit` and `regenerate` replace all that came before. The role is the
-    last one given, or empty. Superseded events are dropped before any are gathered, so a task
-    holds no more of a message than its final text, however long its history.
+    last one given, or empty. The log is partitioned by conversation and `segment_of` the turn.
 
     Redelivered events count once. With equal `seq`, replacements come first and then texts decide.
     A null `seq` comes last, a null text is empty, a null key is a key, and other kinds and columns
     are ignored.
     """
-    events = events.where(F.col("kind").isin(*REPLACING, DELTA)).select(
-        *_MESSAGE,
-        "role",
-        F.coalesce(F.col("seq").cast("bigint"), F.lit(_LAST)).alias("seq"),
-        (F.col("kind") != DELTA).alias("replaces"),
-        F.coalesce("text", F.lit("")).alias("text"),
-    )
-    replaces = F.col("replaces")
-    last_role = F.max(F.when(F.isnotnull("role"), F.struct("seq", "role")))["role"]
-    latest = events.groupBy(*_MESSAGE).agg(
-        F.max(F.when(replaces, F.col("seq"))).alias("replaced_at"),
-        F.coalesce(last_role, F.lit("")).alias("role"),
-    )
-    base = F.max(F.when(replaces, F.col("text")))
-    deltas = F.collect_set(F.when(~replaces & (F.col("text") != ""), F.struct("seq", "text")))
-    return (
-        join_null_safe(events.drop("role"), latest, _MESSAGE)
-        .where("replaced_at IS NULL OR seq >= replaced_at")
-        .groupBy(*_MESSAGE, "role")
-        .agg(F.concat_ws("", base, F.sort_array(deltas)["text"]).alias("text"))
-    )
+    return _fold(events, TURNS_PER_SEGMENT).drop("segment")
 
 
 def render_conversations(
-    messages: DataFrame, trained_role: str = "assistant", turns_per_segment: int = 256
+    messages: DataFrame, trained_role: str = "assistant", turns_per_segment: int = TURNS_PER_SEGMENT
 ) -> DataFrame:
     """`conv_id`, `segment`, `formatted` and `loss_spans` from `conv_id`, `turn`, `role` and `text`.
 
@@ -75,32 +65,13 @@ def render_conversations(
     A null role or text is empty and a null turn comes last. Messages of one turn go by role and
     text, repeats included. A null `conv_id` is a conversation, and other columns are ignored.
     """
-    turn = F.coalesce(F.col("turn").cast("bigint"), F.lit(_LAST))
     role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
-    segment = floor_div(turn, turns_per_segment).alias("segment")
-    order = Window.partitionBy("conv_id", "segment").orderBy("turn", "role", "text")
-    end = F.sum(F.length("piece")).over(order.rowsBetween(Window.unboundedPreceding, 0))
+    segment = segment_of("turn", turns_per_segment)
+    return _render(messages.select("conv_id", segment, "turn", role, text), trained_role)
 
-    body = escape(F.col("text"))
-    one_line_role = F.replace(escape(F.col("role")), F.lit("\n"), F.lit("<\\n"))
-    piece = F.concat(F.lit(TURN_START), one_line_role, F.lit("\n"), body, F.lit(TURN_END))
-    start = (F.col("end") - len(TURN_END) - F.length(body)).cast("int")
-    span = F.struct(start.alias("start"), F.length(body).alias("length"))
-    trained = F.when(F.col("role") == trained_role, span).alias("span")
-    return (
-        messages.select("conv_id", segment, turn.alias("turn"), role, text)
-        .repartition("conv_id", "segment")
-        .withColumn("piece", piece)
-        .withColumn("end", end)
-        .groupBy("conv_id", "segment")
-        .agg(F.sort_array(F.collect_list(F.struct("end", "piece", trained))).alias("turns"))
-        .select(
-            "conv_id",
-            "segment",
-            F.array_join("turns.piece", "").alias("formatted"),
-            F.array_compact("turns.span").alias("loss_spans"),
-        )
-    )
+
+def segment_of(turn: str, turns_per_segment: int = TURNS_PER_SEGMENT) -> Column:
+    return floor_div(_null_last(turn), turns_per_segment).alias("segment")
 
 
 def parse_turns(formatted: Column) -> Column:
@@ -130,3 +101,64 @@ def escape(text: Column) -> Column:
 
 def unescape(text: Column) -> Column:
     return F.replace(text, F.lit("<\\"), F.lit("<"))
+
+
+def _null_last(number: str) -> Column:
+    return F.coalesce(F.col(number).cast("bigint"), F.lit(_LAST))
+
+
+def _fold(events: DataFrame, turns_per_segment: int) -> DataFrame:
+    events = events.where(F.col("kind").isin(*REPLACING, DELTA)).select(
+        *_MESSAGE,
+        segment_of("turn", turns_per_segment),
+        "role",
+        _null_last("seq").alias("seq"),
+        (F.col("kind") != DELTA).alias("replaces"),
+        F.coalesce("text", F.lit("")).alias("text"),
+    )
+    replaces, is_current = F.col("replaces"), "replaced_at IS NULL OR seq >= replaced_at"
+    replaced_at = F.max(F.when(replaces, F.col("seq")))
+    last_role = F.max(F.when(F.isnotnull("role"), F.struct("seq", "role")))
+
+    busy = (
+        events.groupBy(*_MESSAGE)
+        .agg(replaced_at.alias("replaced_at"), last_role.alias("last"), F.count("*").alias("size"))
+        .where(F.col("size") > BUSY_MESSAGE_EVENTS)
+    )
+    thinned = join_null_safe(events, materialize(busy), _MESSAGE, "left").where(is_current)
+    thinned = thinned.withColumn("role", F.coalesce("last.role", "role")).select(events.columns)
+
+    message = Window.partitionBy("segment", *_MESSAGE)
+    base = F.max(F.when(replaces, F.col("text")))
+    deltas = F.collect_set(F.when(~replaces & (F.col("text") != ""), F.struct("seq", "text")))
+    return (
+        thinned.repartition("conv_id", "segment")
+        .withColumn("replaced_at", replaced_at.over(message))
+        .withColumn("role", F.coalesce(last_role.over(message)["role"], F.lit("")))
+        .where(is_current)
+        .groupBy("segment", *_MESSAGE, "role")
+        .agg(F.concat_ws("", base, F.sort_array(deltas)["text"]).alias("text"))
+    )
+
+
+def _render(messages: DataFrame, trained_role: str) -> DataFrame:
+    body = escape(F.col("text"))
+    one_line_role = F.replace(escape(F.col("role")), F.lit("\n"), F.lit("<\\n"))
+    piece = F.concat(F.lit(TURN_START), one_line_role, F.lit("\n"), body, F.lit(TURN_END))
+    order = Window.partitionBy("conv_id", "segment").orderBy(_null_last("turn"), "role", "text")
+    end = F.sum(F.length(piece)).over(order.rowsBetween(Window.unboundedPreceding, 0))
+    start = (F.col("end") - len(TURN_END) - F.length(body)).cast("int")
+    span = F.struct(start.alias("start"), F.length(body).alias("length"))
+    trained = F.when(F.col("role") == trained_role, span)
+    turn = F.struct("end", piece.alias("piece"), trained.alias("span"))
+    return (
+        messages.withColumn("end", end)
+        .groupBy("conv_id", "segment")
+        .agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+        .select(
+            "conv_id",
+            "segment",
+            F.array_join("turns.piece", "").alias("formatted"),
+            F.array_compact("turns.span").alias("loss_spans"),
+        )
+    )

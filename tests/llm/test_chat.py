@@ -2,10 +2,12 @@
 
 import random
 
+import pytest
 from made_up_texts import in_any_order, plan_of
 from pyspark.sql import functions as F
 
-from skyledger.llm.chat import fold_events, loss_text, parse_turns, render_conversations
+from skyledger.llm import chat
+from skyledger.llm.chat import fold_events, format_log, loss_text, parse_turns, render_conversations
 
 EVENTS = "conv_id int, turn int, message_id int, seq int, kind string, role string, text string"
 MESSAGES = "conv_id int, turn int, role string, text string"
@@ -18,7 +20,9 @@ def read_back(rendered):
     return [tuple(turn) for turns, _ in rows for turn in turns], "".join(loss for _, loss in rows)
 
 
-def test_a_shuffled_and_redelivered_log_folds_as_if_replayed(spark):
+@pytest.mark.parametrize("busy_events", [5, 10_000])
+def test_a_shuffled_and_redelivered_log_folds_as_if_replayed(spark, monkeypatch, busy_events):
+    monkeypatch.setattr(chat, "BUSY_MESSAGE_EVENTS", busy_events)
     draw, events, expected = random.Random(0), [], []
     for message in range(60):
         key, text = (message % 7, message, 0), ""
@@ -29,8 +33,11 @@ def test_a_shuffled_and_redelivered_log_folds_as_if_replayed(spark):
             events += [(*key, seq, kind, None if seq else "user", piece)] * draw.randint(1, 2)
         expected.append((*key, "user", text))
     draw.shuffle(events)
-    folded = fold_events(spark.createDataFrame(events, EVENTS))
+    log = spark.createDataFrame(events, EVENTS)
+    folded, formatted = fold_events(log), format_log(log)
     assert in_any_order(folded.collect()) == in_any_order(expected)
+    assert plan_of(formatted).count("Exchange hashpartitioning") == 1
+    assert in_any_order(formatted.collect()) == in_any_order(render_conversations(folded).collect())
 
 
 def test_ties_nulls_and_unknown_kinds_in_a_log(spark):
@@ -80,6 +87,6 @@ def test_null_tied_repeated_and_very_long_turns(spark):
 
 
 def test_an_empty_log_gives_nothing_and_no_plan_runs_python(spark):
-    rendered = render_conversations(fold_events(spark.createDataFrame([], EVENTS)))
+    rendered = format_log(spark.createDataFrame([], EVENTS))
     assert not any(word in plan_of(rendered) for word in ("Python", "Arrow", "Pandas"))
     assert rendered.collect() == []
