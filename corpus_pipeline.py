@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.llm.decontamination import remove_overlaps
@@ -10,6 +12,8 @@ from skyledger.llm.mixing import mix_sources
 from skyledger.llm.near_duplicates import drop_near_duplicates
 from skyledger.llm.quality import keep_good, train_quality_rules
 from skyledger.llm.tables import LANGUAGE_ID_FOLD, QUALITY_FOLD, read_text_table
+from skyledger.session import build_session
+from skyledger.sources.exports import write_parquet
 from skyledger.workspace import materialize
 
 
@@ -57,3 +61,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("tables", help="folder with the documents, labels and benchmark tables")
+    parser.add_argument("output", help="folder for the mixture, as Parquet in training order")
+    args = parser.parse_args()
+    mixture = run(build_session(), args.tables)
+    write_parquet(mixture.orderBy("position"), args.output, mode="overwrite")
+
+
+if __name__ == "__main__":
+    main()
