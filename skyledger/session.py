@@ -14,6 +14,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Split a hot key in a join even where that costs one more shuffle afterwards.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Let an input of a few MB have a split for every core. Large inputs are split as before.
+    "spark.sql.files.openCostInBytes": "256k",
     "spark.ui.enabled": "false",
 }
 

@@ -74,16 +74,20 @@ def read_arrivals(streamed_lines: DataFrame, uris: Sequence[str]) -> DataFrame:
     delivered = [uri.removesuffix(marker) for uri in uris if uri.endswith(PIECES + marker)]
     pieces = _scan(spark, map(unquote, delivered))
     folders = {unquote(re.sub(_IN_PIECES, "", uri).rpartition("/")[0]) for uri in uris}
-    whole = streamed_lines.where(~F.col("file_path").rlike(_IN_PIECES))
     files = _files(pieces, uris, folders, _inbox_names())
-    return _parse_and_number(whole.union(with_split(pieces)), files, parse_lines)
+    return _parse_and_number(streamed_lines.union(_with_split(pieces)), files, parse_lines)
+
+
+def lines_of_whole_files(text_scan: DataFrame) -> DataFrame:
+    """What `read_arrivals` takes from a stream. The pieces in it are not even opened."""
+    return _with_split(text_scan.where(~F.col("_metadata.file_path").rlike(_IN_PIECES)))
 
 
 def batches_in(spark: SparkSession, inbox: str) -> list[int]:
     return sorted(int(name) for name in Storage(spark).names_in(inbox))
 
 
-def with_split(text_scan: DataFrame) -> DataFrame:
+def _with_split(text_scan: DataFrame) -> DataFrame:
     """Note beside each line of a text scan which split of which file it came from."""
     return text_scan.select(
         "_metadata.file_path",
@@ -100,7 +104,8 @@ def _read_paths(
     spark: SparkSession, paths: Sequence[str], names: Sequence[Column], parse: LineParser
 ) -> DataFrame:
     scan = _scan(spark, paths)
-    return _parse_and_number(with_split(scan), _files(scan, scan.inputFiles(), paths, names), parse)
+    files = _files(scan, scan.inputFiles(), paths, names)
+    return _parse_and_number(_with_split(scan), files, parse)
 
 
 def _inbox_names() -> list[Column]:

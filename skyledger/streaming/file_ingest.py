@@ -40,7 +40,7 @@ class FileIngest(StreamJob):
         """The inbox as a stream of lines. A backlog is taken `max_files` at a time."""
         reader = self.spark.readStream.options(**csv_files.TEXT_OPTIONS, maxFileAge=ANY_FILE_AGE)
         lines = reader.option("maxFilesPerTrigger", max_files).text(self._inbox)
-        return csv_files.with_split(lines)
+        return csv_files.lines_of_whole_files(lines)
 
     def apply(self, increment: DataFrame, step: int) -> None:
         lines = csv_files.read_arrivals(increment, self._arrivals(step))
