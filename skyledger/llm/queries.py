@@ -20,7 +20,8 @@ from skyledger.llm.tables import (
     QUALITY_FOLD,
     read_text_table,
 )
-from skyledger.llm.token_counts import Vocabulary, count_tokens
+from skyledger.llm.token_counts import count_tokens
+from skyledger.llm.vocabulary import Vocabulary
 from skyledger.llm.warc import read_warc, write_warc
 from skyledger.workspace import new_folder
 

@@ -2,75 +2,23 @@
 
 from __future__ import annotations
 
-import hashlib
-import json
-import os
 import uuid
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
-from functools import partial
-from importlib.metadata import version
-from pathlib import Path
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.batches import offsets, segment_sums, slices
+from skyledger.llm.batches import slices
+from skyledger.llm.vocabulary import Vocabulary
 from skyledger.operators.joins import join_lookup, join_null_safe
 from skyledger.sources.storage import Storage
 from skyledger.workspace import materialize
 
-_LIBRARIES = {".json": "tokenizers", ".model": "sentencepiece"}
 _CACHE_SCHEMA = "digest binary, n_tokens bigint"
 # The more text is counted together, the more of its words are repeats.
 _SLICE_BYTES = 1 << 23
 
-TokenCounter = Callable[[list[str]], list[int]]
-
-
-@dataclass(frozen=True)
-class Vocabulary:
-    """A tokenizer's file, which travels with the tasks, and the library that reads it."""
-
-    library: str
-    content: bytes
-
-    @classmethod
-    def from_file(cls, path: str) -> Vocabulary:
-        file = Path(path)
-        if file.suffix not in _LIBRARIES:
-            raise ValueError(f"A vocabulary file must end in one of {list(_LIBRARIES)}: {path}")
-        return cls(_LIBRARIES[file.suffix], file.read_bytes())
-
-    def version_digest(self) -> str:
-        """Changes with the file and with its library's release, either of which may move counts."""
-        release = f"{self.library} {version(self.library)}\n"
-        return hashlib.sha256(release.encode() + self.content).hexdigest()
-
-    def counter(self) -> TokenCounter:
-        """Counts the tokens of whole texts, with none added, cut off or padded."""
-        if self.library == "sentencepiece":
-            from sentencepiece import SentencePieceProcessor
-
-            pieces = SentencePieceProcessor(model_proto=self.content)
-            return lambda texts: [len(pieces.encode(text)) for text in texts]
-
-        from tokenizers import Tokenizer
-
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        model = Tokenizer.from_buffer(self.content)
-        model.no_truncation()
-        model.no_padding()
-
-        def count(texts: list[str]) -> list[int]:
-            groups = (texts[start : start + 64] for start in range(0, len(texts), 64))
-            encoded = (model.encode_batch_fast(group, add_special_tokens=False) for group in groups)
-            return [len(encoding) for group in encoded for encoding in group]
-
-        return partial(_count_by_word, count) if _splits_at_spaces(self.content) else count
-
 
 def count_tokens(
     docs: DataFrame,
@@ -125,34 +73,3 @@ def _encode(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
                     yield pa.record_batch({"digest": list(new), "n_tokens": count([*new.values()])})
 
     return texts.withColumn("text", F.make_valid_utf8("text")).mapInArrow(encode, _CACHE_SCHEMA)
-
-
-def _splits_at_spaces(tokenizer_json: bytes) -> bool:
-    """Whether the text on one side of a space after a visible character never affects the other.
-
-    That holds for the byte-level split pattern, if nothing rewrites the text or spans a space.
-    """
-    settings = json.loads(tokenizer_json)
-    byte_level = {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}
-    return (
-        byte_level.items() <= (settings.get("pre_tokenizer") or {}).items()
-        and not settings.get("normalizer")
-        and not any(
-            " " in token["content"] or token["lstrip"] or token["rstrip"]
-            for token in settings.get("added_tokens", [])
-        )
-    )
-
-
-def _count_by_word(count: TokenCounter, texts: list[str]) -> list[int]:
-    """Cut the texts before each space that follows visible ASCII, and count each piece once."""
-    encoded = [text.encode() for text in texts]
-    data, bounds = np.frombuffer(b"".join(encoded), np.uint8), offsets([*map(len, encoded)])
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = (data[1:] == ord(" ")) & (data[:-1] >= ord("!")) & (data[:-1] <= ord("~"))
-    is_cut[bounds] = True
-    cuts = np.flatnonzero(is_cut)
-    pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-    pieces = pieces.dictionary_encode()
-    tokens = np.array(count(pieces.dictionary.to_pylist()), np.int64)[pieces.indices.to_numpy()]
-    return segment_sums(tokens, np.searchsorted(cuts, bounds)).tolist()

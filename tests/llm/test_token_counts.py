@@ -8,7 +8,8 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from skyledger.llm.queries import token_counts
-from skyledger.llm.token_counts import Vocabulary, count_tokens
+from skyledger.llm.token_counts import count_tokens
+from skyledger.llm.vocabulary import Vocabulary
 
 
 def path_of(name):
@@ -34,7 +35,7 @@ def test_counts_are_the_library_s(spark, tmp_path, name):
 
 def test_counting_word_by_word_changes_no_count():
     draw, encode = random.Random(0), encoder("byte_bpe_50k.json")
-    signs = [*"   ab1é'.\n\t\x1c\x85\xa0\u2003😀", "'s", "<|endoftext|>"]
+    signs = [*"   ab1éĠж'.\n\t\x1c\x85\xa0\u2003😀", "'s", "<|endoftext|>"]
     texts = ["".join(draw.choices(signs, k=draw.randrange(14))) for _ in range(20_000)]
     count = Vocabulary.from_file(path_of("byte_bpe_50k.json")).counter()
     assert count(texts) == [len(encode(text)) for text in texts]
