@@ -16,7 +16,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.batches import slices, struct_array
@@ -38,6 +38,7 @@ _FINDINGS = {
     "item_ids": "array<string>",
 }
 _FINDINGS_TYPE = f"struct<{', '.join(f'{name} {kind}' for name, kind in _FINDINGS.items())}>"
+_CUT_TYPE = "n_words bigint, n_hit bigint, rest string, n_hit_in_rest bigint"
 
 
 def find_overlaps(
@@ -57,8 +58,10 @@ def find_overlaps(
     Null texts have no words. Items without words match nothing; those with a null id hit words
     but are not listed. Every row stays, and columns with the names above are replaced.
     """
+    *others, last = _shards(benchmark, shard_bytes)
     found = unused_name(docs, "found")
-    scanned = _scan(docs, "text", found, _shards(benchmark, shard_bytes), window)
+    scan = F.arrow_udf(_Matcher(last.toArrow(), window).scan, _FINDINGS_TYPE).asNondeterministic()
+    scanned = _with_hits(docs, "text", found, others, window).withColumn(found, scan("text", found))
     return scanned.withColumns({name: F.col(found)[name] for name in _FINDINGS}).drop(found)
 
 
@@ -75,28 +78,23 @@ def remove_overlaps(
     together the two ends of another window. `n_chars`, if present, follows the cuts. Rows without
     a hit, null and empty texts among them, stay exactly as they are.
     """
-    shards = _shards(benchmark, shard_bytes)
+    *others, last = _shards(benchmark, shard_bytes)
     found, rest = unused_name(docs, "found"), unused_name(docs, "rest")
-    n_hit = F.col(found)["n_hit"]
-    cut = (
-        _scan(docs, "text", found, shards, window)
-        .where(n_hit <= max_coverage * F.col(found)["n_words"])
-        .withColumn(rest, F.when(n_hit > 0, _without(F.col(found)["spans"])))
+    cut = F.arrow_udf(_Matcher(last.toArrow(), window).cut, _CUT_TYPE).asNondeterministic()
+    result = F.col(found)
+    kept = (
+        _with_hits(docs, "text", found, others, window)
+        .withColumn(found, cut(F.make_valid_utf8("text"), found))
+        .where(result["n_hit"] <= max_coverage * result["n_words"])
+        .where(result["n_hit_in_rest"] == 0)
+        .withColumn(rest, result["rest"])
         .drop(found)
     )
-    # Every shard looks at what is left of the cut texts, which must not mean cutting them anew.
-    cut = materialize(cut) if len(shards) > 1 else cut
-    clean = _scan(cut, rest, found, shards, window).where(n_hit == 0)
+    if others:
+        kept = _with_hits(materialize(kept), rest, found, others, window).where(F.isnull(found))
     if "n_chars" in docs.columns:
-        clean = clean.withColumn("n_chars", F.coalesce(F.length(rest), "n_chars"))
-    return clean.withColumn("text", F.coalesce(rest, "text")).drop(found, rest)
-
-
-def _without(spans: Column) -> Column:
-    starts = F.array_prepend(spans["end_char"], 0)
-    ends = F.array_append(spans["first_char"], F.length("text"))
-    kept = F.zip_with(starts, ends, lambda start, end: F.substr("text", start + 1, end - start))
-    return F.array_join(F.array_remove(kept, ""), "\n")
+        kept = kept.withColumn("n_chars", F.coalesce(F.length(rest), "n_chars"))
+    return kept.withColumn("text", F.coalesce(rest, "text")).drop(found, rest)
 
 
 def _shards(benchmark: DataFrame, shard_bytes: int) -> list[DataFrame]:
@@ -107,38 +105,36 @@ def _shards(benchmark: DataFrame, shard_bytes: int) -> list[DataFrame]:
     return [items.where(F.pmod(F.xxhash64("item_id", "text"), count) == n) for n in range(count)]
 
 
-def _scan(docs: DataFrame, text: str, name: str, shards: list[DataFrame], window: int) -> DataFrame:
-    """Add the findings as a struct. The last shard merges its own with those of all the others."""
-    if window < 1:
-        raise ValueError("A window needs at least one word.")
+def _with_hits(
+    docs: DataFrame, text: str, name: str, shards: list[DataFrame], window: int
+) -> DataFrame:
+    """Add a struct of all that the shards find in a text, not yet merged; null without a hit."""
     nothing, digest = F.lit(None).cast(_FINDINGS_TYPE), unused_name(docs, "digest")
-
-    def findings(shard: DataFrame, earlier: Column) -> Column:
-        scan = F.arrow_udf(_Matcher(shard.toArrow(), window).scan, _FINDINGS_TYPE)
-        return scan.asNondeterministic()(text, earlier)
+    if not shards:
+        return docs.withColumn(name, nothing)
 
     def hits(shard: DataFrame) -> DataFrame:
-        scanned = docs.select(text, findings(shard, nothing).alias(name))
+        scan = F.arrow_udf(_Matcher(shard.toArrow(), window).scan, _FINDINGS_TYPE)
+        scanned = docs.select(text, scan.asNondeterministic()(text, nothing).alias(name))
         hit = scanned.where(F.col(name)["n_hit"] > 0)
         return materialize(hit.select(F.sha2(text, 256).alias(digest), f"{name}.*").distinct())
 
-    *others, last = shards
-    if not others:
-        return docs.withColumn(name, findings(last, nothing))
-    merged = [
+    gathered = [
         (F.max(field) if kind == "bigint" else F.flatten(F.collect_list(field))).alias(field)
         for field, kind in _FINDINGS.items()
     ]
-    earlier = reduce(DataFrame.union, map(hits, others)).groupBy(digest)
-    earlier = materialize(earlier.agg(F.struct(*merged).alias(name)))
-    joined = docs.withColumn(digest, F.sha2(text, 256)).join(earlier, digest, "left")
-    return joined.withColumn(name, findings(last, F.col(name))).drop(digest)
+    by_text = reduce(DataFrame.union, map(hits, shards)).groupBy(digest)
+    found = materialize(by_text.agg(F.struct(*gathered).alias(name)))
+    joined = docs.withColumn(digest, F.sha2(text, 256)).join(found, digest, "left")
+    return joined.drop(digest)
 
 
 class _Matcher:
     """One shard of the benchmark. Spark broadcasts it with the function that uses it."""
 
     def __init__(self, items: pa.Table, window: int):
+        if window < 1:
+            raise ValueError("A window needs at least one word.")
         words = Words(items["text"].combine_chunks(), ASCII_NON_ALPHANUMERIC)
         encoded = words.spellings().dictionary_encode()
         numbers = encoded.indices.to_pylist()
@@ -147,9 +143,26 @@ class _Matcher:
         self._automaton = SuffixAutomaton([numbers[a:b] for a, b in pairwise(words.bounds)], window)
 
     def scan(self, texts: pa.Array, earlier: pa.Array) -> pa.Array:
+        """This shard's findings, merged with the `earlier` ones of other shards."""
         parts = slices(texts, size=1 << 21)
         return pa.concat_arrays([self._scan_slice(texts[rows], earlier[rows]) for rows in parts])
 
+    def cut(self, texts: pa.Array, earlier: pa.Array) -> pa.Array:
+        """The `rest` of each text that is hit, without its spans, and the hits even in that."""
+        found, rest = self.scan(texts, earlier), [None] * len(texts)
+        for row in np.flatnonzero(found.field("n_hit")):
+            text, spans = texts[row].as_py(), found[row]["spans"].as_py()
+            starts = [0, *(span["end_char"] for span in spans)]
+            ends = [*(span["first_char"] for span in spans), len(text)]
+            rest[row] = "\n".join(text[a:b] for a, b in zip(starts, ends) if a < b)
+        rest = pa.array(rest, pa.string())
+        return struct_array(
+            n_words=found.field("n_words"),
+            n_hit=found.field("n_hit"),
+            rest=rest,
+            n_hit_in_rest=self.scan(rest, pa.nulls(len(rest), found.type)).field("n_hit"),
+        )
+
     def _scan_slice(self, texts: pa.Array, earlier: pa.StructArray) -> pa.StructArray:
         words = Words(texts, ASCII_NON_ALPHANUMERIC)
         longest = pc.struct_field(earlier, "longest_match").fill_null(0).to_numpy().copy()
