@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.operators.joins import join_lookup
 from skyledger.workspace import materialize
 
 LINKS_PER_BATCH = 500_000
@@ -65,7 +66,7 @@ def _contract_batches(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Move every node's higher neighbours to the lowest of itself and its neighbours."""
     lowest = links.groupBy("node").agg(F.min("other")).toDF("other", "lowest")
-    moved = links.join(lowest, "other", "left")
+    moved = join_lookup(links, lowest, "other", "node", "left")
     return moved.select("node", F.coalesce("lowest", "other").alias("other")).distinct()
 
 

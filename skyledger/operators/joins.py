@@ -12,7 +12,9 @@ from skyledger.workspace import materialize
 
 # Only tables of a few narrow columns are broadcast, so this many rows are some tens of MB.
 BROADCAST_ROWS = 200_000
-_LEAST_ROWS_PER_SALT = 128
+# A key with no more rows than this never needs spreading.
+RARE_KEY_ROWS = 128
+_KEY_CELLS = 1 << 16
 
 
 def join_null_safe(
@@ -29,25 +31,39 @@ def join_lookup(
 ) -> DataFrame:
     """Join `rows` with a table of bounded-width columns and one row per `key`, inner or left.
 
-    The table's `key_rows` says how many rows have each key. Up to `BROADCAST_ROWS` keys are
-    broadcast. Beyond that a key gets salts in proportion to its rows, and the hash of `spread_by`
-    picks a row's salt, so a retried task sends every row to the same place.
+    Up to `BROADCAST_ROWS` keys are broadcast. Beyond that, this is `join_salted`.
     """
     table = materialize(table)
-    keys, total = table.agg(F.count("*"), F.sum("key_rows")).first()
-    if keys <= BROADCAST_ROWS:
+    if table.count() <= BROADCAST_ROWS:
         return rows.join(F.broadcast(table.drop("key_rows")), key, how)
+    return join_salted(rows, table, key, spread_by, how)
+
+
+def join_salted(
+    rows: DataFrame, table: DataFrame, key: str, spread_by: Column | str, how: str = "inner"
+) -> DataFrame:
+    """Join `rows` with a table of one row per `key`, inner or left, and spread the frequent keys.
+
+    A key gets salts in proportion to its rows, even if it is null or the table lacks it. The hash
+    of `spread_by` picks a row's salt, so a retried task sends every row to the same place.
+
+    Counting the keys takes one more pass over `rows`. A table with a column `key_rows` saves that
+    pass, but must then list every key that has more than `RARE_KEY_ROWS` rows.
+    """
+    rows, table, salt = _with_salts(rows, table, key, spread_by)
+    return rows.join(table, [key, salt], how).drop(salt)
 
-    # At most BROADCAST_ROWS keys can each have more than this many rows.
-    rows_per_salt = max(total / BROADCAST_ROWS, _LEAST_ROWS_PER_SALT)
-    salt = unused_name(rows, "salt")
-    table = table.withColumn(salt, F.ceil(F.col("key_rows") / rows_per_salt)).drop("key_rows")
-    hot = table.where(F.col(salt) > 1).select(key, salt)
-    salted = rows.join(F.broadcast(hot), key, "left").withColumn(
-        salt, F.pmod(F.xxhash64(spread_by), F.coalesce(salt, F.lit(1)))
-    )
-    copies = table.withColumn(salt, each_below(F.col(salt)))
-    return salted.join(copies, [key, salt], how).drop(salt)
+
+def fan_out(table: DataFrame, rows: DataFrame, key: str, spread_by: Column | str) -> DataFrame:
+    """Copy a wide table's one row per `key` to each of the bounded-width `rows` with that key.
+
+    Up to `BROADCAST_ROWS` rows are broadcast. Beyond that, many tasks share the copies of one key.
+    """
+    rows = materialize(rows)
+    if rows.count() <= BROADCAST_ROWS:
+        return table.join(F.broadcast(rows), key)
+    rows, table, salt = _with_salts(rows, table, key, spread_by)
+    return table.join(rows.hint("shuffle_hash"), [key, salt]).drop(salt)
 
 
 def build_side(table: DataFrame) -> DataFrame:
@@ -70,3 +86,31 @@ def unused_name(rows: DataFrame, stem: str) -> str:
     while stem.lower() in taken:
         stem += "_"
     return stem
+
+
+def _with_salts(
+    rows: DataFrame, table: DataFrame, key: str, spread_by: Column | str
+) -> tuple[DataFrame, DataFrame, str]:
+    """The rows with one salt each, the table with all salts of each key, and that column's name.
+
+    Keys are counted in a fixed number of hash cells, so neither the counts nor their broadcast grow
+    with the data. A salt takes twice the mean cell's rows, so the table grows by up to about half.
+    """
+    key_type = table.schema[key].dataType.simpleString()
+    cell_of_key = F.pmod(F.xxhash64(F.col(key).try_cast(key_type)), _KEY_CELLS)
+    cell, salt = (unused_name(table, unused_name(rows, stem)) for stem in ("key_cell", "salt"))
+    counted = table if "key_rows" in table.columns else rows.withColumn("key_rows", F.lit(1))
+    loads = materialize(counted.groupBy(cell_of_key.alias(cell)).agg(F.sum("key_rows").alias("n")))
+    total = loads.agg(F.sum("n")).first()[0] or 0
+    salts = F.ceil(F.col("n") / max(2 * total / _KEY_CELLS, RARE_KEY_ROWS))
+    hot = F.broadcast(loads.where(salts > 1).select(cell, salts.alias(salt)))
+
+    def with_salt_count(side: DataFrame) -> DataFrame:
+        return side.withColumn(cell, cell_of_key).join(hot, cell, "left").drop(cell)
+
+    count = F.coalesce(salt, F.lit(1))
+    return (
+        with_salt_count(rows).withColumn(salt, F.pmod(F.xxhash64(spread_by), count)),
+        with_salt_count(table.drop("key_rows")).withColumn(salt, each_below(count)),
+        salt,
+    )

@@ -15,13 +15,47 @@ def test_a_lookup_gives_the_same_rows_when_it_is_salted(spark, monkeypatch, broa
     assert tuples(joined) == tuples(expected)
 
 
-def test_a_hot_key_is_spread_when_the_table_is_too_large_to_broadcast(spark, monkeypatch, setting):
+@pytest.fixture
+def shuffled_joins(monkeypatch, setting):
+    """Plans as for large tables, in which neither a broadcast nor Spark itself hides a hot key."""
     monkeypatch.setattr(joins, "BROADCAST_ROWS", 1000)
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
     setting("spark.sql.adaptive.enabled", "false")
+
+
+def task_loads(rows):
+    return [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
+
+
+def test_a_hot_key_is_spread_when_the_table_is_too_large_to_broadcast(spark, shuffled_joins):
     rows = spark.range(30_000).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
     table = rows.groupBy("key").agg(F.count("*").alias("key_rows"))
-    joined = joins.join_lookup(rows, table, "key", "id")
-    loads = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    loads = task_loads(joins.join_lookup(rows, table, "key", "id"))
+    assert sum(loads) == 30_000
+    assert max(loads) < 6000
+
+
+@pytest.mark.parametrize("hot_key", ["-1", "NULL"])
+def test_a_hot_key_that_the_table_lacks_is_spread_too(spark, shuffled_joins, hot_key):
+    rows = spark.range(30_000).selectExpr("id", f"if(id % 3 = 0, {hot_key}, id) AS key")
+    table = spark.range(30_000).selectExpr("id AS key", "2 * id AS twice")
+    joined = joins.join_lookup(rows, table, "key", "id", "left")
+    loads = task_loads(joined)
+    assert sum(loads) == 30_000
+    assert max(loads) < 6000
+    assert joined.where("twice = 2 * key").count() == 20_000
+
+
+def test_salted_keys_match_across_integer_types(spark):
+    rows = spark.range(3000).selectExpr("id", "id % 2 AS key", "'mine' AS key_cell")
+    joined = joins.join_salted(rows, spark.sql("SELECT 1 AS key, 'odd' AS name"), "key", "id")
+    assert tuples(joined) == tuples(rows.where("key = 1").selectExpr("1", "id", "'mine'", "'odd'"))
+    assert joins.join_salted(rows.limit(0), spark.sql("SELECT 1 AS key"), "key", "id").isEmpty()
+
+
+def test_many_tasks_share_the_copies_of_one_row(spark, shuffled_joins):
+    rows = spark.range(30_000).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
+    table = spark.range(30_000).selectExpr("id AS key", "string(id) AS text")
+    loads = task_loads(joins.fan_out(table, rows, "key", "id").where("text = string(key)"))
     assert sum(loads) == 30_000
     assert max(loads) < 6000
