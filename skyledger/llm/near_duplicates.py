@@ -26,8 +26,10 @@ from skyledger.llm.batches import map_texts, offsets, slices
 from skyledger.llm.min_max_hashing import SKETCH_TYPE, MinMaxHasher
 from skyledger.operators.components import with_component
 from skyledger.operators.joins import (
+    RARE_KEY_ROWS,
     build_side,
     each_below,
+    fan_out,
     join_lookup,
     join_null_safe,
     unused_name,
@@ -131,7 +133,7 @@ def _shared_buckets(nodes: DataFrame) -> DataFrame:
         # Near copies meet in most bands, and one bucket with the same members is enough.
         .groupBy("membership", "size")
         .agg(F.min("bucket").alias("bucket"))
-        .select("bucket", "size", F.col("size").alias("key_rows"))
+        .select("bucket", "size")
     )
     company = F.sum("size").over(Window.partitionBy("node"))
     members = join_lookup(members, buckets, "bucket", "node")
@@ -158,14 +160,11 @@ def _leader_tiles(followers: DataFrame) -> DataFrame:
 def _unsettled(members: DataFrame) -> DataFrame:
     """The members of buckets that span several components, with each bucket's heaviest one."""
     members = materialize(members)
-    parts = members.groupBy("bucket", "component").agg(
-        F.sum("weight").alias("weight"), F.count("*").alias("members")
-    )
+    parts = members.groupBy("bucket", "component").agg(F.sum("weight").alias("weight"))
     buckets = parts.groupBy("bucket").agg(
         F.max_by("component", "weight").alias("major"),
         F.max("weight").alias("major_weight"),
         (F.sum("weight") - F.max("weight")).alias("minor_weight"),
-        F.sum("members").alias("key_rows"),
     )
     return materialize(join_lookup(members, buckets.where("minor_weight > 0"), "bucket", "node"))
 
@@ -186,8 +185,11 @@ def _could_link(members: DataFrame, texts: DataFrame, hasher: MinMaxHasher) -> D
     )
     in_several = (F.min("component") != F.max("component")).alias("shared")
     spread = shingles.groupBy("shingle").agg(F.count("*").alias("key_rows"), in_several)
+    # A frequent shingle is listed even if one component has it alone, so that its rows are spread.
+    listed = spread.where(F.col("shared") | (F.col("key_rows") > RARE_KEY_ROWS))
     suspects = (
-        join_lookup(shingles, spread.where("shared").drop("shared"), "shingle", "node")
+        join_lookup(shingles, listed, "shingle", "node")
+        .where("shared")
         .groupBy("node", "size")
         .count()
         .where(100 * F.col("count") >= hasher.percent * F.col("size"))
@@ -234,7 +236,7 @@ def _confirm(tiles: DataFrame, texts: DataFrame, hasher: MinMaxHasher) -> DataFr
         yield pa.record_batch({"node": node, "other": other})
 
     return materialize(
-        texts.join(build_side(tiles), "node")
+        fan_out(texts, tiles, "node", "tile")
         .repartition("tile")
         .sortWithinPartitions("tile", F.desc("is_probe"))
         .mapInArrow(confirm, "node bigint, other bigint")
