@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from skyledger.llm.batches import map_texts, offsets, segment_sums, slices, struct_array
 from skyledger.llm.log_bilinear import LogBilinear
 from skyledger.llm.words import Words
+from skyledger.operators.joins import join_salted
 from skyledger.workspace import materialize
 
 END = 0
@@ -158,9 +159,10 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
             "doc_id", "partial.*", F.monotonically_increasing_id().alias("row")
         )
     )
+    # A word that is very long, or was rare in training, may still fill the texts that are scored.
+    words = partial.select("row", F.explode("rare").alias("word"))
     rare = (
-        partial.select("row", F.explode("rare").alias("word"))
-        .join(model.word_counts.hint("shuffle_hash"), "word")
+        join_salted(words, model.word_counts, "word", "row")
         .groupBy("row")
         .agg(
             F.count("*").alias("more_n_known"),
