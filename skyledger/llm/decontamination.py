@@ -19,10 +19,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.batches import slices, struct_array
+from skyledger.llm.batches import map_texts, slices, struct_array
 from skyledger.llm.suffix_automaton import SuffixAutomaton
+from skyledger.llm.window_screen import WindowScreen
 from skyledger.llm.words import ASCII_NON_ALPHANUMERIC, Words
-from skyledger.operators.joins import unused_name
+from skyledger.operators.joins import join_salted, unused_name
 from skyledger.workspace import materialize
 
 WINDOW = 10
@@ -52,8 +53,8 @@ def find_overlaps(
     - `longest_match`: the longest run of one item's words that ends in a hit window.
 
     A task holds the automaton for about `shard_bytes` of items, which takes some 100 times that in
-    memory. A larger benchmark is dealt into shards. Each costs one more scan of the texts, and
-    their findings are joined back once.
+    memory. A larger benchmark is dealt into shards, and however many those are, the texts are
+    scanned twice: the further shards read only the distinct texts that pass a `WindowScreen`.
 
     Null texts have no words. Items without words match nothing; those with a null id hit words
     but are not listed. Every row stays, and columns with the names above are replaced.
@@ -61,7 +62,8 @@ def find_overlaps(
     *others, last = _shards(benchmark, shard_bytes)
     found = unused_name(docs, "found")
     scan = F.arrow_udf(_Matcher(last.toArrow(), window).scan, _FINDINGS_TYPE).asNondeterministic()
-    scanned = _with_hits(docs, "text", found, others, window).withColumn(found, scan("text", found))
+    scanned = _FurtherShards(others, window, shard_bytes).with_hits(docs, "text", found)
+    scanned = scanned.withColumn(found, scan("text", found))
     return scanned.withColumns({name: F.col(found)[name] for name in _FINDINGS}).drop(found)
 
 
@@ -81,9 +83,9 @@ def remove_overlaps(
     *others, last = _shards(benchmark, shard_bytes)
     found, rest = unused_name(docs, "found"), unused_name(docs, "rest")
     cut = F.arrow_udf(_Matcher(last.toArrow(), window).cut, _CUT_TYPE).asNondeterministic()
-    result = F.col(found)
+    further, result = _FurtherShards(others, window, shard_bytes), F.col(found)
     kept = (
-        _with_hits(docs, "text", found, others, window)
+        further.with_hits(docs, "text", found)
         .withColumn(found, cut(F.make_valid_utf8("text"), found))
         .where(result["n_hit"] <= max_coverage * result["n_words"])
         .where(result["n_hit_in_rest"] == 0)
@@ -91,7 +93,7 @@ def remove_overlaps(
         .drop(found)
     )
     if others:
-        kept = _with_hits(materialize(kept), rest, found, others, window).where(F.isnull(found))
+        kept = further.with_hits(materialize(kept), rest, found).where(F.isnull(found))
     if "n_chars" in docs.columns:
         kept = kept.withColumn("n_chars", F.coalesce(F.length(rest), "n_chars"))
     return kept.withColumn("text", F.coalesce(rest, "text")).drop(found, rest)
@@ -105,28 +107,46 @@ def _shards(benchmark: DataFrame, shard_bytes: int) -> list[DataFrame]:
     return [items.where(F.pmod(F.xxhash64("item_id", "text"), count) == n) for n in range(count)]
 
 
-def _with_hits(
-    docs: DataFrame, text: str, name: str, shards: list[DataFrame], window: int
-) -> DataFrame:
-    """Add a struct of all that the shards find in a text, not yet merged; null without a hit."""
-    nothing, digest = F.lit(None).cast(_FINDINGS_TYPE), unused_name(docs, "digest")
-    if not shards:
-        return docs.withColumn(name, nothing)
-
-    def hits(shard: DataFrame) -> DataFrame:
-        scan = F.arrow_udf(_Matcher(shard.toArrow(), window).scan, _FINDINGS_TYPE)
-        scanned = docs.select(text, scan.asNondeterministic()(text, nothing).alias(name))
-        hit = scanned.where(F.col(name)["n_hit"] > 0)
-        return materialize(hit.select(F.sha2(text, 256).alias(digest), f"{name}.*").distinct())
-
-    gathered = [
-        (F.max(field) if kind == "bigint" else F.flatten(F.collect_list(field))).alias(field)
-        for field, kind in _FINDINGS.items()
-    ]
-    by_text = reduce(DataFrame.union, map(hits, shards)).groupBy(digest)
-    found = materialize(by_text.agg(F.struct(*gathered).alias(name)))
-    joined = docs.withColumn(digest, F.sha2(text, 256)).join(found, digest, "left")
-    return joined.drop(digest)
+class _FurtherShards:
+    """The part of a large benchmark that is not held by the tasks that stream the corpus."""
+
+    def __init__(self, shards: list[DataFrame], window: int, shard_bytes: int):
+        self._shards, self._window = shards, window
+        self._screen = WindowScreen(window, len(shards) * shard_bytes)
+        for shard in shards:
+            self._screen.add(shard.toArrow()["text"].combine_chunks())
+
+    def with_hits(self, docs: DataFrame, text: str, name: str) -> DataFrame:
+        """Add a struct of all that the shards find in a text, not yet merged; null without a hit.
+
+        Only rows that pass the screen are stored and shuffled.
+        """
+        nothing = F.lit(None).cast(_FINDINGS_TYPE)
+        if not self._shards:
+            return docs.withColumn(name, nothing)
+        passed, digest, row = (unused_name(docs, stem) for stem in ("passed", "digest", "row"))
+        screened = docs.withColumn(passed, map_texts(self._screen.passes, "boolean", text))
+        keys = {digest: F.sha2(text, 256), row: F.monotonically_increasing_id()}
+        suspects = materialize(screened.where(F.col(passed)).withColumns(keys))
+        found = self._findings(suspects.select(digest, text).toDF("digest", "text").distinct())
+        joined = join_salted(suspects, found.toDF(digest, name), digest, row, "left")
+        clean = screened.where(~F.col(passed)).withColumn(name, nothing)
+        return clean.unionByName(joined.drop(digest, row)).drop(passed)
+
+    def _findings(self, texts: DataFrame) -> DataFrame:
+        texts, nothing = materialize(texts), F.lit(None).cast(_FINDINGS_TYPE)
+
+        def hits(shard: DataFrame) -> DataFrame:
+            scan = F.arrow_udf(_Matcher(shard.toArrow(), self._window).scan, _FINDINGS_TYPE)
+            scanned = texts.withColumn("found", scan.asNondeterministic()("text", nothing))
+            return materialize(scanned.where("found.n_hit > 0").select("digest", "found.*"))
+
+        gathered = [
+            (F.max(field) if kind == "bigint" else F.flatten(F.collect_list(field))).alias(field)
+            for field, kind in _FINDINGS.items()
+        ]
+        by_text = reduce(DataFrame.union, map(hits, self._shards)).groupBy("digest")
+        return materialize(by_text.agg(F.struct(*gathered).alias("found")))
 
 
 class _Matcher:

@@ -1,15 +1,18 @@
 import random
 
 import duckdb
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from made_up_texts import DOCUMENTS, ODD_DOCUMENTS, in_any_order, lower_words, plan_of, prose
+from pyspark.sql import functions as F
 
 from skyledger.catalog import duckdb_sql
 from skyledger.llm.decontamination import find_overlaps, remove_overlaps
 from skyledger.llm.queries import benchmark_overlaps
 from skyledger.llm.suffix_automaton import SuffixAutomaton
+from skyledger.llm.window_screen import WindowScreen
 
 ITEMS = "item_id bigint, text string"
 RUNS = st.lists(st.integers(0, 2), max_size=14)
@@ -87,6 +90,43 @@ def test_spans_are_cut_and_documents_that_are_mostly_spans_go(spark):
     assert in_any_order(sharded.collect()) == in_any_order(expected)
 
 
+@settings(deadline=None, max_examples=300)
+@given(st.lists(RUNS, max_size=5), st.lists(RUNS, max_size=5), st.integers(1, 5))
+def test_the_screen_passes_every_text_with_a_window_however_full_it_is(items, texts, window):
+    items, texts = ([" ".join(map(str, run)) or None for run in runs] for runs in (items, texts))
+    is_hit = [brute_force(text, enumerate(items), window)[1] > 0 for text in texts]
+    roomy, full = WindowScreen(window, 10_000), WindowScreen(window, 2)
+    for screen in (roomy, full):
+        screen.add(pa.array(items[:2], pa.string()))
+        screen.add(pa.array(items[2:], pa.string()))
+    texts = pa.array(texts, pa.string())
+    assert roomy.passes(texts).to_pylist() == is_hit
+    assert all(passed >= hit for passed, hit in zip(full.passes(texts).to_pylist(), is_hit))
+
+
+def test_the_screen_rules_out_unrelated_texts():
+    items = [prose(f"item {n}", 200) for n in range(200)]
+    screen = WindowScreen(10, sum(map(len, items)))
+    screen.add(pa.array(items))
+    assert screen.passes(pa.array([prose(n, 500) for n in range(1000)])).true_count <= 2
+
+
+def test_the_corpus_is_read_twice_however_many_shards_there_are(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(texts: pa.Array) -> pa.Array:
+        reads.add(len(texts))
+        return texts
+
+    items = [(n, prose(f"item {n}", 20)) for n in range(12)]
+    rows = [(n, f"{prose(n, 30)} {items[n][1] if n < 12 else ''}") for n in range(100)]
+    text = F.arrow_udf(counted, "string").asNondeterministic()("text")
+    docs = spark.createDataFrame(rows, DOCUMENTS).withColumn("text", text)
+    found = find_overlaps(docs, spark.createDataFrame(items, ITEMS), shard_bytes=300).collect()
+    assert {r.doc_id: r.item_ids for r in found if r.n_hit} == {n: [str(n)] for n in range(12)}
+    assert reads.value == 2 * len(rows)
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b")], DOCUMENTS)
     no_items = spark.createDataFrame([], ITEMS)
