@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.batches import map_texts, offsets, places, struct_array, utf8
-from skyledger.llm.training import Adam, bounded_sample, log_softmax
+from skyledger.llm.training import Adam, distinct_sample, log_softmax
 from skyledger.operators.joins import unused_name
 
 UNDETERMINED = "und"
@@ -116,12 +116,14 @@ def train_language_id(
     raw = F.col("text").cast("binary")
     last_start = F.greatest(F.octet_length("text") - WINDOW + 1, F.lit(1))
     start = F.pmod(F.xxhash64("text", "draw", F.lit(seed)), last_start).cast("int") + 1
+    labelled = docs.where(F.col("lang").isNotNull())
     offered = (
-        docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+        labelled.where(F.col("text").rlike(r"\p{L}"))
         .select("lang", "text", F.explode(F.lit([*range(_WINDOWS_PER_EXAMPLE)])).alias("draw"))
         .select("lang", F.substr(raw, start, F.lit(WINDOW)).alias("window"))
     )
-    sample = bounded_sample(offered.distinct(), max_windows).toArrow()
+    expected = _WINDOWS_PER_EXAMPLE * labelled.count()
+    sample = distinct_sample(offered, max_windows, expected).toArrow()
     languages, labels = np.unique(sample["lang"].to_numpy(), return_inverse=True)
     random = np.random.default_rng(seed)
     network = ByteNetwork(languages, random)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from skyledger.operators.ordered import row_hash
 from skyledger.workspace import materialize
@@ -15,9 +15,25 @@ def bounded_sample(rows: DataFrame, limit: int) -> DataFrame:
     """The `limit` rows with the lowest hashes, which don't depend on how rows are partitioned."""
     rows = materialize(rows)
     share = min(1.0, 2 * (limit + 100) / max(rows.count(), 1))
-    draw = row_hash(rows) / 2.0**64 + 0.5
     # The filter keeps every task from sending `limit` rows of its own to the final one.
-    return rows.where(draw <= share).orderBy(draw).limit(limit)
+    return rows.where(_draw(rows) <= share).orderBy(_draw(rows)).limit(limit)
+
+
+def distinct_sample(rows: DataFrame, limit: int, expected_rows: int) -> DataFrame:
+    """`bounded_sample` of the distinct rows, which shuffles only rows with low enough hashes.
+
+    `expected_rows` never changes the result. If far fewer are distinct, the rows are read again.
+    """
+    share = 4 * (limit + 100) / max(expected_rows, 1)
+    while True:
+        lowest = materialize(rows.where(_draw(rows) <= share).distinct())
+        if share >= 1 or lowest.count() >= limit:
+            return bounded_sample(lowest, limit)
+        share *= 16
+
+
+def _draw(rows: DataFrame) -> Column:
+    return row_hash(rows) / 2.0**64 + 0.5
 
 
 class Adam:

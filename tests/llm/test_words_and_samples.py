@@ -4,7 +4,7 @@ from hypothesis import strategies as st
 from made_up_texts import lower_words
 
 from skyledger.llm.batches import slices
-from skyledger.llm.training import bounded_sample
+from skyledger.llm.training import bounded_sample, distinct_sample
 from skyledger.llm.words import Words
 
 
@@ -28,3 +28,11 @@ def test_a_sample_is_bounded_and_ignores_partitioning(spark):
     samples = [bounded_sample(spark.range(0, 5000, 1, n), 40).collect() for n in (1, 7)]
     assert len(samples[0]) == 40
     assert samples[0] == samples[1]
+
+
+def test_a_distinct_sample_is_the_same_however_many_rows_were_expected(spark):
+    rows = spark.range(20_000).selectExpr("id % 5000 AS value")
+    expected = bounded_sample(rows.distinct(), 50).collect()
+    for expected_rows in (0, 20_000, 1_000_000):
+        assert distinct_sample(rows, 50, expected_rows).collect() == expected
+    assert distinct_sample(rows.where("value = 7"), 50, 20_000).collect() == [(7,)]
