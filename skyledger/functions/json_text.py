@@ -12,6 +12,12 @@ from skyledger.functions.columns import ColumnOrName, sql_name
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _OBJECT = "map<string, string>"
 
+# Spark would respell these decimals with an exponent, so they are parsed as marked strings. The
+# marks are two of the code points that Unicode sets aside for a program's own use.
+_FAR_DECIMAL = r"-?(?:[1-9]\d{7,}+\.|0\.000)\d++(?=\s*+[,\]}])"
+_OTHER_TOKEN = rf'"(?:[^"\\]++|\\.)*+"|(?!{_FAR_DECIMAL})(?:[-+.\w]++|[^"])'
+_OPEN, _CLOSE = "﷐", "﷑"
+
 
 def nested_object(document: ColumnOrName, key: str) -> Column:
     """The object under `key` as a map of text; null unless both it and `document` are objects.
@@ -21,11 +27,20 @@ def nested_object(document: ColumnOrName, key: str) -> Column:
     """
     # `from_json` ignores whatever follows the first value. Trailing text that still parses inside
     # brackets cannot also parse inside braces, so the two wrappings together reject all of it.
-    in_brackets = _parse_between("[", document, "]", f"array<{_OBJECT}>")
+    in_brackets = _parse_between("[", _mark_decimals(document), "]", f"array<{_OBJECT}>")
     in_braces = _parse_between('{"d":', document, "}", f"d struct<{sql_name(key)}: {_OBJECT}>")
     only_object = _once(in_brackets, lambda found: F.when(F.size(found) == 1, found[0]))
     inner = _last_wins(F.from_json(_last_wins(only_object)[key], _OBJECT, _STRICT))
-    return F.when(in_braces["d"][key].isNotNull(), inner)
+    return F.when(in_braces["d"][key].isNotNull(), F.transform_values(inner, _unmark_decimals))
+
+
+def _mark_decimals(document: ColumnOrName) -> Column:
+    next_decimal = rf"\G((?:{_OTHER_TOKEN})*+)({_FAR_DECIMAL})"
+    return F.regexp_replace(document, next_decimal, f'$1"{_OPEN}$2{_CLOSE}"')
+
+
+def _unmark_decimals(key: Column, value: Column) -> Column:
+    return F.regexp_replace(value, rf'"?{_OPEN}([-.\d]+){_CLOSE}"?', "$1")
 
 
 def _parse_between(opening: str, document: ColumnOrName, closing: str, schema: str) -> Column:

@@ -135,6 +135,13 @@ def test_only_strict_json_objects_are_read(spark):
     expected = {
         '{"a": {"k": "1", "k": "2", "n": null, "v": [1, 2]}}': {"k": "2", "n": None, "v": "[1,2]"},
         '{"a": {}}': {},
+        '{"a": {"k": 12345678.9, "v": [-0.00012 , 1.5]}}': {
+            "k": "12345678.9",
+            "v": "[-0.00012,1.5]",
+        },
+        r'{"a": {"k": "\", 12345678.9]", "v": 10.0001}}': {"k": '", 12345678.9]', "v": "10.0001"},
+        '{"a": {"k": 012345678.9}}': None,
+        '{"a": {12345678.9: 1}}': None,
         '{"a": 3, "a": {"k": "1"}}': {"k": "1"},
         '{"a": {"k": "1"}, "a": 3}': None,
         '{"a": {"k": "1"}, "a": null}': None,
