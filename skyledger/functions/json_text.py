@@ -16,7 +16,7 @@ _OBJECT = "map<string, string>"
 # marks are two of the code points that Unicode sets aside for a program's own use.
 _FAR_DECIMAL = r"-?(?:[1-9]\d{7,}+\.|0\.000)\d++(?=\s*+[,\]}])"
 _OTHER_TOKEN = rf'"(?:[^"\\]++|\\.)*+"|(?!{_FAR_DECIMAL})(?:[-+.\w]++|[^"])'
-_OPEN, _CLOSE = "﷐", "﷑"
+_OPEN, _CLOSE = chr(0xFDD0), chr(0xFDD1)
 
 
 def nested_object(document: ColumnOrName, key: str) -> Column:
