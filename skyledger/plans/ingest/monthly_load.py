@@ -18,9 +18,10 @@ from skyledger.functions.exact import rounded_mean
 from skyledger.operators import csv_records, curation
 from skyledger.operators.cleaning import cast_fields
 from skyledger.operators.csv_records import FILE, LINE
+from skyledger.operators.joins import join_lookup
 from skyledger.operators.ordered import sort_evenly
 from skyledger.operators.validation import bad_cells, require_valid, violations
-from skyledger.preset import SOURCE_FIELDS, TEMPERATURE
+from skyledger.preset import SOURCE_COLUMNS, SOURCE_FIELDS, TEMPERATURE
 from skyledger.sources.csv_files import read_files
 from skyledger.sources.exports import write_parquet
 
@@ -111,8 +112,13 @@ def hottest_day_per_batch(batches: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def accepted_records(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """The typed records of the batches that are free of faults."""
-    return cast_fields(csv_records.records_of(lines, csv_records.accepted(files)))
+    """The typed records of the batches that are free of faults.
+
+    No valid record spells the header, so the two are told apart without numbering the lines.
+    """
+    batches = csv_records.accepted(files).select("batch_id").distinct()
+    records = lines.where("NOT is_expected").select(*LINE, *SOURCE_COLUMNS)
+    return cast_fields(join_lookup(records, batches, "batch_id", F.struct(*SOURCE_COLUMNS)))
 
 
 def batch_ids_of(files: DataFrame) -> list[int]:

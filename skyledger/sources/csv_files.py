@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from typing import NamedTuple
 from urllib.parse import quote, unquote
 
 import pyarrow as pa
@@ -41,6 +42,13 @@ _HADOOP_MARKER = re.compile(r"/(_SUCCESS|\.[^/]*\.crc)$")
 LineParser = Callable[[DataFrame], DataFrame]
 
 
+class _Names(NamedTuple):
+    """What a `file_path` says about its file."""
+
+    batch_id: Column
+    file_name: Column
+
+
 def read_files(
     spark: SparkSession, paths: Sequence[str], batch_id: int = 1, parse: LineParser = parse_lines
 ) -> DataFrame:
@@ -49,7 +57,7 @@ def read_files(
         raise ValueError("A batch needs at least one file.")
     if hidden := [path for path in paths if _HIDDEN_NAME.search(path)]:
         raise FileRejectedError(f"Spark would silently skip {hidden}; rename them.")
-    names = [F.lit(batch_id).cast("long").alias("batch_id"), F.col("uri").alias("file_name")]
+    names = _Names(F.lit(batch_id).cast("long"), F.col("file_path"))
     return _read_paths(spark, paths, names, parse)
 
 
@@ -70,12 +78,11 @@ def read_arrivals(streamed_lines: DataFrame, uris: Sequence[str]) -> DataFrame:
     Whole files are taken from the stream. Pieces may have come over any number of increments, so
     they are read together when their name arrives.
     """
-    spark, marker = streamed_lines.sparkSession, f"/{NAME_FILE}"
-    delivered = [uri.removesuffix(marker) for uri in uris if uri.endswith(PIECES + marker)]
-    pieces = _scan(spark, map(unquote, delivered))
+    spark, names = streamed_lines.sparkSession, _inbox_names()
+    pieces = _scan(spark, map(unquote, _delivered_in_pieces(uris)))
     folders = {unquote(re.sub(_IN_PIECES, "", uri).rpartition("/")[0]) for uri in uris}
-    files = _files(pieces, uris, folders, _inbox_names())
-    return _parse_and_number(streamed_lines.union(_with_split(pieces)), files, parse_lines)
+    files = _files(pieces, uris, folders, names)
+    return _parse_and_number(streamed_lines.union(_with_split(pieces)), files, names, parse_lines)
 
 
 def lines_of_whole_files(text_scan: DataFrame) -> DataFrame:
@@ -100,29 +107,43 @@ def _scan(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
     return spark.read.options(**TEXT_OPTIONS).text(list(paths))
 
 
+def _as_file_path(uri: str) -> str:
+    """A listed URI as a scan's `file_path` spells it."""
+    return re.sub(r"^(\w+):///", r"\1:/", uri)
+
+
+def _delivered_in_pieces(uris: Iterable[str]) -> list[str]:
+    """The folders of pieces whose name is among `uris`."""
+    marker = f"/{NAME_FILE}"
+    return [uri.removesuffix(marker) for uri in uris if uri.endswith(PIECES + marker)]
+
+
 def _read_paths(
-    spark: SparkSession, paths: Sequence[str], names: Sequence[Column], parse: LineParser
+    spark: SparkSession, paths: Sequence[str], names: _Names, parse: LineParser
 ) -> DataFrame:
     scan = _scan(spark, paths)
-    files = _files(scan, scan.inputFiles(), paths, names)
-    return _parse_and_number(_with_split(scan), files, parse)
-
-
-def _inbox_names() -> list[Column]:
-    """The `batch_id` and the `file_name` that a `uri` in an inbox spells."""
-    folder, name = (F.element_at(F.split("uri", "/"), place) for place in (-2, -1))
+    uris = scan.inputFiles()
+    pieces = [_as_file_path(uri) for uri in uris if re.search(_IN_PIECES, uri)]
+    delivered = set(_delivered_in_pieces(pieces))
+    waiting = [piece for piece in pieces if piece.rpartition("/")[0] not in delivered]
+    raw_lines = _with_split(scan).where(~F.col("file_path").isin(waiting))
+    return _parse_and_number(raw_lines, _files(scan, uris, paths, names), names, parse)
+
+
+def _inbox_names() -> _Names:
+    tails = (F.substring_index("file_path", "/", -depth) for depth in (1, 2, 3))
+    name, parent, grandparent = (F.substring_index(tail, "/", 1) for tail in tails)
+    folder = F.when(parent.endswith(PIECES), grandparent).otherwise(parent)
     # A hidden entry beside the batch folders, such as one being uploaded, belongs to no batch.
     batch_id = F.when(F.col("decodable"), folder.cast("long")).otherwise(folder.try_cast("long"))
     decoded = F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
-    return [batch_id.alias("batch_id"), F.coalesce(decoded, name).alias("file_name")]
+    return _Names(batch_id, F.coalesce(decoded, name))
 
 
-def _files(
-    scan: DataFrame, uris: Iterable[str], paths: Iterable[str], names: Sequence[Column]
-) -> DataFrame:
+def _files(scan: DataFrame, uris: Iterable[str], paths: Iterable[str], names: _Names) -> DataFrame:
     """One row per delivered file, with its `source`: the file itself or its folder of pieces."""
     spark = scan.sparkSession
-    whole = [re.sub(r"^(\w+):///", r"\1:/", uri) for uri in uris if not re.search(_IN_PIECES, uri)]
+    whole = [_as_file_path(uri) for uri in uris if not re.search(_IN_PIECES, uri)]
     hidden = [quote(path, ":/") for path in _hidden_in(spark, paths, set(map(unquote, whole)))]
     readable = pa.array([True] * len(whole) + [None] * len(hidden), pa.bool_())
     listed = pa.table({"source": pa.array(whole + hidden, pa.string()), "decodable": readable})
@@ -133,8 +154,8 @@ def _files(
         F.lit(True),
         F.concat(F.regexp_replace(path, name_file, ""), "value"),
     )
-    files = spark.createDataFrame(listed).withColumn("uri", F.col("source")).union(pieced)
-    return files.select("source", "decodable", *names).dropna(subset="batch_id")
+    files = spark.createDataFrame(listed).withColumn("file_path", F.col("source")).union(pieced)
+    return files.withColumns(names._asdict()).drop("file_path").dropna(subset="batch_id")
 
 
 def _hidden_in(spark: SparkSession, paths: Iterable[str], known_files: set[str]) -> Iterator[str]:
@@ -150,14 +171,18 @@ def _hidden_in(spark: SparkSession, paths: Iterable[str], known_files: set[str])
             entries += storage.entries_in(entry)
 
 
-def _parse_and_number(raw_lines: DataFrame, files: DataFrame, parse: LineParser) -> DataFrame:
+def _parse_and_number(
+    raw_lines: DataFrame, files: DataFrame, names: _Names, parse: LineParser
+) -> DataFrame:
     """Parse the lines into a scratch table, and number those of each file without a sort.
 
     A task numbers the lines of its own splits. Once stored, no retry can change those numbers, and
     they only need shifting by the line counts of the file's earlier splits. Every file also gets a
     blank line, so that one without lines is still seen.
     """
-    lines = materialize(parse(raw_lines).withColumn("position", F.monotonically_increasing_id()))
+    parsed = parse(raw_lines.where(~F.col("file_path").endswith(f"{PIECES}/{NAME_FILE}")))
+    place = {"batch_id": names.batch_id, "position": F.monotonically_increasing_id()}
+    lines = materialize(parsed.withColumns(place)).where(F.isnotnull("batch_id"))
 
     split = ["file_path", "split_start"]
     through_split = Window.partitionBy("file_path").orderBy("split_start")
@@ -168,12 +193,12 @@ def _parse_and_number(raw_lines: DataFrame, files: DataFrame, parse: LineParser)
         lines.groupBy(split)
         .agg(F.count("*").alias("lines"), F.max("position").alias("last"))
         .withColumn("shift", lines_before + F.sum("lines").over(through_split) - F.col("last"))
-        .where(~F.col("file_path").endswith(f"{PIECES}/{NAME_FILE}"))
         .select(*split, "shift", F.regexp_replace("file_path", _IN_PIECES, "").alias("source"))
     )
     splits = materialize(files.join(shifts, "source", "left"))
+    # As an outer join on distinct keys, this leaves any plan that needs neither names nor numbers.
     return (
-        lines.join(splits.select(*split, *FILE, "shift"), split)
+        lines.join(splits.select(*split, "file_name", "shift").dropDuplicates(split), split, "left")
         .withColumn("line_no", F.col("position") + F.col("shift"))
         .drop(*split, "position", "shift")
         .unionByName(splits.select(*FILE, "decodable"), allowMissingColumns=True)

@@ -106,6 +106,31 @@ def test_files_in_pieces_read_as_if_whole(spark, awkward_dir, tmp_path):
     assert_same_rows(csv_records.audit_files(cut), csv_records.audit_files(uncut))
 
 
+def test_pieces_whose_name_has_not_come_are_left_out(spark, tmp_path):
+    inbox = tmp_path / "in box ж"
+    write_file(inbox / "1" / "a.csv", HEADER, record(2000))
+    write_file(inbox / "1" / "b.pieces" / "line1", HEADER, record(2001))
+    lines = read_inbox(spark, str(inbox))
+    files = csv_records.check_files(lines)
+    assert tuples(files, "file_name", "batch_status") == [("a.csv", "accepted")]
+    assert tuples(monthly_load.accepted_records(lines, files), "forecast_site_code") == [(2000,)]
+
+
+def test_accepted_records_are_neither_numbered_nor_shuffled(spark, tmp_path, setting, capsys):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    write_file(tmp_path / "1" / "a.csv", "", HEADER, record(2000), " ", record(2001))
+    write_file(tmp_path / "2" / "two headers.csv", HEADER, record(2002), HEADER)
+    lines = read_inbox(spark, str(tmp_path))
+    records = monthly_load.accepted_records(lines, csv_records.check_files(lines))
+    assert tuples(records, *csv_records.LINE) == [(1, "a.csv", 3), (1, "a.csv", 5)]
+
+    unplaced = records.drop("file_name", "line_no")
+    unplaced.explain()
+    plan = capsys.readouterr().out
+    assert "hashpartitioning" not in plan and "split_start" not in plan
+    assert tuples(unplaced, "batch_id", "forecast_site_code") == [(1, 2000), (1, 2001)]
+
+
 def test_any_name_survives_landing(spark, tmp_path):
     names = ["ж" * 300 + ".csv", "", "name", "_a/..b%41+.pieces"]
     lines = [(1, name, n, line.encode()) for name in names for n, line in [(1, HEADER), (2, "x")]]
