@@ -145,13 +145,15 @@ def records_of(
     return record_lines(parsed, files).select(*LINE, *(field.name for field in fields))
 
 
-def record_lines(parsed: DataFrame, files: DataFrame) -> DataFrame:
-    """The parsed lines that are records of the audited `files`."""
-    blocks = files.select(*FILE, "header_line", F.expr("explode(sequence(0, last_block)) AS block"))
+def record_lines(parsed: DataFrame, files: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+    """The parsed lines that are records of the audited `files`, with their `carried` columns."""
+    each_block = F.expr("explode(sequence(0, last_block)) AS block")
+    blocks = files.select(*FILE, *carried, "header_line", each_block)
     located = parsed.withColumn("block", F.expr(_LINE_BLOCK)).join(blocks, [*FILE, "block"])
     return located.where("line_no > header_line AND width IS NOT NULL").drop("header_line", "block")
 
 
-def header_lines(parsed: DataFrame, files: DataFrame) -> DataFrame:
-    """The parsed lines that are headers of the audited `files`."""
-    return parsed.join(files.select(*FILE, F.col("header_line").alias("line_no")), list(LINE))
+def header_lines(parsed: DataFrame, files: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+    """The parsed lines that are headers of the audited `files`, with their `carried` columns."""
+    headers = files.select(*FILE, *carried, F.col("header_line").alias("line_no"))
+    return parsed.join(headers, list(LINE))

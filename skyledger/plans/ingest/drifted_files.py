@@ -37,14 +37,15 @@ def rescue_drifted_files(lines: DataFrame) -> Rescue:
         f"nullif(int(array_position(names, '{field.header.lower()}')), 0) AS {field.name}"
         for field in SOURCE_FIELDS
     )
-    layouts = (
-        csv_records.header_lines(lines, drifted)
+    extent = ["header_line", "last_block", "header_width"]
+    layouts = materialize(
+        csv_records.header_lines(lines, drifted, carried=extent)
         .withColumn("names", names)
-        .selectExpr(*FILE, "width AS header_width", *positions)
+        .selectExpr(*FILE, *extent, *positions)
         .dropna(subset=_INDISPENSABLE)
     )
 
-    records = csv_records.record_lines(lines, drifted).join(materialize(layouts), list(FILE))
+    records = csv_records.record_lines(lines, layouts, carried=["header_width", *SOURCE_COLUMNS])
     fits = F.col("width") <= F.col("header_width")
     values = (f"try_element_at(raw_fields, {name}) AS {name}" for name in SOURCE_COLUMNS)
     return Rescue(
