@@ -92,7 +92,8 @@ def mix_sources(
         }
     ).where("n_tokens > 0")
     sizes = keyed.select(F.col(source).alias("source"), F.col(draw).alias("draw"), "n_tokens")
-    plans = _plan_sources(materialize(sizes), recipe)
+    sizes = materialize(sizes.withColumn("row", F.monotonically_increasing_id()))
+    plans = _plan_sources(sizes, recipe)
     planned = join_lookup(keyed, plans.toDF(source, "key_rows", plan), source, draw)
 
     stop = F.col(plan)["stop"]
@@ -120,7 +121,7 @@ def _plan_sources(sizes: DataFrame, recipe: Recipe) -> DataFrame:
     # The margin keeps a rounding error from costing a source the last token of an epoch.
     budget = float(recipe.budget(size @ count)) * (1 + 1e-14)
 
-    whole = Window.partitionBy("source")
+    whole, place = Window.partitionBy("source"), F.struct("source", "block").alias("place")
     spent = F.sum("tokens").over(whole.orderBy("step")) - F.col("tokens")
     last_blocks = (
         blocks.withColumns({"size": F.sum("tokens").over(whole), "rows": F.sum("rows").over(whole)})
@@ -130,12 +131,16 @@ def _plan_sources(sizes: DataFrame, recipe: Recipe) -> DataFrame:
         .withColumn("step", _step(F.col("source"), F.col("epoch"), F.col("block"), recipe))
         .withColumn("left", F.col("budget") % F.col("size") - spent)
         .where("left >= 0 AND left < tokens")
-        .select("source", "block", "rows", "weight", "step", "left")
+        .select(place, "rows", "weight", "step", "left")
     )
+    in_blocks = sizes.select("*", place)
     overrun = F.sum("n_tokens").over(whole.orderBy("draw")) > F.col("left")
     stop = F.struct("step", F.min("draw").alias("draw")).alias("stop")
     return (
-        sizes.join(materialize(last_blocks), ["source", "block"])
+        join_lookup(in_blocks, last_blocks, "place", "row")
+        # Repeated rows share a draw, and reach the window as one.
+        .groupBy("source", "rows", "weight", "step", "left", "draw")
+        .agg(F.sum("n_tokens").alias("n_tokens"))
         .withColumn("overrun", overrun)
         .where("overrun")
         .groupBy("source", "rows", "weight", "step")

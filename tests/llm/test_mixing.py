@@ -7,6 +7,7 @@ from made_up_texts import ODD_DOCUMENTS, in_any_order, lower_words, prose
 from pyspark.sql import functions as F
 
 from skyledger.llm.mixing import Recipe, mix_sources, solve_exponent
+from skyledger.operators import joins
 
 SCHEMA = "doc_id bigint, text string, source string"
 SIZES = np.array([100.0, 1000.0, 100_000.0])
@@ -68,6 +69,19 @@ def test_a_budget_of_one_epoch_draws_each_odd_row_with_tokens_once(spark):
     assert in_any_order(drawn.select(*docs.columns, "n_tokens").collect()) == in_any_order(expected)
 
 
+def test_a_flood_of_one_row_is_drawn_alike_when_no_table_is_broadcast(spark, monkeypatch):
+    docs = spark.range(1500).selectExpr("if(id % 3 = 0, 0, id) AS doc_id", "'a b' AS text")
+    docs, recipe = docs.selectExpr("*", "doc_id % 2 AS source"), Recipe(budget_share=1.5, blocks=1)
+    drawn = mix_sources(docs, recipe).collect()
+    assert Counter(row.doc_id for row in drawn)[0] in (500, 1000)
+    for source in (0, 1):
+        own = [row for row in drawn if row.source == source]
+        assert len(own) <= 1.5 * 1500 * own[0].source_weight
+
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+    assert in_any_order(mix_sources(docs, recipe).collect()) == in_any_order(drawn)
+
+
 def test_given_token_counts_and_a_budget_beyond_the_repetition_limit(spark):
     docs = spark.createDataFrame([(1, None, "a", 10), (2, None, "b", 30)], f"{SCHEMA}, n int")
     drawn = mix_sources(docs, Recipe(max_epochs=2, budget_tokens=1000), tokens=F.col("n"))
