@@ -4,9 +4,10 @@ from contextlib import contextmanager
 from types import SimpleNamespace
 from uuid import uuid4
 
-from support import feed, frame, report
+from support import feed, frame, report, tuples
 
 from skyledger.plans.models import kriging
+from skyledger.plans.store import access, compaction, feed_load
 
 
 @contextmanager
@@ -52,3 +53,13 @@ def test_kriging_shuffles_no_row_per_panel_and_hour(spark):
         found = surface.toArrow()
     assert len(found) == len(found.group_by(["place_id", "hour_start"]).aggregate([])) == 24 * 1100
     assert work.shuffled < 1.1 * 12 * 1100
+
+
+def test_no_task_compacts_two_months(spark, tmp_path, region_countries):
+    store = access.daily_store(spark, str(tmp_path))
+    reports = network(spark, 50, range(0, 10 * 730, 730))
+    store.append(feed_load.curated_feed(reports, region_countries))
+    with workload(spark) as work:
+        summary = compaction.compact(spark, store.path)
+    assert tuples(summary, "stored_rows", "files_after") == [(50, 1)] * 10
+    assert work.one_task == 50
