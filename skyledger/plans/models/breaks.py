@@ -9,6 +9,7 @@ from skyledger.functions.exact import twice_median
 from skyledger.operators.neighbours import temperatures_and_neighbours, with_neighbour_values
 from skyledger.operators.readings import STATION_DAY, means_by_day
 from skyledger.preset import CODE
+from skyledger.workspace import materialize
 
 _HALF_HUNDREDTHS_PER_DEGREE = 200
 
@@ -20,7 +21,8 @@ def break_points(observations: DataFrame, min_days: int = 10, min_side: int = 3)
     numbers of half-hundredths, so strengths can be compared as exact fractions.
     """
     hours, neighbours = temperatures_and_neighbours(observations)
-    compared = with_neighbour_values(means_by_day(hours), neighbours, "obs_day", "hundredths")
+    days = materialize(means_by_day(hours))
+    compared = with_neighbour_values(days, neighbours, "obs_day", "hundredths")
     excesses = (
         compared.withColumn("present", F.array_compact("neighbour_values"))
         .where(F.size("present") > 0)

@@ -20,6 +20,7 @@ from skyledger.operators.readings import (
     broadcast_per_station,
     means_by_day,
 )
+from skyledger.operators.spreading import tasks_for
 from skyledger.preset import CODE, TEMPERATURE
 from skyledger.workspace import materialize
 
@@ -60,12 +61,14 @@ def homogenised_temperatures(observations: DataFrame, test: BreakTest = BreakTes
     )
 
     days = means_by_day(hours).withColumns({"segment_no": F.lit(1), "adjustment": F.lit(0.0)})
+    tasks = tasks_for(differences)
     while True:
-        compared = materialize(_with_steps(_excesses(days, differences), test))
+        compared = materialize(_with_steps(_excesses(days, differences, tasks), test))
         days = materialize(_levelled(days, compared, _own_steps(compared, neighbours, test), test))
         if days.where("is_new_break").isEmpty():
             break
 
+    hours = hours.repartition(tasks_for(hours), *STATION_DAY)
     return hours.join(days, list(STATION_DAY)).select(
         *STATION_HOUR,
         TEMPERATURE,
@@ -76,7 +79,7 @@ def homogenised_temperatures(observations: DataFrame, test: BreakTest = BreakTes
     )
 
 
-def _excesses(days: DataFrame, differences: DataFrame) -> DataFrame:
+def _excesses(days: DataFrame, differences: DataFrame, tasks: int) -> DataFrame:
     """The median excess of the raw station over its adjusted neighbours.
 
     Each pair's standing difference is taken out, so that a neighbour falling silent is no step.
@@ -87,7 +90,7 @@ def _excesses(days: DataFrame, differences: DataFrame) -> DataFrame:
     return (
         differences.join(theirs, ["neighbour_code", "obs_day"])
         .join(days, list(STATION_DAY))
-        .repartition(CODE)
+        .repartition(tasks, CODE)
         .withColumn("excess", gap - standing)
         .groupBy(*STATION_DAY, "segment_no", "daily_mean")
         .agg(F.median("excess").alias("excess"), F.count("*").alias("neighbours"))

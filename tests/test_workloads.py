@@ -4,9 +4,11 @@ from contextlib import contextmanager
 from types import SimpleNamespace
 from uuid import uuid4
 
+import pytest
 from support import feed, frame, report, tuples
 
-from skyledger.plans.models import kriging
+from skyledger.operators import spreading
+from skyledger.plans.models import homogenisation, kriging
 from skyledger.plans.store import access, compaction, feed_load
 
 
@@ -35,6 +37,11 @@ def workload(spark):
                 found.one_task = max(found.one_task, read)
 
 
+@pytest.fixture
+def small_tasks(monkeypatch):
+    monkeypatch.setattr(spreading, "ROWS_PER_TASK", 200)
+
+
 def network(spark, stations, hours):
     """Stations along a meridian that all report in each of the hours."""
     reports = [
@@ -63,3 +70,10 @@ def test_no_task_compacts_two_months(spark, tmp_path, region_countries):
         summary = compaction.compact(spark, store.path)
     assert tuples(summary, "stored_rows", "files_after") == [(50, 1)] * 10
     assert work.one_task == 50
+
+
+def test_homogenised_hours_are_shared_among_tasks_by_their_number(spark, small_tasks):
+    adjusted = homogenisation.homogenised_temperatures(network(spark, 10, range(240)))
+    with workload(spark) as work:
+        assert tuples(adjusted, "adjustment") == [(0.0,)] * 2400
+    assert 0 < work.one_task < 600
