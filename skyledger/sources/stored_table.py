@@ -60,6 +60,7 @@ class StoredTable:
     The partitions are listed in the version file, so choose something coarse such as the day.
     Updates read and write only the partitions that they touch. Rows are gathered into files of a
     good size, unless `arrange(rows, partition)` lays them out; it must sort by the partition first.
+    Rows that are added as `gathered` lie together by partition already, and are not shuffled again.
 
     A write may carry a `step`, such as a micro-batch id. It is skipped if the table has already
     taken that step, which makes any update safe to repeat.
@@ -133,9 +134,9 @@ class StoredTable:
             kept = {part: old for part, old in self._folders().items() if part not in cleared}
             self._publish(rows, kept | self._write(rows), step)
 
-    def append(self, rows: DataFrame, step: int | None = None) -> list[str]:
+    def append(self, rows: DataFrame, step: int | None = None, gathered: bool = False) -> list[str]:
         """Add rows without touching a stored file, and return the partitions that they went to."""
-        return self._add(rows, {}, step)
+        return self._add(rows, {}, step, gathered)
 
     def replace(
         self, old: DataFrame, new: DataFrame, key: Sequence[str], step: int | None = None
@@ -162,13 +163,23 @@ class StoredTable:
             return rows
         return materialize(self._missing(rows, key, self.partitions_of(rows)))
 
-    def add_missing(self, rows: DataFrame, key: Sequence[str]) -> list[str]:
-        """Append the `missing` rows, and return the partitions of all `rows`."""
-        if not self.partitions():
-            return self.append(rows)
-        rows = materialize(rows)
-        touched = self.partitions_of(rows)
-        self.append(self._missing(rows, key, touched))
+    def add_missing(self, rows: DataFrame, key: Sequence[str], gathered: bool = False) -> list[str]:
+        """Append the `missing` rows, and return the partitions of all `rows`.
+
+        All rows are written, unlisted at first. The folders of new partitions stay as they are, and
+        only those of stored partitions are compared and written again.
+        """
+        self._accepts(None)
+        stored, written = self._folders(), self._write(rows, gathered)
+        touched = sorted(written)
+        drafts = {part: written.pop(part) for part in touched if part in stored}
+        if drafts:
+            unseen = self._missing(self._scan(drafts, rows.schema), key, list(drafts))
+            written |= self._write(unseen)
+            for (folder,) in drafts.values():
+                self._remove(folder)
+        self._swap(rows, written, {})
+        self._merge_crowded(rows.schema)
         return touched
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
@@ -213,30 +224,44 @@ class StoredTable:
         known = join_null_safe(self.read(partitions).select(*key), rows.select(*key), key, "semi")
         return join_null_safe(rows, known, key, "anti")
 
-    def _add(self, rows: DataFrame, replaced: dict[str, list[str]], step: int | None) -> list[str]:
+    def _add(
+        self,
+        rows: DataFrame,
+        replaced: dict[str, list[str]],
+        step: int | None,
+        gathered: bool = False,
+    ) -> list[str]:
         if not self._accepts(step):
             return []
-        written = self._swap(rows, replaced, step)
+        written = self._write(rows, gathered)
+        self._swap(rows, written, replaced, step)
+        self._merge_crowded(rows.schema)
+        return sorted(written)
+
+    def _merge_crowded(self, schema: StructType) -> None:
         crowded = {
             part: self._small_ones(folders)
             for part, folders in self._folders().items()
             if len(folders) > self._max_folders
         }
         if crowded:
-            self._swap(self._reduce(self._scan(crowded, rows.schema)), crowded)
-        return written
+            merged = self._reduce(self._scan(crowded, schema))
+            self._swap(merged, self._write(merged), crowded)
 
     def _swap(
-        self, rows: DataFrame, replaced: dict[str, list[str]], step: int | None = None
-    ) -> list[str]:
-        """Publish `rows` in place of some folders, and return their partitions."""
-        stored, written, folders = self._folders(), self._write(rows), {}
+        self,
+        rows: DataFrame,
+        written: dict[str, list[str]],
+        replaced: dict[str, list[str]],
+        step: int | None = None,
+    ) -> None:
+        """Publish the folders that `rows` were written to in place of some others."""
+        stored, folders = self._folders(), {}
         for part in stored | written:
             kept = [old for old in stored.get(part, []) if old not in replaced.get(part, [])]
             if listed := kept + written.get(part, []):
                 folders[part] = listed
         self._publish(rows, folders, step)
-        return sorted(written)
 
     def _small_ones(self, folders: list[str]) -> list[str]:
         """All but those that outweigh the rest, so that a row is rewritten only a few times."""
@@ -246,11 +271,11 @@ class StoredTable:
             small.pop()
         return small
 
-    def _write(self, rows: DataFrame) -> dict[str, list[str]]:
+    def _write(self, rows: DataFrame, gathered: bool = False) -> dict[str, list[str]]:
         rows = rows.withColumn(_PART, self._partition())
         if self._arrange:
             rows = self._arrange(rows, F.col(_PART))
-        elif self.partition_by != UNPARTITIONED:
+        elif self.partition_by != UNPARTITIONED and not gathered:
             rows = rows.hint("rebalance", _PART)
         folder = self._storage.make_own_folder(f"{self.path}/data")
         rows.write.mode("append").partitionBy(_PART).parquet(folder)
@@ -283,10 +308,13 @@ class StoredTable:
             if folder in used:
                 self._own[folder] = (path, self._number)
             elif self._number - last_listed > self._kept_versions:
-                del self._own[folder]
-                self._storage.remove_own(path)
-                if not self._storage.names_in(write := path.rpartition("/")[0]):
-                    self._storage.remove_own(write)
+                self._remove(folder)
+
+    def _remove(self, folder: str) -> None:
+        path, _ = self._own.pop(folder)
+        self._storage.remove_own(path)
+        if not self._storage.names_in(write := path.rpartition("/")[0]):
+            self._storage.remove_own(write)
 
     def _folders(self) -> dict[str, list[str]]:
         version = self._current()

@@ -26,7 +26,8 @@ class CurateFeed(StreamJob):
     def apply(self, increment: DataFrame, step: int) -> None:
         valid, bad = check_reports(increment)
         self.quarantine.add_missing(bad, ["report_id"])
-        self.curated.add_missing(curation.curate(valid, self._region_countries), IDENTITY_COLUMNS)
+        curated = curation.curate(valid, self._region_countries, gathered=True)
+        self.curated.add_missing(curated, IDENTITY_COLUMNS, gathered=True)
 
     def result(self) -> DataFrame:
         return self.curated.read()

@@ -7,9 +7,12 @@ from uuid import uuid4
 import pytest
 from support import feed, frame, report, tuples
 
+from skyledger.catalog import all_queries
 from skyledger.operators import spreading
 from skyledger.plans.models import homogenisation, kriging
 from skyledger.plans.store import access, compaction, feed_load
+from skyledger.sources.stored_table import StoredTable
+from skyledger.sources.tables import read_observations
 
 
 @contextmanager
@@ -42,6 +45,16 @@ def small_tasks(monkeypatch):
     monkeypatch.setattr(spreading, "ROWS_PER_TASK", 200)
 
 
+@pytest.fixture
+def shuffles_per_report(spark, medium_dir):
+    def run(name):
+        with workload(spark) as work:
+            all_queries()[name](spark, medium_dir)
+        return work.shuffled / read_observations(spark, medium_dir).count()
+
+    return run
+
+
 def network(spark, stations, hours):
     """Stations along a meridian that all report in each of the hours."""
     reports = [
@@ -77,3 +90,18 @@ def test_homogenised_hours_are_shared_among_tasks_by_their_number(spark, small_t
     with workload(spark) as work:
         assert tuples(adjusted, "adjustment") == [(0.0,)] * 2400
     assert 0 < work.one_task < 600
+
+
+def test_the_live_feed_is_curated_in_one_shuffle(shuffles_per_report):
+    assert shuffles_per_report("stream_curate") < 1.3
+
+
+def test_rows_of_new_partitions_are_added_without_a_join(spark, tmp_path, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    table = StoredTable(spark, str(tmp_path), "id DIV 1000")
+    table.append(spark.range(990, 995))
+    with workload(spark) as work:
+        assert table.add_missing(spark.range(992, 3000), ["id"], gathered=True) == ["0", "1", "2"]
+    assert tuples(table.read()) == [(n,) for n in range(990, 3000)]
+    assert table.unused_folders() == []
+    assert work.shuffled < 50
