@@ -105,3 +105,7 @@ def test_rows_of_new_partitions_are_added_without_a_join(spark, tmp_path, settin
     assert tuples(table.read()) == [(n,) for n in range(990, 3000)]
     assert table.unused_folders() == []
     assert work.shuffled < 50
+
+
+def test_accepted_reports_are_shuffled_once(shuffles_per_report):
+    assert shuffles_per_report("quarantine_bad_reports") < 1.3
