@@ -156,12 +156,16 @@ class StoredTable:
         """The rows whose key is not in their partition yet, computed now.
 
         `rows` must hold each key once. Their keys pick out the stored ones first, so that few new
-        rows can be broadcast and the stored partitions are only scanned, not shuffled.
+        rows can be broadcast and the stored partitions are only scanned, not shuffled. Rows of
+        partitions that are not stored yet need no comparing.
         """
         rows = materialize(rows)
         if not self.partitions():
             return rows
-        return materialize(self._missing(rows, key, self.partitions_of(rows)))
+        stored = sorted(set(self.partitions_of(rows)).intersection(self.partitions()))
+        may_repeat = F.coalesce(self._partition().isin(stored), F.lit(False))
+        unseen = materialize(self._missing(materialize(rows.where(may_repeat)), key, stored))
+        return rows.where(~may_repeat).union(unseen)
 
     def add_missing(self, rows: DataFrame, key: Sequence[str], gathered: bool = False) -> list[str]:
         """Append the `missing` rows, and return the partitions of all `rows`.

@@ -51,7 +51,8 @@ class HottestDays(StreamJob):
         return curation.valid_reports(stream)
 
     def apply(self, increment: DataFrame, step: int) -> None:
-        unseen = self._rows.missing(curation.distinct_rows(increment), IDENTITY_COLUMNS)
+        rows = curation.distinct_rows(increment, gathered=True)
+        unseen = self._rows.missing(rows, IDENTITY_COLUMNS)
         terms = {"total": millionths(TEMPERATURE), "count": F.isnotnull(TEMPERATURE).cast("long")}
         days = self._sums.merge(_summed(unseen.withColumns(terms)), _summed, step)
         average = hundredths_of_mean(F.col("total"), F.col("count")) / 100
@@ -60,7 +61,7 @@ class HottestDays(StreamJob):
         self._day_winners.upsert(_winners(dated, "region", "day"), ["day"])
         self.leaders.overwrite(_winners(self._day_winners.read(), "region").drop("day"))
         # Last, so that a repeat of a stopped step finds the same rows unseen.
-        self._rows.append(unseen, step)
+        self._rows.append(unseen, step, gathered=True)
 
     def result(self) -> DataFrame:
         return self.leaders.read()

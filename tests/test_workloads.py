@@ -109,3 +109,13 @@ def test_rows_of_new_partitions_are_added_without_a_join(spark, tmp_path, settin
 
 def test_accepted_reports_are_shuffled_once(shuffles_per_report):
     assert shuffles_per_report("quarantine_bad_reports") < 1.3
+
+
+def test_only_rows_of_stored_partitions_are_compared(spark, tmp_path, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    table = StoredTable(spark, str(tmp_path), "id DIV 1000")
+    table.append(spark.range(990, 995))
+    with workload(spark) as work:
+        unseen = tuples(table.missing(spark.range(992, 3000), ["id"]))
+    assert unseen == [(n,) for n in range(995, 3000)]
+    assert work.shuffled < 50
