@@ -54,8 +54,8 @@ class DailyAverages:
 
     def refresh(self, observations: DataFrame) -> DataFrame:
         """Recompute the days that the reports are about, and return the averages that changed."""
-        incoming = curation.distinct_rows(curation.valid_reports(observations))
-        days = self._rows.add_missing(incoming, curation.IDENTITY_COLUMNS)
+        incoming = curation.distinct_rows(curation.valid_reports(observations), gathered=True)
+        days = self._rows.add_missing(incoming, curation.IDENTITY_COLUMNS, gathered=True)
         averages = curation.daily_averages(self._rows.read(days))
         before = self.table.read(days) if self.table.exists() else averages.limit(0)
         self.table.overwrite_partitions(averages)

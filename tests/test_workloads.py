@@ -10,9 +10,10 @@ from support import feed, frame, report, tuples
 from skyledger.catalog import all_queries
 from skyledger.operators import spreading
 from skyledger.plans.models import homogenisation, kriging
-from skyledger.plans.store import access, compaction, feed_load
+from skyledger.plans.store import access, compaction, feed_load, maintenance
 from skyledger.sources.stored_table import StoredTable
 from skyledger.sources.tables import read_observations
+from skyledger.workspace import materialize
 
 
 @contextmanager
@@ -119,3 +120,13 @@ def test_only_rows_of_stored_partitions_are_compared(spark, tmp_path, setting):
         unseen = tuples(table.missing(spark.range(992, 3000), ["id"]))
     assert unseen == [(n,) for n in range(995, 3000)]
     assert work.shuffled < 50
+
+
+def test_a_refresh_takes_more_tasks_for_more_reports(spark, tmp_path, setting, monkeypatch):
+    reports = materialize(network(spark, 10, range(240)))
+    setting("spark.sql.shuffle.partitions", "1")
+    monkeypatch.setattr(spreading, "ROWS_PER_TASK", 100)
+    averages = maintenance.DailyAverages(spark, str(tmp_path))
+    with workload(spark) as work:
+        assert averages.refresh(reports).count() == 100
+    assert work.one_task < 600
