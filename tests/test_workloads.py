@@ -8,7 +8,7 @@ import pytest
 from support import feed, frame, report, tuples
 
 from skyledger.catalog import all_queries
-from skyledger.operators import spreading
+from skyledger.operators import curation, spreading
 from skyledger.plans.models import homogenisation, kriging
 from skyledger.plans.store import access, compaction, feed_load, maintenance
 from skyledger.sources.stored_table import StoredTable
@@ -130,3 +130,13 @@ def test_a_refresh_takes_more_tasks_for_more_reports(spark, tmp_path, setting, m
     with workload(spark) as work:
         assert averages.refresh(reports).count() == 100
     assert work.one_task < 600
+
+
+def test_equal_rows_merge_in_more_tasks_for_larger_files(spark, tmp_path, small_tasks, setting):
+    reports, path = network(spark, 10, range(240)), f"{tmp_path}/100% of the feed"
+    reports.union(reports).write.parquet(path)
+    setting("spark.sql.shuffle.partitions", "1")
+    with workload(spark) as work:
+        merged = curation.distinct_rows(curation.valid_reports(spark.read.parquet(path)))
+        assert merged.count() == 2400
+    assert work.one_task < 1200
