@@ -74,5 +74,6 @@ def backfill_stored_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the curated feed, and fill in by geocoding the countries that the lookup lacks."""
     lookup, replies = read_region_countries(spark, data_dir), read_geocode_replies(spark, data_dir)
     store = daily_store(spark, new_folder(spark, "store"))
-    store.append(curated_feed(read_observations(spark, data_dir), lookup))
+    curated = curated_feed(read_observations(spark, data_dir), lookup, gathered=True)
+    store.append(curated, gathered=True)
     return backfill.backfill_countries(store, replies, lookup, new_folder(spark, "lookup"))

@@ -140,3 +140,7 @@ def test_equal_rows_merge_in_more_tasks_for_larger_files(spark, tmp_path, small_
         merged = curation.distinct_rows(curation.valid_reports(spark.read.parquet(path)))
         assert merged.count() == 2400
     assert work.one_task < 1200
+
+
+def test_a_backfill_shuffles_once_to_store_and_once_to_fill(shuffles_per_report):
+    assert shuffles_per_report("backfill_stored_countries") < 2.3
