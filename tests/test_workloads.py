@@ -10,6 +10,7 @@ from support import feed, frame, report, tuples
 from skyledger.catalog import all_queries
 from skyledger.operators import curation, spreading
 from skyledger.plans.models import homogenisation, kriging
+from skyledger.plans.spatial import cross_checks
 from skyledger.plans.store import access, compaction, feed_load, maintenance
 from skyledger.sources.stored_table import StoredTable
 from skyledger.sources.tables import read_observations
@@ -144,3 +145,10 @@ def test_equal_rows_merge_in_more_tasks_for_larger_files(spark, tmp_path, small_
 
 def test_a_backfill_shuffles_once_to_store_and_once_to_fill(shuffles_per_report):
     assert shuffles_per_report("backfill_stored_countries") < 2.3
+
+
+def test_neighbours_are_correlated_a_few_hours_at_a_time(spark, small_tasks):
+    agreement = cross_checks.neighbour_agreement(network(spark, 6, range(400)))
+    with workload(spark) as work:
+        assert tuples(agreement, "shared_hours") == [(400,)] * 30
+    assert work.one_task < 1200
