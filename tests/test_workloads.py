@@ -152,3 +152,17 @@ def test_neighbours_are_correlated_a_few_hours_at_a_time(spark, small_tasks):
     with workload(spark) as work:
         assert tuples(agreement, "shared_hours") == [(400,)] * 30
     assert work.one_task < 1200
+
+
+def test_one_shuffle_sorts_and_ranks_the_distinct_rows(shuffles_per_report):
+    assert shuffles_per_report("sorted_observations") < 2.5
+
+
+@pytest.mark.parametrize("crowded_above", [2, 100])
+def test_a_crowded_hour_is_ranked_like_any_other(spark, crowded_above):
+    ties = [report(hour=1, screen_temperature=float(n)) for n in range(3)]
+    reports = [report(), *ties, report(hour=1, region=None), report(hour=2), report(hour=24)]
+    rows = curation.distinct_rows(curation.valid_reports(feed(spark, reports)))
+    ranked = access.ranked_for_publication(rows, crowded_above).collect()
+    assert [row.sort_rank for row in ranked] == [1, 2, 2, 2, 5, 6, 7]
+    assert ranked[4].region is None
