@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.labels import lookup
 from skyledger.functions.times import hour_number, timestamp
 from skyledger.operators.readings import STATION_HOUR, hourly_temperatures, station_hours
+from skyledger.operators.spreading import tasks_for
 from skyledger.preset import CODE, FOG_BELOW_M, TEMPERATURE, WEATHER_CODE
 from skyledger.workspace import materialize
 
@@ -167,7 +168,10 @@ def _known_at_first_forecast(cutoff: datetime, lead_hours: int) -> Column:
 
 
 def _with_hour_no(hours: DataFrame) -> DataFrame:
-    return hours.withColumn("hour_no", hour_number("hour_start")).drop("obs_day", "obs_month")
+    """Number the hours, and give each task only a few stations to sort for the windows."""
+    hours = materialize(hours.drop("obs_day", "obs_month"))
+    by_station = hours.repartition(tasks_for(hours), CODE)
+    return by_station.withColumn("hour_no", hour_number("hour_start"))
 
 
 def _clock() -> WindowSpec:

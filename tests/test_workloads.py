@@ -5,11 +5,11 @@ from types import SimpleNamespace
 from uuid import uuid4
 
 import pytest
-from support import feed, frame, report, tuples
+from support import at, feed, frame, report, tuples
 
 from skyledger.catalog import all_queries
 from skyledger.operators import curation, spreading
-from skyledger.plans.models import homogenisation, kriging
+from skyledger.plans.models import forecasts, homogenisation, kriging
 from skyledger.plans.spatial import cross_checks
 from skyledger.plans.store import access, compaction, feed_load, maintenance
 from skyledger.sources.stored_table import StoredTable
@@ -166,3 +166,14 @@ def test_a_crowded_hour_is_ranked_like_any_other(spark, crowded_above):
     ranked = access.ranked_for_publication(rows, crowded_above).collect()
     assert [row.sort_rank for row in ranked] == [1, 2, 2, 2, 5, 6, 7]
     assert ranked[4].region is None
+
+
+def test_forecast_windows_take_a_few_stations_per_task(spark, small_tasks, monkeypatch):
+    def without_model(cases, *_):
+        return cases.withColumn("prediction", cases.label)
+
+    monkeypatch.setattr(forecasts, "_fit_and_score", without_model)
+    forecast = forecasts.forecast_temperature(network(spark, 100, range(24)), at(0), "unused")
+    with workload(spark) as work:
+        assert len(forecast.collect()) == 100 * 18
+    assert work.one_task < 600
