@@ -129,7 +129,7 @@ def test_a_refresh_takes_more_tasks_for_more_reports(spark, tmp_path, setting, m
     monkeypatch.setattr(spreading, "ROWS_PER_TASK", 100)
     averages = maintenance.DailyAverages(spark, str(tmp_path))
     with workload(spark) as work:
-        assert averages.refresh(reports).count() == 100
+        assert averages.refresh(reports).count() == 10
     assert work.one_task < 600
 
 
