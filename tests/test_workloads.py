@@ -8,7 +8,7 @@ import pytest
 from support import at, feed, frame, report, tuples
 
 from skyledger.catalog import all_queries
-from skyledger.operators import curation, spreading
+from skyledger.operators import curation, readings, spreading
 from skyledger.plans.models import forecasts, homogenisation, kriging
 from skyledger.plans.spatial import cross_checks
 from skyledger.plans.store import access, compaction, feed_load, maintenance
@@ -177,3 +177,46 @@ def test_forecast_windows_take_a_few_stations_per_task(spark, small_tasks, monke
     with workload(spark) as work:
         assert len(forecast.collect()) == 100 * 18
     assert work.one_task < 600
+
+
+@pytest.mark.parametrize("hours", [400, 1600])
+def test_a_longer_feed_is_correlated_in_tasks_of_the_same_size(spark, small_tasks, setting, hours):
+    setting("spark.sql.shuffle.partitions", "1")
+    reports = network(spark, 3, range(hours)).coalesce(4)
+    with workload(spark) as work:
+        agreement = cross_checks.neighbour_agreement(reports)
+        assert tuples(agreement, "shared_hours") == [(hours,)] * 6
+    assert work.one_task < 400
+
+
+def test_no_task_gets_all_readings_of_a_flooded_hour(spark, small_tasks):
+    flood = [report(2000, 7, 10 + n, screen_temperature=n / 100) for n in range(1001)]
+    reports = network(spark, 3, range(400)).union(feed(spark, flood + flood[:1] * 1000)).coalesce(4)
+    with workload(spark) as work:
+        hours, _ = readings.temperatures_and_positions(reports)
+    expected = {(2000 + n, at(h)): float(n + h % 7) for n in range(3) for h in range(400)}
+    expected[2000, at(7)] = 10.0
+    found = tuples(hours, *readings.STATION_HOUR, "screen_temperature")
+    assert found == [(*key, value) for key, value in expected.items()]
+    assert work.one_task < 400
+
+
+def test_only_the_last_arrivals_are_sorted_for_a_position(spark, monkeypatch):
+    moves = [
+        report(2000, 3, received_at=at(200), latitude=7.0),
+        report(2000, 2, received_at=at(200), latitude=6.0),
+        report(2000, 2, received_at=at(201), latitude=None),
+        report(2001, 5, received_at=None, latitude=8.0),
+        report(2002, 5, received_at=None, latitude=9.0),
+    ]
+    latest, sorted_rows = readings.latest, {}
+
+    def counting_latest(rows, keys, columns):
+        sorted_rows[tuple(columns)] = rows.count()
+        return latest(rows, keys, columns)
+
+    monkeypatch.setattr(readings, "latest", counting_latest)
+    reports = network(spark, 2, range(100)).union(feed(spark, moves))
+    _, positions = readings.temperatures_and_positions(reports)
+    assert tuples(positions) == [(2000, 6.0, 10.0), (2001, 0.1, 10.0), (2002, 9.0, 10.0)]
+    assert sorted_rows["latitude", "longitude"] == 4
