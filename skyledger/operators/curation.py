publish_all_weather_data: merge and sort in one shuffle

Symptom: Publishing 0.10 GB had shuffled nearly seven times that when it was stopped at the disk limit of 0.71 GB.
Evidence: Every row was shuffled by hash to merge repeats (310 MB), read twice from there, and shuffled again with all 19 columns to sort; 698 MB were written and 572 MB read by the time of the stop.
Fix: Merge repeats in ranges of the publication order, so the sort needs no shuffle of its own. Ties go by the other source columns, which spreads a flooded hour, and these tasks get a third of the usual rows.
Effect: at 1 GB of input CPU 1874 -> 1764 s, shuffle 8.21 -> 3.07 GB, spill 0.00 -> 0.00 GB, read 2.08 -> 2.70 GB, longest task 40 -> 30 s, peak JVM execution memory of a task 436 -> 705 MB; at 6 GB of input CPU 9873 -> 9088 s, shuffle 50.79 -> 18.32 GB, spill 0.00 -> 0.00 GB, read 12.26 -> 15.96 GB, longest task 96 -> 86 s, peak JVM execution memory of a task 873 -> 873 MB; with hot keys, at 1 GB of input CPU 1872 -> 1943 s, shuffle 8.23 -> 3.04 GB, spill 0.00 -> 0.00 GB, read 2.05 -> 2.66 GB, longest task 41 -> 38 s, peak JVM execution memory of a task 436 -> 705 MB.

@@ -33,27 +33,32 @@ def curate(
     region_countries: DataFrame,
     within: Sequence[str] = (),
     gathered: bool = False,
+    order: Sequence[Column] = (),
 ) -> DataFrame:
     """Correct, deduplicate and enrich valid, typed rows.
 
     Equal rows merge only if they also agree in the `within` columns, which lead the result.
     Conflicting values for one hour all stay.
     """
-    rows = distinct_rows(valid, within, gathered)
+    rows = distinct_rows(valid, within, gathered, order)
     return enrich(rows, region_countries).select(*within, *CURATED_COLUMNS)
 
 
 def distinct_rows(
-    valid: DataFrame, within: Sequence[str] = (), gathered: bool = False
+    valid: DataFrame,
+    within: Sequence[str] = (),
+    gathered: bool = False,
+    order: Sequence[Column] = (),
 ) -> DataFrame:
     """The curated rows without their derived columns, which need not be shuffled.
 
     If `gathered`, the rows of a day come out together, ready for a table partitioned by day.
+    Otherwise they come in ranges of `order`, if one is given, ready to be sorted by it.
     """
     rows = correct_names(valid).select(*within, *IDENTITY_COLUMNS)
     if gathered:
         return distinct_in_ranges(rows, ["observation_date"])
-    return distinct_evenly(rows)
+    return distinct_evenly(rows, order)
 
 
 def correct_names(

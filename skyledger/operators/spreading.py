@@ -9,7 +9,7 @@ import math
 from collections.abc import Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.sources.storage import Storage
@@ -20,6 +20,8 @@ _STORED_ROW_BYTES = 20
 _FILES_MEASURED = 32
 # An ordinary cell is then half full, and the counts stay few.
 _CELLS_PER_TASK = 2
+# A task that also sorts its rows needs about twice the memory for each, and ranges are uneven.
+_SORTING_TASKS_FACTOR = 3
 
 
 def tasks_for(rows: DataFrame) -> int:
@@ -42,11 +44,17 @@ def ranges_and_crowds(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame,
     return rows.where(~crowded).repartitionByRange(tasks, *keys), rows.where(crowded)
 
 
-def distinct_evenly(rows: DataFrame) -> DataFrame:
+def distinct_evenly(rows: DataFrame, order: Sequence[Column] = ()) -> DataFrame:
     """Each row once, for a table in which few rows repeat.
 
     Merging before the shuffle would save little, and hold a whole input split in memory.
+
+    Given an `order` of its columns, each task gets a range of it, so that sorting the result in
+    that order takes no further shuffle. Finding the ranges reads `rows` again.
     """
+    if order:
+        tasks = max(_SORTING_TASKS_FACTOR * _tasks_for_files(rows), _session_tasks(rows))
+        return rows.repartitionByRange(tasks, *order).distinct()
     return rows.repartition(*_more_tasks(rows), *rows.columns).distinct()
 
 
@@ -62,10 +70,18 @@ def distinct_in_ranges(rows: DataFrame, leading: Sequence[str]) -> DataFrame:
 
 def _more_tasks(rows: DataFrame) -> list[int]:
     """The tasks that the files behind `rows` call for, or nothing if the session's are enough."""
+    tasks = _tasks_for_files(rows)
+    return [tasks] if tasks > _session_tasks(rows) else []
+
+
+def _tasks_for_files(rows: DataFrame) -> int:
     spark, files = rows.sparkSession, sorted(rows.inputFiles())
     if not files:
-        return []
+        return 0
     storage, measured = Storage(spark), files[:: math.ceil(len(files) / _FILES_MEASURED)]
     size = sum(storage.size_of(unquote(uri)) for uri in measured) * len(files) / len(measured)
-    tasks = math.ceil(size / _STORED_ROW_BYTES / ROWS_PER_TASK)
-    return [tasks] if tasks > int(spark.conf.get("spark.sql.shuffle.partitions")) else []
+    return math.ceil(size / _STORED_ROW_BYTES / ROWS_PER_TASK)
+
+
+def _session_tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from skyledger.operators import csv_records, curation
 from skyledger.operators.ordered import sort_evenly
 from skyledger.plans.ingest.monthly_load import ROW_GROUP_ROWS, accepted_records
-from skyledger.preset import CURATED_COLUMNS, SOURCE_COLUMNS
+from skyledger.preset import CURATED_COLUMNS, PUBLICATION_ORDER, SOURCE_COLUMNS
 from skyledger.sources.exports import with_header_names, write_parquet
 
 
@@ -21,6 +22,9 @@ def publish(
     """
     archived = accepted_records(lines, csv_records.check_files(lines)).select(*SOURCE_COLUMNS)
     live = curation.valid_reports(observations).select(*SOURCE_COLUMNS)
-    curated = curation.curate(archived.union(live), region_countries)
-    in_order = with_header_names(sort_evenly(curated, curation.publication_order()))
+    # Merging and sorting share one shuffle, in which the other columns spread a flood of ties.
+    others = (F.asc(name) for name in curation.IDENTITY_COLUMNS if name not in PUBLICATION_ORDER)
+    order = [*curation.publication_order(), *others]
+    curated = curation.curate(archived.union(live), region_countries, order=order)
+    in_order = with_header_names(sort_evenly(curated, order))
     return write_parquet(in_order, path, ROW_GROUP_ROWS, mode="overwrite").toDF(*CURATED_COLUMNS)

@@ -118,6 +118,33 @@ def test_a_publication_replaces_the_last_and_is_read_by_path(spark, tmp_path, re
     assert sorted(published["ForecastSiteCode"].to_pylist()) == [2000, 2001, 2004]
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_a_publication_is_sorted_with_nulls_last_and_without_repeats(
+    spark, tmp_path, region_countries, setting, broadcast_limit
+):
+    setting("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    in_order = [
+        report(2005, region="Kelder"),
+        report(2004, site_name="X"),
+        report(2003),
+        report(2003, screen_temperature=None),
+        report(2002, region=None),
+        report(2001, hour=1, region="Kelder"),
+        report(2000, hour=24, region=None),
+    ]
+    march = write_file(tmp_path / "a.csv", HEADER, record(2002, region=None), record(2003))
+    lines, live = read_files(spark, [march]), feed(spark, in_order[::-1] * 2)
+    published = publication.publish(lines, live, region_countries, f"{tmp_path}/all")
+    codes = [row["forecast_site_code"] for row in in_order]
+    assert in_file_order(published, "ForecastSiteCode") == codes
+
+
+def test_a_publication_without_a_valid_row_is_empty(spark, tmp_path, region_countries):
+    lines = read_files(spark, [write_file(tmp_path / "a.csv", HEADER)])
+    publication.publish(lines, feed(spark, [report(1)]), region_countries, f"{tmp_path}/all")
+    assert pq.read_table(f"{tmp_path}/all").shape == (0, 19)
+
+
 def test_scratch_tables_lie_in_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert all(shared in uri for uri in materialize(spark.range(3)).inputFiles())

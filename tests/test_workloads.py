@@ -5,13 +5,14 @@ from types import SimpleNamespace
 from uuid import uuid4
 
 import pytest
-from support import at, feed, frame, report, tuples
+from support import HEADER, at, feed, frame, record, report, tuples, write_file
 
 from skyledger.catalog import all_queries
 from skyledger.operators import curation, readings, spreading
 from skyledger.plans.models import forecasts, homogenisation, kriging
 from skyledger.plans.spatial import cross_checks
-from skyledger.plans.store import access, compaction, feed_load, maintenance
+from skyledger.plans.store import access, compaction, feed_load, maintenance, publication
+from skyledger.sources.csv_files import read_files
 from skyledger.sources.stored_table import StoredTable
 from skyledger.sources.tables import read_observations
 from skyledger.workspace import materialize
@@ -143,6 +144,20 @@ def test_equal_rows_merge_in_more_tasks_for_larger_files(spark, tmp_path, small_
     assert work.one_task < 1200
 
 
+def test_a_publication_takes_one_shuffle_that_spreads_a_flood(
+    spark, tmp_path, region_countries, small_tasks, setting
+):
+    flood = feed(spark, [report(2010, 7, screen_temperature=n / 100) for n in range(1200)])
+    reports = materialize(network(spark, 10, range(120)).union(flood).coalesce(1))
+    lines = read_files(spark, [write_file(tmp_path / "a.csv", HEADER, record(2011))])
+    setting("spark.sql.shuffle.partitions", "1")
+    with workload(spark) as work:
+        published = publication.publish(lines, reports, region_countries, f"{tmp_path}/all")
+    assert published.count() == 2401
+    assert work.shuffled < 1.1 * 2401
+    assert work.one_task < 600
+
+
 def test_a_backfill_shuffles_once_to_store_and_once_to_fill(shuffles_per_report):
     assert shuffles_per_report("backfill_stored_countries") < 2.3
 
