backfill_stored_countries: fill countries without a shuffle

Symptom: A backfill shuffled eight times its input: 688 MB written and read on 0.09 GB.
Evidence: 411 MB of that regrouped all 19 stored columns by day before writing them back, although each stored file holds one day already.
Fix: Count the geocoded regions and, up to the usual broadcast limit, rewrite each stored file in a task of its own, so that no task sorts more than one file. More regions than that are joined and regrouped as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1448 -> 1418 s, shuffle 6.81 -> 2.71 GB, spill 0.00 -> 0.00 GB, read 2.16 -> 2.16 GB, longest task 36 -> 30 s, peak JVM execution memory of a task 738 -> 738 MB; at 6 GB of input CPU 6508 -> 6490 s, shuffle 39.21 -> 15.46 GB, spill 0.00 -> 0.00 GB, read 12.56 -> 12.57 GB, longest task 42 -> 40 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 1328 -> 1536 s, shuffle 6.82 -> 2.70 GB, spill 0.00 -> 0.00 GB, read 2.18 -> 2.18 GB, longest task 26 -> 44 s, peak JVM execution memory of a task 738 -> 738 MB.

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.addresses import STATION_POINT, latest_reply_parts
-from skyledger.operators.joins import join_null_safe
+from skyledger.operators.joins import BROADCAST_ROWS, join_null_safe
 from skyledger.sources.exports import write_parquet
 from skyledger.sources.stored_table import StoredTable
 from skyledger.workspace import materialize
@@ -32,10 +32,7 @@ def backfill_countries(
 
     lacking = store.read().where(F.isnull("country")).join(geocoded, "region", "left_semi")
     if partitions := store.partitions_of(lacking):
-        rows = store.read(partitions)
-        filled = rows.join(geocoded, "region", "left")
-        filled = filled.withColumn("country", F.coalesce("country", "found"))
-        store.overwrite_partitions(filled.select(rows.columns))
+        _fill(store, partitions, geocoded)
 
     regions = store.read().groupBy("region", "country").agg(F.count("*").alias("stored_rows"))
     return (
@@ -46,6 +43,19 @@ def backfill_countries(
     )
 
 
+def _fill(store: StoredTable, partitions: list[str], geocoded: DataFrame) -> None:
+    """Rewrite the partitions with the countries that were `found`.
+
+    Up to `BROADCAST_ROWS` regions are broadcast, so that each file is rewritten without a shuffle.
+    Beyond that the join may scatter the days, and the store gathers them again.
+    """
+    few = geocoded.count() <= BROADCAST_ROWS
+    rows = store.read_by_file(partitions) if few else store.read(partitions)
+    filled = rows.join(F.broadcast(geocoded) if few else geocoded, "region", "left")
+    filled = filled.withColumn("country", F.coalesce("country", "found"))
+    store.overwrite_partitions(filled.select(rows.columns), gathered=few)
+
+
 def _polls(stored: DataFrame, replies: DataFrame) -> DataFrame:
     """Per region: a vote from each point with a geocoded state, and the state that has most."""
     states = latest_reply_parts(replies).where("state != ''")

@@ -118,6 +118,13 @@ class StoredTable:
         folders = {part: version.folders.get(part, []) for part in sorted(wanted)}
         return self._scan(folders, StructType.fromJson(version.schema))
 
+    def read_by_file(self, partitions: Iterable[str]) -> DataFrame:
+        """`read`, with no two files in one task, for rows that are written back as `gathered`.
+
+        A task sorts the rows that it writes, and a whole split of files would be millions.
+        """
+        return StoredTable(_file_per_task(self.spark), self.path).read(partitions)
+
     def overwrite(self, rows: DataFrame, verify: Callable[[DataFrame], None] | None = None) -> None:
         """Replace the whole table. `verify` sees the new files first, and may raise to refuse."""
         written = self._write(rows)
@@ -126,13 +133,17 @@ class StoredTable:
         self._publish(rows, written)
 
     def overwrite_partitions(
-        self, rows: DataFrame, partitions: Iterable[str] = (), step: int | None = None
+        self,
+        rows: DataFrame,
+        partitions: Iterable[str] = (),
+        step: int | None = None,
+        gathered: bool = False,
     ) -> None:
         """Replace the partitions that `rows` fall in, and also the listed ones."""
         if self._accepts(step):
             cleared = set(partitions)
             kept = {part: old for part, old in self._folders().items() if part not in cleared}
-            self._publish(rows, kept | self._write(rows), step)
+            self._publish(rows, kept | self._write(rows, gathered), step)
 
     def append(self, rows: DataFrame, step: int | None = None, gathered: bool = False) -> list[str]:
         """Add rows without touching a stored file, and return the partitions that they went to."""
@@ -343,3 +354,13 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     """The stored table at `path`, or else the plain Parquet file or folder there."""
     table = StoredTable(spark, path)
     return table.read() if table.exists() else spark.read.parquet(path)
+
+
+def _file_per_task(spark: SparkSession) -> SparkSession:
+    """A copy of the session in which opening a file costs a whole split."""
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    split = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    session.conf.set("spark.sql.files.openCostInBytes", split)
+    return session

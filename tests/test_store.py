@@ -44,6 +44,16 @@ def test_only_touched_partitions_are_rewritten(spark, numbers):
     assert sorted(Path(folder).name for folder in numbers.unused_folders()) == ["part=1", "part=2"]
 
 
+def test_reading_by_file_gives_each_a_task_and_keeps_the_settings(spark, numbers, setting):
+    setting("spark.sql.files.openCostInBytes", "0")
+    setting("spark.sql.session.timeZone", "Asia/Tokyo")
+    numbers.append(spark.range(30, 300))
+    rows = numbers.read_by_file(numbers.partitions())
+    assert rows.select(F.spark_partition_id()).distinct().count() == len(rows.inputFiles()) == 30
+    assert rows.select(F.current_timezone()).first()[0] == "Asia/Tokyo"
+    assert spark.conf.get("spark.sql.files.openCostInBytes") == "0"
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, numbers):
     failing = spark.range(30).where(F.assert_true(F.col("id") < 29, "stopped").isNull())
     with pytest.raises(Exception, match="stopped"):

@@ -9,12 +9,13 @@ from support import HEADER, at, feed, frame, record, report, tuples, write_file
 
 from skyledger.catalog import all_queries
 from skyledger.operators import curation, readings, spreading
+from skyledger.plans.geocoding import backfill
 from skyledger.plans.models import forecasts, homogenisation, kriging
 from skyledger.plans.spatial import cross_checks
 from skyledger.plans.store import access, compaction, feed_load, maintenance, publication
 from skyledger.sources.csv_files import read_files
 from skyledger.sources.stored_table import StoredTable
-from skyledger.sources.tables import read_observations
+from skyledger.sources.tables import TABLE_SCHEMAS, read_observations
 from skyledger.workspace import materialize
 
 
@@ -158,8 +159,33 @@ def test_a_publication_takes_one_shuffle_that_spreads_a_flood(
     assert work.one_task < 600
 
 
-def test_a_backfill_shuffles_once_to_store_and_once_to_fill(shuffles_per_report):
-    assert shuffles_per_report("backfill_stored_countries") < 2.3
+def test_a_backfill_shuffles_only_to_store(shuffles_per_report):
+    assert shuffles_per_report("backfill_stored_countries") < 1.3
+
+
+@pytest.mark.parametrize("broadcast_rows", [1, 0])
+def test_filling_changes_only_countries_and_shuffles_only_for_many_regions(
+    spark, tmp_path, region_countries, setting, monkeypatch, broadcast_rows
+):
+    regions = {2000: "Won", 2001: "Westrow", 2002: None, 2003: " "}
+    reports = [report(code, hour, region=regions[code]) for code in regions for hour in range(72)]
+    store = access.daily_store(spark, f"{tmp_path}/store")
+    for _ in range(2):
+        store.append(feed_load.curated_feed(feed(spark, reports), region_countries))
+    others = store.read().drop("country").columns
+    before = tuples(store.read(), *others)
+    # The replies are made up for the test.
+    calls = [(n, n, 10.0, 10.0, at(0), 200, '{"address": {"state": "A"}}') for n in regions]
+    replies = frame(spark, TABLE_SCHEMAS["geocode_replies"], calls)
+
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr(backfill, "BROADCAST_ROWS", broadcast_rows)
+    with workload(spark) as work:
+        summary = backfill.backfill_countries(store, replies, region_countries, f"{tmp_path}/all")
+    countries = [(None, None), ("", None), ("Westrow", "Westrow"), ("Won", "A")]
+    assert tuples(summary, "region", "country") == countries
+    assert tuples(store.read(), *others) == before
+    assert (work.shuffled < len(before)) == bool(broadcast_rows)
 
 
 def test_neighbours_are_correlated_a_few_hours_at_a_time(spark, small_tasks):
