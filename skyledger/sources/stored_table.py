@@ -17,7 +17,8 @@ from __future__ import annotations
 
 import json
 from bisect import bisect_left
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,6 +35,7 @@ UNPARTITIONED = f"'{_WHOLE}'"
 
 MAX_FOLDERS = 8
 KEPT_VERSIONS = 8
+_OPEN_FILES = 8
 
 
 def by_day(moment: str) -> str:
@@ -91,6 +93,8 @@ class StoredTable:
         self._version: _Version | None = None
         # The folders written here, each with its full path and the last version that listed it.
         self._own: dict[str, tuple[str, int]] = {}
+        # The scans that `missing` has returned since the last version, each with its folders.
+        self._unlisted: dict[DataFrame, dict[str, list[str]]] = {}
 
     def exists(self) -> bool:
         return self._current() is not None
@@ -163,13 +167,23 @@ class StoredTable:
             new = new.unionByName(kept)
         self._add(new, touched, step)
 
-    def missing(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    def missing(self, rows: DataFrame, key: Sequence[str], gathered: bool = False) -> DataFrame:
         """The rows whose key is not in their partition yet, computed now.
 
         `rows` must hold each key once. Their keys pick out the stored ones first, so that few new
         rows can be broadcast and the stored partitions are only scanned, not shuffled. Rows of
         partitions that are not stored yet need no comparing.
+
+        `gathered` rows are written straight into unlisted folders of the table. If the result is
+        appended next, those are only listed, and no row is read or written again.
         """
+        if gathered:
+            with _without_sorting(rows.sparkSession):
+                written = self._write(rows, gathered)
+            folders = self._keep_missing(written, rows.schema, key, gathered)
+            unseen = self._scan(folders, rows.schema)
+            self._unlisted[unseen] = folders
+            return unseen
         rows = materialize(rows)
         if not self.partitions():
             return rows
@@ -185,17 +199,10 @@ class StoredTable:
         only those of stored partitions are compared and written again.
         """
         self._accepts(None)
-        stored, written = self._folders(), self._write(rows, gathered)
-        touched = sorted(written)
-        drafts = {part: written.pop(part) for part in touched if part in stored}
-        if drafts:
-            unseen = self._missing(self._scan(drafts, rows.schema), key, list(drafts))
-            written |= self._write(unseen)
-            for (folder,) in drafts.values():
-                self._remove(folder)
-        self._swap(rows, written, {})
+        written = self._write(rows, gathered)
+        self._swap(rows, self._keep_missing(written, rows.schema, key), {})
         self._merge_crowded(rows.schema)
-        return touched
+        return sorted(written)
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Store `rows` in place of those with the same key, and keep all others."""
@@ -239,6 +246,23 @@ class StoredTable:
         known = join_null_safe(self.read(partitions).select(*key), rows.select(*key), key, "semi")
         return join_null_safe(rows, known, key, "anti")
 
+    def _keep_missing(
+        self,
+        written: dict[str, list[str]],
+        schema: StructType,
+        key: Sequence[str],
+        gathered: bool = False,
+    ) -> dict[str, list[str]]:
+        """The unlisted folders, with those of stored partitions rewritten without stored keys."""
+        stored, kept = self._folders(), dict(written)
+        drafts = {part: kept.pop(part) for part in sorted(written) if part in stored}
+        if drafts:
+            unseen = self._missing(self._scan(drafts, schema), key, list(drafts))
+            kept |= self._write(unseen, gathered)
+            for (folder,) in drafts.values():
+                self._remove(folder)
+        return kept
+
     def _add(
         self,
         rows: DataFrame,
@@ -248,7 +272,7 @@ class StoredTable:
     ) -> list[str]:
         if not self._accepts(step):
             return []
-        written = self._write(rows, gathered)
+        written = self._unlisted.get(rows) or self._write(rows, gathered)
         self._swap(rows, written, replaced, step)
         self._merge_crowded(rows.schema)
         return sorted(written)
@@ -316,6 +340,7 @@ class StoredTable:
         text = json.dumps(asdict(version))
         self._storage.publish_text(self._version_file(self._number + 1), text)
         self._number, self._version = self._number + 1, version
+        self._unlisted.clear()
         self._expire({folder for listed in folders.values() for folder in listed})
 
     def _expire(self, used: set[str]) -> None:
@@ -356,6 +381,18 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return table.read() if table.exists() else spark.read.parquet(path)
 
 
+@contextmanager
+def _without_sorting(spark: SparkSession) -> Iterator[None]:
+    """Within the block, a task that writes only a few partitions keeps a file open for each."""
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(name)
+    spark.conf.set(name, _OPEN_FILES)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def _file_per_task(spark: SparkSession) -> SparkSession:
     """A copy of the session in which opening a file costs a whole split."""
     session = spark.newSession()

@@ -52,7 +52,7 @@ class HottestDays(StreamJob):
 
     def apply(self, increment: DataFrame, step: int) -> None:
         rows = curation.distinct_rows(increment, gathered=True)
-        unseen = self._rows.missing(rows, IDENTITY_COLUMNS)
+        unseen = self._rows.missing(rows, IDENTITY_COLUMNS, gathered=True)
         terms = {"total": millionths(TEMPERATURE), "count": F.isnotnull(TEMPERATURE).cast("long")}
         days = self._sums.merge(_summed(unseen.withColumns(terms)), _summed, step)
         average = hundredths_of_mean(F.col("total"), F.col("count")) / 100

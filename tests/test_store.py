@@ -67,6 +67,17 @@ def test_a_step_is_taken_once(spark, numbers):
     assert ids(numbers.read(["4"])) == [40, 40]
 
 
+def test_missing_rows_show_only_once_appended_and_are_not_written_again(spark, numbers):
+    stored = set(numbers.read().inputFiles())
+    unseen = numbers.missing(spark.range(24, 200, 1, 1), ["id"], gathered=True)
+    assert ids(unseen) == [24, *range(26, 200)]
+    assert set(numbers.read().inputFiles()) == stored
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+    numbers.append(unseen)
+    assert set(numbers.read().inputFiles()) == stored.union(unseen.inputFiles())
+    assert numbers.unused_folders() == []
+
+
 def test_a_table_refuses_updates_in_another_layout(spark, numbers):
     with pytest.raises(ValueError, match="partitioned by"):
         StoredTable(spark, numbers.path, "id % 2").append(spark.range(1))

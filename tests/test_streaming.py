@@ -23,7 +23,7 @@ from support import (
 
 from skyledger.catalog import all_queries, duckdb_sql
 from skyledger.sources.storage import Storage
-from skyledger.sources.stored_table import KEPT_VERSIONS, MAX_FOLDERS
+from skyledger.sources.stored_table import KEPT_VERSIONS, MAX_FOLDERS, StoredTable
 from skyledger.sources.tables import read_observations
 from skyledger.streaming import queries
 from skyledger.streaming.conditions import arrival_block
@@ -86,6 +86,26 @@ def test_a_leader_that_cools_loses_its_place(spark, tmp_path):
     assert tuples(leaders, "daily_average_temperature") == [(15.0,)]
 
 
+def test_leaders_count_rows_with_nulls_once_through_stops_and_repeats(spark, tmp_path, monkeypatch):
+    def take(step, reports):
+        job = HottestDays(spark, str(tmp_path))
+        job.apply(job.prepare(feed(spark, reports)), step)
+        return tuples(job.result(), "region", "site_name", "daily_average_temperature")
+
+    def crash(*_, **__):
+        raise OSError("killed by the test")
+
+    first = [report(region=None, site_name="X"), report(2001, screen_temperature=None)]
+    later = [*first, report(hour=1, region=None, site_name="X", screen_temperature=11.0)] * 2
+    assert take(0, []) == []
+    assert take(1, first) == [(None, "", 8.0)]
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="killed by the test"):
+        patch.setattr(StoredTable, "append", crash)
+        take(2, later)
+    for step, reports in [(2, later), (2, later), (3, later[2:3]), (4, [])]:
+        assert take(step, reports) == [(None, "", 9.5)]
+
+
 def test_an_alert_opens_and_closes_as_the_stream_advances(spark, tmp_path):
     job = SilentStations(spark, str(tmp_path))
 

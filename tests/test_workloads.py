@@ -16,13 +16,15 @@ from skyledger.plans.store import access, compaction, feed_load, maintenance, pu
 from skyledger.sources.csv_files import read_files
 from skyledger.sources.stored_table import StoredTable
 from skyledger.sources.tables import TABLE_SCHEMAS, read_observations
+from skyledger.streaming.curation import HottestDays
 from skyledger.workspace import materialize
 
 
 @contextmanager
 def workload(spark):
-    """The rows `shuffled` within the block, and the most shuffled rows that `one_task` read."""
-    context, group, found = spark.sparkContext, uuid4().hex, SimpleNamespace(shuffled=0, one_task=0)
+    """The rows `scanned` and `shuffled` in the block, and the most shuffled to `one_task`."""
+    context, group = spark.sparkContext, uuid4().hex
+    found = SimpleNamespace(scanned=0, shuffled=0, one_task=0)
     history = context._jsc.sc().statusStore()
 
     def marker_job():
@@ -39,6 +41,7 @@ def workload(spark):
         tasks = history.taskList(stage, 0, 1000)
         for index in range(tasks.size()):
             if (metrics := tasks.apply(index).taskMetrics()).isDefined():
+                found.scanned += metrics.get().inputMetrics().recordsRead()
                 found.shuffled += metrics.get().shuffleWriteMetrics().recordsWritten()
                 read = metrics.get().shuffleReadMetrics().recordsRead()
                 found.one_task = max(found.one_task, read)
@@ -125,6 +128,15 @@ def test_only_rows_of_stored_partitions_are_compared(spark, tmp_path, setting):
     assert work.shuffled < 50
 
 
+def test_the_hottest_days_read_an_increment_once_after_merging_it(spark, tmp_path):
+    job = HottestDays(spark, str(tmp_path))
+    job.apply(job.prepare(network(spark, 10, range(12))), 0)
+    increment = job.prepare(materialize(network(spark, 10, range(6, 486))))
+    with workload(spark) as work:
+        job.apply(increment, 1)
+    assert work.scanned < 3.5 * 4800
+
+
 def test_a_refresh_takes_more_tasks_for_more_reports(spark, tmp_path, setting, monkeypatch):
     reports = materialize(network(spark, 10, range(240)))
     setting("spark.sql.shuffle.partitions", "1")
